@@ -1,0 +1,59 @@
+"""Matrix steps on batches of hero pools, for use inside ``mapInArrow`` tasks.
+
+A pool is a row with ``account_id`` and the parallel arrays ``heroes`` and ``weights``.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks carry these functions with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut each batch into runs of consecutive rows, of equal length up to ``size``."""
+    for batch in batches:
+        bounds = np.linspace(0, len(batch), -(-len(batch) // size) + 1).astype(int)
+        yield from (batch[start:end] for start, end in zip(bounds, bounds[1:]))
+
+
+def without_repeats(pools: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each account of a batch."""
+    return pools.take(np.unique(pools["account_id"].to_numpy(), return_index=True)[1])
+
+
+def hero_ids(*pools: pa.RecordBatch) -> np.ndarray:
+    """The sorted distinct heroes of some batches."""
+    return np.unique(np.concatenate([batch["heroes"].flatten().to_numpy() for batch in pools]))
+
+
+def unit_rows(pools: pa.RecordBatch, roster: np.ndarray) -> np.ndarray:
+    """The pools as rows of length 1, with one column per hero of the sorted ``roster``."""
+    matrix = np.zeros((len(pools), len(roster)))
+    rows = np.repeat(np.arange(len(pools)), pools["heroes"].value_lengths().to_numpy())
+    columns = np.searchsorted(roster, pools["heroes"].flatten().to_numpy())
+    matrix[rows, columns] = pools["weights"].flatten().to_numpy()
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def nearest(seekers: pa.RecordBatch, others: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    """For each seeker, up to ``count`` other accounts with the highest cosine above 0."""
+    roster = hero_ids(seekers, others)
+    seeker_ids, other_ids = seekers["account_id"].to_numpy(), others["account_id"].to_numpy()
+    cosines = unit_rows(seekers, roster) @ unit_rows(others, roster).T
+    cosines[seeker_ids[:, None] == other_ids] = 0
+    count = min(count, len(others))
+    best = np.argpartition(cosines, -count, axis=1)[:, -count:]
+    rows, columns = np.repeat(np.arange(len(seekers)), count), best.ravel()
+    found = pa.record_batch(
+        {
+            "account_id": seeker_ids[rows],
+            "similar_account_id": other_ids[columns],
+            "similarity": np.minimum(cosines[rows, columns], 1),
+        }
+    )
+    return found.filter(pa.array(cosines[rows, columns] > 0))

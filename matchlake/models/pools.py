@@ -1,0 +1,175 @@
+"""Models of hero pools, the heroes that each account picks: similar players and suggestions."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchlake.analytics.players import hero_picks
+from matchlake.analytics.questions import MIN_GAMES
+from matchlake.models.pool_math import blocks, nearest, unit_rows, without_repeats
+from matchlake.models.roster import roster_of
+from matchlake.operators.keys import restrict_to, top_per_key
+from matchlake.operators.merge import union_all
+from matchlake.operators.reuse import materialize, materialize_counted
+
+Batches = Iterator[pa.RecordBatch]
+
+# Pools compared at a time, orderings tried per pass, and heroes in the key of an ordering.
+BLOCK_SIZE = 1_024
+ORDERINGS_PER_PASS = 4
+KEY_HEROES = 6
+MAX_PASSES = 50
+
+# Accounts whose exact neighbours are worked out to measure the search.
+AUDITED_ACCOUNTS = 256
+
+_NEIGHBOURS = "account_id bigint, similar_account_id bigint, similarity double"
+
+
+def _pools(picks: DataFrame, weight: Column) -> DataFrame:
+    """One row per account. Its arrays are no longer than the game's roster."""
+    return picks.groupBy("account_id").agg(
+        F.sum("picks").alias("games"),
+        F.collect_list(F.struct("hero_id", weight.cast("double").alias("weight"))).alias("pool"),
+    ).select(
+        "account_id", "games", F.col("pool.hero_id").alias("heroes"), F.col("pool.weight").alias("weights")
+    )
+
+
+def _sort_key(ordering: Column) -> Column:
+    """A pool's leading heroes, drawn with a bias to its most played.
+
+    The luck of the draw depends on the ordering and the hero but not on the account, so similar
+    pools tend to get keys with the same beginning.
+    """
+
+    def ticket(hero: Column, weight: Column) -> Column:
+        label = F.xxhash64(ordering, hero)
+        luck = -F.log((F.shiftrightunsigned(label, 12) + 1) / 2.0**52)
+        return F.struct((luck / F.pow(weight, 3)).alias("turn"), label.alias("label"))
+
+    return F.slice(F.sort_array(F.zip_with("heroes", "weights", ticket)).label, 1, KEY_HEROES)
+
+
+def _candidates(pools: DataFrame, orderings: range, count: int, block_size: int) -> DataFrame:
+    """Sort the pools in several ways, and take each pool's best matches in its block of each."""
+
+    def search(batches: Batches) -> Batches:
+        for block in map(without_repeats, blocks(batches, block_size)):
+            yield nearest(block, block, count)
+
+    ordering = F.col("ordering")
+    order = ["ordering", "key", "tiebreak"]
+    return (
+        pools.withColumn("ordering", F.explode(F.lit(list(orderings))))
+        .withColumns({"key": _sort_key(ordering), "tiebreak": F.xxhash64(ordering, "account_id")})
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .drop(*order)
+        .mapInArrow(search, _NEIGHBOURS)
+    )
+
+
+def _best(candidates: DataFrame, count: int) -> DataFrame:
+    pairs = candidates.groupBy("account_id", "similar_account_id")
+    distinct = pairs.agg(F.max("similarity").alias("similarity"))
+    order = [F.desc("similarity"), "similar_account_id"]
+    return top_per_key(distinct, ["account_id"], order, count).drop("place")
+
+
+def _total_similarity(neighbours: DataFrame) -> float:
+    return neighbours.agg(F.sum("similarity")).first()[0] or 0.0
+
+
+def _exact_neighbours(audited: DataFrame, pools: DataFrame, count: int) -> DataFrame:
+    """The true neighbours of a few pools, from one scan of all pools."""
+    seekers = audited.toArrow().combine_chunks().to_batches()[0]
+
+    def search(batches: Batches) -> Batches:
+        return (nearest(seekers, block, count) for block in blocks(batches, 8 * BLOCK_SIZE))
+
+    found = pools.mapInArrow(search, _NEIGHBOURS)
+    return top_per_key(found, ["account_id"], [F.desc("similarity")], count)
+
+
+def similar_accounts(
+    player_facts: DataFrame,
+    count: int = 5,
+    min_games: int = 20,
+    quality: float = 0.98,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """For each regular account, up to ``count`` others with the closest hero pool by cosine.
+
+    Pools are sorted so that similar ones lie together and are compared in fixed-size blocks, which
+    costs linear time even if most pools are alike. More orderings are tried until, for a sample
+    whose true neighbours are known, the similarities found reach ``quality`` of the best possible.
+    """
+    regulars = _pools(hero_picks(player_facts), F.col("picks")).where(F.col("games") >= min_games)
+    pools, accounts = materialize_counted(regulars.drop("games"))
+    found = player_facts.sparkSession.createDataFrame([], _NEIGHBOURS).limit(0)
+    if not accounts:
+        return found
+    audited = pools.orderBy(F.xxhash64("account_id")).limit(AUDITED_ACCOUNTS)
+    target = quality * _total_similarity(_exact_neighbours(audited, pools, count))
+    for done in range(0, MAX_PASSES * ORDERINGS_PER_PASS, ORDERINGS_PER_PASS):
+        more = _candidates(pools, range(done, done + ORDERINGS_PER_PASS), count, block_size)
+        found = materialize(_best(union_all([found, more]), count))
+        if _total_similarity(restrict_to(found, audited, "account_id")) >= target:
+            return found
+    raise RuntimeError(f"Quality {quality} not reached in {MAX_PASSES} passes; use larger blocks")
+
+
+def _hero_affinity(pools: DataFrame, roster: np.ndarray) -> np.ndarray:
+    """The cosine of every two heroes over the accounts that pick them. Tasks sum their share."""
+    size = len(roster)
+
+    def partial_products(batches: Batches) -> Batches:
+        products = np.zeros((size, size))
+        for block in blocks(batches, BLOCK_SIZE):
+            rows = unit_rows(block, roster)
+            products += rows.T @ rows
+        cells = np.flatnonzero(products)
+        yield pa.record_batch({"cell": cells, "product": products.flat[cells]})
+
+    partials = pools.mapInArrow(partial_products, "cell bigint, product double")
+    cells = partials.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
+    products = np.zeros((size, size))
+    products.flat[cells["cell"].to_numpy()] = cells["product"].to_numpy()
+    norms = np.sqrt(products.diagonal())
+    return products / np.outer(norms, norms)
+
+
+def suggested_heroes(
+    player_facts: DataFrame, cutoff: int, count: int = 5, min_games: int = MIN_GAMES
+) -> DataFrame:
+    """For each account, the ``count`` unplayed heroes most often picked along with its own.
+
+    Only games before the epoch second ``cutoff`` are used. Ties go to the lower hero id.
+    """
+    picks = hero_picks(player_facts.where(F.col("start_time") < cutoff))
+    pools = materialize(_pools(picks, F.sqrt("picks")))
+    picked = pools.select(F.explode("heroes").alias("hero_id"))
+    roster = np.array(roster_of(picked), dtype=np.int64)
+    affinity = player_facts.sparkSession.sparkContext.broadcast(_hero_affinity(pools, roster))
+
+    def suggest(batches: Batches) -> Batches:
+        for block in blocks(batches, BLOCK_SIZE):
+            played = unit_rows(block, roster)
+            # Rounding keeps the order in which tasks were summed from deciding ties.
+            scores = np.where(played > 0, -1, (played @ affinity.value).round(9))
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+            rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
+            yield pa.record_batch(
+                {
+                    "account_id": block["account_id"].take(rows),
+                    "place": (places + 1).astype(np.int32),
+                    "hero_id": roster[best[rows, places]],
+                }
+            )
+
+    regulars = pools.where(F.col("games") >= min_games)
+    return regulars.mapInArrow(suggest, "account_id bigint, place int, hero_id bigint")

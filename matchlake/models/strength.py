@@ -1,0 +1,130 @@
+"""One strength per team, fitted to all results: a Bradley-Terry model with a ridge penalty.
+
+MLlib keeps a model's coefficients on one machine, and here there is one per team. So they stay
+in a table, next to the gradient and the last few steps, and L-BFGS only needs dot products of
+those columns (Chen, Wang and Zhou, "Large-scale L-BFGS using MapReduce", 2014).
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchlake.models.ratings import pair_results, with_lead
+from matchlake.operators.reuse import materialize, materialize_measured
+
+# How many past steps shape the next one.
+MEMORY = 4
+MAX_PASSES = 1_000
+
+
+@dataclass(frozen=True)
+class _Point:
+    """The teams at one point of the search, with the totals that steer it.
+
+    ``moves`` and ``turns`` are arrays of the latest changes in log-strength and in gradient,
+    newest first. Products with turns and the gradient are weighted by the inverse curvature.
+    """
+
+    teams: DataFrame
+    loss: float
+    steepest: float
+    moves_by_gradient: np.ndarray
+    turns_by_gradient: np.ndarray
+    moves_by_turns: np.ndarray
+    turns_by_turns: np.ndarray
+
+
+def _match_terms(results: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each team's share of the loss, gradient and curvature that its matches contribute."""
+    lead, matches, wins = F.col("lead"), F.col("matches"), F.col("wins")
+    chance = 1 / (1 + F.exp(-lead))
+    return (
+        with_lead(results, teams, F.col("log_strength"))
+        .groupBy("team_id")
+        .agg(
+            F.sum(wins * F.log1p(F.exp(-lead))).alias("match_loss"),
+            F.sum(matches * chance - wins).alias("match_gradient"),
+            (1 + F.sum(matches * chance * (1 - chance))).alias("curvature"),
+        )
+    )
+
+
+def _evaluate(results: DataFrame, teams: DataFrame, move: Column, depth: int) -> _Point:
+    """Apply a move, in one pass over the results, and remember the last ``depth`` steps."""
+    moved = teams.withColumns({"move": move, "log_strength": F.col("log_strength") + move})
+    gradient = F.col("match_gradient") + F.col("log_strength")
+    updated = moved.drop("curvature", "match_loss").join(_match_terms(results, moved), "team_id")
+    updated = updated.withColumns(
+        {
+            "gradient": gradient,
+            "moves": F.slice(F.array_prepend("moves", F.col("move")), 1, depth),
+            "turns": F.slice(F.array_prepend("turns", gradient - F.col("gradient")), 1, depth),
+        }
+    )
+    left = [f"moves[{i}]" for i in range(depth)] + [f"turns[{i}] / curvature" for i in range(depth)]
+    right = ["gradient"] + [f"turns[{i}]" for i in range(depth)]
+    products = ", ".join(f"sum({one} * {other})" for one in left for other in right)
+    written, totals = materialize_measured(
+        updated.drop("move", "match_gradient"),
+        loss=F.expr("sum(match_loss + log_strength * log_strength / 2)"),
+        steepest=F.max(F.abs("gradient")),
+        products=F.expr(f"array({products})").cast("array<double>"),
+    )
+    by_moves, by_turns = np.array(totals["products"]).reshape(2, depth, depth + 1)
+    return _Point(
+        written,
+        totals["loss"] or 0.0,
+        totals["steepest"] or 0.0,
+        moves_by_gradient=by_moves[:, 0],
+        turns_by_gradient=by_turns[:, 0],
+        moves_by_turns=by_moves[:, 1:],
+        turns_by_turns=by_turns[:, 1:],
+    )
+
+
+def _combination(array: str, weights: np.ndarray) -> Column:
+    return sum((F.col(array)[i] * float(weight) for i, weight in enumerate(weights)), F.lit(0.0))
+
+
+def _direction(point: _Point) -> Column:
+    """The L-BFGS step. Its two-loop recursion amounts to two triangular systems."""
+    if not len(point.moves_by_gradient):
+        return -F.col("gradient") / F.col("curvature") / 2
+    overlap = np.tril(point.moves_by_turns)
+    scale = overlap[0, 0] / point.turns_by_turns[0, 0]
+    turn_weights = np.linalg.solve(overlap, point.moves_by_gradient)
+    unexplained = point.turns_by_gradient - point.turns_by_turns @ turn_weights
+    move_weights = np.linalg.solve(overlap.T, overlap.diagonal() * turn_weights - scale * unexplained)
+    residual = F.col("gradient") - _combination("turns", turn_weights)
+    return -(float(scale) * residual / F.col("curvature") + _combination("moves", move_weights))
+
+
+def fit_strengths(matches: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Each team's ``strength``: the odds that it beats an average team.
+
+    The fit ends when no team's gradient exceeds ``tolerance``. Under the ridge penalty that also
+    bounds the error of every log-strength, so the default is accurate to about 1%.
+    """
+    results = materialize(pair_results(matches))
+    no_steps = F.array().cast("array<double>")
+    teams = (
+        results.groupBy("team_id")
+        .agg(F.sum("matches").alias("matches"), F.sum("wins").alias("wins"))
+        .withColumns({"log_strength": F.lit(0.0), "gradient": F.lit(0.0)})
+        .withColumns({"moves": no_steps, "turns": no_steps})
+    )
+    point, stride = _evaluate(results, teams, F.lit(0.0), depth=0), 1.0
+    for _ in range(MAX_PASSES):
+        if point.steepest <= tolerance:
+            strength = F.exp("log_strength").alias("strength")
+            return point.teams.select("team_id", "matches", "wins", strength)
+        depth = min(len(point.moves_by_gradient) + 1, MEMORY)
+        trial = _evaluate(results, point.teams, _direction(point) * stride, depth)
+        # Near the minimum the loss changes by less than the rounding error of its sum.
+        if trial.loss <= point.loss * (1 + 1e-12):
+            point, stride = trial, 1.0
+        else:
+            stride /= 2
+    raise RuntimeError(f"Team strengths did not converge in {MAX_PASSES} passes")
