@@ -14,15 +14,12 @@ from matchlake.operators.reuse import broadcast_if_small, materialize
 from matchlake.operators.sequences import earlier
 from matchlake.sources.documents import (
     ARRIVAL_ORDER,
-    MATCH,
-    PLAYER,
-    TEAM,
-    DocumentKind,
     examine,
     first_copies,
     first_documents,
     parse_documents,
 )
+from matchlake.sources.layouts import MATCH, PLAYER, TEAM, DocumentKind
 
 # The fields of a match that should never change once it has been sent.
 FINAL_FIELDS = ["start_time", "duration", "radiant_team_id", "dire_team_id", "radiant_win"]

@@ -9,8 +9,9 @@ from matchlake.functions.times import epoch_to_timestamp
 from matchlake.operators.facts import identified_entries, team_appearances
 from matchlake.operators.keys import first_per_key, unseen
 from matchlake.schemas import TEAM_STATISTICS
-from matchlake.sources.documents import ARRIVAL_ORDER, BIGINT
+from matchlake.sources.documents import ARRIVAL_ORDER
 from matchlake.sources.hero_lists import hero_fields
+from matchlake.sources.layouts import BIGINT
 
 # Stand-ins for a name key that a match entry lacks, a null player name, a team without a name
 # (followed by its id), and the region, which the source doesn't give.
@@ -65,7 +66,7 @@ def player_rows(profiles: DataFrame, *keep: str) -> DataFrame:
 
 
 def with_name_keys(matches: DataFrame) -> DataFrame:
-    """Trade ``raw_json`` for arrays that say which player entries carry each name key.
+    """Add arrays that say which player entries carry each name key.
 
     Typed fields read a missing key and a JSON null alike; a variant keeps the null.
     """
@@ -75,7 +76,7 @@ def with_name_keys(matches: DataFrame) -> DataFrame:
         for key in ("personaname", "name")
     }
     parsed = matches.withColumn("names", F.from_json("raw_json", layout).players)
-    return parsed.withColumns(has_key).drop("names", "raw_json")
+    return parsed.withColumns(has_key).drop("names")
 
 
 def first_sightings(matches: DataFrame, oldest_first: bool = False) -> DataFrame:
@@ -121,18 +122,17 @@ def unseen_teams(matches: DataFrame, teams: DataFrame) -> DataFrame:
     return unseen(seen, teams, "team_id")
 
 
-def team_rows(team_ids: DataFrame, documents: DataFrame, teams: DataFrame) -> DataFrame:
-    """A dimension row per id, named by its document, else as in ``teams``, else by a label."""
-    label = F.concat(F.lit(TEAM_LABEL), F.col("team_id").cast("string"))
-    return (
-        team_ids.join(documents.select("team_id", "name"), "team_id", "left")
-        .join(teams.select("team_id", "team_name"), "team_id", "left")
-        .select(
-            "team_id",
-            F.coalesce("name", "team_name", label).alias("team_name"),
-            F.lit(UNKNOWN_REGION).alias("region"),
-        )
-    )
+def team_rows(
+    team_ids: DataFrame, documents: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    """A dimension row per id, named by its document, else as in ``stored``, else by a label."""
+    fallback = F.concat(F.lit(TEAM_LABEL), F.col("team_id").cast("string"))
+    named = team_ids.join(documents.select("team_id", "name"), "team_id", "left")
+    if stored is not None:
+        named = named.join(stored.select("team_id", "team_name"), "team_id", "left")
+        fallback = F.coalesce("team_name", fallback)
+    region = F.lit(UNKNOWN_REGION).alias("region")
+    return named.select("team_id", F.coalesce("name", fallback).alias("team_name"), region)
 
 
 def team_statistics(team_facts: DataFrame) -> DataFrame:

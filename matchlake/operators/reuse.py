@@ -1,13 +1,11 @@
-"""Ways to compute a frame once and use it several times. All survive the loss of an executor."""
+"""Computing a frame once for several uses, as a written table that survives executor loss."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from matchlake.sources.storage import scratch_path
+from matchlake.sources.storage import Location, scratch_path
 
 # The most rows of a narrow lookup table that are sent to every executor.
 BROADCAST_ROWS = 100_000
@@ -26,7 +24,10 @@ def write_measured(
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, with aggregates over the rows that cost no further pass."""
-    return write_measured(rows, scratch_path(rows.sparkSession, "table"), **measures)
+    path = scratch_path(rows.sparkSession, "table")
+    result = write_measured(rows, path, **measures)
+    Location(rows.sparkSession, path).remove_at_exit()
+    return result
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -39,6 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows as a table in the shared checkpoint folder.
 
     Unlike a checkpoint, a table gives the planner its true size and can be read column by column.
+    It lasts as long as the application.
     """
     return materialize_measured(rows)[0]
 
@@ -50,17 +52,3 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """
     written, count = materialize_counted(lookup)
     return F.broadcast(written) if count <= BROADCAST_ROWS else written
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for a block. Lost partitions are rebuilt from the lineage.
-
-    The cache is filled at once, so that the joins in the block are planned with its true size.
-    """
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()

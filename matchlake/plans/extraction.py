@@ -7,13 +7,15 @@ from matchlake.analytics.questions import for_team
 from matchlake.functions.times import format_epoch
 from matchlake.operators import selection
 from matchlake.operators.reuse import materialize
-from matchlake.schemas import STAGING, STAR, columns
-from matchlake.sources.documents import MATCH, first_documents
+from matchlake.schemas import columns
+from matchlake.sources.documents import first_documents
+from matchlake.sources.layouts import MATCH
 from matchlake.sources.listings import HISTORY_DEPTH, all_listed_matches, current_listings
 from matchlake.sources.tables import read_table, read_table_or_empty, read_tables, scan_table
 from matchlake.warehouse.extraction import stage_chosen
 from matchlake.warehouse.loads import load_staged
 from matchlake.warehouse.maintenance import row_counts
+from matchlake.warehouse.schema import STAGING, STAR
 from matchlake.warehouse.store import open_warehouse
 
 RETRY_LIST = columns("match_id bigint, start_time bigint, listing_teams bigint")

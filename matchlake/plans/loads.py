@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.sources.documents import TEAM
+from matchlake.sources.layouts import TEAM
 from matchlake.sources.tables import read_table, read_tables
 from matchlake.warehouse import loads, reports
 from matchlake.warehouse.staging import stage_payloads

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.operators import audits, integrity
 from matchlake.operators.merge import union_all
-from matchlake.schemas import STORED_NAMES
-from matchlake.sources.documents import MATCH, PLAYER, TEAM
+from matchlake.sources.layouts import MATCH, PLAYER, TEAM
 from matchlake.sources.tables import read_table, read_tables
+from matchlake.warehouse.schema import STORED_NAMES
 from matchlake.warehouse.stored import stored_star
 
 

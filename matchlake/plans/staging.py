@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators.dimensions import unseen_teams, with_name_keys
-from matchlake.operators.keys import first_per_key, flag_present, unseen
-from matchlake.schemas import STAGING
-from matchlake.sources.documents import MATCH, PLAYER, TEAM, DocumentKind, first_documents
+from matchlake.operators.keys import flag_present
+from matchlake.schemas import LANDED
+from matchlake.sources.documents import ARRIVAL_ORDER, first_documents, first_per_slot, sort_out
 from matchlake.sources.hero_lists import hero_fields
+from matchlake.sources.layouts import MATCH, PLAYER, TEAM, DocumentKind
 from matchlake.sources.tables import read_table, read_tables
 from matchlake.warehouse import staging
-from matchlake.warehouse.quarantine import screened
+from matchlake.warehouse.quarantine import admit, rejected_payloads, require_valid
+from matchlake.warehouse.schema import STAGING_TABLES
 from matchlake.warehouse.store import open_warehouse
 
 
@@ -19,7 +21,7 @@ def _stage(
 ) -> DataFrame:
     warehouse = open_warehouse(spark, warehouse_dir, data_dir)
     staging.stage_payloads(warehouse, read_table(spark, data_dir, f"{kind.name}_payloads"), kind)
-    return warehouse.read(staging.STAGING_TABLES[kind.key])
+    return warehouse.read(STAGING_TABLES[kind.key]).select(kind.key, *ARRIVAL_ORDER, "raw_json")
 
 
 def stage_new_matches(
@@ -81,10 +83,11 @@ def quarantine_match_payloads(
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     payloads = read_table(spark, data_dir, "match_payloads")
-    with screened(warehouse, payloads, MATCH, strict) as documents:
-        warehouse.declare({"accepted_payloads": STAGING["stg_matches"]})
-        fetches = first_per_key(documents.select(*STAGING["stg_matches"]), ["fetch_id"], ["batch_id"])
-        new = unseen(fetches, warehouse.read("accepted_payloads"), "fetch_id")
-        warehouse.append("accepted_payloads", new)
-    rejected = warehouse.read("rejected_payloads").where(F.col("source") == MATCH.name)
-    return rejected.select("fetch_id", "batch_id", "team_id", "reason")
+    if strict:
+        require_valid(payloads, MATCH)
+    warehouse.declare({"accepted_payloads": LANDED["match_payloads"]})
+    verdicts = sort_out(payloads, MATCH).drop(*MATCH.columns)
+    fetches = first_per_slot(verdicts.withColumn("slot", F.col("fetch_id")))
+    passed_on = warehouse.read("accepted_payloads").select("fetch_id")
+    admit(warehouse, fetches, MATCH, "accepted_payloads", passed_on)
+    return rejected_payloads(warehouse, MATCH).select("fetch_id", "batch_id", "team_id", "reason")

@@ -17,16 +17,17 @@ from matchlake.operators.facts import (
     sparse_match_totals,
     with_player_metrics,
 )
-from matchlake.operators.reuse import cached
+from matchlake.operators.reuse import materialize
 from matchlake.schemas import ITEM_SLOTS
-from matchlake.sources.documents import MATCH, PLAYER, TEAM, first_copies, first_documents
+from matchlake.sources.documents import first_documents
+from matchlake.sources.layouts import MATCH, PLAYER, TEAM
 from matchlake.sources.tables import read_table, read_tables
 from matchlake.warehouse import steps
 from matchlake.warehouse.maintenance import recover_hero_rows
-from matchlake.warehouse.quarantine import quarantine_rows, screened
+from matchlake.warehouse.quarantine import quarantine_rows, screen
+from matchlake.warehouse.schema import PLAYER_FACTS, TEAM_FACTS
 from matchlake.warehouse.staging import stage_heroes
-from matchlake.warehouse.steps import PLAYER_FACTS, TEAM_FACTS
-from matchlake.warehouse.store import open_warehouse
+from matchlake.warehouse.store import Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -64,9 +65,9 @@ def load_player_dimension(
 ) -> DataFrame:
     """Upsert each account's first valid profile into the player dimension, nulls included."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir)
-    with screened(warehouse, read_table(spark, data_dir, "player_payloads"), PLAYER) as profiles:
-        players = player_rows(first_copies(profiles, PLAYER))
-        return steps.merge_into(warehouse, "dim_players", players)
+    with warehouse.transaction():
+        profiles = screen(warehouse, read_table(spark, data_dir, "player_payloads"), PLAYER)
+        return steps.merge_into(warehouse, "dim_players", player_rows(profiles))
 
 
 def load_team_dimension(
@@ -95,8 +96,10 @@ def load_match_facts(
 ) -> DataFrame:
     """Replace the match fact table with one row per landed match."""
     warehouse = open_warehouse(spark, warehouse_dir)
-    with screened(warehouse, read_table(spark, data_dir, "match_payloads"), MATCH) as documents:
-        return warehouse.replace("fact_matches", match_facts(first_copies(documents, MATCH)))
+    payloads = read_table(spark, data_dir, "match_payloads")
+    with warehouse.transaction():
+        matches = screen(warehouse, payloads, MATCH, ignore=["players"])
+        return warehouse.replace("fact_matches", match_facts(matches))
 
 
 def load_team_match_facts(
@@ -104,8 +107,7 @@ def load_team_match_facts(
 ) -> DataFrame:
     """Add a fact per side of every landed match that has no team facts; return the added rows."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir)
-    with cached(_landed_matches(spark, data_dir)) as matches:
-        added = steps.add_team_facts(warehouse, matches)
+    added = steps.add_team_facts(warehouse, materialize(_landed_matches(spark, data_dir)))
     log.info("%s holds %d rows", TEAM_FACTS, warehouse.read(TEAM_FACTS).count())
     return added.select(
         "match_id",
@@ -127,8 +129,8 @@ def load_player_match_facts(
 ) -> DataFrame:
     """Replace the player fact table with one row per landed match and identified player."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, inherit=["dim_heroes"])
-    with warehouse.transaction(), cached(_landed_matches(spark, data_dir)) as matches:
-        facts = warehouse.replace(PLAYER_FACTS, steps.loadable_player_facts(warehouse, matches))
+    matches = materialize(_landed_matches(spark, data_dir))
+    facts = steps.load_player_facts(warehouse, matches, write=Warehouse.replace)
     log.info("First player facts:\n%s", "\n".join(map(str, preview(facts).collect())))
     return facts.select(*_PLAYER_FACT)
 
@@ -138,9 +140,8 @@ def upsert_player_match_facts(
 ) -> DataFrame:
     """Merge the landed matches' player facts into the stored ones, overwriting resent rows."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir)
-    with warehouse.transaction(), cached(_landed_matches(spark, data_dir)) as matches:
-        facts = steps.loadable_player_facts(warehouse, matches)
-        merged = steps.merge_into(warehouse, PLAYER_FACTS, facts)
+    matches = materialize(_landed_matches(spark, data_dir))
+    merged = steps.load_player_facts(warehouse, matches, write=steps.merge_into)
     return merged.select(*_PLAYER_CONTEXT, *_PLAYER_SCORES, "hero_damage", "action")
 
 

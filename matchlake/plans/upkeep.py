@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.integrity import clear_reference, deleted_ids
 from matchlake.operators.reuse import broadcast_if_small
-from matchlake.schemas import STAGING, STAR, STORED_NAMES
 from matchlake.sources.storage import Location, scratch_path
 from matchlake.sources.tables import read_table, read_tables
 from matchlake.warehouse import maintenance
 from matchlake.warehouse.publishing import MonthlyPublication, named_player_facts
+from matchlake.warehouse.schema import PLAYER_FACTS, STAGING, STAR, STORED_NAMES
 from matchlake.warehouse.sql import register_views, run_script
-from matchlake.warehouse.steps import PLAYER_FACTS
 from matchlake.warehouse.store import Warehouse, open_warehouse
 from matchlake.warehouse.stored import stored_star
 

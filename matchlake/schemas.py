@@ -1,4 +1,4 @@
-"""Declared columns of every table that the library reads or writes. Nothing is inferred."""
+"""Declared columns of the input tables. Nothing is inferred."""
 
 Columns = dict[str, str]
 
@@ -64,43 +64,3 @@ TEAM_STATISTICS = columns(
     """total_matches bigint, win_count bigint, loss_count bigint, avg_match_gold bigint,
     avg_match_xp bigint, avg_match_kills bigint, avg_match_deaths bigint, avg_match_kda double"""
 )
-
-_DOCUMENT = "batch_id bigint, fetch_id bigint, raw_json string"
-
-STAGING = {
-    "stg_matches": columns(f"match_id bigint, {_DOCUMENT}"),
-    "stg_players": columns(f"account_id bigint, {_DOCUMENT}"),
-    "stg_teams": columns(f"team_id bigint, {_DOCUMENT}"),
-    "stg_heroes": columns(f"list_position int, {_DOCUMENT}"),
-}
-
-STAR = {
-    "dim_players": STORED["known_players"],
-    "dim_heroes": STORED["known_heroes"],
-    "dim_teams": STORED["known_teams"] | TEAM_STATISTICS,
-    "fact_matches": STORED["match_history"],
-    "fact_team_match_stats": STORED["team_match_history"]
-    | columns("total_assists bigint, gold_earned bigint, xp_earned bigint, gold_spent bigint"),
-    "fact_player_match_stats": STORED["player_match_history"]
-    | columns("kda double, objectives bigint, hero_kills int"),
-}
-
-QUARANTINE = {
-    "rejected_payloads": columns(
-        """source string, fetch_id bigint, batch_id bigint, team_id bigint, reason string,
-        raw_json string"""
-    ),
-    "rejected_rows": columns(
-        "table_name string, fetch_id bigint, list_position int, reason string, row_json string"
-    ),
-}
-
-# The stored table that holds the history of each star table.
-STORED_NAMES = {
-    "dim_players": "known_players",
-    "dim_heroes": "known_heroes",
-    "dim_teams": "known_teams",
-    "fact_matches": "match_history",
-    "fact_team_match_stats": "team_match_history",
-    "fact_player_match_stats": "player_match_history",
-}

@@ -1,12 +1,5 @@
-"""The layouts of match, team and player documents, and their validation.
+"""Parsing and validation of landed match, team and player documents."""
 
-A layout maps each key to a ``Scalar``, to the layout of a nested object, or to a one-element list
-for an array. Missing keys and JSON nulls read as null, unlisted keys are ignored, and integers
-and booleans may be quoted. Any other value that doesn't fit its type makes the document invalid.
-"""
-
-from collections.abc import Callable
-from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -14,126 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.strict_json import parse_strictly
-from matchlake.functions.times import MAX_EPOCH
 from matchlake.operators.keys import first_per_key
-from matchlake.schemas import ITEM_SLOTS
+from matchlake.sources.layouts import TEXT, DocumentKind, Layout, Scalar, spark_type
 
 # Payloads count as first or latest by these columns.
 ARRIVAL_ORDER = ["batch_id", "fetch_id"]
 
-
-@dataclass(frozen=True)
-class Scalar:
-    """A leaf type: its Spark type, the spelling it accepts and a limit on the typed value."""
-
-    data_type: str
-    spelling: str | None = None
-    limit: Callable[[Column], Column] | None = None
-
-    def convert(self, text: Column) -> Column:
-        """The typed value of a leaf's text; null if it doesn't fit."""
-        value = text.try_cast(self.data_type)
-        if self.limit:
-            value = F.when(self.limit(value), value)
-        return F.when(text.rlike(rf"\A({self.spelling})\z"), value) if self.spelling else value
-
-
-TEXT = Scalar("string")
-INT = Scalar("int", "-?[0-9]+")
-BIGINT = Scalar("bigint", "-?[0-9]+")
-BOOLEAN = Scalar("boolean", "true|false")
-EPOCH = Scalar("bigint", "-?[0-9]+", lambda seconds: seconds.between(0, MAX_EPOCH))
-COUNTRY = Scalar("string", limit=lambda code: F.length(code) <= 2)
-
-Layout = Scalar | dict[str, "Layout"] | list["Layout"]
-
-
-@dataclass(frozen=True)
-class DocumentKind:
-    """A kind of document: its name in reports, the path to its key, and its layout."""
-
-    name: str
-    key_path: str
-    layout: dict[str, Layout]
-
-    @property
-    def key(self) -> str:
-        """The name of the key column."""
-        return self.key_path.rpartition(".")[2]
-
-
-PLAYER_ENTRY = {
-    "account_id": BIGINT,
-    "hero_id": BIGINT,
-    "personaname": TEXT,
-    "name": TEXT,
-    "player_slot": INT,
-    "kills": INT,
-    "deaths": INT,
-    "assists": INT,
-    "total_gold": INT,
-    "total_xp": INT,
-    "tower_kills": INT,
-    "ancient_kills": INT,
-    "roshan_kills": INT,
-    "hero_damage": INT,
-    "actions_per_min": INT,
-    **dict.fromkeys(ITEM_SLOTS, INT),
-}
-
-MATCH = DocumentKind(
-    "match",
-    "match_id",
-    {
-        "match_id": BIGINT,
-        "start_time": EPOCH,
-        "duration": INT,
-        "game_mode": INT,
-        "radiant_team_id": BIGINT,
-        "dire_team_id": BIGINT,
-        "radiant_win": BOOLEAN,
-        "radiant_score": INT,
-        "dire_score": INT,
-        "first_blood_time": INT,
-        "version": INT,
-        "patch": INT,
-        "tower_status_radiant": INT,
-        "tower_status_dire": INT,
-        "barracks_status_radiant": INT,
-        "barracks_status_dire": INT,
-        "teamfights": [TEXT],
-        "players": [PLAYER_ENTRY],
-    },
-)
-
-TEAM = DocumentKind("team", "team_id", {"team_id": BIGINT, "name": TEXT})
-
-PLAYER = DocumentKind(
-    "player",
-    "profile.account_id",
-    {
-        "profile": {
-            "account_id": BIGINT,
-            "personaname": TEXT,
-            "name": TEXT,
-            "is_pro": BOOLEAN,
-            "last_login": EPOCH,
-            "full_history_time": EPOCH,
-            "last_match_time": EPOCH,
-            "loccountrycode": COUNTRY,
-            "profileurl": TEXT,
-        }
-    },
-)
-
-
-def _spark_type(layout: Layout, as_text: bool = False) -> str:
-    if isinstance(layout, Scalar):
-        return "string" if as_text else layout.data_type
-    if isinstance(layout, list):
-        return f"array<{_spark_type(layout[0], as_text)}>"
-    fields = ", ".join(f"{key}: {_spark_type(inner, as_text)}" for key, inner in layout.items())
-    return f"struct<{fields}>"
+# The columns that say which payloads compete with each other; see ``sort_out``.
+SLOT = ["is_valid", "slot"]
 
 
 def _limit_breaches(value: Column, layout: dict[str, Layout]) -> list[Column]:
@@ -185,7 +66,7 @@ def _with_text_parse(rows: DataFrame, body: Column, layout: dict[str, Layout]) -
     bad_fields = F.concat(F.array_compact(misshapen), _bad_leaves(F.col("as_text"), layout))
     is_object = F.col("flat_part").isNotNull()
     parses = {
-        name: parse_strictly(body, _spark_type(part, as_text=True)) for name, part in parts.items()
+        name: parse_strictly(body, spark_type(part, as_text=True)) for name, part in parts.items()
     }
     return (
         rows.withColumns(parses)
@@ -204,7 +85,7 @@ def examine(payloads: DataFrame, kind: DocumentKind) -> DataFrame:
     Most documents parse straight into their types. Only the others pay for the slower parse as
     text, which tells a quoted number from a bad one.
     """
-    body, typed, doc_type = F.col("raw_json"), F.col("typed"), _spark_type(kind.layout)
+    body, typed, doc_type = F.col("raw_json"), F.col("typed"), spark_type(kind.layout)
     is_unusual = reduce(or_, _limit_breaches(typed, kind.layout), typed.isNull())
     parsed = _with_text_parse(
         payloads.withColumn("typed", parse_strictly(body, doc_type)),
@@ -224,15 +105,14 @@ def examine(payloads: DataFrame, kind: DocumentKind) -> DataFrame:
     return parsed.select(*payloads.columns, F.inline(F.array(verdict)))
 
 
-def valid_documents(examined: DataFrame, kind: DocumentKind) -> DataFrame:
-    """The valid payloads, as ``batch_id``, ``fetch_id``, ``raw_json`` and the typed fields."""
-    holder = f"doc.{kind.key_path}".rpartition(".")[0]
-    return examined.where(F.isnull("reason")).select(*ARRIVAL_ORDER, "raw_json", f"{holder}.*")
+def _fields(kind: DocumentKind) -> str:
+    return f"doc.{kind.key_path}".rpartition(".")[0] + ".*"
 
 
 def parse_documents(payloads: DataFrame, kind: DocumentKind) -> DataFrame:
-    """Every valid document among landed or staged payloads, repeats included."""
-    return valid_documents(examine(payloads, kind), kind)
+    """Every valid payload, repeats included: its fetch, its text and the document's fields."""
+    valid = examine(payloads, kind).where(F.isnull("reason"))
+    return valid.select(*ARRIVAL_ORDER, "fetched_at", "raw_json", _fields(kind))
 
 
 def first_copies(documents: DataFrame, kind: DocumentKind) -> DataFrame:
@@ -243,3 +123,32 @@ def first_copies(documents: DataFrame, kind: DocumentKind) -> DataFrame:
 def first_documents(payloads: DataFrame, kind: DocumentKind) -> DataFrame:
     """Each key's first valid document. An invalid payload doesn't block a later valid one."""
     return first_copies(parse_documents(payloads, kind), kind)
+
+
+def sort_out(payloads: DataFrame, kind: DocumentKind) -> DataFrame:
+    """Every payload with the document's fields, its ``source`` and whether it ``is_valid``.
+
+    Of the rows with one ``slot`` only the first counts. That is the key of a valid document, and
+    the fetch id of an invalid one, which also has a ``reason``.
+    """
+    is_valid = F.isnull("reason")
+    return examine(payloads, kind).select(
+        *payloads.columns,
+        _fields(kind),
+        "reason",
+        F.lit(kind.name).alias("source"),
+        is_valid.alias("is_valid"),
+        F.when(is_valid, F.col(f"doc.{kind.key_path}")).otherwise(F.col("fetch_id")).alias("slot"),
+    )
+
+
+def first_per_slot(sorted_out: DataFrame) -> DataFrame:
+    """Each key's first valid document and each invalid fetch once, from a single shuffle."""
+    return first_per_key(sorted_out, SLOT, ARRIVAL_ORDER)
+
+
+def claimed_keys(payloads: DataFrame, kind: DocumentKind) -> DataFrame:
+    """The key that each payload names, valid or not; far cheaper than ``examine``."""
+    key_only = reduce(lambda inner, name: {name: inner}, reversed(kind.key_path.split(".")), TEXT)
+    parsed = payloads.select(F.from_json("raw_json", spark_type(key_only)).alias("doc"))
+    return parsed.select(F.col(f"doc.{kind.key_path}").try_cast("bigint").alias(kind.key))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.strict_json import parse_objects
 from matchlake.operators.keys import first_per_key, latest_per_key
-from matchlake.sources.documents import ARRIVAL_ORDER, BIGINT, EPOCH
+from matchlake.sources.documents import ARRIVAL_ORDER
+from matchlake.sources.layouts import BIGINT, EPOCH
 
 # How many entries of a listing an incremental run looks at.
 HISTORY_DEPTH = 100

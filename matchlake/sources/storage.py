@@ -34,6 +34,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def remove_at_exit(self) -> None:
+        """Have the path removed when the application ends. Only for what this run has written."""
+        self._fs.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)

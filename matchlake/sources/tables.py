@@ -48,6 +48,11 @@ def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return empty_table(spark, INPUTS[name])
 
 
+def batch_ids(payloads: DataFrame) -> list[int]:
+    """The batches of a landed table in ascending order. There is one per load run."""
+    return sorted(row.batch_id for row in payloads.select("batch_id").distinct().collect())
+
+
 def empty_table(spark: SparkSession, schema: Columns) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in schema.items())

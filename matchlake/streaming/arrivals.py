@@ -7,7 +7,8 @@ from matchlake.operators.dimensions import player_rows
 from matchlake.operators.keys import unseen
 from matchlake.operators.merge import union_all
 from matchlake.schemas import columns
-from matchlake.sources.documents import ARRIVAL_ORDER, MATCH, PLAYER, examine, parse_documents
+from matchlake.sources.documents import ARRIVAL_ORDER, parse_documents
+from matchlake.sources.layouts import MATCH, PLAYER
 from matchlake.sources.listings import all_listed_matches
 from matchlake.streaming.increments import accumulate, run_to_end
 from matchlake.warehouse.store import Warehouse
@@ -66,12 +67,9 @@ def stream_fulfilment(
     keeping each match's first time on either side joins them without one.
     """
     listed = all_listed_matches(listing_payloads).select("match_id", "fetched_at")
-    landed = examine(match_payloads, MATCH).where(F.isnull("reason"))
+    landed = parse_documents(match_payloads, MATCH).select("match_id", "fetched_at")
     sightings = union_all(
-        [
-            listed.toDF("match_id", "listed_at"),
-            landed.select("doc.match_id", F.col("fetched_at").alias("landed_at")),
-        ]
+        [listed.toDF("match_id", "listed_at"), landed.toDF("match_id", "landed_at")]
     )
     times = accumulate(sightings, warehouse, "match_sightings", _first_times, _first_times)
     deadline = F.timestamp_add("HOUR", F.lit(DELIVERY_HOURS), "listed_at")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchlake.operators.merge import union_all
 from matchlake.schemas import INPUTS, LANDED, ddl
 from matchlake.sources.storage import Location, new_name
-from matchlake.sources.tables import scan_table, table_path
+from matchlake.sources.tables import batch_ids, scan_table, table_path
 from matchlake.warehouse.store import Warehouse
 
 # A backlog is read in at least this many increments, each of at most this many files.
@@ -30,8 +30,8 @@ def _split_into_files(rows: DataFrame, name: str, folder: str) -> None:
     if name not in LANDED:
         rows.repartition(MIN_INCREMENTS).write.parquet(folder)
         return
-    batch_ids = sorted(row.batch_id for row in rows.select("batch_id").distinct().collect())
-    for batch in [rows.where(F.col("batch_id") == batch_id) for batch_id in batch_ids] or [rows]:
+    batches = [rows.where(F.col("batch_id") == batch_id) for batch_id in batch_ids(rows)]
+    for batch in batches or [rows]:
         batch.write.mode("append").parquet(folder)
 
 

@@ -13,13 +13,22 @@ from matchlake.functions.rounding import percentage
 from matchlake.operators.facts import team_appearances
 from matchlake.operators.keys import narrowed_to_batch, restrict_to, unseen
 from matchlake.operators.merge import union_all
-from matchlake.operators.reuse import cached
-from matchlake.schemas import STAGING, columns
-from matchlake.sources.documents import ARRIVAL_ORDER, MATCH, first_copies, parse_documents
+from matchlake.operators.reuse import materialize
+from matchlake.schemas import columns
+from matchlake.sources.documents import (
+    ARRIVAL_ORDER,
+    SLOT,
+    claimed_keys,
+    first_documents,
+    first_per_slot,
+    sort_out,
+)
+from matchlake.sources.layouts import MATCH
 from matchlake.streaming.increments import run_to_end
-from matchlake.warehouse.loads import add_facts
-from matchlake.warehouse.quarantine import screened
-from matchlake.warehouse.steps import PLAYER_FACTS, TEAM_FACTS
+from matchlake.warehouse.loads import load_facts
+from matchlake.warehouse.quarantine import admit
+from matchlake.warehouse.schema import PLAYER_FACTS, TEAM_FACTS
+from matchlake.warehouse.staging import for_staging, staged_since
 from matchlake.warehouse.store import Warehouse
 
 STANDINGS = columns(
@@ -32,44 +41,40 @@ COUNTED_MATCHES = columns(
 )
 
 
-def _arrivals(documents: DataFrame, kept: DataFrame, stored: DataFrame) -> DataFrame:
-    """The documents that count now: first copies of matches that aren't ``stored`` and either
-    aren't ``kept`` yet or precede the kept copy, whose fetch id is then given as ``displaced``.
-    """
-    held = narrowed_to_batch(kept, documents, "match_id")
-    held = held.select("match_id", F.struct(*ARRIVAL_ORDER).alias("held"))
-    skipped = narrowed_to_batch(stored, documents, "match_id")
+def _ahead_of(kept: DataFrame, firsts: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows that aren't ``kept`` yet or precede the kept copy, whose fetch is ``displaced``."""
+    arrival = F.struct(*ARRIVAL_ORDER)
     return (
-        unseen(first_copies(documents, MATCH), skipped, "match_id")
-        .join(held, "match_id", "left")
-        .where(F.isnull("held") | (F.struct(*ARRIVAL_ORDER) < F.col("held")))
-        .select(*documents.columns, F.col("held.fetch_id").alias("displaced"))
+        firsts.join(kept.select(*keys, arrival.alias("kept")), keys, "left")
+        .where(F.isnull("kept") | (arrival < F.col("kept")))
+        .select(*firsts.columns, F.col("kept.fetch_id").alias("displaced"))
     )
 
 
-def _withdraw(warehouse: Warehouse, displacing: DataFrame) -> None:
-    """Take out everything that was loaded from the displaced payloads."""
-    for name in ("stg_matches", "fact_matches", TEAM_FACTS, PLAYER_FACTS):
-        warehouse.remove(name, displacing.select("match_id"))
+def _withdraw(warehouse: Warehouse, displaced: DataFrame) -> None:
+    """Take out staged documents and everything that was loaded from them."""
+    warehouse.remove("stg_matches", displaced.select("fetch_id"))
+    for name in ("fact_matches", TEAM_FACTS, PLAYER_FACTS):
+        warehouse.remove(name, displaced.select("match_id"))
     tables = F.explode(F.lit([TEAM_FACTS, PLAYER_FACTS])).alias("table_name")
-    warehouse.remove("rejected_rows", displacing.select(F.col("displaced").alias("fetch_id"), tables))
+    warehouse.remove("rejected_rows", displaced.select("fetch_id", tables))
 
 
 def stream_facts(payloads: DataFrame, warehouse: Warehouse, stored_matches: DataFrame) -> None:
     """Stage a stream of match payloads and load the three facts, skipping ``stored_matches``."""
 
     def apply(increment: DataFrame, _: int) -> None:
-        with (
-            screened(warehouse, increment, MATCH) as documents,
-            cached(_arrivals(documents, warehouse.read("stg_matches"), stored_matches)) as arrivals,
-        ):
-            displacing = arrivals.dropna(subset="displaced")
-            if not displacing.isEmpty():
-                _withdraw(warehouse, displacing)
-            warehouse.together(
-                lambda: warehouse.append("stg_matches", arrivals.select(*STAGING["stg_matches"])),
-                lambda: add_facts(warehouse, arrivals),
-            )
+        named = claimed_keys(increment, MATCH)
+        stored = narrowed_to_batch(stored_matches.select("match_id"), named, "match_id")
+        staged = narrowed_to_batch(warehouse.read("stg_matches"), named, "match_id")
+        slots = staged.withColumns({"is_valid": F.lit(True), "slot": F.col("match_id")})
+        arrivals = _ahead_of(slots, first_per_slot(sort_out(increment, MATCH)), SLOT)
+        admit(warehouse, for_staging(warehouse, arrivals, MATCH), MATCH, "stg_matches", stored)
+        just_staged = staged_since(warehouse, "stg_matches", warehouse.next_version)
+        displaced = restrict_to(staged, just_staged, "match_id").select("match_id", "fetch_id")
+        if not displaced.isEmpty():
+            _withdraw(warehouse, materialize(displaced))
+        load_facts(warehouse)
 
     run_to_end(payloads, warehouse, "facts", apply)
 
@@ -108,8 +113,11 @@ def stream_standings(payloads: DataFrame, warehouse: Warehouse, team_facts: Data
 
     def apply(increment: DataFrame, _: int) -> None:
         counted, standings = warehouse.read("counted_matches"), warehouse.read("team_standings")
-        with cached(increment):
-            arrivals = warehouse.append("counted_matches", _arrivals(increment, counted, team_facts))
+        named = claimed_keys(increment, MATCH)
+        firsts = first_documents(increment, MATCH).select(*COUNTED_MATCHES)
+        new = unseen(firsts, narrowed_to_batch(team_facts, named, "match_id"), "match_id")
+        arrivals = _ahead_of(narrowed_to_batch(counted, named, "match_id"), new, ["match_id"])
+        arrivals = warehouse.append("counted_matches", arrivals)
         changes = [_match_tallies(arrivals, 1)]
         displaced = arrivals.select(F.col("displaced").alias("fetch_id")).dropna()
         if not displaced.isEmpty():
@@ -117,6 +125,5 @@ def stream_standings(payloads: DataFrame, warehouse: Warehouse, team_facts: Data
             warehouse.remove("counted_matches", displaced)
         warehouse.replace("team_standings", _standings(standings, *changes))
 
-    results = parse_documents(payloads, MATCH).select(*COUNTED_MATCHES)
-    run_to_end(results, warehouse, "team_standings", apply)
+    run_to_end(payloads, warehouse, "team_standings", apply)
     return warehouse.read("team_standings")

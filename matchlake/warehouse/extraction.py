@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.dimensions import unseen_teams, with_name_keys
 from matchlake.operators.keys import restrict_to
-from matchlake.operators.reuse import cached
+from matchlake.operators.reuse import materialize, materialize_counted
 from matchlake.schemas import columns
-from matchlake.sources.documents import MATCH, TEAM, first_copies, parse_documents
+from matchlake.sources.documents import first_copies, first_documents, parse_documents
+from matchlake.sources.layouts import MATCH, TEAM
 from matchlake.warehouse.staging import stage_discovered_players, stage_documents, stage_heroes
 from matchlake.warehouse.store import Warehouse
 
@@ -29,22 +30,22 @@ def stage_chosen(
     Returns the run's report, kept as the table ``last_extract``: each choice is ``staged``, or
     ``missing`` if no valid document has landed for it. Without a choice nothing is staged.
     """
-    with warehouse.transaction(), cached(chosen):
-        wanted = restrict_to(parse_documents(match_payloads, MATCH), chosen, "match_id")
-        with cached(first_copies(wanted, MATCH)) as matches:
-            if not chosen.isEmpty():
-                new_teams = unseen_teams(matches, warehouse.read("dim_teams"))
-                teams = restrict_to(parse_documents(team_payloads, TEAM), new_teams, "team_id")
-                named = with_name_keys(matches)
-                warehouse.together(
-                    lambda: stage_documents(warehouse, matches, MATCH),
-                    lambda: stage_discovered_players(warehouse, named, oldest_first),
-                    lambda: stage_documents(warehouse, teams, TEAM),
-                    lambda: stage_heroes(warehouse, hero_payloads),
-                )
-            status = F.when(F.isnull("fetch_id"), "missing").otherwise("staged")
-            report = chosen.join(matches.select("match_id", "fetch_id"), "match_id", "left")
-            warehouse.declare({"last_extract": EXTRACT_REPORT})
-            return warehouse.replace(
-                "last_extract", report.withColumn("status", status).select(*EXTRACT_REPORT)
+    chosen, choices = materialize_counted(chosen)
+    wanted = restrict_to(parse_documents(match_payloads, MATCH), chosen, "match_id")
+    matches = materialize(first_copies(wanted, MATCH))
+    new_teams = unseen_teams(matches, warehouse.read("dim_teams"))
+    teams = restrict_to(first_documents(team_payloads, TEAM), new_teams, "team_id")
+    status = F.when(F.isnull("fetch_id"), "missing").otherwise("staged")
+    report = chosen.join(matches.select("match_id", "fetch_id"), "match_id", "left")
+    with warehouse.transaction():
+        if choices:
+            warehouse.together(
+                lambda: stage_documents(warehouse, matches, MATCH),
+                lambda: stage_discovered_players(warehouse, with_name_keys(matches), oldest_first),
+                lambda: stage_documents(warehouse, teams, TEAM),
+                lambda: stage_heroes(warehouse, hero_payloads),
             )
+        warehouse.declare({"last_extract": EXTRACT_REPORT})
+        return warehouse.replace(
+            "last_extract", report.withColumn("status", status).select(*EXTRACT_REPORT)
+        )

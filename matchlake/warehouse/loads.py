@@ -1,7 +1,7 @@
 """Whole loads: from landed payloads through staging to the star schema.
 
-Staging and the star tables are published in separate transactions. A load that stops between the
-two leaves staged matches without facts, and the next run finds and finishes them.
+Staging and the star tables are published in separate transactions, and the second records how far
+staging has been loaded. A run that stops between the two is finished by the next.
 """
 
 from collections.abc import Callable
@@ -9,62 +9,73 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.dimensions import with_name_keys
-from matchlake.operators.facts import match_facts
 from matchlake.operators.integrity import require_integrity
-from matchlake.operators.keys import narrowed_to_batch, unseen
-from matchlake.operators.reuse import cached
-from matchlake.schemas import STAR
-from matchlake.sources.documents import MATCH, PLAYER, TEAM, parse_documents
+from matchlake.sources.layouts import MATCH, PLAYER, TEAM
+from matchlake.sources.tables import batch_ids
 from matchlake.warehouse import steps
-from matchlake.warehouse.staging import stage_heroes, stage_payloads
+from matchlake.warehouse.schema import STAR
+from matchlake.warehouse.staging import (
+    stage_discovered_players,
+    stage_heroes,
+    stage_payloads,
+    staged_since,
+)
 from matchlake.warehouse.store import Warehouse
 
 FINISHED_BATCHES = "finished_match_batches"
+LOADED_VERSION = "staging_loaded_through"
 
-Loader = Callable[[Warehouse, DataFrame], None]
+Loader = Callable[[Warehouse], None]
 
 
-def add_facts(warehouse: Warehouse, matches: DataFrame) -> None:
-    """Add new, cached match documents to the three fact tables."""
-    warehouse.together(
-        lambda: warehouse.append("fact_matches", match_facts(matches)),
-        lambda: steps.add_team_facts(warehouse, matches),
-        lambda: steps.put_player_facts(warehouse, steps.loadable_player_facts(warehouse, matches)),
-    )
+def _awaiting_load(warehouse: Warehouse, name: str) -> DataFrame:
+    return staged_since(warehouse, name, warehouse.progress(LOADED_VERSION, 0) + 1)
 
 
-def load_facts(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Load staged matches that are new into the fact tables only."""
-    with cached(parse_documents(staged, MATCH).drop("raw_json")) as matches:
-        add_facts(warehouse, matches)
-
+def load_facts(warehouse: Warehouse) -> None:
+    """Load the newly staged matches into the three fact tables, leaving the dimensions alone."""
+    matches = _awaiting_load(warehouse, "stg_matches")
+    with warehouse.transaction():
+        warehouse.together(
+            lambda: steps.add_match_facts(warehouse, matches),
+            lambda: steps.add_team_facts(warehouse, matches),
+            lambda: steps.load_player_facts(warehouse, matches),
+        )
+        warehouse.record_progress(LOADED_VERSION, warehouse.next_version)
 
-def load_star(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Load staged matches that are new into the facts, and their players and teams with them."""
-    with cached(with_name_keys(parse_documents(staged, MATCH))) as matches:
 
-        def add_facts_and_teams() -> None:
-            if not matches.isEmpty():
-                add_facts(warehouse, matches)
-                steps.add_teams(warehouse, matches)
+def load_star(warehouse: Warehouse) -> None:
+    """Load the newly staged matches into the facts, and their players and teams with them."""
+    matches = _awaiting_load(warehouse, "stg_matches")
+    if matches.isEmpty() and _awaiting_load(warehouse, "stg_players").isEmpty():
+        return
 
-        warehouse.together(add_facts_and_teams, lambda: steps.add_players(warehouse, matches))
+    def load_teams() -> None:
+        steps.add_team_facts(warehouse, matches)
+        steps.add_teams(warehouse, matches)
 
+    def load_players() -> None:
+        stage_discovered_players(warehouse, matches)
+        steps.add_players(warehouse, _awaiting_load(warehouse, "stg_players"))
 
-def _not_loaded(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    loaded = narrowed_to_batch(warehouse.read("fact_matches"), staged, "match_id")
-    return unseen(staged, loaded, "match_id")
+    with warehouse.transaction():
+        warehouse.together(
+            load_teams,
+            load_players,
+            lambda: steps.add_match_facts(warehouse, matches),
+            lambda: steps.load_player_facts(warehouse, matches),
+        )
+        warehouse.record_progress(LOADED_VERSION, warehouse.next_version)
 
 
 def load_staged(warehouse: Warehouse, verify: bool = False) -> None:
-    """Load whatever staging holds beyond the star tables, in dependency order.
+    """Load all that is newly staged, heroes first because the player facts refer to them.
 
     With ``verify``, nothing is published unless all keys and references hold afterwards.
     """
     with warehouse.transaction():
         steps.merge_heroes(warehouse)
-        load_star(warehouse, _not_loaded(warehouse, warehouse.read("stg_matches")))
+        load_star(warehouse)
         if verify:
             require_integrity(warehouse.tables(STAR))
 
@@ -98,13 +109,14 @@ def rebuild_from_staging(warehouse: Warehouse) -> None:
     with warehouse.transaction():
         for name in [*STAR, "rejected_rows"]:
             warehouse.clear(name)
+        warehouse.record_progress(LOADED_VERSION, 0)
         load_staged(warehouse, verify=True)
 
 
 def pending_batches(warehouse: Warehouse, match_payloads: DataFrame) -> list[int]:
-    """The landed batches that aren't finished, oldest first. There is one id per load run."""
-    landed = {row.batch_id for row in match_payloads.select("batch_id").distinct().collect()}
-    return sorted(landed.difference(warehouse.progress(FINISHED_BATCHES, [])))
+    """The landed batches that aren't finished, oldest first."""
+    finished = warehouse.progress(FINISHED_BATCHES, [])
+    return [batch_id for batch_id in batch_ids(match_payloads) if batch_id not in finished]
 
 
 def stage_batch(warehouse: Warehouse, match_payloads: DataFrame, batch_id: int) -> None:
@@ -113,11 +125,10 @@ def stage_batch(warehouse: Warehouse, match_payloads: DataFrame, batch_id: int)
 
 
 def finish_batch(warehouse: Warehouse, batch_id: int, load: Loader = load_star) -> None:
-    """The second half: load the batch's staged matches and record it as finished, atomically."""
-    staged = warehouse.read("stg_matches").where(F.col("batch_id") == batch_id)
+    """The second half: load what is staged and record the batch as finished, atomically."""
     finished = {*warehouse.progress(FINISHED_BATCHES, []), batch_id}
     with warehouse.transaction():
-        load(warehouse, _not_loaded(warehouse, staged))
+        load(warehouse)
         warehouse.record_progress(FINISHED_BATCHES, sorted(finished))
 
 

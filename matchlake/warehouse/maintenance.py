@@ -11,11 +11,11 @@ from matchlake.operators.integrity import PARENTS, Tables, after_deletes, delete
 from matchlake.operators.keys import unseen
 from matchlake.operators.merge import union_all
 from matchlake.operators.reuse import broadcast_if_small
-from matchlake.schemas import STAGING, STAR, ddl
+from matchlake.schemas import ddl
 from matchlake.sources.hero_lists import hero_documents
 from matchlake.warehouse.quarantine import REJECTED_ROW_KEY
-from matchlake.warehouse.staging import STAGING_TABLES
-from matchlake.warehouse.steps import PLAYER_FACTS, put_player_facts
+from matchlake.warehouse.schema import PLAYER_FACTS, STAGING, STAGING_TABLES, STAR
+from matchlake.warehouse.steps import put_into
 from matchlake.warehouse.store import Warehouse
 
 
@@ -38,7 +38,7 @@ def row_counts(tables: Tables) -> DataFrame:
 def apply_deletes(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Delete the requested ids and the facts that depend on them; return counts per star table.
 
-    Their staged documents go too, or the next load would bring them back.
+    Their staged documents go too, or a rebuild would bring them back.
     """
     before = warehouse.tables(STAR)
 
@@ -81,7 +81,7 @@ def recover_hero_rows(warehouse: Warehouse, hero_payloads: DataFrame) -> DataFra
         outcome = waiting.join(heroes, "hero_id", "left").fillna({"recovered": False})
         recovered = outcome.where("recovered")
         warehouse.together(
-            lambda: put_player_facts(warehouse, recovered.select(*STAR[PLAYER_FACTS])),
+            lambda: put_into(warehouse, PLAYER_FACTS, recovered.select(*STAR[PLAYER_FACTS])),
             lambda: warehouse.remove("rejected_rows", recovered.select(*REJECTED_ROW_KEY)),
         )
     return outcome

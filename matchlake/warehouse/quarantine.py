@@ -1,57 +1,67 @@
 """Payloads and rows that can't be loaded are kept with a reason instead of failing the load."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.keys import first_per_key, unseen
-from matchlake.operators.reuse import cached
-from matchlake.schemas import QUARANTINE
-from matchlake.sources.documents import DocumentKind, examine, valid_documents
+from matchlake.operators.keys import unseen
+from matchlake.operators.reuse import materialize
+from matchlake.sources.documents import SLOT, examine, first_per_slot, sort_out
+from matchlake.sources.layouts import DocumentKind
+from matchlake.warehouse.schema import QUARANTINE
 from matchlake.warehouse.store import Warehouse
 
-REJECTED_ROW_KEY = ["table_name", "fetch_id", "list_position"]
+REJECTED_ROW_KEY = ["fetch_id", "table_name", "list_position"]
 
 
 class RejectedPayloadError(ValueError):
     """A strict load met a payload that is not valid."""
 
 
-def require_valid(examined: DataFrame, kind: DocumentKind) -> None:
-    """Raise ``RejectedPayloadError`` if any examined payload is invalid."""
-    if rejected := examined.select("fetch_id", "reason").dropna().first():
+def require_valid(payloads: DataFrame, kind: DocumentKind) -> None:
+    """Raise ``RejectedPayloadError`` at the first invalid payload that a scan finds."""
+    if rejected := examine(payloads, kind).select("fetch_id", "reason").dropna().first():
         raise RejectedPayloadError(f"{kind.name} fetch {rejected.fetch_id}: {rejected.reason}")
 
 
-def quarantine_payloads(warehouse: Warehouse, examined: DataFrame, kind: DocumentKind) -> None:
-    """Add the invalid payloads to ``rejected_payloads``, unchanged and once per fetch."""
-    rejected = examined.dropna(subset="reason").withColumn("source", F.lit(kind.name))
-    columns = [name for name in QUARANTINE["rejected_payloads"] if name in rejected.columns]
-    fetches = first_per_key(rejected.select(*columns), ["fetch_id"], ["batch_id"])
-    held = warehouse.read("rejected_payloads").where(F.col("source") == kind.name)
-    warehouse.append("rejected_payloads", unseen(fetches, held, "fetch_id"))
+def rejected_payloads(warehouse: Warehouse, kind: DocumentKind) -> DataFrame:
+    """The quarantined payloads of one kind, with their reason and unchanged text."""
+    return warehouse.read("rejected_payloads").where(F.col("source") == kind.name)
 
 
-@contextmanager
-def screened(
-    warehouse: Warehouse, payloads: DataFrame, kind: DocumentKind, strict: bool = False
-) -> Iterator[DataFrame]:
-    """A transaction that quarantines the invalid payloads and hands the block the valid documents.
+def admit(
+    warehouse: Warehouse, sorted_out: DataFrame, kind: DocumentKind, table: str, taken: DataFrame
+) -> None:
+    """In one write, add the valid payloads to ``table`` and the others to the quarantine.
 
-    The payloads are parsed once for both. With ``strict``, an invalid one raises instead.
+    Leaves out fetches that are quarantined already, and slots in the one-column frame ``taken``.
     """
-    with warehouse.transaction(), cached(examine(payloads, kind)) as examined:
-        if strict:
-            require_valid(examined, kind)
-        quarantine_payloads(warehouse, examined, kind)
-        yield valid_documents(examined, kind)
+    quarantined = rejected_payloads(warehouse, kind).select(F.lit(False), "fetch_id")
+    held = taken.select(F.lit(True), "*").union(quarantined).toDF(*SLOT)
+    routes = {"true": table, "false": "rejected_payloads"}
+    warehouse.append_routed(unseen(sorted_out, held, *SLOT), "is_valid", routes)
+
+
+def screen(
+    warehouse: Warehouse, payloads: DataFrame, kind: DocumentKind, ignore: Iterable[str] = ()
+) -> DataFrame:
+    """Quarantine the invalid payloads, and return each key's first valid document without staging.
+
+    The documents come without their text and without the fields in ``ignore``.
+    """
+    rejected_text = F.when(~F.col("is_valid"), F.col("raw_json"))
+    light = sort_out(payloads, kind).withColumn("raw_json", rejected_text).drop(*ignore)
+    firsts = materialize(first_per_slot(light))
+    rejected = firsts.where(~F.col("is_valid")).drop(*kind.columns, *SLOT)
+    new = unseen(rejected, rejected_payloads(warehouse, kind), "fetch_id")
+    warehouse.append("rejected_payloads", new)
+    return firsts.where("is_valid").drop("raw_json", "reason", "source", *SLOT)
 
 
 def quarantine_rows(warehouse: Warehouse, table_name: str, candidates: DataFrame) -> None:
     """Add a builder's rows that have a ``reason`` to ``rejected_rows``, as JSON and only once."""
-    fields = candidates.drop(*REJECTED_ROW_KEY, "reason").columns
+    fields = [name for name in candidates.columns if name not in (*REJECTED_ROW_KEY, "reason")]
     rejected = (
         candidates.dropna(subset="reason")
         .withColumns({"table_name": F.lit(table_name), "row_json": F.to_json(F.struct(*fields))})

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from matchlake.operators.facts import team_appearances
 from matchlake.operators.keys import flag_present
 from matchlake.operators.merge import union_all
-from matchlake.sources.documents import MATCH
-from matchlake.warehouse.steps import PLAYER_FACTS, TEAM_FACTS
+from matchlake.sources.layouts import MATCH
+from matchlake.warehouse.schema import PLAYER_FACTS, TEAM_FACTS
 from matchlake.warehouse.store import Warehouse
 
 

@@ -1,43 +1,59 @@
 """Staging keeps each key's first valid document unchanged, so that tables can be rebuilt."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchlake.operators.dimensions import first_sightings, identified_profiles, profile_json
+from matchlake.functions.metrics import is_identified
+from matchlake.operators.dimensions import first_sightings, profile_json, with_name_keys
 from matchlake.operators.integrity import PARENTS
 from matchlake.operators.keys import narrowed_to_batch, unseen
 from matchlake.operators.merge import union_all
-from matchlake.schemas import STAGING
-from matchlake.sources.documents import PLAYER, DocumentKind, first_copies
+from matchlake.sources.documents import claimed_keys, first_per_slot, sort_out
 from matchlake.sources.hero_lists import hero_documents
-from matchlake.warehouse.quarantine import screened
+from matchlake.sources.layouts import MATCH, PLAYER, DocumentKind
+from matchlake.warehouse.quarantine import admit, require_valid
+from matchlake.warehouse.schema import STAGING_TABLES
 from matchlake.warehouse.store import Warehouse
 
-# The staging table of each document key.
-STAGING_TABLES = {"match_id": "stg_matches", "team_id": "stg_teams", "account_id": "stg_players"}
 
-
-def _known_keys(warehouse: Warehouse, key: str) -> DataFrame:
+def known_keys(warehouse: Warehouse, key: str) -> DataFrame:
     """Keys that are staged, or were loaded from documents that are gone."""
     names = STAGING_TABLES[key], PARENTS[key]
     return union_all(warehouse.read(name).select(key) for name in names)
 
 
-def stage_documents(warehouse: Warehouse, documents: DataFrame, kind: DocumentKind) -> DataFrame:
-    """Stage the first of the valid documents for each unknown key, and return the new rows."""
-    if kind is PLAYER:
-        documents = identified_profiles(documents)
-    name = STAGING_TABLES[kind.key]
-    known = narrowed_to_batch(_known_keys(warehouse, kind.key), documents, kind.key)
-    new = unseen(first_copies(documents, kind), known, kind.key)
-    return warehouse.append(name, new.select(*STAGING[name]))
+def for_staging(warehouse: Warehouse, documents: DataFrame, kind: DocumentKind) -> DataFrame:
+    """Add the columns that staging keeps beyond a document's text and fields."""
+    stamped = documents.withColumn("staged_in", F.lit(warehouse.next_version))
+    return with_name_keys(stamped) if kind is MATCH else stamped
+
+
+def staged_since(warehouse: Warehouse, name: str, version: int) -> DataFrame:
+    """The rows staged in ``version`` or later. Parquet's statistics skip the older files."""
+    return warehouse.read(name).where(F.col("staged_in") >= version)
 
 
 def stage_payloads(
     warehouse: Warehouse, payloads: DataFrame, kind: DocumentKind, strict: bool = False
-) -> DataFrame:
-    """Stage the new documents among landed payloads and quarantine the invalid ones."""
-    with screened(warehouse, payloads, kind, strict) as documents:
-        return stage_documents(warehouse, documents, kind)
+) -> None:
+    """Stage the first valid document of each unknown key, and quarantine the invalid payloads.
+
+    With ``strict``, an invalid payload raises before anything is written.
+    """
+    if strict:
+        require_valid(payloads, kind)
+    firsts = for_staging(warehouse, first_per_slot(sort_out(payloads, kind)), kind)
+    if kind is PLAYER:
+        firsts = firsts.where(is_identified(F.col("account_id")) | ~F.col("is_valid"))
+    known = known_keys(warehouse, kind.key)
+    taken = narrowed_to_batch(known, claimed_keys(payloads, kind), kind.key)
+    admit(warehouse, firsts, kind, STAGING_TABLES[kind.key], taken)
+
+
+def stage_documents(warehouse: Warehouse, documents: DataFrame, kind: DocumentKind) -> DataFrame:
+    """Stage those of the parsed documents, one per key, whose key is unknown, and return them."""
+    new = unseen(documents, known_keys(warehouse, kind.key), kind.key)
+    return warehouse.append(STAGING_TABLES[kind.key], for_staging(warehouse, new, kind))
 
 
 def stage_heroes(warehouse: Warehouse, payloads: DataFrame) -> None:
@@ -51,8 +67,7 @@ def stage_discovered_players(
 ) -> DataFrame:
     """Stage a minimal profile for each unknown account in matches from ``with_name_keys``.
 
-    Returns the staged rows with the ``match_id`` and names of their first sighting.
+    Returns the staged rows with the ``match_id`` of their first sighting.
     """
-    sightings = first_sightings(matches, oldest_first)
-    new = unseen(sightings, _known_keys(warehouse, "account_id"), "account_id")
-    return warehouse.append("stg_players", new.withColumn("raw_json", profile_json()))
+    profiles = first_sightings(matches, oldest_first).withColumn("raw_json", profile_json())
+    return stage_documents(warehouse, profiles, PLAYER)

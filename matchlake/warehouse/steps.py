@@ -1,9 +1,11 @@
 """Load steps that each bring one star table up to date. Running one again changes nothing.
 
-``matches`` are parsed match documents, one per match. A step reads them more than once, so
-callers cache them.
+``matches`` are parsed match documents, one per match. A step scans them more than once, so they
+should be a written table, such as staging, from which each scan reads only the fields it needs.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from matchlake.operators.dimensions import (
@@ -13,75 +15,81 @@ from matchlake.operators.dimensions import (
     team_rows,
     team_statistics,
 )
-from matchlake.operators.facts import accepted, player_fact_candidates, team_fact_candidates
+from matchlake.operators.facts import (
+    accepted,
+    match_facts,
+    player_fact_candidates,
+    team_fact_candidates,
+)
 from matchlake.operators.integrity import PRIMARY_KEYS, pending_matches
 from matchlake.operators.keys import narrowed_to_batch, restrict_to, unseen
 from matchlake.operators.merge import union_all, update_from, upsert
-from matchlake.sources.documents import PLAYER, TEAM, parse_documents
 from matchlake.warehouse.quarantine import quarantine_rows
-from matchlake.warehouse.staging import stage_discovered_players
+from matchlake.warehouse.schema import PLAYER_FACTS, TEAM_FACTS
 from matchlake.warehouse.store import Warehouse
 
-TEAM_FACTS = "fact_team_match_stats"
-PLAYER_FACTS = "fact_player_match_stats"
+Writer = Callable[[Warehouse, str, DataFrame], DataFrame]
 
 
-def merge_into(warehouse: Warehouse, name: str, source: DataFrame) -> DataFrame:
-    """Upsert on the table's primary key. Returns the whole table with each row's ``action``."""
-    return warehouse.replace(name, upsert(warehouse.read(name), source, PRIMARY_KEYS[name]))
+def merge_into(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Upsert by rewriting the table. Returns all of it, with each row's ``action``."""
+    return warehouse.replace(name, upsert(warehouse.read(name), rows, PRIMARY_KEYS[name]))
 
 
-def _sift(warehouse: Warehouse, name: str, candidates: DataFrame) -> DataFrame:
-    """Quarantine a builder's rejected rows and return the others."""
-    quarantine_rows(warehouse, name, candidates)
-    return accepted(candidates)
+def put_into(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Upsert whole rows, rewriting only the files that hold one of their keys. Returns them."""
+    with warehouse.transaction():
+        warehouse.remove(name, rows.select(*PRIMARY_KEYS[name]))
+        return warehouse.append(name, rows)
 
 
-def _by_team(facts: DataFrame) -> DataFrame:
-    """Order each file by team, so that a question about one team skips most of its pages."""
-    return facts.sortWithinPartitions("team_id")
+def _load(warehouse: Warehouse, name: str, candidates: DataFrame, write: Writer) -> DataFrame:
+    """Write a builder's accepted rows and quarantine the others."""
+    rows = accepted(candidates)
+    if "team_id" in rows.columns:
+        # In files ordered by team, a question about one team skips most pages.
+        rows = rows.sortWithinPartitions("team_id")
+    written, _ = warehouse.together(
+        lambda: write(warehouse, name, rows), lambda: quarantine_rows(warehouse, name, candidates)
+    )
+    return written
 
 
 def merge_heroes(warehouse: Warehouse) -> DataFrame:
     """Upsert the staged hero list into the hero dimension."""
-    with warehouse.transaction():
-        heroes = _sift(warehouse, "dim_heroes", hero_candidates(warehouse.read("stg_heroes")))
-        return merge_into(warehouse, "dim_heroes", heroes)
-
+    return _load(warehouse, "dim_heroes", hero_candidates(warehouse.read("stg_heroes")), merge_into)
 
-def add_players(warehouse: Warehouse, matches: DataFrame) -> None:
-    """Stage the matches' unknown accounts, then add the staged players that the dimension lacks."""
-    with warehouse.transaction():
-        stage_discovered_players(warehouse, matches)
-        new = unseen(warehouse.read("stg_players"), warehouse.read("dim_players"), "account_id")
-        warehouse.append("dim_players", player_rows(parse_documents(new, PLAYER)))
 
-
-def add_team_facts(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
-    """Add and return the team facts of the matches that have none. Stored rows never change."""
-    stored = narrowed_to_batch(warehouse.read(TEAM_FACTS), matches, "match_id")
-    candidates = pending_matches(team_fact_candidates(matches), stored)
-    with warehouse.transaction():
-        return warehouse.append(TEAM_FACTS, _by_team(_sift(warehouse, TEAM_FACTS, candidates)))
+def add_players(warehouse: Warehouse, profiles: DataFrame) -> None:
+    """Add the players that the dimension lacks. Known players keep their first name."""
+    known = narrowed_to_batch(warehouse.read("dim_players"), profiles, "account_id")
+    warehouse.append("dim_players", unseen(player_rows(profiles), known, "account_id"))
 
 
 def add_teams(warehouse: Warehouse, matches: DataFrame) -> None:
     """Add the matches' unknown teams, and update the statistics of all teams that played."""
     teams, played = warehouse.read("dim_teams"), all_team_ids(matches)
-    documents = parse_documents(warehouse.read("stg_teams"), TEAM)
-    new = team_rows(unseen(played, teams, "team_id"), documents, teams)
+    new = team_rows(unseen(played, teams, "team_id"), warehouse.read("stg_teams"))
     statistics = restrict_to(team_statistics(warehouse.read(TEAM_FACTS)), played, "team_id")
     warehouse.replace("dim_teams", update_from(union_all([teams, new]), statistics, ["team_id"]))
 
 
-def loadable_player_facts(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
-    """The matches' player facts, after repeated accounts and unknown heroes are quarantined."""
-    candidates = player_fact_candidates(matches, warehouse.read("dim_heroes"))
-    return _by_team(_sift(warehouse, PLAYER_FACTS, candidates))
+def add_match_facts(warehouse: Warehouse, matches: DataFrame) -> None:
+    """Add the match facts that aren't stored."""
+    stored = narrowed_to_batch(warehouse.read("fact_matches"), matches, "match_id")
+    warehouse.append("fact_matches", unseen(match_facts(matches), stored, "match_id"))
 
 
-def put_player_facts(warehouse: Warehouse, facts: DataFrame) -> None:
-    """Add player facts in place of stored rows with their keys, without rewriting the table."""
-    with warehouse.transaction():
-        warehouse.remove(PLAYER_FACTS, facts.select(*PRIMARY_KEYS[PLAYER_FACTS]))
-        warehouse.append(PLAYER_FACTS, facts)
+def add_team_facts(warehouse: Warehouse, matches: DataFrame) -> DataFrame:
+    """Add and return the team facts of the matches that have none. Stored rows never change."""
+    stored = narrowed_to_batch(warehouse.read(TEAM_FACTS), matches, "match_id")
+    candidates = pending_matches(team_fact_candidates(matches), stored)
+    return _load(warehouse, TEAM_FACTS, candidates, Warehouse.append)
+
+
+def load_player_facts(
+    warehouse: Warehouse, matches: DataFrame, write: Writer = put_into
+) -> DataFrame:
+    """Write the matches' player facts, and quarantine repeated accounts and unknown heroes."""
+    candidates = player_fact_candidates(matches, warehouse.read("dim_heroes"))
+    return _load(warehouse, PLAYER_FACTS, candidates, write)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from matchlake.operators.keys import narrowed_to_batch, restrict_to, unseen
 from matchlake.operators.merge import union_all
 from matchlake.operators.reuse import write_measured
-from matchlake.schemas import QUARANTINE, STAGING, STAR, STORED_NAMES, Columns, ddl
+from matchlake.schemas import Columns, ddl
 from matchlake.sources.storage import Location, scratch_path
 from matchlake.sources.tables import empty_table, scan_table
+from matchlake.warehouse.schema import QUARANTINE, STAGING, STAR, STORED_NAMES
 from matchlake.warehouse.stored import with_computed_columns
 from matchlake.warehouse.versions import Versions
 
@@ -52,6 +53,11 @@ class Warehouse:
         self._in_transaction = False
         self._lock = threading.Lock()
 
+    @property
+    def next_version(self) -> int:
+        """The number under which the next changes will be published."""
+        return self._versions.number + 1
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all changes of the block at once, or none if it raises. Inner blocks join it."""
@@ -98,20 +104,27 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written, with any columns that the table doesn't have."""
-        with self.transaction():
-            written, part = self._write(name, rows)
-            with self._lock:
-                table = self._tables[name]
-                self._tables[name] = dataclasses.replace(
-                    table, columns=part.columns, folders=table.folders + part.folders
-                )
+        folder, fitted = f"{name}/{uuid.uuid4().hex}", self._fit(rows, [name])
+        written, measured = write_measured(fitted, f"{self.root}/{folder}", count=F.count("*"))
+        if measured["count"]:
+            self._attach(name, folder, fitted)
         return written
 
+    def append_routed(self, rows: DataFrame, column: str, routes: Mapping[str, str]) -> None:
+        """Add rows to several tables in one pass; ``routes`` maps ``column``'s text to a table."""
+        parent, fitted = f"routed/{uuid.uuid4().hex}", self._fit(rows, routes.values())
+        fitted.write.partitionBy(column).parquet(f"{self.root}/{parent}")
+        with self.transaction():
+            for value, name in routes.items():
+                folder = f"{parent}/{column}={value}"
+                if Location(self.spark, f"{self.root}/{folder}").exists():
+                    self._attach(name, folder, fitted)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them like ``append``."""
         with self.transaction():
-            written, self._tables[name] = self._write(name, rows)
-        return written
+            self.clear(name)
+            return self.append(name, rows)
 
     def clear(self, name: str) -> None:
         """Empty a table."""
@@ -147,22 +160,31 @@ class Warehouse:
         table, file_name = self._tables[name], F.col("_metadata.file_name")
         parts = [empty_table(self.spark, table.columns | {"_file": "string"})]
         if table.folders:
-            paths = [f"{self.root}/{name}/{folder}" for folder in table.folders]
-            written = self.spark.read.schema(ddl(table.columns)).parquet(*paths)
-            parts.append(written.withColumn("_file", file_name))
+            reader = self.spark.read.schema(ddl(table.columns)).option("recursiveFileLookup", True)
+            paths = [f"{self.root}/{folder}" for folder in table.folders]
+            parts = [reader.parquet(*paths).withColumn("_file", file_name)]
         if table.base_dir:
             stored = scan_table(self.spark, table.base_dir, STORED_NAMES[name])
-            parts.append(with_computed_columns(name, stored.withColumn("_file", file_name), table.base_dir))
+            stored = stored.withColumn("_file", file_name)
+            parts.append(with_computed_columns(name, stored, table.base_dir))
         rows = union_all(parts)
-        return rows.where(~F.col("_file").isin(table.retired_files)) if table.retired_files else rows
-
-    def _write(self, name: str, rows: DataFrame) -> tuple[DataFrame, Table]:
-        """Write rows to a new folder. An INT column that is given BIGINT values is widened."""
-        declared, folder = self._tables[name].columns, uuid.uuid4().hex
-        fitted = union_all([empty_table(self.spark, declared), rows])
-        written, measured = write_measured(fitted, f"{self.root}/{name}/{folder}", count=F.count("*"))
-        columns = {column: data_type for column, data_type in written.dtypes if column in declared}
-        return written, Table(columns, [folder] if measured["count"] else [])
+        if table.retired_files:
+            rows = rows.where(~F.col("_file").isin(table.retired_files))
+        return rows
+
+    def _fit(self, rows: DataFrame, names: Iterable[str]) -> DataFrame:
+        """The rows with all columns of the named tables, null where absent, at least as wide."""
+        return union_all([*(empty_table(self.spark, self._tables[n].columns) for n in names), rows])
+
+    def _attach(self, name: str, folder: str, rows: DataFrame) -> None:
+        """Make a written folder part of a table. BIGINT values widen an INT column."""
+        with self._lock, self.transaction():
+            table, types = self._tables[name], dict(rows.dtypes)
+            self._tables[name] = dataclasses.replace(
+                table,
+                columns={column: types[column] for column in table.columns},
+                folders=[*table.folders, folder],
+            )
 
 
 def open_warehouse(

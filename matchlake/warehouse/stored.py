@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.operators.dimensions import with_team_statistics
 from matchlake.operators.facts import with_player_metrics, with_team_metrics
-from matchlake.schemas import STORED_NAMES
 from matchlake.sources.tables import read_table, read_table_or_empty
+from matchlake.warehouse.schema import STORED_NAMES
 
 
 def with_computed_columns(name: str, stored: DataFrame, data_dir: str) -> DataFrame:
