@@ -38,7 +38,7 @@ def patch_trends(player_facts: DataFrame, matches: DataFrame, heroes: DataFrame)
             "hero_id",
             "hero_main_role",
             "picks",
-            percentage(F.col("matches"), F.col("count")).alias("pick_rate"),
+            percentage("matches", "count").alias("pick_rate"),
             "win_rate",
             F.lag("win_rate").over(history).alias("previous_win_rate"),
             F.rank().over(role).alias("role_rank"),
@@ -84,7 +84,7 @@ def synergy(player_facts: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
         .join(singles.select("hero_b", share.alias("share_b")), "hero_b")
         .select(
             *records.columns,
-            percentage(F.col("wins"), F.col("games")).alias("win_rate"),
+            percentage("wins", "games").alias("win_rate"),
             F.try_divide(share, (F.col("share_a") + F.col("share_b")) / 2).alias("lift"),
         )
     )
@@ -134,8 +134,8 @@ def item_records(player_facts: DataFrame, min_holders: int = MIN_GAMES) -> DataF
             "hero_id",
             "item_code",
             holders,
-            percentage(holders, F.col("games")).alias("hold_rate"),
-            percentage(F.col("wins"), holders).alias("win_rate"),
+            percentage("holders", "games").alias("hold_rate"),
+            percentage("wins", "holders").alias("win_rate"),
         )
     )
 

@@ -37,7 +37,7 @@ def careers(player_facts: DataFrame, players: DataFrame) -> DataFrame:
     totals = per_team.groupBy("account_id").agg(
         *[F.sum(total).alias(total) for total in ("matches", "wins", "objectives")],
         F.count_if(F.col("team_id") > 0).alias("teams"),
-        mean_kda(F.sum("kda"), F.sum("rated")).alias("avg_kda"),
+        mean_kda("sum(kda)", "sum(rated)").alias("avg_kda"),
         F.max("last_start_time").alias("last_start_time"),
     )
     main_heroes = first_per_key(hero_picks(player_facts), ["account_id"], [F.desc("picks"), "hero_id"])
@@ -114,13 +114,16 @@ def rolling_kda(player_facts: DataFrame, matches: int = FORM_MATCHES) -> DataFra
             "record": F.greatest(F.max(kda).over(earlier(inside)), "best_before"),
         }
     )
-    borrowed = F.slice(F.coalesce("latest_before", F.array()), 1, matches - F.col("games"))
-    total = F.aggregate(borrowed, "total", lambda subtotal, value: subtotal + value)
-    return windowed.select(
+    borrowed = f"slice(ifnull(latest_before, array()), 1, {matches} - games)"
+    total = f"aggregate({borrowed}, total, (subtotal, value) -> subtotal + value)"
+    completed = windowed.withColumns(
+        {"total": F.expr(total), "games": F.expr(f"games + size({borrowed})")}
+    )
+    return completed.select(
         key,
         "match_id",
         (kda / 100).alias("kda"),
-        mean_kda(total, F.col("games") + F.size(borrowed)).alias("rolling_kda"),
+        mean_kda("total", "games").alias("rolling_kda"),
         (F.isnull("record") | (kda > F.col("record"))).alias("personal_best"),
     )
 

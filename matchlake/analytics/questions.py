@@ -48,7 +48,7 @@ def average_duration(
     teams: DataFrame, team_facts: DataFrame, matches: DataFrame, team_id: int | None = None
 ) -> DataFrame:
     """Mean match length in whole minutes, longest first."""
-    minutes = scaled_ratio(F.sum("seconds"), F.sum("timed_matches") * 60)
+    minutes = scaled_ratio("sum(seconds)", "60 * sum(timed_matches)")
     return (
         for_team(team_facts, team_id)
         .join(matches, "match_id")
@@ -77,7 +77,7 @@ def best_players(
         .join(players, "account_id")
         .groupBy("player_name")
         .agg(
-            mean_kda(F.sum("kda"), F.sum("rated")).alias("avg_kda"),
+            mean_kda("sum(kda)", "sum(rated)").alias("avg_kda"),
             F.sum("played").alias("matches_played"),
         )
         .where(F.col("matches_played") >= min_matches),
@@ -100,7 +100,7 @@ def hero_records(
         .join(heroes, "hero_id")
         .groupBy("hero_name")
         .agg(
-            percentage(F.sum("wins"), F.sum("picks")).alias("win_rate"),
+            percentage("sum(wins)", "sum(picks)").alias("win_rate"),
             F.sum("picks").alias("total_matches_played"),
         )
         .where(F.col("total_matches_played") >= min_picks)

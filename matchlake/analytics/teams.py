@@ -45,7 +45,7 @@ def best_accounts(player_facts: DataFrame, players: DataFrame, count: int = 3) -
         .select("team_id", "account_id", kda_hundredths().alias("kda"))
         .groupBy("team_id", "account_id")
         .agg(
-            mean_kda(F.sum("kda"), F.count("kda")).alias("avg_kda"),
+            mean_kda("sum(kda)", "count(kda)").alias("avg_kda"),
             F.count("kda").alias("rated_matches"),
         )
         .where(F.col("rated_matches") > 0)
@@ -121,7 +121,7 @@ def form_before_match(
         "team_id",
         F.col("time").alias("start_time"),
         F.col("games").alias("prior_matches"),
-        percentage(F.col("wins"), F.col("games")).alias("prior_win_rate"),
+        percentage("wins", "games").alias("prior_win_rate"),
         (F.col("time") - F.col("last_played")).alias("rest_seconds"),
     )
 
@@ -202,7 +202,7 @@ def side_and_pace(matches: DataFrame) -> DataFrame:
     levels = F.lit(["patch_mode", "patch", "mode", "all"])
     figures = [
         F.count("*").alias("matches"),
-        percentage(F.count_if("radiant_win"), F.count("*")).alias("radiant_win_rate"),
+        percentage("count_if(radiant_win)", "count(*)").alias("radiant_win_rate"),
         *[
             rounded_mean(column).alias(f"avg_{column}")
             for column in ("duration", "first_blood_time", "team_fights")

@@ -1,9 +1,12 @@
-"""The game's rules and metrics, over the column names of the fact tables."""
+"""The game's rules and metrics, over the column names of the fact tables.
+
+The two rules give SQL text, so that they also work inside a lambda over a player array.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchlake.functions.rounding import floor_divide, percentage, scaled_ratio
+from matchlake.functions.rounding import percentage, scaled_ratio
 from matchlake.schemas import ITEM_SLOTS
 
 # Conventions of the match documents: the account id sent for a player who hides their profile,
@@ -12,23 +15,22 @@ HIDDEN_ACCOUNT_ID = 4_294_967_295
 FIRST_DIRE_SLOT = 128
 
 # The documents don't say how much gold a side spent; this share of its earnings stands in.
-GOLD_SPENT_PERCENT = 85
+GOLD_SPENT_SHARE = "0.85"
 
 
-def is_identified(account_id: Column) -> Column:
-    """Whether an id names a real account rather than an anonymous player. Never null."""
-    return account_id.isNotNull() & (account_id > 0) & (account_id != HIDDEN_ACCOUNT_ID)
+def is_identified(account_id: str = "account_id") -> str:
+    """Whether an id names a real account rather than an anonymous player; null for a null id."""
+    return f"({account_id} > 0 AND {account_id} != {HIDDEN_ACCOUNT_ID})"
 
 
-def is_radiant_slot(player_slot: Column) -> Column:
-    """Whether a player slot is on the radiant side; null for a null slot."""
-    return player_slot < FIRST_DIRE_SLOT
+def is_on_side(side: str, player_slot: str = "player_slot") -> str:
+    """Whether a slot belongs to ``radiant`` or to ``dire``; null for a null slot."""
+    return f"({player_slot} {'<' if side == 'radiant' else '>='} {FIRST_DIRE_SLOT})"
 
 
 def kda_hundredths() -> Column:
     """Kills plus assists per death, in whole hundredths; a game without deaths divides by 1."""
-    deaths = F.when(F.col("deaths") == 0, 1).otherwise(F.col("deaths"))
-    return scaled_ratio(F.col("kills").cast("bigint") + F.col("assists"), deaths, 100)
+    return scaled_ratio("bigint(kills) + assists", "if(deaths = 0, 1, deaths)", 100)
 
 
 def player_kda() -> Column:
@@ -36,48 +38,42 @@ def player_kda() -> Column:
     return kda_hundredths() / 100
 
 
-def mean_kda(total_hundredths: Column, games: Column) -> Column:
+def mean_kda(total_hundredths: str, games: str) -> Column:
     """The two-place mean of per-game KDAs, given their sum in hundredths."""
     return scaled_ratio(total_hundredths, games) / 100
 
 
-def zero_if_null(column: str) -> Column:
-    """The column with 0 in place of null."""
-    return F.coalesce(column, F.lit(0))
-
-
 def objectives() -> Column:
     """Tower, ancient and Roshan kills together; a missing counter is 0."""
-    towers = zero_if_null("tower_kills").cast("bigint")
-    return towers + zero_if_null("ancient_kills") + zero_if_null("roshan_kills")
+    return F.expr("ifnull(tower_kills, 0L) + ifnull(ancient_kills, 0L) + ifnull(roshan_kills, 0L)")
 
 
-def estimated_gold_spent(gold_earned: Column) -> Column:
-    """The gold a side is taken to have spent, rounded down."""
-    return floor_divide(gold_earned.cast("bigint") * GOLD_SPENT_PERCENT, 100)
+def estimated_gold_spent() -> Column:
+    """The gold a side is taken to have spent, from decimal arithmetic and rounded down."""
+    return F.expr(f"bigint(floor(gold_earned * {GOLD_SPENT_SHARE}))")
 
 
-def per_minute(column: str) -> Column:
+def per_minute(total: str) -> Column:
     """A per-match total as a rate over the match's ``duration``; null for a duration of 0."""
-    return F.try_divide(F.col(column) * 60.0, F.col("duration"))
+    return F.expr(f"try_divide(60D * {total}, duration)")
 
 
 def held_items() -> Column:
     """The distinct item codes in a player's six slots, in slot order."""
-    slots = F.array(*[F.greatest(slot, F.lit(0)) for slot in ITEM_SLOTS])
-    return F.array_distinct(F.array_remove(slots, 0))
+    slots = ", ".join(f"greatest({slot}, 0)" for slot in ITEM_SLOTS)
+    return F.expr(f"array_distinct(array_remove(array({slots}), 0))")
 
 
 def count_wins() -> Column:
     """Aggregate: the rows that were won. A null result is neither a win nor a loss."""
-    return F.count(F.when(F.col("win_flag"), 1))
+    return F.expr("count_if(win_flag)")
 
 
 def count_losses() -> Column:
     """Aggregate: the rows that were lost."""
-    return F.count(F.when(~F.col("win_flag"), 1))
+    return F.expr("count_if(NOT win_flag)")
 
 
 def win_percentage() -> Column:
     """Aggregate: wins as a percentage of all rows, those without a result included."""
-    return percentage(count_wins(), F.count("*"))
+    return percentage("count_if(win_flag)", "count(*)")

@@ -1,4 +1,4 @@
-"""Exact rounding in integer arithmetic.
+"""Exact rounding in integer arithmetic. Operands are column names or other SQL expressions.
 
 Rounding a floating-point quotient misplaces exact halves (23 / 40 gives 0.57), and a sum of
 floats depends on how rows are partitioned. So ratios are carried as whole hundredths and only
@@ -9,38 +9,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
-def floor_divide(value: Column, divisor: int) -> Column:
-    """Integer division that rounds down, for negative values too."""
-    return _quotient(value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
-
-
-def scaled_ratio(numerator: Column, denominator: Column, scale: int = 1) -> Column:
+def scaled_ratio(numerator: str, denominator: str, scale: int = 1) -> Column:
     """``scale * numerator / denominator`` as a whole number, halves away from zero.
 
     Null if the denominator is 0. Only the remainder is scaled, so huge sums don't overflow.
     """
-    dividend = numerator.cast("bigint")
-    divisor = F.when(denominator != 0, denominator.cast("bigint"))
-    remainder = dividend % divisor
-    half = F.when(dividend < 0, -1).otherwise(1) * F.abs(divisor)
-    fraction = _quotient(remainder * (2 * scale) + half, divisor * 2)
-    return _quotient(dividend, divisor) * scale + fraction
+    n, d = f"bigint({numerator})", f"if(({denominator}) = 0, NULL, bigint({denominator}))"
+    half = f"if({n} < 0, -1, 1) * abs({d})"
+    return F.expr(f"({n} div {d}) * {scale} + (({n} % {d}) * {2 * scale} + {half}) div (2 * {d})")
 
 
-def round_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
+def round_ratio(numerator: str, denominator: str, places: int = 2) -> Column:
     """The ratio of two integers as a double, rounded exactly to ``places`` decimals."""
     return scaled_ratio(numerator, denominator, 10**places) / 10**places
 
 
-def percentage(part: Column, whole: Column) -> Column:
+def percentage(part: str, whole: str) -> Column:
     """``part`` as a percentage of ``whole``, to two places."""
-    return round_ratio(part * 100, whole)
+    return round_ratio(f"100 * bigint({part})", whole)
 
 
-def rounded_mean(column: str, places: int = 2) -> Column:
-    """Aggregate: the mean of an integer column's non-null values, rounded exactly."""
-    return round_ratio(F.sum(column), F.count(column), places)
+def rounded_mean(value: str, places: int = 2) -> Column:
+    """Aggregate: the mean of the non-null integer values, rounded exactly."""
+    return round_ratio(f"sum({value})", f"count({value})", places)

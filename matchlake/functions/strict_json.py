@@ -1,58 +1,48 @@
-"""All-or-nothing JSON parsing on top of ``from_json``.
+"""All-or-nothing JSON parsing. Each function takes and gives the text of a SQL expression.
 
 ``from_json`` is forgiving: it takes single quotes, ignores text after the first value and returns
 partial results. A loader has to know when a body is not exactly what it expects.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_STRICT_OPTIONS = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'corrupt'
+)"""
 
-_STRICT_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
 
-
-def parse_strictly(text: Column, data_type: str) -> Column:
+def parse_strictly(text: str, data_type: str) -> str:
     """Parse text that is exactly one well-formed JSON value of ``data_type``; else give null.
 
     The text is parsed inside an envelope, whose closing mark is only reached if nothing follows
     the value.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')),
-        f"body array<{data_type}>, closed boolean, corrupt string",
-        _STRICT_OPTIONS,
-    )
-    intact = F.filter(
-        F.array(envelope),
-        lambda parsed: parsed.corrupt.isNull() & parsed.closed & (F.size(parsed.body) == 1),
-    )
-    return F.get(F.get(intact, 0).body, 0)
-
-
-def array_elements(text: Column) -> Column:
+    envelope = f"""concat('{{"body":[', {text}, '],"closed":true}}')"""
+    layout = f"body array<{data_type}>, closed boolean, corrupt string"
+    intact = f"""filter(
+        array(from_json({envelope}, '{layout}', {_STRICT_OPTIONS})),
+        parsed -> parsed.corrupt IS NULL AND parsed.closed AND size(parsed.body) = 1
+    )"""
+    return f"get(get({intact}, 0).body, 0)"
+
+
+def array_elements(text: str) -> str:
     """The JSON text of each element of a JSON array; null if the text is no well-formed array.
 
     Spark drops the quotes of a string element, which could then pass for an object, so a second
     parse as variants finds the strings and quotes them again.
     """
-    variants = F.coalesce(parse_strictly(text, "array<variant>"), F.array().cast("array<variant>"))
-    return F.zip_with(
-        parse_strictly(text, "array<string>"),
-        variants,
-        lambda plain, variant: F.coalesce(
-            F.when(F.schema_of_variant(variant) == "STRING", F.to_json(variant)),
-            plain,
-            F.lit("null"),
-        ),
-    )
-
-
-def parse_objects(text: Column, object_type: str) -> Column:
+    return f"""zip_with(
+        {parse_strictly(text, "array<string>")},
+        coalesce({parse_strictly(text, "array<variant>")}, array()),
+        (plain, typed) ->
+            if(schema_of_variant(typed) = 'STRING', to_json(typed), coalesce(plain, 'null'))
+    )"""
+
+
+def parse_objects(text: str, object_type: str) -> str:
     """Parse a JSON array of objects, with null in place of each element that is no object."""
-    return F.coalesce(
-        parse_strictly(text, f"array<{object_type}>"),
-        F.transform(array_elements(text), lambda element: parse_strictly(element, object_type)),
-    )
+    return f"""coalesce(
+        {parse_strictly(text, f"array<{object_type}>")},
+        transform({array_elements(text)}, element -> {parse_strictly("element", object_type)})
+    )"""

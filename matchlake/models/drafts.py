@@ -30,11 +30,11 @@ def hero_effects(player_facts: DataFrame, matches: DataFrame) -> DataFrame:
         picks.groupBy("match_id", F.col("radiant_win").cast("double").alias("label")).agg(
             F.map_from_entries(F.collect_list(F.struct("hero_id", "edge"))).alias("edges")
         ),
-        matches=F.count("*"),
-        radiant_wins=F.sum("label"),
+        matches="count(*)",
+        radiant_wins="count_if(label = 1)",
     )
     totals = picks.groupBy("hero_id").agg(F.sum("picks").alias("picks"))
-    if not 0 < (counts["radiant_wins"] or 0) < counts["matches"]:
+    if not 0 < counts["radiant_wins"] < counts["matches"]:
         return totals.withColumn("odds_ratio", F.lit(1.0)).limit(0)
 
     roster = F.lit(heroes).cast("array<bigint>")

@@ -38,13 +38,13 @@ def pair_results(matches: DataFrame, *split_by: Column) -> DataFrame:
     )
 
 
-def with_lead(pairs: DataFrame, teams: DataFrame, value: Column) -> DataFrame:
+def with_lead(pairs: DataFrame, teams: DataFrame, value: str) -> DataFrame:
     """Add ``lead``: the team's value less its opponent's. A team without a row has the value 0."""
-    values = teams.select("team_id", value)
+    values = teams.selectExpr("team_id", value)
     return (
         pairs.join(values.toDF("opponent_id", "opposing"), "opponent_id", "left")
         .join(values.toDF("team_id", "own"), "team_id", "left")
-        .select(*pairs.columns, (F.zeroifnull("own") - F.zeroifnull("opposing")).alias("lead"))
+        .selectExpr(*pairs.columns, "ifnull(own, 0) - ifnull(opposing, 0) AS lead")
     )
 
 
@@ -56,26 +56,21 @@ def elo_ratings(matches: DataFrame, period: int = FORM_WEEKS * WEEK) -> DataFram
     start = period_start(F.col("start_time"), period).alias("period_start")
     results = pair_results(matches.dropna(subset="start_time"), start)
     results, measured = materialize_measured(
-        results.sortWithinPartitions("period_start"), periods=F.collect_set("period_start")
+        results.sortWithinPartitions("period_start"), periods="collect_set(period_start)"
     )
-    expected = 1 / (1 + F.pow(10.0, -F.col("lead") / ELO_SCALE))
-    surprise = F.col("wins") - F.col("matches") * expected
-    move = ELO_STEP * F.sum("surprise") / F.sum("matches")
+    expected_score = f"1 / (1 + pow(10, -lead / {ELO_SCALE}))"
+    move = f"{ELO_STEP} * sum(wins - matches * {expected_score}) / sum(matches)"
+    outcome = [
+        F.max("period_start").alias("period_start"),
+        F.sum("matches").alias("matches"),
+        F.expr(f"ifnull(sum(gain), 0) + ifnull({move}, 0) AS gain"),
+    ]
     state = columns("team_id bigint, period_start bigint, matches bigint, gain double")
     history = [empty_table(matches.sparkSession, state)]
     for current in sorted(measured["periods"]):
         before = history[-1].select("team_id", "gain")
-        played = with_lead(results.where(F.col("period_start") == current), before, F.col("gain"))
-        after = (
-            union_all([before, played.withColumn("surprise", surprise)])
-            .groupBy("team_id")
-            .agg(
-                F.max("period_start").alias("period_start"),
-                F.sum("matches").alias("matches"),
-                (F.zeroifnull(F.sum("gain")) + F.zeroifnull(move)).alias("gain"),
-            )
-        )
-        history.append(materialize(after))
+        played = with_lead(results.where(f"period_start = {current}"), before, "gain")
+        history.append(materialize(union_all([before, played]).groupBy("team_id").agg(*outcome)))
     active = union_all(history).dropna(subset="matches")
     return active.withColumn("rating", ELO_START + F.col("gain")).drop("gain")
 
@@ -91,27 +86,25 @@ def pagerank(
     records = results.groupBy("team_id").agg(
         F.sum("wins").alias("wins"), F.sum("losses").alias("losses")
     )
-    is_unbeaten = F.col("losses") == 0
     teams, counts = materialize_measured(
-        records.withColumn("received", F.lit(0.0)),
-        teams=F.count("*"),
-        unbeaten=F.count(F.when(is_unbeaten, 1)),
+        records.withColumn("received", F.lit(0.0)), teams="count(*)", unbeaten="count_if(losses = 0)"
     )
-    defeats = results.where(~is_unbeaten).select("team_id", "opponent_id", F.col("losses").alias("lost"))
+    defeats = results.where("losses > 0").selectExpr("team_id", "opponent_id", "losses AS lost")
+    blank, totals = teams, [F.sum(name).alias(name) for name in ("wins", "losses", "received")]
 
     # A score is what the team received from those it beat, plus a share that is equal for all.
     team_count = max(counts["teams"], 1)
     equal_share, unbeaten_received = 1 / team_count, 0.0
     for _ in range(steps):
-        passed = damping * (F.col("received") + equal_share) * F.col("lost") / F.col("losses")
-        incoming = defeats.join(teams, "team_id").select("opponent_id", passed)
+        passed = defeats.join(teams, "team_id").selectExpr(
+            "opponent_id AS team_id",
+            f"{damping}D * (received + {equal_share}D) * lost / losses AS received",
+        )
         unbeaten_score = unbeaten_received + counts["unbeaten"] * equal_share
         equal_share = (1 - damping + damping * unbeaten_score) / team_count
         teams, measured = materialize_measured(
-            union_all([teams.withColumn("received", F.lit(0.0)), incoming.toDF("team_id", "received")])
-            .groupBy("team_id")
-            .agg(*[F.sum(column).alias(column) for column in ("wins", "losses", "received")]),
-            unbeaten_received=F.sum(F.when(is_unbeaten, F.col("received"))),
+            union_all([blank, passed]).groupBy("team_id").agg(*totals),
+            unbeaten_received="sum(if(losses = 0, received, 0))",
         )
         unbeaten_received = measured["unbeaten_received"] or 0.0
     return teams.withColumn("score", F.col("received") + equal_share).drop("received")

@@ -8,7 +8,7 @@ those columns (Chen, Wang and Zhou, "Large-scale L-BFGS using MapReduce", 2014).
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.models.ratings import pair_results, with_lead
@@ -38,39 +38,44 @@ class _Point:
 
 def _match_terms(results: DataFrame, teams: DataFrame) -> DataFrame:
     """Each team's share of the loss, gradient and curvature that its matches contribute."""
-    lead, matches, wins = F.col("lead"), F.col("matches"), F.col("wins")
-    chance = 1 / (1 + F.exp(-lead))
     return (
-        with_lead(results, teams, F.col("log_strength"))
+        with_lead(results, teams, "log_strength")
+        .selectExpr("*", "1 / (1 + exp(-lead)) AS chance")
         .groupBy("team_id")
         .agg(
-            F.sum(wins * F.log1p(F.exp(-lead))).alias("match_loss"),
-            F.sum(matches * chance - wins).alias("match_gradient"),
-            (1 + F.sum(matches * chance * (1 - chance))).alias("curvature"),
+            F.expr("sum(wins * log1p(exp(-lead))) AS match_loss"),
+            F.expr("sum(matches * chance - wins) AS match_gradient"),
+            F.expr("1 + sum(matches * chance * (1 - chance)) AS curvature"),
         )
     )
 
 
-def _evaluate(results: DataFrame, teams: DataFrame, move: Column, depth: int) -> _Point:
+def _evaluate(results: DataFrame, teams: DataFrame, move: str, depth: int) -> _Point:
     """Apply a move, in one pass over the results, and remember the last ``depth`` steps."""
-    moved = teams.withColumns({"move": move, "log_strength": F.col("log_strength") + move})
-    gradient = F.col("match_gradient") + F.col("log_strength")
-    updated = moved.drop("curvature", "match_loss").join(_match_terms(results, moved), "team_id")
-    updated = updated.withColumns(
-        {
-            "gradient": gradient,
-            "moves": F.slice(F.array_prepend("moves", F.col("move")), 1, depth),
-            "turns": F.slice(F.array_prepend("turns", gradient - F.col("gradient")), 1, depth),
-        }
+    moved = teams.selectExpr(
+        "team_id",
+        f"log_strength + {move} AS log_strength",
+        f"slice(array_prepend(moves, {move}), 1, {depth}) AS moves",
+        "turns AS old_turns",
+        "gradient AS old_gradient",
+    )
+    updated = moved.join(_match_terms(results, moved), "team_id").selectExpr(
+        "team_id",
+        "log_strength",
+        "curvature",
+        "moves",
+        "match_loss + log_strength * log_strength / 2 AS loss",
+        "match_gradient + log_strength AS gradient",
+        f"slice(array_prepend(old_turns, gradient - old_gradient), 1, {depth}) AS turns",
     )
     left = [f"moves[{i}]" for i in range(depth)] + [f"turns[{i}] / curvature" for i in range(depth)]
     right = ["gradient"] + [f"turns[{i}]" for i in range(depth)]
     products = ", ".join(f"sum({one} * {other})" for one in left for other in right)
     written, totals = materialize_measured(
-        updated.drop("move", "match_gradient"),
-        loss=F.expr("sum(match_loss + log_strength * log_strength / 2)"),
-        steepest=F.max(F.abs("gradient")),
-        products=F.expr(f"array({products})").cast("array<double>"),
+        updated,
+        loss="sum(loss)",
+        steepest="max(abs(gradient))",
+        products=f"cast(array({products}) AS array<double>)",
     )
     by_moves, by_turns = np.array(totals["products"]).reshape(2, depth, depth + 1)
     return _Point(
@@ -84,21 +89,21 @@ def _evaluate(results: DataFrame, teams: DataFrame, move: Column, depth: int) ->
     )
 
 
-def _combination(array: str, weights: np.ndarray) -> Column:
-    return sum((F.col(array)[i] * float(weight) for i, weight in enumerate(weights)), F.lit(0.0))
+def _combination(array: str, weights: np.ndarray) -> str:
+    return " + ".join(f"{array}[{i}] * {weight}D" for i, weight in enumerate(weights))
 
 
-def _direction(point: _Point) -> Column:
-    """The L-BFGS step. Its two-loop recursion amounts to two triangular systems."""
+def _uphill(point: _Point) -> str:
+    """The L-BFGS direction, reversed. Its two-loop recursion amounts to two triangular systems."""
     if not len(point.moves_by_gradient):
-        return -F.col("gradient") / F.col("curvature") / 2
+        return "gradient / curvature / 2"
     overlap = np.tril(point.moves_by_turns)
     scale = overlap[0, 0] / point.turns_by_turns[0, 0]
     turn_weights = np.linalg.solve(overlap, point.moves_by_gradient)
-    unexplained = point.turns_by_gradient - point.turns_by_turns @ turn_weights
-    move_weights = np.linalg.solve(overlap.T, overlap.diagonal() * turn_weights - scale * unexplained)
-    residual = F.col("gradient") - _combination("turns", turn_weights)
-    return -(float(scale) * residual / F.col("curvature") + _combination("moves", move_weights))
+    unexplained = scale * (point.turns_by_gradient - point.turns_by_turns @ turn_weights)
+    move_weights = np.linalg.solve(overlap.T, overlap.diagonal() * turn_weights - unexplained)
+    residual = f"gradient - ({_combination('turns', turn_weights)})"
+    return f"{scale}D * ({residual}) / curvature + {_combination('moves', move_weights)}"
 
 
 def fit_strengths(matches: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -108,20 +113,19 @@ def fit_strengths(matches: DataFrame, tolerance: float = 0.01) -> DataFrame:
     bounds the error of every log-strength, so the default is accurate to about 1%.
     """
     results = materialize(pair_results(matches))
-    no_steps = F.array().cast("array<double>")
-    teams = (
-        results.groupBy("team_id")
-        .agg(F.sum("matches").alias("matches"), F.sum("wins").alias("wins"))
-        .withColumns({"log_strength": F.lit(0.0), "gradient": F.lit(0.0)})
-        .withColumns({"moves": no_steps, "turns": no_steps})
+    records = results.groupBy("team_id").agg(
+        F.sum("matches").alias("matches"), F.sum("wins").alias("wins")
+    )
+    origin = records.selectExpr(
+        "team_id", "0D AS log_strength", "0D AS gradient", "array(0D) AS moves", "array(0D) AS turns"
     )
-    point, stride = _evaluate(results, teams, F.lit(0.0), depth=0), 1.0
+    point, stride = _evaluate(results, origin, move="0D", depth=0), 1.0
     for _ in range(MAX_PASSES):
         if point.steepest <= tolerance:
-            strength = F.exp("log_strength").alias("strength")
-            return point.teams.select("team_id", "matches", "wins", strength)
+            strengths = point.teams.selectExpr("team_id", "exp(log_strength) AS strength")
+            return records.join(strengths, "team_id")
         depth = min(len(point.moves_by_gradient) + 1, MEMORY)
-        trial = _evaluate(results, point.teams, _direction(point) * stride, depth)
+        trial = _evaluate(results, point.teams, f"-{stride}D * ({_uphill(point)})", depth)
         # Near the minimum the loss changes by less than the rounding error of its sum.
         if trial.loss <= point.loss * (1 + 1e-12):
             point, stride = trial, 1.0

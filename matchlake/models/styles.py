@@ -26,7 +26,7 @@ def playing_styles(
     )
     # Distances don't change with the origin, so scaling is all that standardizing takes here.
     accounts, spreads = materialize_measured(
-        means, **{name: F.stddev_pop(name) for name in STYLE_FIGURES}
+        means, **{name: f"stddev_pop({name})" for name in STYLE_FIGURES}
     )
     varying = [F.col(name) / spreads[name] for name in STYLE_FIGURES if spreads[name]]
     if not varying:

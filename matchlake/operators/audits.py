@@ -1,9 +1,9 @@
 """Checks on landed payloads, to see what the source sends before it reaches the warehouse."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.metrics import is_identified, is_radiant_slot
+from matchlake.functions.metrics import is_identified, is_on_side
 from matchlake.functions.strict_json import parse_objects, parse_strictly
 from matchlake.operators.dimensions import identified_profiles
 from matchlake.operators.facts import SIDE_SIZE
@@ -70,8 +70,8 @@ def repeated_keys(
         for kind, documents in fetched
     ]
     members = {
-        "match_team": F.filter("teams", lambda team_id: team_id > 0),
-        "match_player": F.filter("accounts", is_identified),
+        "match_team": F.expr("filter(teams, id -> id > 0)"),
+        "match_player": F.expr(f"filter(accounts, id -> {is_identified('id')})"),
     }
     kept = first_copies(matches, MATCH)
     within_match = [
@@ -83,36 +83,30 @@ def repeated_keys(
 
 def unsound_rosters(match_payloads: DataFrame) -> DataFrame:
     """The matches that aren't five against five with ten heroes and no account twice."""
-
-    def count(values: Column) -> Column:
-        return F.coalesce(F.array_size(values), F.lit(0))
-
-    slots, accounts = F.col("players.player_slot"), F.filter("players.account_id", is_identified)
-    counted = parse_documents(match_payloads, MATCH).select(
-        "match_id",
-        *ARRIVAL_ORDER,
-        count(slots).alias("entries"),
-        count(F.filter(slots, is_radiant_slot)).alias("radiant_entries"),
-        count(F.filter(slots, lambda slot: ~is_radiant_slot(slot))).alias("dire_entries"),
-        count(F.array_distinct(F.array_compact("players.hero_id"))).alias("heroes"),
-        (count(slots) - count(accounts)).alias("anonymous_entries"),
-        count(F.array_distinct(accounts)).alias("accounts"),
-    )
-    is_sound = (
-        (F.col("entries") == 2 * SIDE_SIZE)
-        & (F.col("heroes") == 2 * SIDE_SIZE)
-        & (F.col("radiant_entries") == SIDE_SIZE)
-        & (F.col("dire_entries") == SIDE_SIZE)
-        & (F.col("accounts") + F.col("anonymous_entries") == 2 * SIDE_SIZE)
-    )
-    return first_copies(counted, MATCH).where(~is_sound).drop(*ARRIVAL_ORDER)
+    slots = "players.player_slot"
+    accounts = f"filter(players.account_id, id -> {is_identified('id')})"
+    counted = {
+        "entries": slots,
+        "radiant_entries": f"filter({slots}, slot -> {is_on_side('radiant', 'slot')})",
+        "dire_entries": f"filter({slots}, slot -> {is_on_side('dire', 'slot')})",
+        "heroes": "array_distinct(array_compact(players.hero_id))",
+        "anonymous_entries": f"filter(players.account_id, id -> {is_identified('id')} IS NOT TRUE)",
+        "accounts": f"array_distinct({accounts})",
+    }
+    counts = [f"ifnull(array_size({values}), 0) AS {name}" for name, values in counted.items()]
+    rosters = parse_documents(match_payloads, MATCH).selectExpr("match_id", *ARRIVAL_ORDER, *counts)
+    is_sound = f"""
+        radiant_entries = {SIDE_SIZE} AND dire_entries = {SIDE_SIZE} AND entries = {2 * SIDE_SIZE}
+        AND heroes = entries AND accounts + anonymous_entries = entries"""
+    return first_copies(rosters, MATCH).where(f"NOT ({is_sound})").drop(*ARRIVAL_ORDER)
 
 
 def resend_conflicts(match_payloads: DataFrame, matches: DataFrame) -> DataFrame:
     """Each final field in which a fetch differs from the stored match, or else the first copy."""
     documents = parse_documents(match_payloads, MATCH)
     sent = materialize(documents.select("match_id", *ARRIVAL_ORDER, *FINAL_FIELDS).distinct())
-    kept = update_from(first_copies(sent, MATCH), matches.select("match_id", *FINAL_FIELDS), ["match_id"])
+    stored = matches.select("match_id", *FINAL_FIELDS)
+    kept = update_from(first_copies(sent, MATCH), stored, ["match_id"])
     versions = materialize(kept.select("match_id", F.struct(*FINAL_FIELDS).alias("kept")))
     comparisons = [
         F.struct(
@@ -130,30 +124,37 @@ def resend_conflicts(match_payloads: DataFrame, matches: DataFrame) -> DataFrame
     )
 
 
-def _key_lists(level: str, fields: Column) -> Column:
+def _key_lists(level: str, fields: str) -> str:
     """An object's level, its keys, and those of them whose value is null."""
-    return F.struct(
-        F.lit(level).alias("level"),
-        F.array_distinct(F.map_keys(fields)).alias("keys"),
-        F.map_keys(F.map_filter(fields, lambda _, value: value.isNull())).alias("null_keys"),
-    )
+    return f"""struct(
+        '{level}' AS level,
+        array_distinct(map_keys({fields})) AS keys,
+        map_keys(map_filter({fields}, (key, value) -> value IS NULL)) AS null_keys
+    )"""
 
 
 def _json_objects(match_payloads: DataFrame) -> DataFrame:
     """The key lists of each distinct fetch's match object and of its player objects."""
-    body, any_object = F.col("raw_json"), "map<string, string>"
-    has_player_array = parse_strictly(body, "struct<players: array<string>>").isNotNull()
-    players = F.when(has_player_array, parse_objects(F.col("fields.players"), any_object))
-    player_keys = F.transform(F.array_compact(players), lambda entry: _key_lists("player", entry))
-    objects = F.concat(
-        F.array(_key_lists("match", F.col("fields"))), F.coalesce(player_keys, F.array())
-    )
+    any_object = "map<string, string>"
+    # The first parse fails if some element is no object; the array is then taken apart.
+    players = f"""coalesce(
+        {parse_strictly("raw_json", f"struct<players: array<{any_object}>>")}.players,
+        CASE WHEN {parse_strictly("raw_json", "struct<players: array<string>>")} IS NOT NULL
+            THEN {parse_objects("fields.players", any_object)}
+        END,
+        array()
+    )"""
+    objects = f"""array_prepend(
+        transform(array_compact({players}), entry -> {_key_lists("player", "entry")}),
+        {_key_lists("match", "fields")}
+    )"""
+    fields = f"explode(array({parse_strictly('raw_json', any_object)})) AS fields"
     return (
-        match_payloads.withColumn("fields", F.explode(F.array(parse_strictly(body, any_object))))
-        .dropna(subset="fields")
-        .select(*ARRIVAL_ORDER, objects.alias("objects"))
+        match_payloads.selectExpr("*", fields)
+        .where("fields IS NOT NULL")
+        .selectExpr(*ARRIVAL_ORDER, f"{objects} AS objects")
         .distinct()
-        .select("batch_id", F.inline("objects"))
+        .selectExpr("batch_id", "inline(objects)")
     )
 
 

@@ -1,6 +1,6 @@
 """Rows of the hero, player and team dimensions, and the discovery of new players and teams."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.metrics import count_losses, count_wins, is_identified
@@ -23,22 +23,21 @@ UNKNOWN_REGION = "unknown"
 
 def hero_candidates(documents: DataFrame) -> DataFrame:
     """A dimension row per document of one hero list, with a ``reason`` where its id is unusable."""
-    copy = F.row_number().over(Window.partitionBy("hero_id").orderBy("list_position"))
-    reason = (
-        F.when(F.isnull("id_text"), "no_key")
-        .when(F.isnull("hero_id"), "bad_value")
-        .when(copy > 1, "repeated_hero")
-    )
     return (
         hero_fields(documents)
-        .withColumn("hero_id", BIGINT.convert(F.col("id_text")))
-        .select(
+        .withColumn("hero_id", F.expr(BIGINT.convert("id_text")))
+        .selectExpr(
             "hero_id",
-            F.col("localized_name").alias("hero_name"),
-            F.col("primary_attr").alias("hero_main_role"),
+            "localized_name AS hero_name",
+            "primary_attr AS hero_main_role",
             "fetch_id",
             "list_position",
-            reason.alias("reason"),
+            """CASE
+                WHEN id_text IS NULL THEN 'no_key'
+                WHEN hero_id IS NULL THEN 'bad_value'
+                WHEN list_position > min(list_position) OVER (PARTITION BY hero_id)
+                    THEN 'repeated_hero'
+            END AS reason""",
             "raw_json",
         )
     )
@@ -46,7 +45,7 @@ def hero_candidates(documents: DataFrame) -> DataFrame:
 
 def identified_profiles(profiles: DataFrame) -> DataFrame:
     """The player documents that are about a real account."""
-    return profiles.where(is_identified(F.col("account_id")))
+    return profiles.where(is_identified())
 
 
 def player_rows(profiles: DataFrame, *keep: str) -> DataFrame:
@@ -71,12 +70,12 @@ def with_name_keys(matches: DataFrame) -> DataFrame:
     Typed fields read a missing key and a JSON null alike; a variant keeps the null.
     """
     layout = "players array<struct<personaname: variant, name: variant>>"
-    has_key = {
-        f"has_{key}": F.transform(f"names.{key}", lambda value: value.isNotNull())
+    has_key = [
+        f"transform(names.{key}, value -> value IS NOT NULL) AS has_{key}"
         for key in ("personaname", "name")
-    }
-    parsed = matches.withColumn("names", F.from_json("raw_json", layout).players)
-    return parsed.withColumns(has_key).drop("names")
+    ]
+    parsed = matches.selectExpr("*", f"from_json(raw_json, '{layout}').players AS names")
+    return parsed.selectExpr("*", *has_key).drop("names")
 
 
 def first_sightings(matches: DataFrame, oldest_first: bool = False) -> DataFrame:
@@ -88,13 +87,9 @@ def first_sightings(matches: DataFrame, oldest_first: bool = False) -> DataFrame
     entries = identified_entries(
         matches, "match_id", "start_time", *ARRIVAL_ORDER, "has_personaname", "has_name"
     )
-
-    def given_or(key: str, default: Column) -> Column:
-        is_given = F.element_at(f"has_{key}", F.col("list_position"))
-        return F.when(is_given, F.col(key)).otherwise(default)
-
-    personaname = given_or("personaname", F.lit(MISSING_NAME))
-    named = entries.withColumns({"personaname": personaname, "name": given_or("name", personaname)})
+    personaname = f"if(element_at(has_personaname, list_position), personaname, '{MISSING_NAME}')"
+    name = f"if(element_at(has_name, list_position), name, {personaname})"
+    named = entries.withColumns({"personaname": F.expr(personaname), "name": F.expr(name)})
     by_time = F.asc_nulls_last("start_time") if oldest_first else F.desc_nulls_last("start_time")
     first = first_per_key(named, ["account_id"], ["batch_id", by_time, "match_id", "list_position"])
     return first.select("account_id", "match_id", "personaname", "name", *ARRIVAL_ORDER)
@@ -153,15 +148,14 @@ def team_statistics(team_facts: DataFrame) -> DataFrame:
         count_wins().alias("win_count"),
         count_losses().alias("loss_count"),
         *[
-            scaled_ratio(F.sum(column), F.count(column), 100).alias(figure)
+            scaled_ratio(f"sum({column})", f"count({column})", 100).alias(figure)
             for figure, column in figures.items()
         ],
     )
-    kills, deaths, assists = F.col("kills"), F.col("deaths"), F.col("assists")
-    kda = F.when(deaths == 0, kills / 100).otherwise(F.try_divide(kills + assists, deaths))
-    whole = {f"avg_match_{figure}": scaled_ratio(F.col(figure), F.lit(100)) for figure in figures}
+    kda = F.expr("if(deaths = 0, kills / 100, (kills + assists) / deaths)")
+    whole = {f"avg_match_{figure}": scaled_ratio(figure, "100") for figure in figures}
     averaged = hundredths.withColumns(whole | {"avg_match_kda": kda})
-    return averaged.select("team_id", *TEAM_STATISTICS)
+    return averaged.selectExpr("team_id", *TEAM_STATISTICS)
 
 
 def with_team_statistics(teams: DataFrame, team_facts: DataFrame) -> DataFrame:

@@ -4,19 +4,20 @@ Builders whose rows can break a key return them all, with a ``reason`` that is n
 load, and the ``fetch_id`` and ``list_position`` that say where a rejected one came from.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.metrics import (
     estimated_gold_spent,
     is_identified,
-    is_radiant_slot,
+    is_on_side,
     objectives,
     player_kda,
 )
 from matchlake.operators.keys import flag_present
 from matchlake.schemas import ITEM_SLOTS, STORED
 
+SIDES = ["radiant", "dire"]
 SIDE_SIZE = 5
 
 # Player figures that load as 0 when the document lacks them. The others stay null.
@@ -35,60 +36,55 @@ SIDE_TOTALS = {"total_assists": "assists", "gold_earned": "total_gold", "xp_earn
 
 def accepted(candidates: DataFrame) -> DataFrame:
     """The rows of a builder that can be loaded."""
-    return candidates.where(F.isnull("reason")).drop("fetch_id", "list_position", "reason")
+    return candidates.where("reason IS NULL").drop("fetch_id", "list_position", "reason")
 
 
 def match_facts(matches: DataFrame) -> DataFrame:
     """One row per match document, with the number of its team fights."""
     counted = matches.withColumn("team_fights", F.array_size("teamfights"))
-    return counted.select(*STORED["match_history"])
+    return counted.selectExpr(*STORED["match_history"])
 
 
-def _side_result(side: str) -> list[Column]:
-    won = F.col("radiant_win") if side == "radiant" else ~F.col("radiant_win")
-    return [F.col(f"{side}_team_id").alias("team_id"), won.alias("win_flag")]
+def _side_result(side: str) -> str:
+    won = "radiant_win" if side == "radiant" else "NOT radiant_win"
+    return f"{side}_team_id AS team_id, {won} AS win_flag"
 
 
 def both_sides(matches: DataFrame) -> DataFrame:
     """Each match twice, with the ``side``, ``team_id`` and ``win_flag`` of radiant and dire."""
-    sides = [
-        F.struct(F.lit(side).alias("side"), *_side_result(side)) for side in ("radiant", "dire")
-    ]
-    return matches.select("*", F.inline(F.array(*sides)))
+    sides = ", ".join(f"struct('{side}' AS side, {_side_result(side)})" for side in SIDES)
+    return matches.selectExpr("*", f"inline(array({sides}))")
 
 
 def team_appearances(matches: DataFrame) -> DataFrame:
     """One side per match and non-null team id; a team that plays itself counts as radiant."""
-    is_repeat = (F.col("side") == "dire") & F.col("team_id").eqNullSafe(F.col("radiant_team_id"))
-    return both_sides(matches).where(F.col("team_id").isNotNull() & ~is_repeat)
+    is_repeat = "side = 'dire' AND team_id <=> radiant_team_id"
+    return both_sides(matches).where(f"team_id IS NOT NULL AND NOT ({is_repeat})")
 
 
-def _entry_total(entries: Column, figure: str) -> Column:
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(entries[figure], zero, lambda total, value: total + F.coalesce(value, zero))
+def _side_total(side: str, figure: str) -> str:
+    # Zipping single fields lets a scan of the player array read just those.
+    own_value = f"if({is_on_side(side, 'slot')}, ifnull(value, 0), 0)"
+    values = f"zip_with(players.player_slot, players.{figure}, (slot, value) -> {own_value})"
+    return f"ifnull(aggregate({values}, 0L, (total, value) -> total + value), 0L)"
 
 
-def _side_facts(side: str, other: str, position: int) -> Column:
-    entries = F.filter(
-        "players", lambda entry: is_radiant_slot(entry.player_slot) == (side == "radiant")
-    )
-    return F.struct(
-        F.lit(position).alias("list_position"),
-        *_side_result(side),
-        F.col(f"{side}_score").alias("total_kills"),
-        F.col(f"{other}_score").alias("total_deaths"),
-        *[
-            F.coalesce(_entry_total(entries, figure), F.lit(0)).alias(total)
-            for total, figure in SIDE_TOTALS.items()
-        ],
-        F.col(f"tower_status_{side}").alias("tower_kills"),
-        F.col(f"barracks_status_{side}").alias("roshan_kills"),
-    )
+def _side_facts(side: str, other: str) -> str:
+    totals = [f"{_side_total(side, figure)} AS {total}" for total, figure in SIDE_TOTALS.items()]
+    return f"""struct(
+        {SIDES.index(side) + 1} AS list_position,
+        {_side_result(side)},
+        {side}_score AS total_kills,
+        {other}_score AS total_deaths,
+        {", ".join(totals)},
+        tower_status_{side} AS tower_kills,
+        barracks_status_{side} AS roshan_kills
+    )"""
 
 
 def with_team_metrics(team_facts: DataFrame) -> DataFrame:
     """Add the computed column of the team fact table."""
-    return team_facts.withColumn("gold_spent", estimated_gold_spent(F.col("gold_earned")))
+    return team_facts.withColumn("gold_spent", estimated_gold_spent())
 
 
 def team_fact_candidates(matches: DataFrame) -> DataFrame:
@@ -97,12 +93,12 @@ def team_fact_candidates(matches: DataFrame) -> DataFrame:
     Totals cover all the side's entries, anonymous ones included. Despite their names,
     ``tower_kills`` and ``roshan_kills`` hold the side's own tower and barracks bit masks.
     """
-    sides = F.array(_side_facts("radiant", "dire", 1), _side_facts("dire", "radiant", 2))
-    plays_itself = (F.col("list_position") == 2) & (F.col("team_id") == F.col("radiant_team_id"))
+    sides = f"array({_side_facts('radiant', 'dire')}, {_side_facts('dire', 'radiant')})"
+    reason = "if(list_position = 2 AND team_id = radiant_team_id, 'team_on_both_sides', NULL)"
     return with_team_metrics(
-        matches.select("match_id", "fetch_id", "radiant_team_id", F.inline(sides))
-        .where(F.col("team_id") > 0)
-        .withColumn("reason", F.when(plays_itself, "team_on_both_sides"))
+        matches.selectExpr("match_id", "fetch_id", "radiant_team_id", f"inline({sides})")
+        .where("team_id > 0")
+        .withColumn("reason", F.expr(reason))
         .drop("radiant_team_id")
     )
 
@@ -114,14 +110,12 @@ def with_player_metrics(player_facts: DataFrame) -> DataFrame:
     )
 
 
-def identified_entries(matches: DataFrame, *keep: Column | str) -> DataFrame:
+def identified_entries(matches: DataFrame, *keep: str) -> DataFrame:
     """One row per non-anonymous player entry: its fields, its ``list_position`` and ``keep``."""
     return (
-        matches.select(*keep, "players")
-        .select("*", F.posexplode("players").alias("offset", "entry"))
-        .select("*", "entry.*", (F.col("offset") + 1).alias("list_position"))
-        .drop("players", "offset", "entry")
-        .where(is_identified(F.col("account_id")))
+        matches.selectExpr(*keep, "posexplode(players) AS (offset, entry)")
+        .selectExpr(*keep, "entry.*", "offset + 1 AS list_position")
+        .where(is_identified())
     )
 
 
@@ -131,24 +125,18 @@ def player_fact_candidates(matches: DataFrame, heroes: DataFrame) -> DataFrame:
     An account's later entries in a match are rejected, and so is an entry whose hero is not in
     ``heroes``. An entry without a slot counts as dire.
     """
-    entries = identified_entries(
-        matches,
-        "match_id",
-        "fetch_id",
-        "start_time",
-        F.struct(*_side_result("radiant")).alias("radiant"),
-        F.struct(*_side_result("dire")).alias("dire"),
-        F.col("players.account_id").alias("roster"),
-    )
-    side = F.when(is_radiant_slot(F.col("player_slot")), F.col("radiant")).otherwise(F.col("dire"))
-    is_repeat = F.array_position("roster", F.col("account_id")) < F.col("list_position")
-    has_unknown_hero = F.col("hero_id").isNotNull() & ~F.col("hero_is_known")
-    reason = F.when(is_repeat, "repeated_account").when(has_unknown_hero, "unknown_hero")
+    results = [f"struct({_side_result(side)}) AS {side}" for side in SIDES]
+    context = matches.selectExpr("*", *results, "players.account_id AS roster")
+    entries = identified_entries(context, "match_id", "fetch_id", "start_time", *SIDES, "roster")
+    reason = """CASE
+        WHEN array_position(roster, account_id) < list_position THEN 'repeated_account'
+        WHEN hero_id IS NOT NULL AND NOT hero_is_known THEN 'unknown_hero'
+    END"""
     return with_player_metrics(
         flag_present(entries, heroes, "hero_id", "hero_is_known")
-        .withColumns({"team_id": side.team_id, "win_flag": side.win_flag, "reason": reason})
-        .withColumnRenamed("actions_per_min", "actions_per_minute")
-        .select(*STORED["player_match_history"], "fetch_id", "list_position", "reason")
+        .selectExpr("*", f"if({is_on_side('radiant')}, radiant, dire) AS side")
+        .selectExpr("*", "side.*", "actions_per_min AS actions_per_minute", f"{reason} AS reason")
+        .selectExpr(*STORED["player_match_history"], "fetch_id", "list_position", "reason")
         .fillna(0, ZERO_WHEN_MISSING)
     )
 

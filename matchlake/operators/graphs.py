@@ -12,16 +12,14 @@ from matchlake.operators.reuse import materialize, materialize_counted
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     """The edges without loops, each once whichever way it pointed."""
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Label each node with whichever of itself and its neighbours has the lowest hash."""
-    a, b, salt = F.col("a"), F.col("b"), F.lit(seed)
-    lower_end = F.when(F.xxhash64(salt, a) < F.xxhash64(salt, b), a).otherwise(b)
-    offers = edges.select(F.explode(F.array(a, b)).alias("node"), lower_end.alias("label"))
-    return offers.groupBy("node").agg(F.min_by("label", F.xxhash64(salt, "label")).alias("label"))
+    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
+    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS label"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,10 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining:
         leaders = materialize(_leaders(edges, seed=len(levels)))
         levels.append(leaders)
-        for end in ("a", "b"):
-            edges = edges.join(leaders.toDF(end, "label"), end).withColumn(end, F.col("label"))
-            edges = edges.drop("label")
-        edges, remaining = materialize_counted(_simple_edges(edges))
+        contracted = (
+            edges.join(leaders.toDF("a", "leader_a"), "a")
+            .join(leaders.toDF("b", "leader_b"), "b")
+            .selectExpr("leader_a AS a", "leader_b AS b")
+        )
+        edges, remaining = materialize_counted(_simple_edges(contracted))
     for leaders in reversed(levels):
         merged = leaders.join(labels.toDF("label", "merged_into"), "label", "left")
         labels = merged.select("node", F.coalesce("merged_into", "label").alias("label"))

@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.metrics import zero_if_null
 from matchlake.operators.keys import flag_present, restrict_to, unseen
 from matchlake.operators.merge import union_all
 
@@ -54,19 +53,18 @@ class IntegrityError(RuntimeError):
 
 def broken_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that repeat or hold a null, with their number of ``copies``."""
-    has_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("copies"))
-    return counted.where((F.col("copies") > 1) | has_null)
+    faults = ["copies > 1", *(f"{key} IS NULL" for key in keys)]
+    return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(" OR ".join(faults))
 
 
 def _orphans(tables: Tables, reference: Reference) -> DataFrame:
-    column = reference.column
-    used = tables[reference.child].dropna(subset=column).groupBy(column).count()
-    return unseen(used, tables[PARENTS[column]], column).select(
-        F.lit(reference.child).alias("child_table"),
-        F.lit(column).alias("child_column"),
-        F.col(column).alias("missing_id"),
-        F.col("count").alias("child_rows"),
+    child, column, _ = reference
+    used = tables[child].where(f"{column} IS NOT NULL").groupBy(column).count()
+    return unseen(used, tables[PARENTS[column]], column).selectExpr(
+        f"'{child}' AS child_table",
+        f"'{column}' AS child_column",
+        f"{column} AS missing_id",
+        "count AS child_rows",
     )
 
 
@@ -89,7 +87,8 @@ def require_integrity(tables: Tables) -> None:
 
 def deleted_ids(requests: DataFrame, tables: Tables, column: str) -> DataFrame:
     """The requested ids of one kind that exist, each once. An id without a row deletes nothing."""
-    return restrict_to(tables[PARENTS[column]].select(column), requests.select(column).distinct(), column)
+    requested = requests.select(column).distinct()
+    return restrict_to(tables[PARENTS[column]].select(column), requested, column)
 
 
 def clear_reference(rows: DataFrame, deleted: DataFrame, column: str) -> DataFrame:
@@ -167,12 +166,12 @@ def team_total_gaps(team_facts: DataFrame, player_facts: DataFrame) -> DataFrame
         F.count("*").alias("player_rows"),
         *[F.sum(figure).alias(figure) for _, figure in compared.values()],
     )
-    gaps = team_facts.join(sums, ["match_id", "team_id"], "left").select(
+    gaps = team_facts.join(sums, ["match_id", "team_id"], "left").selectExpr(
         "match_id",
         "team_id",
-        zero_if_null("player_rows").alias("player_rows"),
+        "ifnull(player_rows, 0) AS player_rows",
         *[
-            (zero_if_null(total) - zero_if_null(figure)).alias(gap)
+            f"ifnull({total}, 0) - ifnull({figure}, 0) AS {gap}"
             for gap, (total, figure) in compared.items()
         ],
     )

@@ -20,7 +20,7 @@ def top_per_key(
 ) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``place``."""
     ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(place) <= count)
+    return ranked.where(f"{place} <= {count}")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -41,12 +41,12 @@ def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
 
 def unseen(rows: DataFrame, known: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key is not in ``known``."""
-    return rows.join(known.select(*keys), list(keys), "left_anti")
+    return rows.join(known.selectExpr(*keys), list(keys), "left_anti")
 
 
 def restrict_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key is in ``wanted``."""
-    return rows.join(wanted.select(*keys), list(keys), "left_semi")
+    return rows.join(wanted.selectExpr(*keys), list(keys), "left_semi")
 
 
 def narrowed_to_batch(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -62,5 +62,5 @@ def narrowed_to_batch(history: DataFrame, batch: DataFrame, key: str) -> DataFra
 
 def flag_present(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether the row's key is in ``known``, which holds no key twice."""
-    marked = rows.join(known.select(key, F.lit(True).alias(flag)), key, "left")
-    return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    marked = rows.join(known.selectExpr(key, f"true AS {flag}"), key, "left")
+    return marked.selectExpr(*rows.columns, f"{flag} IS NOT NULL AS {flag}")

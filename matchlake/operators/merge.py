@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,15 +14,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def _packed(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source row as a struct, which tells a null value from a missing row after a join."""
-    return source.select(*keys, F.struct(*source.drop(*keys).columns).alias("_source"))
+    return source.selectExpr(*keys, "struct(*) AS _source")
 
 
-def _merged_columns(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> list[Column]:
-    incoming = F.col("_source")
+def _merged_columns(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> list[str]:
+    overwritten = set(source.columns).difference(keys)
     return [
-        F.when(incoming.isNotNull(), incoming[name]).otherwise(F.col(name)).alias(name)
-        if name in source.columns and name not in keys
-        else F.col(name)
+        f"if(_source IS NULL, {name}, _source.{name}) AS {name}" if name in overwritten else name
         for name in target.columns
     ]
 
@@ -34,13 +32,12 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     ``inserted``, ``updated`` or ``kept``.
     """
     stored = target.withColumn("_stored", F.lit(True))
-    action = F.when(F.isnull("_source"), "kept").when(F.col("_stored"), "updated")
-    return stored.join(_packed(source, keys), list(keys), "full").select(
-        *_merged_columns(target, source, keys), action.otherwise("inserted").alias("action")
-    )
+    action = "CASE WHEN _source IS NULL THEN 'kept' WHEN _stored THEN 'updated' ELSE 'inserted' END"
+    joined = stored.join(_packed(source, keys), list(keys), "full")
+    return joined.selectExpr(*_merged_columns(target, source, keys), f"{action} AS action")
 
 
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Overwrite the source's columns in the matching target rows, and insert nothing."""
     joined = target.join(_packed(source, keys), list(keys), "left")
-    return joined.select(*_merged_columns(target, source, keys))
+    return joined.selectExpr(*_merged_columns(target, source, keys))

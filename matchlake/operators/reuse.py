@@ -2,7 +2,7 @@
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchlake.sources.storage import Location, scratch_path
@@ -12,18 +12,18 @@ BROADCAST_ROWS = 100_000
 
 
 def write_measured(
-    rows: DataFrame, path: str, **measures: Column
+    rows: DataFrame, path: str, **measures: str
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Write rows to a new folder. Returns them as read back, and aggregates taken on the way."""
+    """Write rows to a new folder. Returns them as read back, and SQL aggregates taken on the way."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
+    named = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
     (rows.observe(observation, *named) if named else rows).write.parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written, observation.get if named else {}
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, with aggregates over the rows that cost no further pass."""
+def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, with SQL aggregates over the rows that cost no further pass."""
     path = scratch_path(rows.sparkSession, "table")
     result = write_measured(rows, path, **measures)
     Location(rows.sparkSession, path).remove_at_exit()
@@ -32,7 +32,7 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, with the number of rows."""
-    written, measured = materialize_measured(rows, rows_written=F.count("*"))
+    written, measured = materialize_measured(rows, rows_written="count(*)")
     return written, measured["rows_written"]
 
 

@@ -1,10 +1,9 @@
 """Parsing and validation of landed match, team and player documents."""
 
+from collections import defaultdict
 from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from matchlake.functions.strict_json import parse_strictly
 from matchlake.operators.keys import first_per_key
@@ -17,43 +16,37 @@ ARRIVAL_ORDER = ["batch_id", "fetch_id"]
 SLOT = ["is_valid", "slot"]
 
 
-def _limit_breaches(value: Column, layout: dict[str, Layout]) -> list[Column]:
+def _limit_breaches(value: str, layout: dict[str, Layout]) -> list[str]:
     """One test for each limited leaf of a typed object and of the objects nested in it."""
     breaches = []
     for key, inner in layout.items():
         if isinstance(inner, dict):
-            breaches += _limit_breaches(value[key], inner)
+            breaches += _limit_breaches(f"{value}.{key}", inner)
         elif isinstance(inner, Scalar) and inner.limit:
-            breaches.append(~inner.limit(value[key]))
+            breaches.append(f"NOT ({inner.limit.format(f'{value}.{key}')})")
     return breaches
 
 
-def _misfits(texts: Column, scalar: Scalar) -> Column:
-    """The keys of a map whose text doesn't fit the type."""
-    return F.map_keys(
-        F.map_filter(texts, lambda _, text: text.isNotNull() & scalar.convert(text).isNull())
-    )
-
-
-def _bad_leaves(value: Column, layout: Layout, path: tuple[str, ...] = ()) -> Column:
+def _bad_leaves(value: str, layout: Layout, prefix: str = "") -> str:
     """The dotted path of each bad leaf in an object or array that was parsed as text."""
     if isinstance(layout, list):
-        per_element = F.transform(value, lambda element: _bad_leaves(element, layout[0], path))
-        return F.coalesce(F.flatten(per_element), F.array())
-    leaves_by_type: dict[Scalar, list[Column]] = {}
-    found = []
+        per_element = f"transform({value}, element -> {_bad_leaves('element', layout[0], prefix)})"
+        return f"coalesce(flatten({per_element}), array())"
+    leaves_by_type, found = defaultdict(list), []
     for key, inner in layout.items():
         if inner in (TEXT, [TEXT]):
             continue
         if isinstance(inner, Scalar):
-            leaves_by_type.setdefault(inner, []).extend([F.lit(".".join((*path, key))), value[key]])
+            leaves_by_type[inner].append(f"'{prefix}{key}', {value}.{key}")
         else:
-            found.append(_bad_leaves(value[key], inner, (*path, key)))
-    found += [_misfits(F.create_map(*leaves), scalar) for scalar, leaves in leaves_by_type.items()]
-    return F.concat(*found)
+            found.append(_bad_leaves(f"{value}.{key}", inner, f"{prefix}{key}."))
+    for scalar, leaves in leaves_by_type.items():
+        is_bad = f"text IS NOT NULL AND {scalar.convert('text')} IS NULL"
+        found.append(f"map_keys(map_filter(map({', '.join(leaves)}), (path, text) -> {is_bad}))")
+    return f"concat({', '.join(found)})"
 
 
-def _with_text_parse(rows: DataFrame, body: Column, layout: dict[str, Layout]) -> DataFrame:
+def _with_text_parse(rows: DataFrame, body: str, layout: dict[str, Layout]) -> DataFrame:
     """Add ``as_text``, the document with its leaves as text, and ``bad_fields``.
 
     Each nested field is parsed by itself, so that one of the wrong shape doesn't hide the rest.
@@ -61,17 +54,17 @@ def _with_text_parse(rows: DataFrame, body: Column, layout: dict[str, Layout]) -
     flat = {key: inner for key, inner in layout.items() if isinstance(inner, Scalar)}
     nested = [key for key in layout if key not in flat]
     parts = {"flat_part": flat} | {f"{key}_part": {key: layout[key]} for key in nested}
-    fields = [F.col("flat_part" if key in flat else f"{key}_part")[key].alias(key) for key in layout]
-    misshapen = F.array(*[F.when(F.col(f"{key}_part").isNull(), key) for key in nested])
-    bad_fields = F.concat(F.array_compact(misshapen), _bad_leaves(F.col("as_text"), layout))
-    is_object = F.col("flat_part").isNotNull()
-    parses = {
-        name: parse_strictly(body, spark_type(part, as_text=True)) for name, part in parts.items()
-    }
+    parses = [
+        f"{parse_strictly(body, spark_type(part, as_text=True))} AS {name}"
+        for name, part in parts.items()
+    ]
+    fields = ", ".join(f"{'flat' if key in flat else key}_part.{key}" for key in layout)
+    misshapen = [f"if({key}_part IS NULL, array('{key}'), array())" for key in nested]
+    bad_fields = ", ".join([*misshapen, _bad_leaves("as_text", layout)])
     return (
-        rows.withColumns(parses)
-        .withColumn("as_text", F.when(is_object, F.struct(*fields)))
-        .withColumn("bad_fields", F.when(is_object, bad_fields))
+        rows.selectExpr("*", *parses)
+        .selectExpr("*", f"if(flat_part IS NULL, NULL, struct({fields})) AS as_text")
+        .selectExpr("*", f"if(as_text IS NULL, NULL, concat({bad_fields})) AS bad_fields")
     )
 
 
@@ -85,24 +78,22 @@ def examine(payloads: DataFrame, kind: DocumentKind) -> DataFrame:
     Most documents parse straight into their types. Only the others pay for the slower parse as
     text, which tells a quoted number from a bad one.
     """
-    body, typed, doc_type = F.col("raw_json"), F.col("typed"), spark_type(kind.layout)
-    is_unusual = reduce(or_, _limit_breaches(typed, kind.layout), typed.isNull())
-    parsed = _with_text_parse(
-        payloads.withColumn("typed", parse_strictly(body, doc_type)),
-        F.when(is_unusual, body),
-        kind.layout,
-    )
-    has_no_key = F.isnull(f"typed.{kind.key_path}") & F.isnull(f"as_text.{kind.key_path}")
-    reason = (
-        F.when(body.isNull() | (body == ""), "empty")
-        .when(typed.isNull() & F.isnull("as_text"), "not_object")
-        .when(has_no_key, "no_key")
-        .when(F.size("bad_fields") > 0, "bad_value")
-    )
-    doc = F.coalesce(typed, F.col("as_text").try_cast(doc_type))
-    verdict = F.struct(doc.alias("doc"), reason.alias("reason"), "bad_fields")
+    doc_type, key = spark_type(kind.layout), kind.key_path
+    is_unusual = " OR ".join(["typed IS NULL", *_limit_breaches("typed", kind.layout)])
+    typed = payloads.selectExpr("*", f"{parse_strictly('raw_json', doc_type)} AS typed")
+    verdict = f"""struct(
+        coalesce(typed, try_cast(as_text AS {doc_type})) AS doc,
+        CASE
+            WHEN raw_json IS NULL OR raw_json = '' THEN 'empty'
+            WHEN typed IS NULL AND as_text IS NULL THEN 'not_object'
+            WHEN typed.{key} IS NULL AND as_text.{key} IS NULL THEN 'no_key'
+            WHEN size(bad_fields) > 0 THEN 'bad_value'
+        END AS reason,
+        bad_fields
+    )"""
+    parsed = _with_text_parse(typed, f"if({is_unusual}, raw_json, NULL)", kind.layout)
     # Filters are not pushed through a generator; through a projection they would repeat the parse.
-    return parsed.select(*payloads.columns, F.inline(F.array(verdict)))
+    return parsed.selectExpr(*payloads.columns, f"inline(array({verdict}))")
 
 
 def _fields(kind: DocumentKind) -> str:
@@ -111,8 +102,8 @@ def _fields(kind: DocumentKind) -> str:
 
 def parse_documents(payloads: DataFrame, kind: DocumentKind) -> DataFrame:
     """Every valid payload, repeats included: its fetch, its text and the document's fields."""
-    valid = examine(payloads, kind).where(F.isnull("reason"))
-    return valid.select(*ARRIVAL_ORDER, "fetched_at", "raw_json", _fields(kind))
+    valid = examine(payloads, kind).where("reason IS NULL")
+    return valid.selectExpr(*ARRIVAL_ORDER, "fetched_at", "raw_json", _fields(kind))
 
 
 def first_copies(documents: DataFrame, kind: DocumentKind) -> DataFrame:
@@ -131,14 +122,13 @@ def sort_out(payloads: DataFrame, kind: DocumentKind) -> DataFrame:
     Of the rows with one ``slot`` only the first counts. That is the key of a valid document, and
     the fetch id of an invalid one, which also has a ``reason``.
     """
-    is_valid = F.isnull("reason")
-    return examine(payloads, kind).select(
+    return examine(payloads, kind).selectExpr(
         *payloads.columns,
         _fields(kind),
         "reason",
-        F.lit(kind.name).alias("source"),
-        is_valid.alias("is_valid"),
-        F.when(is_valid, F.col(f"doc.{kind.key_path}")).otherwise(F.col("fetch_id")).alias("slot"),
+        f"'{kind.name}' AS source",
+        "reason IS NULL AS is_valid",
+        f"if(reason IS NULL, doc.{kind.key_path}, fetch_id) AS slot",
     )
 
 
@@ -150,5 +140,5 @@ def first_per_slot(sorted_out: DataFrame) -> DataFrame:
 def claimed_keys(payloads: DataFrame, kind: DocumentKind) -> DataFrame:
     """The key that each payload names, valid or not; far cheaper than ``examine``."""
     key_only = reduce(lambda inner, name: {name: inner}, reversed(kind.key_path.split(".")), TEXT)
-    parsed = payloads.select(F.from_json("raw_json", spark_type(key_only)).alias("doc"))
-    return parsed.select(F.col(f"doc.{kind.key_path}").try_cast("bigint").alias(kind.key))
+    text = f"from_json(raw_json, '{spark_type(key_only)}').{kind.key_path}"
+    return payloads.selectExpr(f"try_cast({text} AS bigint) AS {kind.key}")

@@ -9,23 +9,22 @@ from matchlake.sources.documents import ARRIVAL_ORDER
 
 def hero_documents(payloads: DataFrame, latest: bool = False) -> DataFrame:
     """Split the first (or latest) well-formed, non-empty list into one document per element."""
-    body = F.col("raw_json")
     return (
-        payloads.where(F.size(parse_strictly(body, "array<string>")) > 0)
+        payloads.where(f"size({parse_strictly('raw_json', 'array<string>')}) > 0")
         .orderBy(ARRIVAL_ORDER, ascending=not latest)
         .limit(1)
-        .select(*ARRIVAL_ORDER, F.posexplode(array_elements(body)).alias("offset", "raw_json"))
-        .select((F.col("offset") + 1).alias("list_position"), *ARRIVAL_ORDER, "raw_json")
+        .selectExpr(*ARRIVAL_ORDER, f"posexplode({array_elements('raw_json')}) AS (offset, element)")
+        .selectExpr("offset + 1 AS list_position", *ARRIVAL_ORDER, "element AS raw_json")
     )
 
 
 def hero_fields(documents: DataFrame) -> DataFrame:
     """The fields of each hero document as text; all null for an element that is no object."""
     layout = "struct<id: string, localized_name: string, primary_attr: string>"
-    return documents.withColumn("hero", parse_strictly(F.col("raw_json"), layout)).select(
+    return documents.withColumn("hero", F.expr(parse_strictly("raw_json", layout))).selectExpr(
         "fetch_id",
         "list_position",
-        F.col("hero.id").alias("id_text"),
+        "hero.id AS id_text",
         "hero.localized_name",
         "hero.primary_attr",
         "raw_json",

@@ -5,40 +5,38 @@ for an array. Missing keys and JSON nulls read as null, unlisted keys are ignore
 and booleans may be quoted. Any other value that doesn't fit its type makes the document invalid.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import getitem
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from matchlake.functions.times import MAX_EPOCH
 from matchlake.schemas import ITEM_SLOTS, Columns
 
 
 @dataclass(frozen=True)
 class Scalar:
-    """A leaf type: its Spark type, the spelling it accepts and a limit on the typed value."""
+    """A leaf type: its Spark type, the spelling it accepts and a SQL test of the typed value."""
 
     data_type: str
     spelling: str | None = None
-    limit: Callable[[Column], Column] | None = None
+    limit: str | None = None
 
-    def convert(self, text: Column) -> Column:
-        """The typed value of a leaf's text; null if it doesn't fit."""
-        value = text.try_cast(self.data_type)
+    def convert(self, text: str) -> str:
+        """SQL for the typed value of a leaf's text; null if it doesn't fit."""
+        value = f"try_cast({text} AS {self.data_type})"
         if self.limit:
-            value = F.when(self.limit(value), value)
-        return F.when(text.rlike(rf"\A({self.spelling})\z"), value) if self.spelling else value
+            value = f"if({self.limit.format(value)}, {value}, NULL)"
+        if self.spelling:
+            value = rf"if({text} RLIKE r'\A({self.spelling})\z', {value}, NULL)"
+        return value
 
 
 TEXT = Scalar("string")
 INT = Scalar("int", "-?[0-9]+")
 BIGINT = Scalar("bigint", "-?[0-9]+")
 BOOLEAN = Scalar("boolean", "true|false")
-EPOCH = Scalar("bigint", "-?[0-9]+", lambda seconds: seconds.between(0, MAX_EPOCH))
-COUNTRY = Scalar("string", limit=lambda code: F.length(code) <= 2)
+EPOCH = Scalar("bigint", "-?[0-9]+", f"{{}} BETWEEN 0 AND {MAX_EPOCH}")
+COUNTRY = Scalar("string", limit="length({}) <= 2")
 
 Layout = Scalar | dict[str, "Layout"] | list["Layout"]
 

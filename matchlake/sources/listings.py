@@ -1,6 +1,6 @@
 """Match listings: one JSON array of ``match_id`` and ``start_time`` per team and fetch."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.strict_json import parse_objects
@@ -11,23 +11,21 @@ from matchlake.sources.layouts import BIGINT, EPOCH
 # How many entries of a listing an incremental run looks at.
 HISTORY_DEPTH = 100
 
+_ENTRIES = parse_objects("raw_json", "struct<match_id: string, start_time: string>")
 
-def _entries() -> Column:
-    return parse_objects(F.col("raw_json"), "struct<match_id: string, start_time: string>")
 
-
-def _entry_rows(listings: DataFrame, entries: Column, *keep: str) -> DataFrame:
-    return listings.select(*keep, F.posexplode(entries).alias("offset", "entry")).select(
+def _entry_rows(listings: DataFrame, entries: str, *keep: str) -> DataFrame:
+    return listings.selectExpr(*keep, f"posexplode({entries}) AS (offset, entry)").selectExpr(
         *keep,
-        BIGINT.convert(F.col("entry.match_id")).alias("match_id"),
-        (F.col("offset") + 1).alias("list_position"),
-        EPOCH.convert(F.col("entry.start_time")).alias("start_time"),
+        f"{BIGINT.convert('entry.match_id')} AS match_id",
+        "offset + 1 AS list_position",
+        f"{EPOCH.convert('entry.start_time')} AS start_time",
     )
 
 
 def all_listed_matches(payloads: DataFrame) -> DataFrame:
     """Every entry with a match id, from all listings at full length. A bad time reads as null."""
-    return _entry_rows(payloads, _entries(), "team_id", "fetched_at").dropna(subset="match_id")
+    return _entry_rows(payloads, _ENTRIES, "team_id", "fetched_at").dropna(subset="match_id")
 
 
 def current_listings(payloads: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
@@ -37,8 +35,8 @@ def current_listings(payloads: DataFrame, depth: int = HISTORY_DEPTH) -> DataFra
     ``list_position`` is an entry's original place. A failed fetch leaves the one before in force.
     """
     # The generator keeps the filter from being pushed down as a second parse.
-    entries = F.explode(F.array(F.slice(_entries(), 1, depth))).alias("entries")
+    entries = F.explode(F.array(F.slice(F.expr(_ENTRIES), 1, depth))).alias("entries")
     listings = payloads.select("team_id", *ARRIVAL_ORDER, entries).dropna(subset="entries")
     latest = latest_per_key(listings, ["team_id"], ARRIVAL_ORDER)
-    complete = _entry_rows(latest, F.col("entries"), "team_id").dropna()
+    complete = _entry_rows(latest, "entries", "team_id").dropna()
     return first_per_key(complete, ["team_id", "match_id"], ["list_position"])

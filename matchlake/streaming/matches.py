@@ -43,11 +43,11 @@ COUNTED_MATCHES = columns(
 
 def _ahead_of(kept: DataFrame, firsts: DataFrame, keys: list[str]) -> DataFrame:
     """The rows that aren't ``kept`` yet or precede the kept copy, whose fetch is ``displaced``."""
-    arrival = F.struct(*ARRIVAL_ORDER)
+    arrival = f"struct({', '.join(ARRIVAL_ORDER)})"
     return (
-        firsts.join(kept.select(*keys, arrival.alias("kept")), keys, "left")
-        .where(F.isnull("kept") | (arrival < F.col("kept")))
-        .select(*firsts.columns, F.col("kept.fetch_id").alias("displaced"))
+        firsts.join(kept.selectExpr(*keys, f"{arrival} AS kept"), keys, "left")
+        .where(f"kept IS NULL OR {arrival} < kept")
+        .selectExpr("* EXCEPT (kept)", "kept.fetch_id AS displaced")
     )
 
 
@@ -81,12 +81,12 @@ def stream_facts(payloads: DataFrame, warehouse: Warehouse, stored_matches: Data
 
 def _tallies(team_rows: DataFrame, weight: int, is_new: bool) -> DataFrame:
     """Each team row as a change to the standings; a ``weight`` of -1 takes it back."""
-    return team_rows.select(
+    return team_rows.selectExpr(
         "team_id",
-        F.lit(weight).alias("matches"),
-        F.lit(weight if is_new else 0).alias("new_matches"),
-        F.when(F.col("win_flag"), weight).otherwise(0).alias("wins"),
-        F.when(~F.col("win_flag"), weight).otherwise(0).alias("losses"),
+        f"{weight} AS matches",
+        f"{weight if is_new else 0} AS new_matches",
+        f"if(win_flag, {weight}, 0) AS wins",
+        f"if(NOT win_flag, {weight}, 0) AS losses",
     )
 
 
@@ -101,7 +101,7 @@ def _standings(*tallies: DataFrame) -> DataFrame:
         .groupBy("team_id")
         .agg(*[F.sum(count).alias(count) for count in counts])
         .where(F.col("matches") > 0)
-        .withColumn("win_rate", percentage(F.col("wins"), F.col("matches")))
+        .withColumn("win_rate", percentage("wins", "matches"))
     )
 
 

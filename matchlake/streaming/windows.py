@@ -62,7 +62,7 @@ def stream_win_rates(matches: DataFrame, warehouse: Warehouse, weeks: int = FORM
         .groupBy("team_id", (F.col("week_start") - F.col("weeks_in") * WEEK).alias("window_start"))
         .agg(
             F.sum("matches").alias("matches"),
-            percentage(F.sum("wins"), F.sum("matches")).alias("win_rate"),
+            percentage("sum(wins)", "sum(matches)").alias("win_rate"),
         )
     )
 

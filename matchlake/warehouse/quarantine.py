@@ -9,7 +9,6 @@ from matchlake.operators.keys import unseen
 from matchlake.operators.reuse import materialize
 from matchlake.sources.documents import SLOT, examine, first_per_slot, sort_out
 from matchlake.sources.layouts import DocumentKind
-from matchlake.warehouse.schema import QUARANTINE
 from matchlake.warehouse.store import Warehouse
 
 REJECTED_ROW_KEY = ["fetch_id", "table_name", "list_position"]
@@ -37,8 +36,8 @@ def admit(
 
     Leaves out fetches that are quarantined already, and slots in the one-column frame ``taken``.
     """
-    quarantined = rejected_payloads(warehouse, kind).select(F.lit(False), "fetch_id")
-    held = taken.select(F.lit(True), "*").union(quarantined).toDF(*SLOT)
+    quarantined = rejected_payloads(warehouse, kind).selectExpr("false", "fetch_id")
+    held = taken.selectExpr("true", "*").union(quarantined).toDF(*SLOT)
     routes = {"true": table, "false": "rejected_payloads"}
     warehouse.append_routed(unseen(sorted_out, held, *SLOT), "is_valid", routes)
 
@@ -61,11 +60,12 @@ def screen(
 
 def quarantine_rows(warehouse: Warehouse, table_name: str, candidates: DataFrame) -> None:
     """Add a builder's rows that have a ``reason`` to ``rejected_rows``, as JSON and only once."""
-    fields = [name for name in candidates.columns if name not in (*REJECTED_ROW_KEY, "reason")]
-    rejected = (
-        candidates.dropna(subset="reason")
-        .withColumns({"table_name": F.lit(table_name), "row_json": F.to_json(F.struct(*fields))})
-        .select(*QUARANTINE["rejected_rows"])
+    rejected = candidates.where("reason IS NOT NULL").selectExpr(
+        f"'{table_name}' AS table_name",
+        "fetch_id",
+        "list_position",
+        "reason",
+        "to_json(struct(* EXCEPT (fetch_id, list_position, reason))) AS row_json",
     )
     new = unseen(rejected, warehouse.read("rejected_rows"), *REJECTED_ROW_KEY)
     warehouse.append("rejected_rows", new.hint("rebalance"))

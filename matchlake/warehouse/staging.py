@@ -44,7 +44,7 @@ def stage_payloads(
         require_valid(payloads, kind)
     firsts = for_staging(warehouse, first_per_slot(sort_out(payloads, kind)), kind)
     if kind is PLAYER:
-        firsts = firsts.where(is_identified(F.col("account_id")) | ~F.col("is_valid"))
+        firsts = firsts.where(f"{is_identified()} OR NOT is_valid")
     known = known_keys(warehouse, kind.key)
     taken = narrowed_to_batch(known, claimed_keys(payloads, kind), kind.key)
     admit(warehouse, firsts, kind, STAGING_TABLES[kind.key], taken)

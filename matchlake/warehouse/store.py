@@ -52,6 +52,7 @@ class Warehouse:
         self._progress = index.get("progress", {})
         self._in_transaction = False
         self._lock = threading.Lock()
+        self._scans: dict[str, tuple[Table, DataFrame]] = {}
 
     @property
     def next_version(self) -> int:
@@ -105,7 +106,7 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written, with any columns that the table doesn't have."""
         folder, fitted = f"{name}/{uuid.uuid4().hex}", self._fit(rows, [name])
-        written, measured = write_measured(fitted, f"{self.root}/{folder}", count=F.count("*"))
+        written, measured = write_measured(fitted, f"{self.root}/{folder}", count="count(*)")
         if measured["count"]:
             self._attach(name, folder, fitted)
         return written
@@ -157,17 +158,25 @@ class Warehouse:
             self._progress[job] = value
 
     def _scan(self, name: str) -> DataFrame:
-        table, file_name = self._tables[name], F.col("_metadata.file_name")
-        parts = [empty_table(self.spark, table.columns | {"_file": "string"})]
+        """The table with each row's ``_file``. Its files are listed again only after a change."""
+        table, rows = self._scans.get(name, (None, None))
+        if table is not self._tables[name]:
+            table = self._tables[name]
+            rows = self._list_files(name, table)
+            self._scans[name] = table, rows
+        return rows
+
+    def _list_files(self, name: str, table: Table) -> DataFrame:
+        parts, file_name = [], F.col("_metadata.file_name")
         if table.folders:
             reader = self.spark.read.schema(ddl(table.columns)).option("recursiveFileLookup", True)
             paths = [f"{self.root}/{folder}" for folder in table.folders]
-            parts = [reader.parquet(*paths).withColumn("_file", file_name)]
+            parts.append(reader.parquet(*paths).withColumn("_file", file_name))
         if table.base_dir:
             stored = scan_table(self.spark, table.base_dir, STORED_NAMES[name])
             stored = stored.withColumn("_file", file_name)
             parts.append(with_computed_columns(name, stored, table.base_dir))
-        rows = union_all(parts)
+        rows = union_all(parts or [empty_table(self.spark, table.columns | {"_file": "string"})])
         if table.retired_files:
             rows = rows.where(~F.col("_file").isin(table.retired_files))
         return rows
