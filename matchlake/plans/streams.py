@@ -58,7 +58,8 @@ def stream_daily_hero_picks(
 ) -> DataFrame:
     """Count each hero's picks and wins per day of play as player facts stream in."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir)
-    facts = read_stream(warehouse, data_dir, "player_match_history")
+    columns = ["start_time", "hero_id", "win_flag"]
+    facts = read_stream(warehouse, data_dir, "player_match_history", columns)
     return windows.stream_daily_picks(facts, warehouse, read_table(spark, data_dir, "known_heroes"))
 
 
@@ -75,5 +76,6 @@ def stream_player_sessions(
 ) -> DataFrame:
     """Group each player's matches into playing sessions as player facts stream in."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir)
-    facts = read_stream(warehouse, data_dir, "player_match_history")
+    columns = ["account_id", "start_time", "win_flag"]
+    facts = read_stream(warehouse, data_dir, "player_match_history", columns)
     return windows.stream_sessions(facts, warehouse)

@@ -4,13 +4,13 @@ Spark may deliver an increment again after a failure. Each increment's number is
 same transaction as its rows, so a repeat is recognized and has no effect.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.merge import union_all
-from matchlake.schemas import INPUTS, LANDED, ddl
+from matchlake.schemas import INPUTS, ddl
 from matchlake.sources.storage import Location, new_name
 from matchlake.sources.tables import batch_ids, scan_table, table_path
 from matchlake.warehouse.store import Warehouse
@@ -25,33 +25,43 @@ MERGE_EVERY = 32
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def _split_into_files(rows: DataFrame, name: str, folder: str) -> None:
-    """Copy a table unchanged into several files; payloads batch by batch, oldest first."""
-    if name not in LANDED:
-        rows.repartition(MIN_INCREMENTS).write.parquet(folder)
+def _split_into_files(rows: DataFrame, folder: str) -> None:
+    """Copy rows unchanged into several files; payloads batch by batch, oldest first."""
+    if "batch_id" not in rows.columns:
+        per_file = rows.count() // MIN_INCREMENTS + 1
+        rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
         return
     batches = [rows.where(F.col("batch_id") == batch_id) for batch_id in batch_ids(rows)]
     for batch in batches or [rows]:
         batch.write.mode("append").parquet(folder)
 
 
-def read_stream(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of its files, in the order in which they landed.
+def _replay_folder(warehouse: Warehouse, snapshot: DataFrame, name: str) -> str:
+    """A folder that holds the snapshot as several files. It is made once and kept for restarts."""
+    record = f"replay:{name}:{','.join(snapshot.columns)}"
+    if not warehouse.progress(record):
+        folder = f"replay/{new_name(name)}"
+        _split_into_files(snapshot, f"{warehouse.root}/{folder}")
+        warehouse.record_progress(record, folder)
+    return f"{warehouse.root}/{warehouse.progress(record)}"
+
+
+def read_stream(
+    warehouse: Warehouse, data_dir: str, name: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """An input table, or some of its ``columns``, as a stream of files in order of arrival.
 
     A Parquet folder is watched in place, and a later run picks up the files added since. Any
-    other table is a fixed snapshot, which is split into files under the warehouse root once.
+    other table is a fixed snapshot, which is replayed from a copy under the warehouse root.
     """
     spark, path = warehouse.spark, table_path(data_dir, name)
+    declared = {column: INPUTS[name][column] for column in columns or INPUTS[name]}
     if not Location(spark, path).is_folder():
-        if not warehouse.progress(f"replay:{name}"):
-            folder = f"_replay/{new_name(name)}"
-            _split_into_files(scan_table(spark, data_dir, name), name, f"{warehouse.root}/{folder}")
-            warehouse.record_progress(f"replay:{name}", folder)
-        path = f"{warehouse.root}/{warehouse.progress(f'replay:{name}')}"
-    schema = ddl(INPUTS[name])
-    files = len(spark.read.schema(schema).parquet(path).inputFiles())
+        path = _replay_folder(warehouse, scan_table(spark, data_dir, name).select(*declared), name)
+    files = len(spark.read.schema(ddl(declared)).parquet(path).inputFiles())
     per_increment = min(max(files // MIN_INCREMENTS, 1), MAX_INCREMENT_FILES)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_increment).parquet(path)
+    reader = spark.readStream.schema(ddl(declared))
+    return reader.option("maxFilesPerTrigger", per_increment).parquet(path)
 
 
 def run_to_end(
