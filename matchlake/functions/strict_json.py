@@ -4,6 +4,11 @@
 partial results. A loader has to know when a body is not exactly what it expects.
 """
 
+import uuid
+
+# A key that no payload can know.
+_SEAL = uuid.uuid4().hex[:12]
+
 _STRICT_OPTIONS = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -14,16 +19,16 @@ _STRICT_OPTIONS = """map(
 def parse_strictly(text: str, data_type: str) -> str:
     """Parse text that is exactly one well-formed JSON value of ``data_type``; else give null.
 
-    The text is parsed inside an envelope, whose closing mark is only reached if nothing follows
-    the value.
+    The text is parsed between two sealed keys of an envelope. They come out as its only keys just
+    if nothing precedes or follows the value.
     """
-    envelope = f"""concat('{{"body":[', {text}, '],"closed":true}}')"""
-    layout = f"body array<{data_type}>, closed boolean, corrupt string"
+    envelope = f"""concat('{{"parts":{{"{_SEAL}":', {text}, ',"{_SEAL}":null}}}}')"""
+    layout = f"parts map<string, {data_type}>, corrupt string"
     intact = f"""filter(
         array(from_json({envelope}, '{layout}', {_STRICT_OPTIONS})),
-        parsed -> parsed.corrupt IS NULL AND parsed.closed AND size(parsed.body) = 1
+        parsed -> parsed.corrupt IS NULL AND map_keys(parsed.parts) = array('{_SEAL}', '{_SEAL}')
     )"""
-    return f"get(get({intact}, 0).body, 0)"
+    return f"get(map_values(get({intact}, 0).parts), 0)"
 
 
 def array_elements(text: str) -> str:

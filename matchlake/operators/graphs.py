@@ -60,7 +60,8 @@ def group_distances(members: DataFrame, group: list[str], origins: DataFrame) ->
     start = origins.select("node", F.col("node").alias("origin"), F.lit(0).alias("distance"))
     levels = [materialize(start)]
     for distance in count(1):
-        groups = materialize(spread(levels[-1], ["node"], group))
+        # Adaptive execution only splits a huge group if both sides of its join are shuffled.
+        groups = spread(levels[-1], ["node"], group).hint("rebalance")
         # Links go both ways, so a neighbour that isn't new lies in one of the last two levels.
         new = unseen(spread(groups, group, ["node"]), union_all(levels[-2:]), "node")
         level, size = materialize_counted(new.withColumn("distance", F.lit(distance)))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
-_LARGE_HISTORY_FILES = 64
-_BROADCAST_KEYS = 2_000_000
+# From this many files on a table is worth sparing a shuffle, by broadcasting up to this many keys.
+LARGE_HISTORY_FILES = 64
+BROADCAST_KEYS = 2_000_000
 
 
 def top_per_key(
@@ -55,7 +56,7 @@ def narrowed_to_batch(history: DataFrame, batch: DataFrame, key: str) -> DataFra
     An anti or outer join can't broadcast its small left side, but a semi join can. The history is
     returned as it is if it has few files or the batch has too many rows to broadcast.
     """
-    if len(history.inputFiles()) < _LARGE_HISTORY_FILES or batch.count() > _BROADCAST_KEYS:
+    if len(history.inputFiles()) < LARGE_HISTORY_FILES or batch.count() > BROADCAST_KEYS:
         return history
     return history.join(F.broadcast(batch.select(key)), key, "left_semi")
 

@@ -2,5 +2,5 @@
 
 Each job takes a session and a data folder of ``NAME.parquet`` tables and returns a DataFrame.
 Jobs that write also take ``warehouse_dir``; without it they use a new folder in shared storage.
-No job changes the data folder.
+No job changes the data folder. Reports also accept a warehouse root in its place.
 """

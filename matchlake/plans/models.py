@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.models import drafts, forecasts, pools, ratings, strength, styles
 from matchlake.plans.defaults import TRAINING_CUTOFF
-from matchlake.sources.tables import read_table, read_tables
+from matchlake.plans.inputs import read_history
 
 _MATCHES = "match_history"
 _PLAYER_FACTS = "player_match_history"
@@ -12,29 +12,29 @@ _PLAYER_FACTS = "player_match_history"
 
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's Elo rating after every ten-week period in which it played."""
-    return ratings.elo_ratings(read_table(spark, data_dir, _MATCHES))
+    return ratings.elo_ratings(*read_history(spark, data_dir, _MATCHES))
 
 
 def team_strength_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One strength per team that explains all results, whoever the opponents were."""
-    return strength.fit_strengths(read_table(spark, data_dir, _MATCHES))
+    return strength.fit_strengths(*read_history(spark, data_dir, _MATCHES))
 
 
 def team_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams ranked by the standing of the teams they beat."""
-    return ratings.pagerank(read_table(spark, data_dir, _MATCHES))
+    return ratings.pagerank(*read_history(spark, data_dir, _MATCHES))
 
 
 def draft_hero_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each hero changes the odds of winning, allowing for the others in the match."""
-    return drafts.hero_effects(*read_tables(spark, data_dir, _PLAYER_FACTS, _MATCHES))
+    return drafts.hero_effects(*read_history(spark, data_dir, _PLAYER_FACTS, _MATCHES))
 
 
 def predict_match_winner(
     spark: SparkSession, data_dir: str, cutoff: int = TRAINING_CUTOFF
 ) -> DataFrame:
     """A radiant win probability for each match from the cutoff on, learned from those before."""
-    tables = read_tables(spark, data_dir, _MATCHES, _PLAYER_FACTS)
+    tables = read_history(spark, data_dir, _MATCHES, _PLAYER_FACTS)
     return forecasts.win_probabilities(*tables, cutoff)
 
 
@@ -42,7 +42,7 @@ def predict_match_duration(
     spark: SparkSession, data_dir: str, cutoff: int = TRAINING_CUTOFF
 ) -> DataFrame:
     """An expected length for each match from the cutoff on, learned from those before."""
-    tables = read_tables(spark, data_dir, _MATCHES, _PLAYER_FACTS)
+    tables = read_history(spark, data_dir, _MATCHES, _PLAYER_FACTS)
     return forecasts.expected_durations(*tables, cutoff)
 
 
@@ -50,21 +50,21 @@ def estimate_missing_hero_damage(
     spark: SparkSession, data_dir: str, cutoff: int = TRAINING_CUTOFF
 ) -> DataFrame:
     """Hero damage estimated from a player's other figures, to replace the 0 of a missing value."""
-    return forecasts.damage_estimates(read_table(spark, data_dir, _PLAYER_FACTS), cutoff)
+    return forecasts.damage_estimates(*read_history(spark, data_dir, _PLAYER_FACTS), cutoff)
 
 
 def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players sorted into five playing styles by their average figures."""
-    return styles.playing_styles(read_table(spark, data_dir, _PLAYER_FACTS))
+    return styles.playing_styles(*read_history(spark, data_dir, _PLAYER_FACTS))
 
 
 def similar_players(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """For each regular player, the others with the most similar hero pool, as stand-ins."""
-    return pools.similar_accounts(read_table(spark, data_dir, _PLAYER_FACTS), count)
+    return pools.similar_accounts(*read_history(spark, data_dir, _PLAYER_FACTS), count)
 
 
 def recommend_heroes(
     spark: SparkSession, data_dir: str, cutoff: int = TRAINING_CUTOFF, count: int = 5
 ) -> DataFrame:
     """For each player, heroes not yet played, learned from what all players pick."""
-    return pools.suggested_heroes(read_table(spark, data_dir, _PLAYER_FACTS), cutoff, count)
+    return pools.suggested_heroes(*read_history(spark, data_dir, _PLAYER_FACTS), cutoff, count)

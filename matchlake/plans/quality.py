@@ -4,33 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.operators import audits, integrity
 from matchlake.operators.merge import union_all
+from matchlake.plans.inputs import read_history
 from matchlake.sources.layouts import MATCH, PLAYER, TEAM
 from matchlake.sources.tables import read_table, read_tables
 from matchlake.warehouse.schema import STORED_NAMES
-from matchlake.warehouse.stored import stored_star
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the facts hold, and how many matches still lack team or player facts."""
     facts = "match_history", "team_match_history", "player_match_history"
-    return integrity.load_summary(*read_tables(spark, data_dir, *facts))
+    return integrity.load_summary(*read_history(spark, data_dir, *facts))
 
 
 def pending_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored matches that have no team fact at all."""
-    tables = read_tables(spark, data_dir, "match_history", "team_match_history")
+    tables = read_history(spark, data_dir, "match_history", "team_match_history")
     return integrity.pending_matches(*tables)
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in the stored facts that have no parent row, for all six foreign keys."""
-    orphans = integrity.orphans(stored_star(spark, data_dir))
-    return orphans.replace(STORED_NAMES, subset=["child_table"])
+    star = dict(zip(STORED_NAMES, read_history(spark, data_dir, *STORED_NAMES.values())))
+    return integrity.orphans(star).replace(STORED_NAMES, subset=["child_table"])
 
 
 def reconcile_team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team facts whose gold, XP or assists differ from the sum of their player facts."""
-    facts = read_tables(spark, data_dir, "team_match_history", "player_match_history")
+    facts = read_history(spark, data_dir, "team_match_history", "player_match_history")
     return integrity.team_total_gaps(*facts)
 
 

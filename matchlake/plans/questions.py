@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.analytics import questions
 from matchlake.functions.times import FORM_WEEKS
 from matchlake.plans.defaults import REPORT_TIME, TRACKED_TEAM_ID
-from matchlake.sources.tables import read_tables
+from matchlake.plans.inputs import read_history
 
 _TEAM_TABLES = "known_teams", "team_match_history", "match_history"
 _PLAYER_TABLES = "player_match_history", "known_players"
@@ -19,7 +19,7 @@ def team_win_rate(
     weeks: int = FORM_WEEKS,
 ) -> DataFrame:
     """A team's win rate over the last ten weeks. An ``as_of`` of None means now."""
-    tables = read_tables(spark, data_dir, *_TEAM_TABLES)
+    tables = read_history(spark, data_dir, *_TEAM_TABLES)
     return questions.recent_win_rate(*tables, team_id, as_of, weeks)
 
 
@@ -34,7 +34,7 @@ def avg_match_duration(
     spark: SparkSession, data_dir: str, team_id: int | None = TRACKED_TEAM_ID
 ) -> DataFrame:
     """A team's average match length in minutes."""
-    return questions.average_duration(*read_tables(spark, data_dir, *_TEAM_TABLES), team_id)
+    return questions.average_duration(*read_history(spark, data_dir, *_TEAM_TABLES), team_id)
 
 
 def avg_match_duration_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def top_players_by_kda(
     spark: SparkSession, data_dir: str, team_id: int | None = TRACKED_TEAM_ID, count: int = 3
 ) -> DataFrame:
     """A team's best players by average kills and assists per death (KDA)."""
-    tables = read_tables(spark, data_dir, *_PLAYER_TABLES)
+    tables = read_history(spark, data_dir, *_PLAYER_TABLES)
     return questions.best_players(*tables, count, team_id).drop("matches_played")
 
 
@@ -59,7 +59,7 @@ def player_leaderboard(
     spark: SparkSession, data_dir: str, count: int = 10, min_matches: int = 6
 ) -> DataFrame:
     """The best players by average KDA among those with more than five matches."""
-    tables = read_tables(spark, data_dir, *_PLAYER_TABLES)
+    tables = read_history(spark, data_dir, *_PLAYER_TABLES)
     return questions.best_players(*tables, count, min_matches=min_matches)
 
 
@@ -70,7 +70,7 @@ def hero_win_rates(
     min_picks: int = questions.MIN_GAMES,
 ) -> DataFrame:
     """The win rates of the heroes that a team picked at least five times, best first."""
-    tables = read_tables(spark, data_dir, "player_match_history", "known_heroes")
+    tables = read_history(spark, data_dir, "player_match_history", "known_heroes")
     return questions.hero_records(*tables, team_id, min_picks)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.analytics import estimates, heroes, networks, players, teams
 from matchlake.plans.defaults import TRACKED_TEAM_ID
-from matchlake.sources.tables import read_table, read_tables
+from matchlake.plans.inputs import read_history
 from matchlake.warehouse.store import open_warehouse
 
 _MATCHES = "match_history"
@@ -14,110 +14,110 @@ _PLAYER_FACTS = "player_match_history"
 
 def top_players_per_team(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Each team's best accounts by average KDA."""
-    return teams.best_accounts(*read_tables(spark, data_dir, _PLAYER_FACTS, "known_players"), count)
+    return teams.best_accounts(*read_history(spark, data_dir, _PLAYER_FACTS, "known_players"), count)
 
 
 def best_hero_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's hero with the highest win rate, among those it picked at least five times."""
-    return teams.best_heroes(*read_tables(spark, data_dir, _PLAYER_FACTS, "known_heroes"))
+    return teams.best_heroes(*read_history(spark, data_dir, _PLAYER_FACTS, "known_heroes"))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record between every two teams that have met."""
-    return teams.pair_records(read_table(spark, data_dir, _MATCHES))
+    return teams.pair_records(*read_history(spark, data_dir, _MATCHES))
 
 
 def team_form_before_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's ten-week win rate and rest time as they stood before every match."""
-    return teams.form_before_match(*read_tables(spark, data_dir, _TEAM_FACTS, _MATCHES))
+    return teams.form_before_match(*read_history(spark, data_dir, _TEAM_FACTS, _MATCHES))
 
 
 def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's longest winning and losing streaks and its current streak."""
-    return teams.streaks(*read_tables(spark, data_dir, _TEAM_FACTS, _MATCHES))
+    return teams.streaks(*read_history(spark, data_dir, _TEAM_FACTS, _MATCHES))
 
 
 def match_series(spark: SparkSession, data_dir: str, gap: int = teams.SERIES_GAP) -> DataFrame:
     """Back-to-back games of the same two teams as series, with each series' winner."""
-    return teams.series(read_table(spark, data_dir, _MATCHES), gap)
+    return teams.series(*read_history(spark, data_dir, _MATCHES), gap)
 
 
 def lineup_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how well each five-player lineup of a team has played."""
-    return teams.lineups(read_table(spark, data_dir, _PLAYER_FACTS))
+    return teams.lineups(*read_history(spark, data_dir, _PLAYER_FACTS))
 
 
 def side_and_pace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Radiant advantage, match length, first blood and team fights by patch and game mode."""
-    return teams.side_and_pace(read_table(spark, data_dir, _MATCHES))
+    return teams.side_and_pace(*read_history(spark, data_dir, _MATCHES))
 
 
 def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One career line per account: matches, wins, teams, KDA, objectives and main hero."""
-    return players.careers(*read_tables(spark, data_dir, _PLAYER_FACTS, "known_players"))
+    return players.careers(*read_history(spark, data_dir, _PLAYER_FACTS, "known_players"))
 
 
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's team history, rebuilt from the matches."""
-    return players.team_stints(read_table(spark, data_dir, _PLAYER_FACTS))
+    return players.team_stints(*read_history(spark, data_dir, _PLAYER_FACTS))
 
 
 def player_rolling_kda(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every match, the player's average KDA over the last ten and any personal record."""
-    return players.rolling_kda(read_table(spark, data_dir, _PLAYER_FACTS))
+    return players.rolling_kda(*read_history(spark, data_dir, _PLAYER_FACTS))
 
 
 def player_share_of_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of its team's kills and gold each player accounts for."""
-    return players.shares_of_team(*read_tables(spark, data_dir, _PLAYER_FACTS, _TEAM_FACTS))
+    return players.shares_of_team(*read_history(spark, data_dir, _PLAYER_FACTS, _TEAM_FACTS))
 
 
 def performance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games in which a player's kill rate was far above the norm for the hero."""
-    return estimates.kill_rate_outliers(*read_tables(spark, data_dir, _PLAYER_FACTS, _MATCHES))
+    return estimates.kill_rate_outliers(*read_history(spark, data_dir, _PLAYER_FACTS, _MATCHES))
 
 
 def hero_patch_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hero's pick rate and win rate per patch, next to its win rate in the patch before."""
-    tables = read_tables(spark, data_dir, _PLAYER_FACTS, _MATCHES, "known_heroes")
+    tables = read_history(spark, data_dir, _PLAYER_FACTS, _MATCHES, "known_heroes")
     return heroes.patch_trends(*tables)
 
 
 def hero_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The win rates of hero pairs that play on the same side."""
-    return heroes.synergy(read_table(spark, data_dir, _PLAYER_FACTS))
+    return heroes.synergy(*read_history(spark, data_dir, _PLAYER_FACTS))
 
 
 def hero_counters(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """For each hero, the opposing heroes against which it wins least."""
-    return heroes.counters(read_table(spark, data_dir, _PLAYER_FACTS), count)
+    return heroes.counters(*read_history(spark, data_dir, _PLAYER_FACTS), count)
 
 
 def hero_item_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each hero ends a match with each item, and how often it then wins."""
-    return heroes.item_records(read_table(spark, data_dir, _PLAYER_FACTS))
+    return heroes.item_records(*read_history(spark, data_dir, _PLAYER_FACTS))
 
 
 def frequent_item_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hero's common item combinations of any size, and how often they win."""
-    return heroes.frequent_builds(read_table(spark, data_dir, _PLAYER_FACTS))
+    return heroes.frequent_builds(*read_history(spark, data_dir, _PLAYER_FACTS))
 
 
 def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scenes of players that are connected through chains of teammates."""
-    return networks.scenes(read_table(spark, data_dir, _PLAYER_FACTS))
+    return networks.scenes(*read_history(spark, data_dir, _PLAYER_FACTS))
 
 
 def teammate_distance(
     spark: SparkSession, data_dir: str, team_id: int = TRACKED_TEAM_ID
 ) -> DataFrame:
     """How many teammate links separate each player from a team's players."""
-    return networks.distances_from_team(read_table(spark, data_dir, _PLAYER_FACTS), team_id)
+    return networks.distances_from_team(*read_history(spark, data_dir, _PLAYER_FACTS), team_id)
 
 
 def approx_players_per_hero(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different accounts played each hero in each patch."""
-    return estimates.players_per_hero(*read_tables(spark, data_dir, _PLAYER_FACTS, _MATCHES))
+    return estimates.players_per_hero(*read_history(spark, data_dir, _PLAYER_FACTS, _MATCHES))
 
 
 def approx_active_players(
@@ -126,21 +126,21 @@ def approx_active_players(
     """Estimated weekly and ten-week active accounts, from sketches kept as ``weekly_players``."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir)
     warehouse.declare({"weekly_players": estimates.WEEKLY_PLAYERS})
-    sketches = estimates.weekly_player_sketches(read_table(spark, data_dir, _PLAYER_FACTS))
+    sketches = estimates.weekly_player_sketches(*read_history(spark, data_dir, _PLAYER_FACTS))
     active = estimates.active_players(warehouse.replace("weekly_players", sketches), weeks=10)
     return active.withColumnRenamed("trailing_players", "ten_week_players")
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each team's short, typical and long match length."""
-    return estimates.duration_quantiles(*read_tables(spark, data_dir, _TEAM_FACTS, _MATCHES))
+    return estimates.duration_quantiles(*read_history(spark, data_dir, _TEAM_FACTS, _MATCHES))
 
 
 def approx_hero_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every performance, graded by its gold per minute among all games on the hero."""
-    return estimates.gold_percentiles(*read_tables(spark, data_dir, _PLAYER_FACTS, _MATCHES))
+    return estimates.gold_percentiles(*read_history(spark, data_dir, _PLAYER_FACTS, _MATCHES))
 
 
 def approx_signature_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of player and hero that make up at least a thousandth of all picks."""
-    return estimates.signature_picks(read_table(spark, data_dir, _PLAYER_FACTS))
+    return estimates.signature_picks(*read_history(spark, data_dir, _PLAYER_FACTS))

@@ -18,10 +18,11 @@ from matchlake.operators.facts import (
     with_player_metrics,
 )
 from matchlake.operators.reuse import materialize
+from matchlake.plans.inputs import read_history
 from matchlake.schemas import ITEM_SLOTS
 from matchlake.sources.documents import first_documents
 from matchlake.sources.layouts import MATCH, PLAYER, TEAM
-from matchlake.sources.tables import read_table, read_tables
+from matchlake.sources.tables import read_table
 from matchlake.warehouse import steps
 from matchlake.warehouse.maintenance import recover_hero_rows
 from matchlake.warehouse.quarantine import quarantine_rows, screen
@@ -159,10 +160,11 @@ def recover_new_hero_rows(
 
 def sparse_match_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fallback team totals for the matches with one to five identified players."""
-    return sparse_match_totals(*read_tables(spark, data_dir, "match_history", "player_match_history"))
+    tables = read_history(spark, data_dir, "match_history", "player_match_history")
+    return sparse_match_totals(*tables)
 
 
 def preview_player_facts(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The first stored player facts by match and account, with their computed columns."""
-    facts = preview(read_table(spark, data_dir, "player_match_history"), count)
+    facts = preview(*read_history(spark, data_dir, "player_match_history"), count)
     return with_player_metrics(facts).select(*_PLAYER_FACT)

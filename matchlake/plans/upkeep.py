@@ -33,20 +33,14 @@ def create_warehouse_tables(
 
 
 def adhoc_sql(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    sql: str | None = None,
-    script_path: str | None = None,
+    spark: SparkSession, data_dir: str, sql: str | None = None, script_path: str | None = None
 ) -> DataFrame:
     """Run SQL text or a script file against the star tables by name; by default, an example.
 
-    The tables are those of ``warehouse_dir`` if given, else the data folder's stored ones.
+    If ``data_dir`` is a warehouse root, its staging and quarantine tables can be queried too.
     """
-    if warehouse_dir:
-        register_views(Warehouse(spark, warehouse_dir).tables())
-    else:
-        register_views(stored_star(spark, data_dir))
+    warehouse = Warehouse(spark, data_dir)
+    register_views(warehouse.tables() if warehouse.exists() else stored_star(spark, data_dir))
     if script_path:
         sql = Location(spark, script_path).read_text()
     elif sql is None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.dimensions import player_rows
-from matchlake.operators.keys import unseen
+from matchlake.operators.keys import narrowed_to_batch, restrict_to, unseen
 from matchlake.operators.merge import union_all
 from matchlake.schemas import columns
 from matchlake.sources.documents import ARRIVAL_ORDER, parse_documents
@@ -29,23 +29,25 @@ def stream_profiles(payloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     ``profile_versions`` keeps every distinct fetch, so one that lands again is not counted again.
     """
     warehouse.declare({"profile_versions": PROFILE_VERSIONS, "latest_profiles": LATEST_PROFILES})
-    version = F.struct(*[column for column in PROFILE_VERSIONS if column != "account_id"])
+    fields = ", ".join(column for column in PROFILE_VERSIONS if column != "account_id")
+    latest = f"max_by(struct({fields}), struct({', '.join(ARRIVAL_ORDER)})) AS latest"
 
     def apply(increment: DataFrame, _: int) -> None:
-        new = unseen(increment.distinct(), warehouse.read("profile_versions"), "fetch_id")
-        new = warehouse.append("profile_versions", new).withColumn("fetches", F.lit(1))
+        profiles = player_rows(parse_documents(increment, PLAYER), *ARRIVAL_ORDER)
+        seen = narrowed_to_batch(warehouse.read("profile_versions"), increment, "fetch_id")
+        new = unseen(profiles.select(*PROFILE_VERSIONS).distinct(), seen, "fetch_id")
+        new = warehouse.append("profile_versions", new)
+        accounts = new.select("account_id").distinct()
+        affected = restrict_to(warehouse.read("latest_profiles"), accounts, "account_id")
         merged = (
-            union_all([warehouse.read("latest_profiles"), new])
+            union_all([affected, new.withColumn("fetches", F.lit(1))])
             .groupBy("account_id")
-            .agg(
-                F.max_by(version, F.struct(*ARRIVAL_ORDER)).alias("latest"),
-                F.sum("fetches").alias("fetches"),
-            )
+            .agg(F.expr(latest), F.sum("fetches").alias("fetches"))
         )
-        warehouse.replace("latest_profiles", merged.select("account_id", "latest.*", "fetches"))
+        warehouse.remove("latest_profiles", accounts)
+        warehouse.append("latest_profiles", merged.select("account_id", "latest.*", "fetches"))
 
-    profiles = player_rows(parse_documents(payloads, PLAYER), *ARRIVAL_ORDER)
-    run_to_end(profiles.select(*PROFILE_VERSIONS), warehouse, "latest_profiles", apply)
+    run_to_end(payloads, warehouse, "latest_profiles", apply)
     return warehouse.read("latest_profiles")
 
 

@@ -54,6 +54,10 @@ class Warehouse:
         self._lock = threading.Lock()
         self._scans: dict[str, tuple[Table, DataFrame]] = {}
 
+    def exists(self) -> bool:
+        """Whether anything has been published at the root."""
+        return self._versions.number > 0
+
     @property
     def next_version(self) -> int:
         """The number under which the next changes will be published."""
@@ -85,11 +89,13 @@ class Warehouse:
             return [step.result() for step in running]
 
     def declare(self, schemas: Mapping[str, Columns], base_dir: str | None = None) -> None:
-        """Create the missing tables: empty, or starting as the stored tables of ``base_dir``."""
-        base = base_dir and Location(self.spark, base_dir).absolute()
+        """Create the missing tables: as the stored table in ``base_dir`` if any, else empty."""
+        stored = Location(self.spark, base_dir).names() if base_dir else []
+        base = Location(self.spark, base_dir).absolute() if stored else None
         with self.transaction():
             for name, columns in schemas.items():
-                self._tables.setdefault(name, Table(columns, base_dir=base))
+                is_stored = f"{STORED_NAMES.get(name)}.parquet" in stored
+                self._tables.setdefault(name, Table(columns, base_dir=base if is_stored else None))
 
     def tables(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """The named tables, or all of them."""
@@ -105,10 +111,8 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written, with any columns that the table doesn't have."""
-        folder, fitted = f"{name}/{uuid.uuid4().hex}", self._fit(rows, [name])
-        written, measured = write_measured(fitted, f"{self.root}/{folder}", count="count(*)")
-        if measured["count"]:
-            self._attach(name, folder, fitted)
+        written, folders = self._write(name, rows)
+        self._attach(name, folders, written)
         return written
 
     def append_routed(self, rows: DataFrame, column: str, routes: Mapping[str, str]) -> None:
@@ -119,13 +123,14 @@ class Warehouse:
             for value, name in routes.items():
                 folder = f"{parent}/{column}={value}"
                 if Location(self.spark, f"{self.root}/{folder}").exists():
-                    self._attach(name, folder, fitted)
+                    self._attach(name, [folder], fitted)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them like ``append``."""
+        written, folders = self._write(name, rows)
         with self.transaction():
-            self.clear(name)
-            return self.append(name, rows)
+            self._tables[name] = Table(self._widened(name, written), folders)
+        return written
 
     def clear(self, name: str) -> None:
         """Empty a table."""
@@ -185,14 +190,22 @@ class Warehouse:
         """The rows with all columns of the named tables, null where absent, at least as wide."""
         return union_all([*(empty_table(self.spark, self._tables[n].columns) for n in names), rows])
 
-    def _attach(self, name: str, folder: str, rows: DataFrame) -> None:
-        """Make a written folder part of a table. BIGINT values widen an INT column."""
+    def _write(self, name: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Write rows to a new folder. Returns them as read back, and the folder if it has any."""
+        folder, fitted = f"{name}/{uuid.uuid4().hex}", self._fit(rows, [name])
+        written, measured = write_measured(fitted, f"{self.root}/{folder}", count="count(*)")
+        return written, [folder] if measured["count"] else []
+
+    def _widened(self, name: str, rows: DataFrame) -> Columns:
+        """The table's columns once it holds fitted rows: BIGINT values widen an INT column."""
+        types = dict(rows.dtypes)
+        return {column: types[column] for column in self._tables[name].columns}
+
+    def _attach(self, name: str, folders: list[str], rows: DataFrame) -> None:
         with self._lock, self.transaction():
-            table, types = self._tables[name], dict(rows.dtypes)
+            table = self._tables[name]
             self._tables[name] = dataclasses.replace(
-                table,
-                columns={column: types[column] for column in table.columns},
-                folders=[*table.folders, folder],
+                table, columns=self._widened(name, rows), folders=table.folders + folders
             )
 
 
