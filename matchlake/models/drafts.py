@@ -38,7 +38,7 @@ def hero_effects(player_facts: DataFrame, matches: DataFrame) -> DataFrame:
         return totals.withColumn("odds_ratio", F.lit(1.0)).limit(0)
 
     roster = F.lit(heroes).cast("array<bigint>")
-    edges = F.transform(roster, lambda hero: F.coalesce(F.col("edges")[hero], F.lit(0.0)))
+    edges = F.expr(f"array({', '.join(f'ifnull(edges[{hero}], 0D)' for hero in heroes)})")
     regression = LogisticRegression(
         regParam=1 / counts["matches"], standardization=False, tol=1e-9, maxIter=1_000
     )

@@ -45,10 +45,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_measured(rows)[0]
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a lookup table, and mark it for broadcast if it proves small enough.
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` narrow rows for broadcast, unless they are too many.
 
-    A larger one is left to a shuffle join, in which adaptive execution splits the hot keys.
+    More are left to a shuffle join, in which adaptive execution splits the hot keys.
     """
-    written, count = materialize_counted(lookup)
-    return F.broadcast(written) if count <= BROADCAST_ROWS else written
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute a lookup table, and mark it for broadcast if it proves small enough."""
+    return broadcast_if_few(*materialize_counted(lookup))

@@ -6,21 +6,24 @@ tests hold each job to it. ``{{name}}`` stands for the subquery in ``sql/parts/n
 
 import re
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 _FOLDER = files(__package__) / "sql"
 
 
-def _expand(script: Traversable) -> str:
+def with_parts(sql: str) -> str:
+    """The SQL with each ``{{name}}`` replaced by its subquery."""
+
     def subquery(placeholder: re.Match) -> str:
-        return f"(\n{_expand(_FOLDER / 'parts' / f'{placeholder[1]}.sql')})"
+        part = _FOLDER / "parts" / f"{placeholder[1]}.sql"
+        return f"(\n{with_parts(part.read_text())})"
 
-    return re.sub(r"\{\{(\w+)\}\}", subquery, script.read_text(encoding="utf-8"))
+    return re.sub(r"\{\{(\w+)\}\}", subquery, sql)
 
 
 def job_definitions() -> dict[str, str]:
     """The complete SQL of each job that has a definition, by job name."""
-    scripts = sorted(_FOLDER.iterdir(), key=lambda script: script.name)
     return {
-        script.name.removesuffix(".sql"): _expand(script) for script in scripts if script.is_file()
+        script.name.removesuffix(".sql"): with_parts(script.read_text())
+        for script in _FOLDER.iterdir()
+        if script.is_file()
     }

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.sources.layouts import TEAM
 from matchlake.sources.tables import read_table, read_tables
 from matchlake.warehouse import loads, reports
+from matchlake.warehouse.maintenance import row_counts
+from matchlake.warehouse.schema import STAR
 from matchlake.warehouse.staging import stage_payloads
 from matchlake.warehouse.store import Warehouse, open_warehouse
 
@@ -18,10 +20,25 @@ def full_warehouse_load(
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     payloads = read_tables(spark, data_dir, "match_payloads", "team_payloads", "hero_payloads")
-    loads.load_everything(warehouse, *payloads, strict=strict)
+    loads.stage_everything(warehouse, *payloads, strict=strict)
+    loads.load_staged(warehouse, verify=True)
     return reports.player_facts_in_context(warehouse)
 
 
+def rebuild_warehouse(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage all payloads, full player profiles included, and build the star anew from staging.
+
+    For use after a transformation has changed. Returns the size of every star table.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
+    names = "match_payloads", "team_payloads", "hero_payloads", "player_payloads"
+    loads.stage_everything(warehouse, *read_tables(spark, data_dir, *names))
+    loads.rebuild_from_staging(warehouse)
+    return row_counts(warehouse.tables(STAR))
+
+
 def incremental_warehouse_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.times import epoch_to_timestamp
-from matchlake.schemas import LANDED, ddl
+from matchlake.schemas import LANDED
 
 
 def read_document_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a folder of JSON lines as the landed table ``table``, each line unchanged.
 
-    Files lie under ``batch_id=N/``, and for matches and listings below that under ``team_id=N/``.
-    Lines carry no request number, so ``fetch_id`` is a hash: equal lines in one folder are copies,
-    and the order of different ones within a batch is arbitrary but the same on every run.
+    Files lie under ``batch_id=N/``. Listings, and optionally matches, lie below that under
+    ``team_id=N/``. Lines carry no request number, so ``fetch_id`` is a hash: equal lines in one
+    folder are copies, and the order within a batch is arbitrary but the same on every run.
     """
-    folders = {name: "bigint" for name in ("batch_id", "team_id") if name in LANDED[table]}
-    landed_at = F.unix_seconds("_metadata.file_modification_time")
-    envelope = {
-        "fetch_id": F.xxhash64(*folders, "raw_json"),
-        "fetched_at": epoch_to_timestamp(landed_at),
+    from_folder = {
+        name: F.regexp_extract("_metadata.file_path", f"/{name}=(-?[0-9]+)/", 1).try_cast("bigint")
+        for name in ("batch_id", "team_id")
     }
-    lines = spark.read.schema(ddl({"raw_json": "string"} | folders)).text(path)
-    return lines.withColumns(envelope).select(*LANDED[table])
+    landed_at = epoch_to_timestamp(F.unix_seconds("_metadata.file_modification_time"))
+    return (
+        spark.read.schema("raw_json string")
+        .text(path, recursiveFileLookup=True)
+        .withColumns(from_folder | {"fetched_at": landed_at})
+        .withColumn("fetch_id", F.xxhash64("batch_id", "team_id", "raw_json"))
+        .select(*LANDED[table])
+    )

@@ -28,6 +28,10 @@ class Location:
         """Whether the path exists and is a folder."""
         return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """The length of the file in bytes."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names inside the folder; none if it doesn't exist."""
         if not self.exists():

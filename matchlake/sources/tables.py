@@ -1,6 +1,9 @@
 """Scans of the input tables, always with their declared schema."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.schemas import INPUTS, LANDED, Columns, ddl
 from matchlake.sources.json_lines import read_document_lines
@@ -9,6 +12,9 @@ from matchlake.sources.storage import Location
 # The landed tables whose JSON is bulky enough to need every core.
 _LARGE_PAYLOADS = ("match_payloads", "listing_payloads", "player_payloads")
 
+# Less data than this is quicker to shuffle than to look into.
+_SMALL_BYTES = 32 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -23,15 +29,24 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUTS[name])).parquet(table_path(data_dir, name))
 
 
+def _is_read_by_few_tasks(table: DataFrame, cores: int) -> bool:
+    files = table.inputFiles()
+    if len(files) >= cores:
+        return False
+    if sum(Location(table.sparkSession, unquote(file)).size() for file in files) < _SMALL_BYTES:
+        return True
+    # How far a large file splits depends on its row groups; counting rows reads only its footer.
+    return table.groupBy(F.spark_partition_id()).count().count() * 2 <= cores
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, ready to be processed.
 
-    Parsing JSON costs far more than reading it, so payloads that landed in fewer files than
-    there are cores are first dealt out evenly. A larger landing area is not shuffled.
+    Parsing JSON costs far more than reading it, so payloads whose files would leave most cores
+    idle are first dealt out evenly. A landing area of any real size is not shuffled.
     """
-    table = scan_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if name in _LARGE_PAYLOADS and len(table.inputFiles()) < cores:
+    table, cores = scan_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if name in _LARGE_PAYLOADS and _is_read_by_few_tasks(table, cores):
         return table.repartition(cores)
     return table
 

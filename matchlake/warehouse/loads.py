@@ -80,7 +80,7 @@ def load_staged(warehouse: Warehouse, verify: bool = False) -> None:
             require_integrity(warehouse.tables(STAR))
 
 
-def load_everything(
+def stage_everything(
     warehouse: Warehouse,
     match_payloads: DataFrame,
     team_payloads: DataFrame,
@@ -88,7 +88,7 @@ def load_everything(
     player_payloads: DataFrame | None = None,
     strict: bool = False,
 ) -> None:
-    """Stage all payloads and build the six star tables, checking keys and references.
+    """Stage the payloads of every kind in one transaction.
 
     Without ``player_payloads``, players have only the names found in matches. With ``strict``,
     an invalid payload fails the run instead of being quarantined.
@@ -101,7 +101,6 @@ def load_everything(
         )
         if player_payloads is not None:
             stage_payloads(warehouse, player_payloads, PLAYER, strict)
-    load_staged(warehouse, verify=True)
 
 
 def rebuild_from_staging(warehouse: Warehouse) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.keys import narrowed_to_batch, restrict_to, unseen
 from matchlake.operators.merge import union_all
-from matchlake.operators.reuse import write_measured
+from matchlake.operators.reuse import broadcast_if_few, materialize_counted, write_measured
 from matchlake.schemas import Columns, ddl
 from matchlake.sources.storage import Location, scratch_path
 from matchlake.sources.tables import empty_table, scan_table
@@ -141,15 +141,18 @@ class Warehouse:
         """Drop the rows that match a row of ``keys``, rewriting only the files that hold one."""
         if self.is_blank(name):
             return
-        table, rows = self._tables[name], self._scan(name)
-        hits = restrict_to(narrowed_to_batch(rows, keys, keys.columns[0]), keys, *keys.columns)
-        files = [hit["_file"] for hit in hits.select("_file").distinct().take(MAX_RETIRED_FILES + 1)]
+        table, rows, on = self._tables[name], self._scan(name), keys.columns
+        found = restrict_to(narrowed_to_batch(rows, keys, on[0]), keys, *on)
+        hits, hit_count = materialize_counted(found.select("_file", *on))
+        if not hit_count:
+            return
+        files = [file for (file,) in hits.select("_file").distinct().take(MAX_RETIRED_FILES + 1)]
         retired = table.retired_files + files
-        survivors = unseen(rows, keys, *keys.columns)
+        survivors = unseen(rows, broadcast_if_few(hits, hit_count), *on)
         with self.transaction():
             if len(retired) > MAX_RETIRED_FILES:
                 self.replace(name, survivors.drop("_file"))
-            elif files:
+            else:
                 self._tables[name] = dataclasses.replace(table, retired_files=retired)
                 self.append(name, survivors.where(F.col("_file").isin(files)).drop("_file"))
 

@@ -10,7 +10,7 @@ import pytest
 from matchlake.cli import jobs
 from matchlake.operators import keys
 from matchlake.operators.integrity import IntegrityError, orphans, require_integrity
-from matchlake.plans.loads import full_warehouse_load
+from matchlake.plans.loads import full_warehouse_load, rebuild_warehouse
 from matchlake.plans.staging import quarantine_match_payloads
 from matchlake.plans.tables import (
     load_player_match_facts,
@@ -18,7 +18,7 @@ from matchlake.plans.tables import (
     recover_new_hero_rows,
 )
 from matchlake.plans.upkeep import cascade_deletes, create_warehouse_tables
-from matchlake.sources.tables import read_table, read_tables
+from matchlake.sources.tables import read_table
 from matchlake.warehouse import loads, steps
 from matchlake.warehouse.quarantine import RejectedPayloadError
 from matchlake.warehouse.reports import rows_per_batch
@@ -117,14 +117,13 @@ def test_a_load_that_breaks_a_reference_is_not_published(spark, landing, root, m
 
 
 def test_profiles_fill_the_player_dimension_and_staging_rebuilds_the_star(spark, landing, root):
-    names = "match_payloads", "team_payloads", "hero_payloads", "player_payloads"
-    warehouse = open_warehouse(spark, root)
-    loads.load_everything(warehouse, *read_tables(spark, landing, *names))
+    rebuild_warehouse(spark, landing, root)
+    warehouse = Warehouse(spark, root)
     countries = rows_of(warehouse.read("dim_players"), "account_id", "country_code")
     assert countries == [(1, None), (2, None), (4, "SE")]
     loaded = contents(spark, root)
     warehouse.append("fact_matches", spark.sql("SELECT 99L AS match_id"))
-    loads.rebuild_from_staging(warehouse)
+    rebuild_warehouse(spark, landing, root)
     assert contents(spark, root) == loaded
 
 
