@@ -115,8 +115,8 @@ def kill_rate_outliers(
     deviation = F.when(F.min(rate) < F.max(rate), F.stddev_pop(rate))
     norms = games.groupBy("hero_id").agg(F.avg(rate).alias("mean"), deviation.alias("deviation"))
     z_score = F.try_divide(rate - F.col("mean"), F.col("deviation"))
-    scored = games.join(broadcast_if_small(norms), "hero_id")
-    return scored.select(*games.columns, z_score.alias("z_score")).where(F.col("z_score") > threshold)
+    scored = games.join(broadcast_if_small(norms), "hero_id").where(z_score > threshold)
+    return scored.select(*games.columns, z_score.alias("z_score"))
 
 
 def signature_picks(player_facts: DataFrame, one_in: int = 1_000) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchlake.analytics.questions import MIN_GAMES
 from matchlake.functions.metrics import count_wins, held_items, win_percentage
 from matchlake.functions.rounding import percentage
-from matchlake.operators.keys import top_per_key
+from matchlake.operators.keys import restrict_to, top_per_key
 from matchlake.operators.reuse import broadcast_if_small, materialize
 from matchlake.schemas import ITEM_SLOTS
 
@@ -20,12 +20,14 @@ def patch_trends(player_facts: DataFrame, matches: DataFrame, heroes: DataFrame)
     """Per patch, each hero's pick and win rate, its win rate before, and its rank in its role."""
     patches = matches.select("match_id", "patch").dropna()
     records = (
-        player_facts.join(patches, "match_id")
+        player_facts.groupBy("match_id", "hero_id")
+        .agg(F.count("*").alias("picks"), count_wins().alias("wins"))
+        .join(patches, "match_id")
         .groupBy("patch", "hero_id")
         .agg(
-            F.count("*").alias("picks"),
-            F.count_distinct("match_id").alias("matches"),
-            win_percentage().alias("win_rate"),
+            F.sum("picks").alias("picks"),
+            F.count("*").alias("matches"),
+            percentage("sum(wins)", "sum(picks)").alias("win_rate"),
         )
     )
     history = Window.partitionBy("hero_id").orderBy("patch")
@@ -46,11 +48,17 @@ def patch_trends(player_facts: DataFrame, matches: DataFrame, heroes: DataFrame)
     )
 
 
-def _drafts(player_facts: DataFrame) -> DataFrame:
-    """Per decided match, the distinct heroes of the ``winners`` and of the ``losers``."""
+def _drafts(player_facts: DataFrame, min_games: int) -> DataFrame:
+    """Per decided match, the distinct heroes of the ``winners`` and of the ``losers``.
+
+    An id with fewer than ``min_games`` picks can't be in a pairing with that many, so stray ids
+    are left out before they can swell a side.
+    """
     hero, won = F.col("hero_id"), F.col("win_flag")
+    picks = player_facts.where((hero > 0) & won.isNotNull())
+    recurring = picks.groupBy("hero_id").count().where(F.col("count") >= min_games)
     return (
-        player_facts.where((hero > 0) & won.isNotNull())
+        restrict_to(picks, broadcast_if_small(recurring), "hero_id")
         .groupBy("match_id")
         .agg(
             F.collect_set(F.when(won, hero)).alias("winners"),
@@ -59,10 +67,10 @@ def _drafts(player_facts: DataFrame) -> DataFrame:
     )
 
 
-def _draft_sides(player_facts: DataFrame) -> DataFrame:
+def _draft_sides(drafts: DataFrame) -> DataFrame:
     """Per hero and side of a decided match: ``win_flag``, its ``allies`` and its ``opponents``."""
     sides = F.stack(F.lit(2), F.lit(True), "winners", "losers", F.lit(False), "losers", "winners")
-    unpivoted = _drafts(player_facts).select(sides.alias("win_flag", "allies", "opponents"))
+    unpivoted = drafts.select(sides.alias("win_flag", "allies", "opponents"))
     return unpivoted.withColumn("hero_id", F.explode("allies"))
 
 
@@ -70,7 +78,7 @@ def synergy(player_facts: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
     """The record of allied hero pairs, and its ``lift`` over the mean of the two heroes' own."""
     # A hero paired with itself gives its own record.
     records = materialize(
-        _draft_sides(player_facts)
+        _draft_sides(_drafts(player_facts, min_games))
         .select(F.col("hero_id").alias("hero_a"), F.explode("allies").alias("hero_b"), "win_flag")
         .where(F.col("hero_a") <= F.col("hero_b"))
         .groupBy("hero_a", "hero_b")
@@ -93,7 +101,7 @@ def synergy(player_facts: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
 def counters(player_facts: DataFrame, count: int = 5, min_games: int = MIN_GAMES) -> DataFrame:
     """For each hero, the ``count`` opposing heroes against which it wins least."""
     records = (
-        _draft_sides(player_facts)
+        _draft_sides(_drafts(player_facts, min_games))
         .select("hero_id", F.explode("opponents").alias("opponent_id"), "win_flag")
         .where(F.col("hero_id") != F.col("opponent_id"))
         .groupBy("hero_id", "opponent_id")

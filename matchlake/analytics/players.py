@@ -40,7 +40,8 @@ def careers(player_facts: DataFrame, players: DataFrame) -> DataFrame:
         mean_kda("sum(kda)", "sum(rated)").alias("avg_kda"),
         F.max("last_start_time").alias("last_start_time"),
     )
-    main_heroes = first_per_key(hero_picks(player_facts), ["account_id"], [F.desc("picks"), "hero_id"])
+    most_played = [F.desc("picks"), "hero_id"]
+    main_heroes = first_per_key(hero_picks(player_facts), ["account_id"], most_played)
     return (
         totals.join(main_heroes, "account_id", "left")
         .join(players, "account_id", "left")
@@ -87,7 +88,8 @@ def rolling_kda(player_facts: DataFrame, matches: int = FORM_MATCHES) -> DataFra
     """
     key, kda, lookback = "account_id", F.col("kda"), matches - 1
     rated = player_facts.dropna(subset=["start_time", "kills", "deaths", "assists"])
-    games = in_blocks(rated.select(key, *PLAY_ORDER, kda_hundredths().alias("kda")), key, PLAY_ORDER)
+    rated = rated.select(key, *PLAY_ORDER, kda_hundredths().alias("kda"))
+    games = in_blocks(rated, key, PLAY_ORDER)
     inside, across = within_block(key, PLAY_ORDER), across_blocks(key)
 
     age = F.row_number().over(within_block(key, [F.desc(column) for column in PLAY_ORDER]))

@@ -56,7 +56,9 @@ def best_accounts(player_facts: DataFrame, players: DataFrame, count: int = 3) -
     )
 
 
-def best_heroes(player_facts: DataFrame, heroes: DataFrame, min_picks: int = MIN_GAMES) -> DataFrame:
+def best_heroes(
+    player_facts: DataFrame, heroes: DataFrame, min_picks: int = MIN_GAMES
+) -> DataFrame:
     """Each team's hero with the highest win rate; ties go to more picks, then the lower id."""
     records = (
         player_facts.where(F.col("team_id") > 0)

@@ -59,8 +59,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of landed and stored tables")
-        command.add_argument("--save", metavar="DIR", help="write the result to a new Parquet folder")
-        command.add_argument("--show", type=int, default=20, help="rows to print otherwise")
+        command.add_argument("--save", metavar="DIR", help="new Parquet folder for the result")
+        command.add_argument("--show", type=int, default=20, help="rows to print without --save")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser

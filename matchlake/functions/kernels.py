@@ -1,10 +1,10 @@
-"""Matrix steps on batches of hero pools, for use inside ``mapInArrow`` tasks.
+"""Small NumPy steps on Arrow batches, for use inside ``mapInArrow`` tasks.
 
-A pool is a row with ``account_id`` and the parallel arrays ``heroes`` and ``weights``.
+A pool is a row with the parallel arrays ``heroes`` and ``weights``.
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +13,38 @@ from pyspark import cloudpickle
 # Tasks carry these functions with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Batches = Iterator[pa.RecordBatch]
 
-def blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+
+def blocks(batches: Batches, size: int) -> Batches:
     """Cut each batch into runs of consecutive rows, of equal length up to ``size``."""
     for batch in batches:
         bounds = np.linspace(0, len(batch), -(-len(batch) // size) + 1).astype(int)
         yield from (batch[start:end] for start, end in zip(bounds, bounds[1:]))
 
 
+def gathered(batches: Batches, size: int) -> Iterator[pa.Table]:
+    """Join consecutive batches until they hold at least ``size`` rows, or none is left."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def lowest_linked(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node from 0, the lowest node that the edges ``a``-``b`` connect it with."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def without_repeats(pools: pa.RecordBatch) -> pa.RecordBatch:
     """One row for each account of a batch."""
     return pools.take(np.unique(pools["account_id"].to_numpy(), return_index=True)[1])
@@ -31,12 +55,18 @@ def hero_ids(*pools: pa.RecordBatch) -> np.ndarray:
     return np.unique(np.concatenate([batch["heroes"].flatten().to_numpy() for batch in pools]))
 
 
-def unit_rows(pools: pa.RecordBatch, roster: np.ndarray) -> np.ndarray:
-    """The pools as rows of length 1, with one column per hero of the sorted ``roster``."""
+def dense_rows(pools: pa.RecordBatch, roster: np.ndarray) -> np.ndarray:
+    """The pools as a matrix with one column per hero of the sorted ``roster``."""
     matrix = np.zeros((len(pools), len(roster)))
     rows = np.repeat(np.arange(len(pools)), pools["heroes"].value_lengths().to_numpy())
     columns = np.searchsorted(roster, pools["heroes"].flatten().to_numpy())
     matrix[rows, columns] = pools["weights"].flatten().to_numpy()
+    return matrix
+
+
+def unit_rows(pools: pa.RecordBatch, roster: np.ndarray) -> np.ndarray:
+    """``dense_rows`` scaled to length 1."""
+    matrix = dense_rows(pools, roster)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 

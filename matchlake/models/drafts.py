@@ -1,47 +1,91 @@
 """What each hero is worth in a draft, allowing for the other nine."""
 
-import math
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.models.roster import roster_of
+from matchlake.functions.kernels import dense_rows
+from matchlake.functions.metrics import count_wins
+from matchlake.models.roster import roster_of, sum_blocks
 from matchlake.operators.reuse import materialize, materialize_measured
 
+# The fit ends when no gradient is steeper than this; the penalty keeps weights about as close.
+TOLERANCE = 1e-3
+MAX_PASSES = 200
+
+
+def _hero_edges(player_facts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per decided match and hero, its ``picks`` and its ``edge``: radiant less dire picks."""
+    return (
+        player_facts.where("hero_id > 0 AND win_flag IS NOT NULL")
+        .groupBy("match_id", "hero_id")
+        .agg(F.count("*").alias("picks"), count_wins().alias("wins"))
+        .join(matches.select("match_id", "radiant_win").dropna(), "match_id")
+        .withColumn("edge", F.expr("(2 * wins - picks) * if(radiant_win, 1, -1)"))
+    )
+
+
+def _loss_terms(
+    drafts: DataFrame, roster: np.ndarray, weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The penalized log loss, its gradient and its Hessian, from one pass over the drafts."""
+
+    def terms(block: pa.RecordBatch) -> np.ndarray:
+        features = np.column_stack([np.ones(len(block)), dense_rows(block, roster)])
+        sign = np.where(block["radiant_win"].to_numpy(zero_copy_only=False), 1, -1)
+        margin = sign * (features @ weights)
+        miss = (1 - np.tanh(margin / 2)) / 2
+        hessian = (features.T * (miss * (1 - miss))) @ features
+        return np.hstack([np.logaddexp(0, -margin).sum(), -(sign * miss) @ features, hessian.flat])
+
+    size = len(weights)
+    loss, gradient, hessian = np.split(sum_blocks(drafts, terms, 1 + size + size**2), [1, 1 + size])
+    penalized = np.arange(size) > 0
+    return (
+        loss[0] + (penalized * weights**2).sum() / 2,
+        gradient + penalized * weights,
+        hessian.reshape(size, size) + np.diag(penalized),
+    )
+
+
+def _fit(drafts: DataFrame, roster: np.ndarray) -> np.ndarray:
+    """The intercept and the hero weights, by Newton's method with step halving.
+
+    With so few weights this takes about five passes, where a gradient method can take hundreds.
+    """
+    weights = step = np.zeros(1 + len(roster))
+    lowest_loss = np.inf
+    for _ in range(MAX_PASSES):
+        loss, gradient, hessian = _loss_terms(drafts, roster, weights + step)
+        # Near the minimum the loss changes by less than the rounding error of its sum.
+        if loss <= lowest_loss * (1 + 1e-12):
+            weights, lowest_loss, step = weights + step, loss, -np.linalg.solve(hessian, gradient)
+            if np.abs(gradient).max() < TOLERANCE:
+                return weights + step
+        else:
+            step = step / 2
+    raise RuntimeError(f"Hero effects did not converge in {MAX_PASSES} passes")
+
 
 def hero_effects(player_facts: DataFrame, matches: DataFrame) -> DataFrame:
     """The factor by which each hero multiplies its side's odds of winning.
 
     A logistic regression with one example per match: a hero counts +1 on radiant and -1 on dire.
     Hero weights have a ridge penalty of half their square; radiant's own advantage has none.
+    There are no rows unless both sides have won.
     """
-    is_radiant = F.col("win_flag") == F.col("radiant_win")
-    picks = materialize(
-        player_facts.where(F.col("hero_id") > 0)
-        .join(matches, "match_id")
-        .where(is_radiant.isNotNull())
-        .groupBy("match_id", "radiant_win", "hero_id")
-        .agg(F.count("*").alias("picks"), F.sum(F.when(is_radiant, 1).otherwise(-1)).alias("edge"))
+    edges, measured = materialize_measured(
+        _hero_edges(player_facts, matches), has_both="min(radiant_win) != max(radiant_win)"
     )
-    heroes = roster_of(picks)
-    drafts, counts = materialize_measured(
-        picks.groupBy("match_id", F.col("radiant_win").cast("double").alias("label")).agg(
-            F.map_from_entries(F.collect_list(F.struct("hero_id", "edge"))).alias("edges")
-        ),
-        matches="count(*)",
-        radiant_wins="count_if(label = 1)",
-    )
-    totals = picks.groupBy("hero_id").agg(F.sum("picks").alias("picks"))
-    if not 0 < counts["radiant_wins"] < counts["matches"]:
+    totals = edges.groupBy("hero_id").agg(F.sum("picks").alias("picks"))
+    if not measured["has_both"]:
         return totals.withColumn("odds_ratio", F.lit(1.0)).limit(0)
-
-    roster = F.lit(heroes).cast("array<bigint>")
-    edges = F.expr(f"array({', '.join(f'ifnull(edges[{hero}], 0D)' for hero in heroes)})")
-    regression = LogisticRegression(
-        regParam=1 / counts["matches"], standardization=False, tol=1e-9, maxIter=1_000
+    roster = roster_of(edges)
+    drafts = materialize(
+        edges.groupBy("match_id", "radiant_win")
+        .agg(F.collect_list(F.struct("hero_id", "edge")).alias("draft"))
+        .selectExpr("radiant_win", "draft.hero_id AS heroes", "draft.edge AS weights")
     )
-    model = regression.fit(drafts.select("label", array_to_vector(edges).alias("features")))
-    odds = F.map_from_arrays(roster, F.lit([math.exp(weight) for weight in model.coefficients]))
-    return totals.withColumn("odds_ratio", odds[F.col("hero_id")])
+    odds = pa.table({"hero_id": roster, "odds_ratio": np.exp(_fit(drafts, roster)[1:])})
+    return totals.join(F.broadcast(matches.sparkSession.createDataFrame(odds)), "hero_id")

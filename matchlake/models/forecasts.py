@@ -49,10 +49,11 @@ def _factors(matches: DataFrame, player_facts: DataFrame, by_side: bool) -> Data
 
     sign = plays_for("radiant") - plays_for("dire") if by_side else F.lit(1)
     picks = player_facts.where(F.col("hero_id") > 0).select("match_id", "team_id", "hero_id")
+    drafted = picks.distinct().join(matches, "match_id")
     return union_all(
         [
             factor(both_sides(matches).where(F.col("team_id") > 0), "team", "team_id", sign),
-            factor(picks.join(matches, "match_id"), "hero", "hero_id", sign).distinct(),
+            factor(drafted, "hero", "hero_id", sign).distinct(),
             factor(matches, "mode", "game_mode", F.lit(1)),
         ]
     )
@@ -141,7 +142,8 @@ def damage_estimates(player_facts: DataFrame, cutoff: int) -> DataFrame:
     examples = player_facts.where(is_example).withColumn("label", F.col("hero_damage"))
     count, *means = examples.agg(F.count("*"), *map(F.avg, figures)).first()
     features = [F.coalesce(figure, F.lit(mean or 0.0)) for figure, mean in zip(figures, means)]
-    score = linear_score(LinearRegression(regParam=1.0), examples, features) if count else F.lit(0.0)
+    regression = LinearRegression(regParam=1.0)
+    score = linear_score(regression, examples, features) if count else F.lit(0.0)
     return player_facts.where(~is_example).select(
         "match_id",
         "account_id",

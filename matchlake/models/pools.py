@@ -1,7 +1,5 @@
 """Models of hero pools, the heroes that each account picks: similar players and suggestions."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,13 +7,13 @@ from pyspark.sql import functions as F
 
 from matchlake.analytics.players import hero_picks
 from matchlake.analytics.questions import MIN_GAMES
-from matchlake.models.pool_math import blocks, nearest, unit_rows, without_repeats
-from matchlake.models.roster import roster_of
+from matchlake.functions.kernels import Batches, blocks, nearest, unit_rows, without_repeats
+from matchlake.models.roster import roster_of, sum_blocks
 from matchlake.operators.keys import restrict_to, top_per_key
 from matchlake.operators.merge import union_all
 from matchlake.operators.reuse import materialize, materialize_counted
-
-Batches = Iterator[pa.RecordBatch]
+from matchlake.schemas import columns
+from matchlake.sources.tables import empty_table
 
 # Pools compared at a time, orderings tried per pass, and heroes in the key of an ordering.
 BLOCK_SIZE = 1_024
@@ -31,11 +29,11 @@ _NEIGHBOURS = "account_id bigint, similar_account_id bigint, similarity double"
 
 def _pools(picks: DataFrame, weight: Column) -> DataFrame:
     """One row per account. Its arrays are no longer than the game's roster."""
-    return picks.groupBy("account_id").agg(
-        F.sum("picks").alias("games"),
-        F.collect_list(F.struct("hero_id", weight.cast("double").alias("weight"))).alias("pool"),
-    ).select(
-        "account_id", "games", F.col("pool.hero_id").alias("heroes"), F.col("pool.weight").alias("weights")
+    pool = F.collect_list(F.struct("hero_id", weight.cast("double").alias("weight")))
+    return (
+        picks.groupBy("account_id")
+        .agg(F.sum("picks").alias("games"), pool.alias("pool"))
+        .selectExpr("account_id", "games", "pool.hero_id AS heroes", "pool.weight AS weights")
     )
 
 
@@ -110,7 +108,7 @@ def similar_accounts(
     """
     regulars = _pools(hero_picks(player_facts), F.col("picks")).where(F.col("games") >= min_games)
     pools, accounts = materialize_counted(regulars.drop("games"))
-    found = player_facts.sparkSession.createDataFrame([], _NEIGHBOURS).limit(0)
+    found = empty_table(player_facts.sparkSession, columns(_NEIGHBOURS))
     if not accounts:
         return found
     audited = pools.orderBy(F.xxhash64("account_id")).limit(AUDITED_ACCOUNTS)
@@ -124,21 +122,13 @@ def similar_accounts(
 
 
 def _hero_affinity(pools: DataFrame, roster: np.ndarray) -> np.ndarray:
-    """The cosine of every two heroes over the accounts that pick them. Tasks sum their share."""
-    size = len(roster)
+    """The cosine of every two heroes over the accounts that pick them."""
 
-    def partial_products(batches: Batches) -> Batches:
-        products = np.zeros((size, size))
-        for block in blocks(batches, BLOCK_SIZE):
-            rows = unit_rows(block, roster)
-            products += rows.T @ rows
-        cells = np.flatnonzero(products)
-        yield pa.record_batch({"cell": cells, "product": products.flat[cells]})
-
-    partials = pools.mapInArrow(partial_products, "cell bigint, product double")
-    cells = partials.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
-    products = np.zeros((size, size))
-    products.flat[cells["cell"].to_numpy()] = cells["product"].to_numpy()
+    def co_picks(block: pa.RecordBatch) -> np.ndarray:
+        rows = unit_rows(block, roster)
+        return (rows.T @ rows).ravel()
+
+    products = sum_blocks(pools, co_picks, len(roster) ** 2).reshape(len(roster), len(roster))
     norms = np.sqrt(products.diagonal())
     return products / np.outer(norms, norms)
 
@@ -152,8 +142,7 @@ def suggested_heroes(
     """
     picks = hero_picks(player_facts.where(F.col("start_time") < cutoff))
     pools = materialize(_pools(picks, F.sqrt("picks")))
-    picked = pools.select(F.explode("heroes").alias("hero_id"))
-    roster = np.array(roster_of(picked), dtype=np.int64)
+    roster = roster_of(pools.select(F.explode("heroes").alias("hero_id")))
     affinity = player_facts.sparkSession.sparkContext.broadcast(_hero_affinity(pools, roster))
 
     def suggest(batches: Batches) -> Batches:

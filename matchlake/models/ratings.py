@@ -84,17 +84,17 @@ def pagerank(
     """
     results = materialize(pair_results(matches).withColumn("losses", F.expr("matches - wins")))
     records = results.groupBy("team_id").agg(
-        F.sum("wins").alias("wins"), F.sum("losses").alias("losses")
+        F.sum("wins").alias("wins"), F.sum("losses").alias("losses"), F.lit(0.0).alias("received")
     )
-    teams, counts = materialize_measured(
-        records.withColumn("received", F.lit(0.0)), teams="count(*)", unbeaten="count_if(losses = 0)"
+    records, counts = materialize_measured(
+        records, teams="count(*)", unbeaten="count_if(losses = 0)"
     )
     defeats = results.where("losses > 0").selectExpr("team_id", "opponent_id", "losses AS lost")
-    blank, totals = teams, [F.sum(name).alias(name) for name in ("wins", "losses", "received")]
+    totals = [F.sum(name).alias(name) for name in ("wins", "losses", "received")]
 
     # A score is what the team received from those it beat, plus a share that is equal for all.
     team_count = max(counts["teams"], 1)
-    equal_share, unbeaten_received = 1 / team_count, 0.0
+    teams, equal_share, unbeaten_received = records, 1 / team_count, 0.0
     for _ in range(steps):
         passed = defeats.join(teams, "team_id").selectExpr(
             "opponent_id AS team_id",
@@ -103,7 +103,7 @@ def pagerank(
         unbeaten_score = unbeaten_received + counts["unbeaten"] * equal_share
         equal_share = (1 - damping + damping * unbeaten_score) / team_count
         teams, measured = materialize_measured(
-            union_all([blank, passed]).groupBy("team_id").agg(*totals),
+            union_all([records, passed]).groupBy("team_id").agg(*totals),
             unbeaten_received="sum(if(losses = 0, received, 0))",
         )
         unbeaten_received = measured["unbeaten_received"] or 0.0

@@ -1,14 +1,38 @@
-"""The heroes that a model has one coefficient for."""
+"""Support for models whose parameters are one vector or matrix over the heroes."""
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchlake.functions.kernels import Batches, blocks
 
 # The game's roster doesn't grow with the number of matches and is far below this size.
 MAX_ROSTER = 4_096
 
+_BLOCK_ROWS = 4_096
 
-def roster_of(picks: DataFrame) -> list[int]:
+
+def roster_of(picks: DataFrame) -> np.ndarray:
     """The distinct hero ids in ascending order. Raises if they are too many to be one roster."""
     heroes = picks.select("hero_id").distinct().orderBy("hero_id").take(MAX_ROSTER + 1)
     if len(heroes) > MAX_ROSTER:
         raise ValueError(f"More than {MAX_ROSTER} hero ids; check the facts for orphan heroes")
-    return [hero.hero_id for hero in heroes]
+    return np.array([hero.hero_id for hero in heroes], dtype=np.int64)
+
+
+def sum_blocks(
+    rows: DataFrame, terms: Callable[[pa.RecordBatch], np.ndarray], length: int
+) -> np.ndarray:
+    """Sum a vector of ``terms`` over all rows: within each task first, then cell by cell."""
+
+    def task_sum(batches: Batches) -> Batches:
+        total = sum(map(terms, blocks(batches, _BLOCK_ROWS)), np.zeros(length))
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "value": total[cells]})
+
+    partial_sums = rows.mapInArrow(task_sum, "cell bigint, value double")
+    sums = partial_sums.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    return np.bincount(sums["cell"].to_numpy(), sums["value"].to_numpy(), minlength=length)

@@ -117,7 +117,7 @@ def fit_strengths(matches: DataFrame, tolerance: float = 0.01) -> DataFrame:
         F.sum("matches").alias("matches"), F.sum("wins").alias("wins")
     )
     origin = records.selectExpr(
-        "team_id", "0D AS log_strength", "0D AS gradient", "array(0D) AS moves", "array(0D) AS turns"
+        "team_id", "0D AS log_strength", "0D AS gradient", "array(0D) AS moves", "moves AS turns"
     )
     point, stride = _evaluate(results, origin, move="0D", depth=0), 1.0
     for _ in range(MAX_PASSES):

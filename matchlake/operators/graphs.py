@@ -2,13 +2,19 @@
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.kernels import Batches, gathered, lowest_linked
 from matchlake.operators.keys import unseen
 from matchlake.operators.merge import union_all
 from matchlake.operators.reuse import materialize, materialize_counted
 
+# How many edges a task holds in memory and connects at a time.
+EDGES_PER_CHUNK = 1_000_000
+
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     """The edges without loops, each once whichever way it pointed."""
@@ -16,10 +22,20 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Label each node with whichever of itself and its neighbours has the lowest hash."""
-    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS label"))
+    """Label each node with the lowest-hashed node that some chunk of edges connects it with."""
+
+    def offers(batches: Batches) -> Batches:
+        for chunk in gathered(batches, EDGES_PER_CHUNK):
+            ends, hashes = np.hstack(chunk.columns[:2]), np.hstack(chunk.columns[2:])
+            _, places, ranks = np.unique(hashes, return_index=True, return_inverse=True)
+            nodes = ends[places]
+            leaders = lowest_linked(*np.split(ranks, 2), len(nodes))
+            yield pa.record_batch({"node": nodes, "offer": nodes[leaders]})
+
+    # On a single 64-bit id this hash is one to one, so no two nodes get the same rank.
+    hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a)", f"xxhash64({seed}, b)")
+    best_offer = F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS label")
+    return hashed.mapInArrow(offers, "node bigint, offer bigint").groupBy("node").agg(best_offer)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Bögeholz, Brand and Todor, 2020). A node that only has a loop gets no row.
     """
     edges, remaining = materialize_counted(_simple_edges(edges))
-    labels = _leaders(edges.limit(0), 0)
+    labels = edges.limit(0).toDF("node", "label")
     levels = []
     while remaining:
         leaders = materialize(_leaders(edges, seed=len(levels)))

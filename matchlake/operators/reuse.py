@@ -14,7 +14,7 @@ BROADCAST_ROWS = 100_000
 def write_measured(
     rows: DataFrame, path: str, **measures: str
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Write rows to a new folder. Returns them as read back, and SQL aggregates taken on the way."""
+    """Write rows to a new folder; return them read back, and SQL aggregates taken on the way."""
     observation = Observation()
     named = [F.expr(f"{measure} AS {name}") for name, measure in measures.items()]
     (rows.observe(observation, *named) if named else rows).write.parquet(path)

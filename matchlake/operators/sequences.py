@@ -23,7 +23,8 @@ def in_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     A block is one range partition, so its size doesn't depend on how keys or times are skewed.
     The ranges come from a sample, so they are written down to be the same for every reader.
     """
-    return materialize(rows.repartitionByRange(key, *order).withColumn(BLOCK, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(key, *order)
+    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
 
 
 def within_block(key: str, order: Sequence[Column | str]) -> WindowSpec:

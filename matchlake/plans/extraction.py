@@ -25,7 +25,9 @@ def _stored_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_or_empty(spark, data_dir, "match_history")
 
 
-def read_match_listings(spark: SparkSession, data_dir: str, depth: int = HISTORY_DEPTH) -> DataFrame:
+def read_match_listings(
+    spark: SparkSession, data_dir: str, depth: int = HISTORY_DEPTH
+) -> DataFrame:
     """The usable entries among the first ``depth`` of each team's latest listing."""
     return current_listings(read_table(spark, data_dir, "listing_payloads"), depth)
 
@@ -98,7 +100,9 @@ def extract_and_load(
     return row_counts(warehouse.tables(STAGING | STAR))
 
 
-def backfill_gaps(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def backfill_gaps(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every listed match that isn't stored, at any depth and age, and whether to fetch it again.
 
     Those without a valid document are written as the table ``retry_list``.

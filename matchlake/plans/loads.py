@@ -8,6 +8,7 @@ from matchlake.warehouse import loads, reports
 from matchlake.warehouse.maintenance import row_counts
 from matchlake.warehouse.schema import STAR
 from matchlake.warehouse.staging import stage_payloads
+from matchlake.warehouse.steps import add_match_facts
 from matchlake.warehouse.store import Warehouse, open_warehouse
 
 
@@ -55,16 +56,19 @@ def incremental_warehouse_refresh(
 def resume_interrupted_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rehearse a recovery: stop a fact load after its last batch is staged, then restart it.
+    """Rehearse a recovery: stop a fact load inside its last batch, then restart it.
 
-    The restart knows only what is in storage. Returns the rows that each batch left in each table.
+    The stop leaves that batch staged and in the match facts, but not in the other two. The restart
+    knows only what is in storage. Returns the rows that each batch left in each table.
     """
     payloads = read_table(spark, data_dir, "match_payloads")
     stopped = open_warehouse(spark, warehouse_dir, data_dir, inherit=["dim_heroes"])
     batches = loads.pending_batches(stopped, payloads)
     for batch_id in batches:
         loads.stage_batch(stopped, payloads, batch_id)
-        if batch_id != batches[-1]:
+        if batch_id == batches[-1]:
+            add_match_facts(stopped, loads.awaiting_load(stopped, "stg_matches"))
+        else:
             loads.finish_batch(stopped, batch_id, loads.load_facts)
 
     restarted = Warehouse(spark, stopped.root)

@@ -14,7 +14,8 @@ _PLAYER_FACTS = "player_match_history"
 
 def top_players_per_team(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Each team's best accounts by average KDA."""
-    return teams.best_accounts(*read_history(spark, data_dir, _PLAYER_FACTS, "known_players"), count)
+    tables = read_history(spark, data_dir, _PLAYER_FACTS, "known_players")
+    return teams.best_accounts(*tables, count)
 
 
 def best_hero_per_team(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from matchlake.operators.dimensions import unseen_teams, with_name_keys
 from matchlake.operators.keys import flag_present
 from matchlake.schemas import LANDED
-from matchlake.sources.documents import ARRIVAL_ORDER, first_documents, first_per_slot, sort_out
+from matchlake.sources.documents import (
+    ARRIVAL_ORDER,
+    first_copies,
+    first_documents,
+    first_per_slot,
+    parse_documents,
+    sort_out,
+)
 from matchlake.sources.hero_lists import hero_fields
 from matchlake.sources.layouts import MATCH, PLAYER, TEAM, DocumentKind
 from matchlake.sources.tables import read_table, read_tables
@@ -29,7 +36,8 @@ def stage_new_matches(
 ) -> DataFrame:
     """Stage the first valid document of each match that isn't stored; list them with their size."""
     staged = _stage(spark, data_dir, warehouse_dir, MATCH)
-    return staged.withColumn("raw_bytes", F.octet_length("raw_json").cast("bigint")).drop("raw_json")
+    raw_bytes = F.octet_length("raw_json").cast("bigint")
+    return staged.withColumn("raw_bytes", raw_bytes).drop("raw_json")
 
 
 def stage_new_teams(
@@ -58,10 +66,11 @@ def stage_heroes_once(
 def discover_players(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stage a minimal profile for each unknown account in landed matches, from its first sighting."""
+    """Stage a minimal profile for each unknown account in landed matches, as first seen."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir)
-    matches = first_documents(read_table(spark, data_dir, "match_payloads"), MATCH)
-    staged = staging.stage_discovered_players(warehouse, with_name_keys(matches))
+    documents = parse_documents(read_table(spark, data_dir, "match_payloads"), MATCH)
+    matches = first_copies(with_name_keys(documents), MATCH)
+    staged = staging.stage_discovered_players(warehouse, matches)
     return staged.select("account_id", "match_id", "personaname", "name")
 
 

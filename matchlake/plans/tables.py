@@ -142,7 +142,7 @@ def upsert_player_match_facts(
     """Merge the landed matches' player facts into the stored ones, overwriting resent rows."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir)
     matches = materialize(_landed_matches(spark, data_dir))
-    merged = steps.load_player_facts(warehouse, matches, write=steps.merge_into)
+    merged = steps.load_player_facts(warehouse, matches)
     return merged.select(*_PLAYER_CONTEXT, *_PLAYER_SCORES, "hero_damage", "action")
 
 

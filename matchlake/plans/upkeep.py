@@ -51,7 +51,7 @@ def adhoc_sql(
 def cascade_deletes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Delete the requested matches, players, teams and heroes with the facts that depend on them."""
+    """Delete the requested matches, players, teams and heroes with their dependent facts."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir)
     counts = maintenance.apply_deletes(warehouse, read_table(spark, data_dir, "delete_requests"))
     return counts.replace(STORED_NAMES, subset=["table_name"])

@@ -9,11 +9,12 @@ from matchlake.sources.documents import ARRIVAL_ORDER
 
 def hero_documents(payloads: DataFrame, latest: bool = False) -> DataFrame:
     """Split the first (or latest) well-formed, non-empty list into one document per element."""
+    elements = array_elements("raw_json")
     return (
         payloads.where(f"size({parse_strictly('raw_json', 'array<string>')}) > 0")
         .orderBy(ARRIVAL_ORDER, ascending=not latest)
         .limit(1)
-        .selectExpr(*ARRIVAL_ORDER, f"posexplode({array_elements('raw_json')}) AS (offset, element)")
+        .selectExpr(*ARRIVAL_ORDER, f"posexplode({elements}) AS (offset, element)")
         .selectExpr("offset + 1 AS list_position", *ARRIVAL_ORDER, "element AS raw_json")
     )
 

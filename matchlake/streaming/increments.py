@@ -107,10 +107,11 @@ def accumulate(
     warehouse.declare({table: dict(summarize(stream).dtypes)})
 
     def apply(increment: DataFrame, number: int) -> None:
+        summary = summarize(increment)
         if (number + 1) % MERGE_EVERY:
-            warehouse.append(table, summarize(increment))
+            warehouse.append(table, summary)
         else:
-            warehouse.replace(table, merge(union_all([warehouse.read(table), summarize(increment)])))
+            warehouse.replace(table, merge(union_all([warehouse.read(table), summary])))
 
     run_to_end(stream, warehouse, table, apply)
     return merge(warehouse.read(table))

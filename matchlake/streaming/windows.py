@@ -49,7 +49,9 @@ def stream_daily_picks(
     )
 
 
-def stream_win_rates(matches: DataFrame, warehouse: Warehouse, weeks: int = FORM_WEEKS) -> DataFrame:
+def stream_win_rates(
+    matches: DataFrame, warehouse: Warehouse, weeks: int = FORM_WEEKS
+) -> DataFrame:
     """Each team's win rate in windows of ``weeks`` that start every week.
 
     The stream counts single weeks, and a week is added to its windows only when they are read.

@@ -28,13 +28,14 @@ LOADED_VERSION = "staging_loaded_through"
 Loader = Callable[[Warehouse], None]
 
 
-def _awaiting_load(warehouse: Warehouse, name: str) -> DataFrame:
+def awaiting_load(warehouse: Warehouse, name: str) -> DataFrame:
+    """The rows of a staging table that no finished load has seen."""
     return staged_since(warehouse, name, warehouse.progress(LOADED_VERSION, 0) + 1)
 
 
 def load_facts(warehouse: Warehouse) -> None:
     """Load the newly staged matches into the three fact tables, leaving the dimensions alone."""
-    matches = _awaiting_load(warehouse, "stg_matches")
+    matches = awaiting_load(warehouse, "stg_matches")
     with warehouse.transaction():
         warehouse.together(
             lambda: steps.add_match_facts(warehouse, matches),
@@ -46,8 +47,8 @@ def load_facts(warehouse: Warehouse) -> None:
 
 def load_star(warehouse: Warehouse) -> None:
     """Load the newly staged matches into the facts, and their players and teams with them."""
-    matches = _awaiting_load(warehouse, "stg_matches")
-    if matches.isEmpty() and _awaiting_load(warehouse, "stg_players").isEmpty():
+    matches = awaiting_load(warehouse, "stg_matches")
+    if matches.isEmpty() and awaiting_load(warehouse, "stg_players").isEmpty():
         return
 
     def load_teams() -> None:
@@ -56,7 +57,7 @@ def load_star(warehouse: Warehouse) -> None:
 
     def load_players() -> None:
         stage_discovered_players(warehouse, matches)
-        steps.add_players(warehouse, _awaiting_load(warehouse, "stg_players"))
+        steps.add_players(warehouse, awaiting_load(warehouse, "stg_players"))
 
     with warehouse.transaction():
         warehouse.together(

@@ -105,7 +105,9 @@ def rows_per_batch(warehouse: Warehouse, match_payloads: DataFrame) -> DataFrame
         .agg(
             F.count("reason").alias("rejected_payloads"),
             F.count("match_id").alias("staged_matches"),
-            *[F.sum(f"{grain}_rows").alias(f"{grain}_facts") for grain in ("match", "team", "player")],
+            F.sum("match_rows").alias("match_facts"),
+            F.sum("team_rows").alias("team_facts"),
+            F.sum("player_rows").alias("player_facts"),
         )
         .fillna(0)
     )

@@ -16,10 +16,11 @@ from matchlake.warehouse.schema import STAGING_TABLES
 from matchlake.warehouse.store import Warehouse
 
 
-def known_keys(warehouse: Warehouse, key: str) -> DataFrame:
-    """Keys that are staged, or were loaded from documents that are gone."""
+def _known_keys(warehouse: Warehouse, key: str, batch: DataFrame) -> DataFrame:
+    """At least those keys of the batch that are staged, or were loaded from documents now gone."""
     names = STAGING_TABLES[key], PARENTS[key]
-    return union_all(warehouse.read(name).select(key) for name in names)
+    known = union_all(warehouse.read(name).select(key) for name in names)
+    return narrowed_to_batch(known, batch, key)
 
 
 def for_staging(warehouse: Warehouse, documents: DataFrame, kind: DocumentKind) -> DataFrame:
@@ -45,14 +46,13 @@ def stage_payloads(
     firsts = for_staging(warehouse, first_per_slot(sort_out(payloads, kind)), kind)
     if kind is PLAYER:
         firsts = firsts.where(f"{is_identified()} OR NOT is_valid")
-    known = known_keys(warehouse, kind.key)
-    taken = narrowed_to_batch(known, claimed_keys(payloads, kind), kind.key)
+    taken = _known_keys(warehouse, kind.key, claimed_keys(payloads, kind))
     admit(warehouse, firsts, kind, STAGING_TABLES[kind.key], taken)
 
 
 def stage_documents(warehouse: Warehouse, documents: DataFrame, kind: DocumentKind) -> DataFrame:
     """Stage those of the parsed documents, one per key, whose key is unknown, and return them."""
-    new = unseen(documents, known_keys(warehouse, kind.key), kind.key)
+    new = unseen(documents, _known_keys(warehouse, kind.key, documents), kind.key)
     return warehouse.append(STAGING_TABLES[kind.key], for_staging(warehouse, new, kind))
 
 

@@ -7,6 +7,7 @@ should be a written table, such as staging, from which each scan reads only the
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchlake.operators.dimensions import (
     all_team_ids,
@@ -32,15 +33,18 @@ Writer = Callable[[Warehouse, str, DataFrame], DataFrame]
 
 
 def merge_into(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Upsert by rewriting the table. Returns all of it, with each row's ``action``."""
+    """Upsert some columns by rewriting the table. Returns all of it, with each row's ``action``."""
     return warehouse.replace(name, upsert(warehouse.read(name), rows, PRIMARY_KEYS[name]))
 
 
 def put_into(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Upsert whole rows, rewriting only the files that hold one of their keys. Returns them."""
+    """``merge_into`` for whole rows, which rewrites only the files that hold one of their keys."""
+    keys = PRIMARY_KEYS[name]
     with warehouse.transaction():
-        warehouse.remove(name, rows.select(*PRIMARY_KEYS[name]))
-        return warehouse.append(name, rows)
+        updated = warehouse.remove(name, rows.select(*keys)).withColumn("action", F.lit("updated"))
+        kept = warehouse.read(name).withColumn("action", F.lit("kept"))
+        written = warehouse.append(name, rows)
+    return union_all([kept, written.join(updated, keys, "left").fillna({"action": "inserted"})])
 
 
 def _load(warehouse: Warehouse, name: str, candidates: DataFrame, write: Writer) -> DataFrame:
@@ -70,7 +74,8 @@ def add_teams(warehouse: Warehouse, matches: DataFrame) -> None:
     """Add the matches' unknown teams, and update the statistics of all teams that played."""
     teams, played = warehouse.read("dim_teams"), all_team_ids(matches)
     new = team_rows(unseen(played, teams, "team_id"), warehouse.read("stg_teams"))
-    statistics = restrict_to(team_statistics(warehouse.read(TEAM_FACTS)), played, "team_id")
+    facts = narrowed_to_batch(warehouse.read(TEAM_FACTS), played, "team_id")
+    statistics = restrict_to(team_statistics(facts), played, "team_id")
     warehouse.replace("dim_teams", update_from(union_all([teams, new]), statistics, ["team_id"]))
 
 

@@ -137,15 +137,18 @@ class Warehouse:
         with self.transaction():
             self._tables[name] = Table(self._tables[name].columns)
 
-    def remove(self, name: str, keys: DataFrame) -> None:
-        """Drop the rows that match a row of ``keys``, rewriting only the files that hold one."""
+    def remove(self, name: str, keys: DataFrame) -> DataFrame:
+        """Drop the rows that match a row of ``keys``, and return the keys that were found.
+
+        Only the files that hold such a row are rewritten.
+        """
         if self.is_blank(name):
-            return
+            return keys.limit(0)
         table, rows, on = self._tables[name], self._scan(name), keys.columns
         found = restrict_to(narrowed_to_batch(rows, keys, on[0]), keys, *on)
         hits, hit_count = materialize_counted(found.select("_file", *on))
         if not hit_count:
-            return
+            return hits.drop("_file")
         files = [file for (file,) in hits.select("_file").distinct().take(MAX_RETIRED_FILES + 1)]
         retired = table.retired_files + files
         survivors = unseen(rows, broadcast_if_few(hits, hit_count), *on)
@@ -155,6 +158,7 @@ class Warehouse:
             else:
                 self._tables[name] = dataclasses.replace(table, retired_files=retired)
                 self.append(name, survivors.where(F.col("_file").isin(files)).drop("_file"))
+        return hits.drop("_file")
 
     def progress(self, job: str, default: Any = None) -> Any:
         """What a job last recorded about how far it got."""

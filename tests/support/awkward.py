@@ -13,7 +13,7 @@ from matchlake.schemas import INPUTS
 from matchlake.sources.layouts import INT, MATCH, PLAYER_ENTRY
 from tests.support.builders import payload, payloads
 
-NAMES = [None, "", "Ann", "ann", "Ann ", "Zoë", "Zoë", "\U0001f600", "Ａ", 'a"b']
+NAMES = [None, "", "Ann", "ann", "Ann ", "Zo\u00eb", "Zoe\u0308", "\U0001f600", "\uff21", 'a"b']
 TEAMS = [2163] * 5 + [1, 2, 3, 4, 5, 6, 0, -4, None]
 HEROES = [1] * 4 + [2, 3, 4, 5, 6, 7, 8, 0, -1, None]
 HOT_ACCOUNT = 1
@@ -114,7 +114,9 @@ def _match_document(rng: random.Random) -> dict:
             "personaname": rng.choice([*NAMES, 12]),
             "name": rng.choice(NAMES),
         }
-        return None if rng.random() < 0.02 else _spoiled(rng, figures(PLAYER_ENTRY) | identity, 0.001)
+        if rng.random() < 0.02:
+            return None
+        return _spoiled(rng, figures(PLAYER_ENTRY) | identity, 0.001)
 
     players = [player() for _ in range(rng.choice([0, 1, 3, 10]))]
     odd_players = ["[]", "unavailable", [*players, 5], [json.dumps({"kills": "x"}), *players]]
@@ -191,7 +193,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
     requests = [{column: value} for column, values in deletions.items() for value in values]
     return _stored_facts(rng) | {
-        "known_players": [{"account_id": i, "player_name": rng.choice(NAMES)} for i in range(1, 13)],
+        "known_players": [
+            {"account_id": i, "player_name": rng.choice(NAMES)} for i in range(1, 13)
+        ],
         "known_teams": [
             {"team_id": team, "team_name": rng.choice(NAMES[:4]), "region": "north"}
             for team in (2163, 0, 1, 2, 3, 4, 40)

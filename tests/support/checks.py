@@ -59,4 +59,5 @@ def contents(spark: SparkSession, root: str) -> dict[str, list[str]]:
 
 def files_under(folder: str) -> dict[str, int]:
     """Every file below a folder, with the time of its last change."""
-    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    files = filter(Path.is_file, Path(folder).rglob("*"))
+    return {str(file): file.stat().st_mtime_ns for file in files}

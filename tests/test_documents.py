@@ -112,9 +112,12 @@ def test_a_misshapen_field_does_not_hide_other_bad_values(spark):
 
 
 def test_payloads_can_land_as_json_lines(spark, tmp_path):
+    def line(match_id, duration):
+        return json.dumps(match(match_id, duration=duration))
+
     lines = {
-        "batch_id=1/team_id=5": [json.dumps(match(1, duration=10))] * 2 + ['{"match_id": 2, "dur'],
-        "batch_id=2/team_id=6": [json.dumps(match(1, duration=99)), json.dumps(match(2, duration=20))],
+        "batch_id=1/team_id=5": [line(1, 10), line(1, 10), '{"match_id": 2, "dur'],
+        "batch_id=2/team_id=6": [line(1, 99), line(2, 20)],
     }
     for folder, bodies in lines.items():
         path = tmp_path / "match_payloads.jsonl" / folder / "part.jsonl"

@@ -41,8 +41,9 @@ def test_huge_sums_round_without_overflow(spark, pairs):
 
 
 def test_kda(spark):
-    games = {"kills": [20, 10, 3, None, 3], "deaths": [40, 0, None, 1, 8], "assists": [3, 5, 1, 1, 10]}
-    assert evaluate(spark, player_kda(), **games) == [0.58, 15.0, None, None, 1.63]
+    kills, deaths, assists = zip((20, 40, 3), (10, 0, 5), (3, None, 1), (None, 1, 1), (3, 8, 10))
+    kdas = evaluate(spark, player_kda(), kills=kills, deaths=deaths, assists=assists)
+    assert kdas == [0.58, 15.0, None, None, 1.63]
 
 
 def test_gold_spent_is_the_exact_floor(spark):

@@ -86,13 +86,14 @@ def test_a_full_load_stages_and_quarantines_text_unchanged(spark, landing, root)
     full_warehouse_load(spark, landing, root)
     tables = Warehouse(spark, root).tables()
     landed = dict(rows_of(read_table(spark, landing, "match_payloads"), "fetch_id", "raw_json"))
-    assert rows_of(tables["stg_matches"], "fetch_id", "raw_json") == [(1, landed[1]), (4, landed[4])]
+    staged = rows_of(tables["stg_matches"], "fetch_id", "raw_json")
+    assert staged == [(1, landed[1]), (4, landed[4])]
     assert rows_of(tables["rejected_payloads"], "source", "reason", "raw_json") == [
         ("match", "bad_value", landed[5]),
         ("match", "not_object", landed[2]),
         ("team", "bad_value", '{"team_id": "x"}'),
     ]
-    assert rows_of(tables["rejected_rows"], "table_name", "fetch_id", "list_position", "reason") == [
+    assert rows_of(tables["rejected_rows"].drop("row_json")) == [
         ("dim_heroes", 1, 2, "bad_value"),
         (PLAYER_FACTS, 1, 2, "repeated_account"),
         (PLAYER_FACTS, 1, 3, "unknown_hero"),

@@ -75,7 +75,9 @@ def test_damage_estimates_beat_the_mean(spark, samples):
         (estimate_missing_hero_damage, ["estimated_damage"], OUTCOMES, lambda d: d >= 0),
     ],
 )
-def test_forecasts_do_not_see_the_outcome(spark, tmp_path, awkward_dir, job, columns, figures, is_sound):
+def test_forecasts_do_not_see_the_outcome(
+    spark, tmp_path, awkward_dir, job, columns, figures, is_sound
+):
     changed_dir = write_tables(tmp_path, **with_other_outcomes(figures))
     forecast = rows_of(job(spark, awkward_dir), "match_id", *columns)
     assert forecast == rows_of(job(spark, changed_dir), "match_id", *columns)
@@ -93,7 +95,8 @@ def test_forecasts_from_almost_no_history(spark, tmp_path, earlier_games):
     data_dir = write_tables(tmp_path, match_history=games, player_match_history=games)
     duration, damage = (600, 50) if earlier_games else (DEFAULT_DURATION, 0)
     assert rows_of(predict_match_winner(spark, data_dir)) == [(9, None, 0.5)]
-    assert rows_of(predict_match_duration(spark, data_dir)) == [(9, None, pytest.approx(duration, 1e-3))]
+    durations = rows_of(predict_match_duration(spark, data_dir))
+    assert durations == [(9, None, pytest.approx(duration, 1e-3))]
     assert rows_of(estimate_missing_hero_damage(spark, data_dir)) == [(9, 1, None, True, damage)]
 
 

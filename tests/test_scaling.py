@@ -60,14 +60,17 @@ def test_one_key_at_one_moment_is_still_cut_into_even_blocks(spark, configure):
     assert len(sizes) == 10 and max(sizes.values()) < 1_500
 
 
-def test_a_long_chain_is_joined_in_few_steps(spark, monkeypatch):
+@pytest.mark.parametrize("chunk_size", [1, 500])
+def test_a_long_chain_is_joined_in_few_steps(spark, configure, monkeypatch, chunk_size):
     steps = []
     monkeypatch.setattr(graphs, "materialize", lambda rows: steps.append(1) or materialize(rows))
+    monkeypatch.setattr(graphs, "EDGES_PER_CHUNK", chunk_size)
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": str(32 * chunk_size)})
     chains = spark.range(3_000).where("id != 1999").selectExpr("id AS a", "id + 1 AS b")
     components = graphs.connected_components(chains).groupBy("label")
     spans = components.agg(F.min("node").alias("first"), F.count("*").alias("size"))
     assert rows_of(spans, "first", "size") == [(0, 2_000), (2_000, 1_001)]
-    assert len(steps) < 25
+    assert 1 < len(steps) < 25
 
 
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, configure, monkeypatch):

@@ -71,10 +71,11 @@ def test_declaring_again_and_appending_nothing_publish_nothing(spark, warehouse)
 def test_removing_rows_rewrites_only_their_files(spark, warehouse):
     before = files_under(warehouse.root)
     warehouse.remove("numbers", spark.range(2, 3))
-    added = [path for path in files_under(warehouse.root).keys() - before if path.endswith(".parquet")]
+    after = files_under(warehouse.root)
+    added = [path for path in after.keys() - before if path.endswith(".parquet")]
     assert ids(warehouse) == [0, 1, 3, 4, 5]
     assert pq.read_table(added)["id"].to_pylist() == [3]
-    assert before.items() <= files_under(warehouse.root).items()
+    assert before.items() <= after.items()
 
 
 def test_removing_rows_from_many_files_rewrites_the_table(spark, warehouse, monkeypatch):

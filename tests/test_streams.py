@@ -69,9 +69,9 @@ def test_shuffled_arrivals_and_crashes_change_nothing(spark, tmp_path, root, mon
 
 def test_an_earlier_payload_displaces_everything_a_later_one_loaded(spark, tmp_path, root):
     data_dir = write_tables(tmp_path, match_payloads=None, known_heroes=[{"hero_id": 1}])
-    arrivals = [payload(9, match(1, entry(5), entry(6, hero_id=77))), payload(2, match(1, entry(7)))]
-    for number, row in enumerate(arrivals):
-        write_rows(tmp_path / "match_payloads.parquet" / f"{number}.parquet", "match_payloads", [row])
+    later, earlier = match(1, entry(5), entry(6, hero_id=77)), match(1, entry(7))
+    for number, row in enumerate([payload(9, later), payload(2, earlier)]):
+        write_rows(tmp_path / f"match_payloads.parquet/{number}.parquet", "match_payloads", [row])
         stream_warehouse_refresh(spark, data_dir, root)
     tables = Warehouse(spark, root).tables()
     assert rows_of(tables["stg_matches"], "fetch_id") == [(2,)]

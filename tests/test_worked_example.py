@@ -49,13 +49,13 @@ def loaded_root(spark, tmp_path_factory):
         player(3, 0, 1, (7, 2, 7), 18000, 19000, personaname=None, tower_kills=1),
         player(1, 128, 2, (2, 3, 2), 9000, 9001, personaname="p1"),
     ]
-    first_sides = {"teams": (ALPHA, 7), "scores": (30, 20), "towers": (1974, 0), "barracks": (63, 0)}
+    sides = {"teams": (ALPHA, 7), "scores": (30, 20), "towers": (1974, 0), "barracks": (63, 0)}
     next_sides = {"teams": (9, ALPHA), "scores": (25, 11), "towers": (2047, 4), "barracks": (63, 3)}
     folder = tmp_path_factory.mktemp("example")
     data_dir = write_tables(
         folder,
         match_payloads=payloads(
-            game(1001, 1700000000, 2400, first, **first_sides) | {"teamfights": [{}, {}, {}]},
+            game(1001, 1700000000, 2400, first, **sides) | {"teamfights": [{}, {}, {}]},
             game(1002, 1700086400, 1860, second, **next_sides) | {"teamfights": []},
             game(1003, 1700172800, 3030, [], teams=(ALPHA, None), scores=(0, 0))
             | {"radiant_win": None},
@@ -73,7 +73,8 @@ def star(spark, loaded_root):
 
 
 def test_reporting_jobs_read_a_loaded_warehouse(spark, loaded_root):
-    assert rows_of(top_players_by_kda(spark, loaded_root)) == [(1, "p1", 8.17), (2, "Unknown", 1.63)]
+    best = rows_of(top_players_by_kda(spark, loaded_root))
+    assert best == [(1, "p1", 8.17), (2, "Unknown", 1.63)]
     assert rows_of(load_report(spark, loaded_root)) == [(3, 5, 5, 0, 0, 1, 1700172800)]
     assert orphan_rows(spark, loaded_root).isEmpty()
 
@@ -100,7 +101,8 @@ def test_player_facts(star):
 
 
 def test_team_facts(star):
-    totals = "total_kills", "total_deaths", "total_assists", "gold_earned", "gold_spent", "xp_earned"
+    scores = "total_kills", "total_deaths", "total_assists"
+    totals = *scores, "gold_earned", "gold_spent", "xp_earned"
     columns = "match_id", "team_id", *totals, "tower_kills", "roshan_kills", "win_flag"
     assert rows_of(star[TEAM_FACTS], *columns) == [
         (1001, 7, 20, 30, 6, 20000, 17000, 22000, 0, 0, False),
