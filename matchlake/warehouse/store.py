@@ -1,6 +1,7 @@
 """A folder of Parquet tables that change together or not at all."""
 
 import dataclasses
+import logging
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -25,6 +26,11 @@ from matchlake.warehouse.versions import Versions
 # Beyond this many rewritten files, a table is rewritten whole to keep its index small.
 MAX_RETIRED_FILES = 10_000
 
+# The folder of writes that feed several tables.
+_ROUTED = "routed"
+
+log = logging.getLogger(__name__)
+
 
 @dataclasses.dataclass(frozen=True)
 class Table:
@@ -117,7 +123,7 @@ class Warehouse:
 
     def append_routed(self, rows: DataFrame, column: str, routes: Mapping[str, str]) -> None:
         """Add rows to several tables in one pass; ``routes`` maps ``column``'s text to a table."""
-        parent, fitted = f"routed/{uuid.uuid4().hex}", self._fit(rows, routes.values())
+        parent, fitted = f"{_ROUTED}/{uuid.uuid4().hex}", self._fit(rows, routes.values())
         fitted.write.partitionBy(column).parquet(f"{self.root}/{parent}")
         with self.transaction():
             for value, name in routes.items():
@@ -160,6 +166,16 @@ class Warehouse:
                 self.append(name, survivors.where(F.col("_file").isin(files)).drop("_file"))
         return hits.drop("_file")
 
+    def stale_folders(self) -> list[str]:
+        """The folders of replaced tables and failed writes, which no current table reads."""
+        used = {"/".join(path.split("/")[:2]) for t in self._tables.values() for path in t.folders}
+        written = [
+            f"{parent}/{name}"
+            for parent in (*self._tables, _ROUTED)
+            for name in Location(self.spark, f"{self.root}/{parent}").names()
+        ]
+        return [f"{self.root}/{folder}" for folder in written if folder not in used]
+
     def progress(self, job: str, default: Any = None) -> Any:
         """What a job last recorded about how far it got."""
         return self._progress.get(job, default)
@@ -228,6 +244,7 @@ def open_warehouse(
     tables. The copy shares their files, which are only ever read, so it costs nothing to make.
     """
     warehouse = Warehouse(spark, root or scratch_path(spark, "warehouse"))
+    log.info("Using the warehouse at %s", warehouse.root)
     with warehouse.transaction():
         warehouse.declare({name: STAR[name] for name in inherit}, stored_dir)
         warehouse.declare(STAGING | STAR | QUARANTINE)

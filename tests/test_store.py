@@ -1,10 +1,12 @@
 """The warehouse's tables change together or not at all, and no file is ever touched again."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from matchlake.sources.storage import shared_folder
 from matchlake.warehouse import store
@@ -97,6 +99,14 @@ def test_one_write_feeds_several_tables(spark, warehouse):
     assert (ids(warehouse, "small"), ids(warehouse)[6:]) == ([10], [11, 12, 13])
 
 
+def test_only_replaced_folders_are_stale(spark, warehouse):
+    (original,) = Path(warehouse.root, "numbers").iterdir()
+    warehouse.append_routed(spark.range(1).withColumn("to", F.lit("s")), "to", {"s": "small"})
+    assert warehouse.stale_folders() == []
+    warehouse.replace("numbers", spark.range(1))
+    assert warehouse.stale_folders() == [str(original)]
+
+
 def test_scratch_tables_go_to_the_folder_that_the_cluster_names():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
