@@ -41,9 +41,10 @@ def pair_results(matches: DataFrame, *split_by: Column) -> DataFrame:
 def with_lead(pairs: DataFrame, teams: DataFrame, value: str) -> DataFrame:
     """Add ``lead``: the team's value less its opponent's. A team without a row has the value 0."""
     values = teams.selectExpr("team_id", value)
+    # Joining the opponent last leaves a busy team's rows spread out for the sum that follows.
     return (
-        pairs.join(values.toDF("opponent_id", "opposing"), "opponent_id", "left")
-        .join(values.toDF("team_id", "own"), "team_id", "left")
+        pairs.join(values.toDF("team_id", "own"), "team_id", "left")
+        .join(values.toDF("opponent_id", "opposing"), "opponent_id", "left")
         .selectExpr(*pairs.columns, "ifnull(own, 0) - ifnull(opposing, 0) AS lead")
     )
 

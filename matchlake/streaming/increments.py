@@ -6,8 +6,9 @@ same transaction as its rows, so a repeat is recognized and has no effect.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchlake.operators.merge import union_all
 from matchlake.schemas import INPUTS, ddl
@@ -64,8 +65,25 @@ def read_stream(
     return reader.option("maxFilesPerTrigger", per_increment).parquet(path)
 
 
+def _start(writer: DataStreamWriter, spark: SparkSession, partitions: int | None) -> StreamingQuery:
+    """Start a stream. It keeps for good the number of shuffle partitions that it starts with."""
+    if partitions is None:
+        return writer.start()
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, partitions)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def run_to_end(
-    stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    job: str,
+    apply: Callable[[DataFrame, int], None],
+    state_partitions: int | None = None,
 ) -> None:
     """Apply each increment that ``job`` hasn't seen, and stop when all landed data is read."""
 
@@ -78,12 +96,13 @@ def run_to_end(
             apply(increment, number)
             warehouse.record_progress(f"stream:{job}", number)
 
-    query = (
+    query = _start(
         stream.writeStream.foreachBatch(apply_once)
         .outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{job}")
-        .trigger(availableNow=True)
-        .start()
+        .trigger(availableNow=True),
+        stream.sparkSession,
+        state_partitions,
     )
     try:
         query.awaitTermination()
@@ -97,6 +116,7 @@ def accumulate(
     table: str,
     merge: Transform,
     summarize: Transform = lambda increment: increment,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep a table of each increment's summary, and return the ``merge`` of all of them.
 
@@ -113,5 +133,5 @@ def accumulate(
         else:
             warehouse.replace(table, merge(union_all([warehouse.read(table), summary])))
 
-    run_to_end(stream, warehouse, table, apply)
+    run_to_end(stream, warehouse, table, apply, state_partitions)
     return merge(warehouse.read(table))

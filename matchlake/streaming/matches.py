@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.rounding import percentage
 from matchlake.operators.facts import team_appearances
-from matchlake.operators.keys import narrowed_to_batch, restrict_to, unseen
+from matchlake.operators.integrity import pending_matches
+from matchlake.operators.keys import narrowed_to_batch, restrict_to
 from matchlake.operators.merge import union_all
 from matchlake.operators.reuse import materialize
 from matchlake.schemas import columns
@@ -115,7 +116,7 @@ def stream_standings(payloads: DataFrame, warehouse: Warehouse, team_facts: Data
         counted, standings = warehouse.read("counted_matches"), warehouse.read("team_standings")
         named = claimed_keys(increment, MATCH)
         firsts = first_documents(increment, MATCH).select(*COUNTED_MATCHES)
-        new = unseen(firsts, narrowed_to_batch(team_facts, named, "match_id"), "match_id")
+        new = pending_matches(firsts, narrowed_to_batch(team_facts, named, "match_id"))
         arrivals = _ahead_of(narrowed_to_batch(counted, named, "match_id"), new, ["match_id"])
         arrivals = warehouse.append("counted_matches", arrivals)
         changes = [_match_tallies(arrivals, 1)]

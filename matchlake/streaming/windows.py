@@ -1,13 +1,13 @@
 """Tumbling, sliding and session windows over streams of facts. No row is ever too late.
 
-Windows are computed on epoch seconds. The daily and sliding counts are streaming aggregations,
-whose state is one row per window and hero or team, not per match. Sessions are about as many as
-the rows themselves, so they are kept in a table instead.
+Windows are computed on epoch seconds. Without a watermark, streaming state is never freed, so it
+is only used where it is bounded: one row per day and hero. Windows per team or account grow with
+the data and are kept in tables instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.metrics import count_wins
@@ -21,20 +21,16 @@ from matchlake.warehouse.store import Warehouse
 # The longest wait between the starts of two matches of one playing session.
 SESSION_GAP = 2 * HOUR
 
+# A year of daily counts is some 50,000 rows, which more state stores would only slow down.
+DAILY_STATE_PARTITIONS = 8
 
-def _running_counts(
-    rows: DataFrame, warehouse: Warehouse, table: str, keys: Sequence[str]
-) -> DataFrame:
-    """Count ``matches`` and ``wins`` per key in streaming state, writing each key that changes."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("matches"), count_wins().alias("wins"))
 
-    def newest(versions: DataFrame) -> DataFrame:
-        # Counts only grow, so the greatest is the latest.
-        return versions.groupBy(*keys).agg(
-            F.max("matches").alias("matches"), F.max("wins").alias("wins")
-        )
+def _game_counts() -> list[Column]:
+    return [F.count("*").alias("matches"), count_wins().alias("wins")]
+
 
-    return accumulate(counts, warehouse, table, newest)
+def _combined_counts(combine: Callable[[str], Column]) -> list[Column]:
+    return [combine(count).alias(count) for count in ("matches", "wins")]
 
 
 def stream_daily_picks(
@@ -43,7 +39,15 @@ def stream_daily_picks(
     """Each known hero's picks and wins per UTC day of play."""
     day = period_start(F.col("start_time"), DAY)
     picks = player_facts.dropna(subset=["start_time", "hero_id"]).withColumn("day_start", day)
-    counts = _running_counts(picks, warehouse, "daily_hero_picks", ["day_start", "hero_id"])
+    keys = ["day_start", "hero_id"]
+    counts = accumulate(
+        picks.groupBy(*keys).agg(*_game_counts()),
+        warehouse,
+        "daily_hero_picks",
+        # The stream writes a key's running counts whenever they grow, so the greatest is current.
+        merge=lambda versions: versions.groupBy(*keys).agg(*_combined_counts(F.max)),
+        state_partitions=DAILY_STATE_PARTITIONS,
+    )
     return counts.join(heroes, "hero_id").select(
         "day_start", "hero_id", "hero_name", F.col("matches").alias("picks"), "wins"
     )
@@ -58,7 +62,14 @@ def stream_win_rates(
     """
     sides = team_appearances(matches.dropna(subset="start_time")).where(F.col("team_id") > 0)
     sides = sides.withColumn("week_start", period_start(F.col("start_time"), WEEK))
-    weekly = _running_counts(sides, warehouse, "weekly_team_results", ["team_id", "week_start"])
+    keys = ["team_id", "week_start"]
+    weekly = accumulate(
+        sides.select(*keys, "win_flag"),
+        warehouse,
+        "weekly_team_results",
+        summarize=lambda increment: increment.groupBy(*keys).agg(*_game_counts()),
+        merge=lambda summaries: summaries.groupBy(*keys).agg(*_combined_counts(F.sum)),
+    )
     return (
         weekly.withColumn("weeks_in", F.explode(F.lit(list(range(weeks)))))
         .groupBy("team_id", (F.col("week_start") - F.col("weeks_in") * WEEK).alias("window_start"))
@@ -73,15 +84,11 @@ def stream_sessions(
     player_facts: DataFrame, warehouse: Warehouse, gap: int = SESSION_GAP
 ) -> DataFrame:
     """Each account's playing sessions. A late match can join two sessions into one."""
-
-    def summarize(increment: DataFrame) -> DataFrame:
-        counts = [F.count("*").alias("matches"), count_wins().alias("wins")]
-        return time_spans(increment, ["account_id"], gap, counts)
-
-    def merge(spans: DataFrame) -> DataFrame:
-        counts = [F.sum("matches").alias("matches"), F.sum("wins").alias("wins")]
-        return join_spans(spans, ["account_id"], gap, counts)
-
-    games = player_facts.select("account_id", "start_time", "win_flag").dropna(subset="start_time")
-    sessions = accumulate(games, warehouse, "player_sessions", merge, summarize)
+    sessions = accumulate(
+        player_facts.select("account_id", "start_time", "win_flag").dropna(subset="start_time"),
+        warehouse,
+        "player_sessions",
+        summarize=lambda increment: time_spans(increment, ["account_id"], gap, _game_counts()),
+        merge=lambda spans: join_spans(spans, ["account_id"], gap, _combined_counts(F.sum)),
+    )
     return sessions.withColumnsRenamed({"span_start": "session_start", "span_end": "session_end"})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.dimensions import unseen_teams, with_name_keys
-from matchlake.operators.keys import restrict_to
+from matchlake.operators.keys import BROADCAST_KEYS, restrict_to
 from matchlake.operators.reuse import materialize, materialize_counted
 from matchlake.schemas import columns
 from matchlake.sources.documents import first_copies, first_documents, parse_documents
@@ -31,8 +31,12 @@ def stage_chosen(
     ``missing`` if no valid document has landed for it. Without a choice nothing is staged.
     """
     chosen, choices = materialize_counted(chosen)
-    wanted = restrict_to(parse_documents(match_payloads, MATCH), chosen, "match_id")
-    matches = materialize(first_copies(wanted, MATCH))
+    documents, wanted = parse_documents(match_payloads, MATCH), chosen.select("match_id").distinct()
+    if choices <= BROADCAST_KEYS:
+        matches = first_copies(restrict_to(documents, F.broadcast(wanted), "match_id"), MATCH)
+    else:
+        matches = restrict_to(first_copies(documents, MATCH), wanted, "match_id")
+    matches = materialize(matches)
     new_teams = unseen_teams(matches, warehouse.read("dim_teams"))
     teams = restrict_to(first_documents(team_payloads, TEAM), new_teams, "team_id")
     status = F.when(F.isnull("fetch_id"), "missing").otherwise("staged")

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from matchlake.cli import jobs
 from matchlake.functions.times import WEEK
 from matchlake.operators import graphs, reuse
+from matchlake.operators.merge import union_all
 from matchlake.operators.reuse import materialize
 from matchlake.operators.sequences import BLOCK, PLAY_ORDER, in_blocks
+from matchlake.plans.extraction import incremental_extract
 from matchlake.plans.questions import hero_win_rates, team_win_rate
+from matchlake.schemas import STORED
 from matchlake.sources.documents import examine, first_documents
 from matchlake.sources.layouts import MATCH
-from matchlake.sources.tables import scan_table
+from matchlake.sources.tables import empty_table, read_tables, scan_table
+from matchlake.warehouse import extraction
+from matchlake.warehouse.publishing import named_player_facts
 from tests.support.builders import write_tables
 from tests.support.checks import assert_matches_definition, rows_of
 
@@ -81,6 +86,23 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, configure, mo
         assert strategy in executed_plan(joined)
 
 
+def test_a_hot_account_is_split_when_names_are_too_many_to_broadcast(spark, awkward_dir, configure):
+    sizes = "advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"
+    configure({f"spark.sql.adaptive.{size}": "64k" for size in sizes})
+    configure(TINY_PARTITIONS | {"spark.sql.shuffle.partitions": "32"})
+    games = spark.range(200_000).selectExpr("id AS match_id", "if(id % 3 = 0, 1, id) AS account_id")
+    facts = union_all([empty_table(spark, STORED["player_match_history"]), games])
+    dimensions = read_tables(spark, awkward_dir, "known_players", "known_teams", "known_heroes")
+    named = named_player_facts(facts, *dimensions).agg(F.max("player_name"), F.max("match_id"))
+    assert "skew=true" in executed_plan(named)
+
+
+def test_an_extraction_too_large_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(extraction, "BROADCAST_KEYS", 0)
+    report = incremental_extract(spark, awkward_dir)
+    assert_matches_definition(report, "incremental_extract", awkward_dir)
+
+
 def test_the_team_filter_and_the_needed_columns_reach_the_scan(spark, awkward_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(hero_win_rates(spark, awkward_dir))
