@@ -41,8 +41,8 @@ def accepted(candidates: DataFrame) -> DataFrame:
 
 def match_facts(matches: DataFrame) -> DataFrame:
     """One row per match document, with the number of its team fights."""
-    counted = matches.withColumn("team_fights", F.array_size("teamfights"))
-    return counted.selectExpr(*STORED["match_history"])
+    named = matches.withColumnRenamed("teamfights", "team_fights")
+    return named.selectExpr(*STORED["match_history"])
 
 
 def _side_result(side: str) -> str:

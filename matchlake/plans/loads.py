@@ -31,7 +31,8 @@ def rebuild_warehouse(
 ) -> DataFrame:
     """Stage all payloads, full player profiles included, and build the star anew from staging.
 
-    For use after a transformation has changed. Returns the size of every star table.
+    For use after a transformation has changed; rows without a staged document don't survive it.
+    Returns the size of every star table.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     names = "match_payloads", "team_payloads", "hero_payloads", "player_payloads"

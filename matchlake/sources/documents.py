@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from matchlake.functions.strict_json import parse_strictly
 from matchlake.operators.keys import first_per_key
-from matchlake.sources.layouts import TEXT, DocumentKind, Layout, Scalar, spark_type
+from matchlake.sources.layouts import COUNTED, TEXT, DocumentKind, Layout, Scalar, spark_type
 
 # Payloads count as first or latest by these columns.
 ARRIVAL_ORDER = ["batch_id", "fetch_id"]
@@ -34,7 +34,7 @@ def _bad_leaves(value: str, layout: Layout, prefix: str = "") -> str:
         return f"coalesce(flatten({per_element}), array())"
     leaves_by_type, found = defaultdict(list), []
     for key, inner in layout.items():
-        if inner in (TEXT, [TEXT]):
+        if inner in (TEXT, COUNTED):
             continue
         if isinstance(inner, Scalar):
             leaves_by_type[inner].append(f"'{prefix}{key}', {value}.{key}")
@@ -96,14 +96,20 @@ def examine(payloads: DataFrame, kind: DocumentKind) -> DataFrame:
     return parsed.selectExpr(*payloads.columns, f"inline(array({verdict}))")
 
 
-def _fields(kind: DocumentKind) -> str:
-    return f"doc.{kind.key_path}".rpartition(".")[0] + ".*"
+def _fields(kind: DocumentKind) -> list[str]:
+    """The document's columns, taken from ``doc``."""
+    holder = f"doc.{kind.key_path}".rpartition(".")[0]
+    counted = [name for name, layout in kind.layout.items() if layout is COUNTED]
+    return [
+        f"array_size({holder}.{name}) AS {name}" if name in counted else f"{holder}.{name}"
+        for name in kind.columns
+    ]
 
 
 def parse_documents(payloads: DataFrame, kind: DocumentKind) -> DataFrame:
     """Every valid payload, repeats included: its fetch, its text and the document's fields."""
     valid = examine(payloads, kind).where("reason IS NULL")
-    return valid.selectExpr(*ARRIVAL_ORDER, "fetched_at", "raw_json", _fields(kind))
+    return valid.selectExpr(*ARRIVAL_ORDER, "fetched_at", "raw_json", *_fields(kind))
 
 
 def first_copies(documents: DataFrame, kind: DocumentKind) -> DataFrame:
@@ -124,7 +130,7 @@ def sort_out(payloads: DataFrame, kind: DocumentKind) -> DataFrame:
     """
     return examine(payloads, kind).selectExpr(
         *payloads.columns,
-        _fields(kind),
+        *_fields(kind),
         "reason",
         f"'{kind.name}' AS source",
         "reason IS NULL AS is_valid",

@@ -38,6 +38,9 @@ BOOLEAN = Scalar("boolean", "true|false")
 EPOCH = Scalar("bigint", "-?[0-9]+", f"{{}} BETWEEN 0 AND {MAX_EPOCH}")
 COUNTRY = Scalar("string", limit="length({}) <= 2")
 
+# An array of anything, of which a parsed document keeps only the length.
+COUNTED = [TEXT]
+
 Layout = Scalar | dict[str, "Layout"] | list["Layout"]
 
 
@@ -68,7 +71,10 @@ class DocumentKind:
     def columns(self) -> Columns:
         """The fields of the object that holds the key, which a parsed document has as columns."""
         holder = reduce(getitem, self.key_path.split(".")[:-1], self.layout)
-        return {name: spark_type(layout) for name, layout in holder.items()}
+        return {
+            name: "int" if layout is COUNTED else spark_type(layout)
+            for name, layout in holder.items()
+        }
 
 
 PLAYER_ENTRY = {
@@ -110,7 +116,7 @@ MATCH = DocumentKind(
         "tower_status_dire": INT,
         "barracks_status_radiant": INT,
         "barracks_status_dire": INT,
-        "teamfights": [TEXT],
+        "teamfights": COUNTED,
         "players": [PLAYER_ENTRY],
     },
 )

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.dimensions import hero_candidates
+from matchlake.operators.dimensions import hero_candidates, with_team_statistics
 from matchlake.operators.facts import accepted
 from matchlake.operators.integrity import PARENTS, Tables, after_deletes, deleted_ids
 from matchlake.operators.keys import unseen
@@ -14,7 +14,7 @@ from matchlake.operators.reuse import broadcast_if_small
 from matchlake.schemas import ddl
 from matchlake.sources.hero_lists import hero_documents
 from matchlake.warehouse.quarantine import REJECTED_ROW_KEY
-from matchlake.warehouse.schema import PLAYER_FACTS, STAGING, STAGING_TABLES, STAR
+from matchlake.warehouse.schema import PLAYER_FACTS, STAGING, STAGING_TABLES, STAR, TEAM_FACTS
 from matchlake.warehouse.steps import put_into
 from matchlake.warehouse.store import Warehouse
 
@@ -35,32 +35,36 @@ def row_counts(tables: Tables) -> DataFrame:
     )
 
 
+def _deletion_counts(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    versions = union_all([before.selectExpr("true AS was_stored"), after.select("cleared")])
+    return versions.selectExpr(
+        f"'{name}' AS table_name",
+        "count(was_stored) AS rows_before",
+        "count(was_stored) - count(cleared) AS rows_deleted",
+        "count_if(cleared) AS rows_cleared",
+        "count(cleared) AS rows_after",
+    )
+
+
 def apply_deletes(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Delete the requested ids and the facts that depend on them; return counts per star table.
 
-    Their staged documents go too, or a rebuild would bring them back.
+    The ids' own staged documents go too, and team statistics follow the remaining facts.
     """
     before = warehouse.tables(STAR)
 
     def find_deleted(column: str) -> tuple[str, DataFrame]:
         return column, broadcast_if_small(deleted_ids(requests, before, column))
 
-    def rewrite(name: str) -> DataFrame:
-        after = warehouse.replace(name, after_deletes(name, before[name], deleted))
-        versions = [before[name].select(F.lit(True).alias("was_stored")), after.select("cleared")]
-        return union_all(versions).select(
-            F.lit(name).alias("table_name"),
-            F.count("was_stored").alias("rows_before"),
-            (F.count("was_stored") - F.count("cleared")).alias("rows_deleted"),
-            F.count_if("cleared").alias("rows_cleared"),
-            F.count("cleared").alias("rows_after"),
-        )
-
+    deleted = dict(warehouse.together(*[partial(find_deleted, column) for column in PARENTS]))
+    remaining = {name: after_deletes(name, rows, deleted) for name, rows in before.items()}
+    remaining["dim_teams"] = with_team_statistics(remaining["dim_teams"], remaining[TEAM_FACTS])
     with warehouse.transaction():
-        deleted = dict(warehouse.together(*[partial(find_deleted, column) for column in PARENTS]))
         for column, name in STAGING_TABLES.items():
             warehouse.remove(name, deleted[column])
-        return union_all(warehouse.together(*[partial(rewrite, name) for name in STAR]))
+        rewrites = [partial(warehouse.replace, name, remaining[name]) for name in STAR]
+        after = dict(zip(STAR, warehouse.together(*rewrites)))
+    return union_all(_deletion_counts(name, before[name], after[name]) for name in STAR)
 
 
 def recover_hero_rows(warehouse: Warehouse, hero_payloads: DataFrame) -> DataFrame:

@@ -201,6 +201,19 @@ def test_deletes_leave_no_new_orphan(spark, awkward_dir, root):
     assert set(rows_of(orphans(Warehouse(spark, root).tables()), *columns)) <= set(before)
 
 
+def test_team_statistics_follow_a_delete(spark, tmp_path, root):
+    data_dir = write_tables(
+        tmp_path,
+        known_teams=[{"team_id": 1}],
+        match_history=[{"match_id": 5}, {"match_id": 6}],
+        team_match_history=[{"match_id": i, "team_id": 1, "win_flag": i == 5} for i in (5, 6)],
+        delete_requests=[{"request_id": 1, "match_id": 5}],
+    )
+    cascade_deletes(spark, data_dir, root)
+    teams = Warehouse(spark, root).read("dim_teams")
+    assert rows_of(teams, "total_matches", "win_count", "loss_count") == [(1, 0, 1)]
+
+
 def test_imported_tables_keep_their_stored_columns_and_answer_to_sql(spark, awkward_dir, root):
     create_warehouse_tables(spark, awkward_dir, root)
     listed = {row.tableName for row in spark.sql("SHOW TABLES").collect()}
