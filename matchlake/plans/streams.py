@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.sources.tables import read_table, read_table_or_empty
 from matchlake.streaming import arrivals, matches, windows
-from matchlake.streaming.increments import read_stream
+from matchlake.streaming.sources import read_stream
 from matchlake.warehouse.reports import loaded_matches
 from matchlake.warehouse.store import open_warehouse
 

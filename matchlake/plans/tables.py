@@ -17,7 +17,6 @@ from matchlake.operators.facts import (
     sparse_match_totals,
     with_player_metrics,
 )
-from matchlake.operators.reuse import materialize
 from matchlake.plans.inputs import read_history
 from matchlake.schemas import ITEM_SLOTS
 from matchlake.sources.documents import first_documents
@@ -49,7 +48,7 @@ _PLAYER_FACT = [
 
 
 def _landed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_documents(read_table(spark, data_dir, "match_payloads"), MATCH).drop("raw_json")
+    return first_documents(read_table(spark, data_dir, "match_payloads"), MATCH)
 
 
 def load_hero_dimension(
@@ -108,7 +107,8 @@ def load_team_match_facts(
 ) -> DataFrame:
     """Add a fact per side of every landed match that has no team facts; return the added rows."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir)
-    added = steps.add_team_facts(warehouse, materialize(_landed_matches(spark, data_dir)))
+    matches = screen(warehouse, read_table(spark, data_dir, "match_payloads"), MATCH)
+    added = steps.add_team_facts(warehouse, matches)
     log.info("%s holds %d rows", TEAM_FACTS, warehouse.read(TEAM_FACTS).count())
     return added.select(
         "match_id",
@@ -130,7 +130,7 @@ def load_player_match_facts(
 ) -> DataFrame:
     """Replace the player fact table with one row per landed match and identified player."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir, inherit=["dim_heroes"])
-    matches = materialize(_landed_matches(spark, data_dir))
+    matches = screen(warehouse, read_table(spark, data_dir, "match_payloads"), MATCH)
     facts = steps.load_player_facts(warehouse, matches, write=Warehouse.replace)
     log.info("First player facts:\n%s", "\n".join(map(str, preview(facts).collect())))
     return facts.select(*_PLAYER_FACT)
@@ -141,7 +141,7 @@ def upsert_player_match_facts(
 ) -> DataFrame:
     """Merge the landed matches' player facts into the stored ones, overwriting resent rows."""
     warehouse = open_warehouse(spark, warehouse_dir, data_dir)
-    matches = materialize(_landed_matches(spark, data_dir))
+    matches = screen(warehouse, read_table(spark, data_dir, "match_payloads"), MATCH)
     merged = steps.load_player_facts(warehouse, matches)
     return merged.select(*_PLAYER_CONTEXT, *_PLAYER_SCORES, "hero_damage", "action")
 

@@ -1,18 +1,29 @@
 """Payloads that landed as text files with one response body per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from matchlake.functions.times import epoch_to_timestamp
 from matchlake.schemas import LANDED
+from matchlake.sources.storage import Location
 
 
-def read_document_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
+def lines_folder(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    """The folder ``TABLE.jsonl``, if that is how the table has landed."""
+    folder = f"{data_dir}/{table}.jsonl"
+    return folder if table in LANDED and Location(spark, folder).exists() else None
+
+
+def read_document_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, table: str
+) -> DataFrame:
     """Read a folder of JSON lines as the landed table ``table``, each line unchanged.
 
-    Files lie under ``batch_id=N/``. Listings, and optionally matches, lie below that under
-    ``team_id=N/``. Lines carry no request number, so ``fetch_id`` is a hash: equal lines in one
-    folder are copies, and the order within a batch is arbitrary but the same on every run.
+    A file's batch and team come from folders ``batch_id=N/`` and ``team_id=N/`` above it; only
+    listings need the team, and the batch is 0 if not given. Lines carry no request number, so
+    ``fetch_id`` is a hash: equal lines in one folder are copies, and the order within a batch is
+    arbitrary but the same on every run.
     """
     from_folder = {
         name: F.regexp_extract("_metadata.file_path", f"/{name}=(-?[0-9]+)/", 1).try_cast("bigint")
@@ -20,9 +31,10 @@ def read_document_lines(spark: SparkSession, path: str, table: str) -> DataFrame
     }
     landed_at = epoch_to_timestamp(F.unix_seconds("_metadata.file_modification_time"))
     return (
-        spark.read.schema("raw_json string")
+        reader.schema("raw_json string")
         .text(path, recursiveFileLookup=True)
         .withColumns(from_folder | {"fetched_at": landed_at})
+        .fillna({"batch_id": 0})
         .withColumn("fetch_id", F.xxhash64("batch_id", "team_id", "raw_json"))
         .select(*LANDED[table])
     )

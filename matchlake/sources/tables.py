@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.schemas import INPUTS, LANDED, Columns, ddl
-from matchlake.sources.json_lines import read_document_lines
+from matchlake.sources.json_lines import lines_folder, read_document_lines
 from matchlake.sources.storage import Location
 
-# The landed tables whose JSON is bulky enough to need every core.
-_LARGE_PAYLOADS = ("match_payloads", "listing_payloads", "player_payloads")
-
-# Less data than this is quicker to shuffle than to look into.
-_SMALL_BYTES = 32 * 2**20
+# Payload files below the first size are parsed sooner than shuffled, and below the second
+# shuffled sooner than inspected.
+_TINY_BYTES = 2**19
+_SMALL_BYTES = 2**25
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,18 +22,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A plain scan of an input table. Payloads may have landed as ``NAME.jsonl`` instead."""
-    lines = f"{data_dir}/{name}.jsonl"
-    if name in LANDED and Location(spark, lines).exists():
-        return read_document_lines(spark, lines, name)
+    if lines := lines_folder(spark, data_dir, name):
+        return read_document_lines(spark.read, lines, name)
     return spark.read.schema(ddl(INPUTS[name])).parquet(table_path(data_dir, name))
 
 
-def _is_read_by_few_tasks(table: DataFrame, cores: int) -> bool:
+def _is_worth_dealing_out(table: DataFrame, cores: int) -> bool:
     files = table.inputFiles()
     if len(files) >= cores:
         return False
-    if sum(Location(table.sparkSession, unquote(file)).size() for file in files) < _SMALL_BYTES:
-        return True
+    size = sum(Location(table.sparkSession, unquote(file)).size() for file in files)
+    if size < _SMALL_BYTES:
+        return size > _TINY_BYTES
     # How far a large file splits depends on its row groups; counting rows reads only its footer.
     return table.groupBy(F.spark_partition_id()).count().count() * 2 <= cores
 
@@ -46,7 +45,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     idle are first dealt out evenly. A landing area of any real size is not shuffled.
     """
     table, cores = scan_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if name in _LARGE_PAYLOADS and _is_read_by_few_tasks(table, cores):
+    if name in LANDED and _is_worth_dealing_out(table, cores):
         return table.repartition(cores)
     return table
 
@@ -63,11 +62,6 @@ def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return empty_table(spark, INPUTS[name])
 
 
-def batch_ids(payloads: DataFrame) -> list[int]:
-    """The batches of a landed table in ascending order. There is one per load run."""
-    return sorted(row.batch_id for row in payloads.select("batch_id").distinct().collect())
-
-
 def empty_table(spark: SparkSession, schema: Columns) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in schema.items())

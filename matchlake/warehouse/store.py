@@ -243,6 +243,8 @@ def open_warehouse(
     With ``stored_dir``, the star tables in ``inherit`` start as a copy of that folder's stored
     tables. The copy shares their files, which are only ever read, so it costs nothing to make.
     """
+    if stored_dir and not Location(spark, stored_dir).exists():
+        raise FileNotFoundError(stored_dir)
     warehouse = Warehouse(spark, root or scratch_path(spark, "warehouse"))
     log.info("Using the warehouse at %s", warehouse.root)
     with warehouse.transaction():

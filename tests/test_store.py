@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlake.sources.storage import shared_folder
 from matchlake.warehouse import store
-from matchlake.warehouse.store import Warehouse
+from matchlake.warehouse.store import Warehouse, open_warehouse
 from tests.support.checks import files_under
 
 
@@ -107,6 +107,11 @@ def test_only_replaced_folders_are_stale(spark, warehouse):
     assert warehouse.stale_folders() == [str(original)]
 
 
+def test_a_mistyped_data_folder_is_not_taken_for_an_empty_history(spark, root, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        open_warehouse(spark, root, str(tmp_path / "nowhere"))
+
+
 def test_scratch_tables_go_to_the_folder_that_the_cluster_names():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

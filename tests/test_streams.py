@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is cut, ordered or interrupted."""
 
+import json
 import random
 from contextlib import contextmanager
 from functools import partial
@@ -8,7 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchlake.cli import jobs
-from matchlake.plans.streams import stream_player_sessions, stream_warehouse_refresh
+from matchlake.plans.streams import (
+    stream_latest_profiles,
+    stream_player_sessions,
+    stream_warehouse_refresh,
+)
 from matchlake.streaming import increments
 from matchlake.warehouse.schema import PLAYER_FACTS
 from matchlake.warehouse.store import Warehouse
@@ -79,6 +84,15 @@ def test_an_earlier_payload_displaces_everything_a_later_one_loaded(spark, tmp_p
     assert tables["rejected_rows"].isEmpty()
 
 
+def test_json_lines_are_picked_up_as_they_land(spark, tmp_path, root):
+    for batch_id, name in [(2, "Renamed"), (1, "Original")]:
+        path = tmp_path / f"player_payloads.jsonl/batch_id={batch_id}/part.jsonl"
+        path.parent.mkdir(parents=True)
+        path.write_text(json.dumps({"profile": {"account_id": 7, "personaname": name}}))
+        profiles = stream_latest_profiles(spark, str(tmp_path), root)
+    assert rows_of(profiles, "account_id", "player_name", "fetches") == [(7, "Renamed", 2)]
+
+
 def test_a_snapshot_is_replayed_in_several_increments_and_only_once(spark, awkward_dir, root):
     stream_player_sessions(spark, awkward_dir, root)
     assert Warehouse(spark, root).progress("stream:player_sessions") == 2
