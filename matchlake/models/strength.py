@@ -15,7 +15,7 @@ from matchlake.models.ratings import pair_results, with_lead
 from matchlake.operators.reuse import materialize, materialize_measured
 
 # How many past steps shape the next one.
-MEMORY = 4
+MEMORY = 6
 MAX_PASSES = 1_000
 
 

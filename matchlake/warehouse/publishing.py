@@ -22,7 +22,11 @@ PUBLISHED = STORED["player_match_history"] | columns(
 def named_player_facts(
     player_facts: DataFrame, players: DataFrame, teams: DataFrame, heroes: DataFrame
 ) -> DataFrame:
-    """Every player fact with its names, KDA and UTC month, which is ``unknown`` without a time."""
+    """Every player fact with its names, KDA and UTC month, which is ``unknown`` without a time.
+
+    Players and teams grow with the data, so no broadcast is forced. The planner broadcasts a
+    dimension whose files are small; otherwise adaptive execution splits the hot ids of the join.
+    """
     month = F.coalesce(epoch_month(F.col("start_time")), F.lit("unknown"))
     return (
         player_facts.join(players.select("account_id", "player_name"), "account_id", "left")
