@@ -1,6 +1,7 @@
-"""Every job with an exact result returns what its SQL definition says."""
+"""Every job with an exact result returns what its SQL definition says, and none minds no data."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,27 +9,33 @@ from matchlake.cli import jobs
 from matchlake.plans.definitions import job_definitions
 from tests.support.checks import assert_matches_definition
 
-DEFINED = sorted(job_definitions())
+CASES = [(data, job) for data in ("sample", "awkward") for job in sorted(job_definitions())]
+CASES += [("empty", job) for job in sorted(jobs())]
 
 
-@pytest.mark.parametrize("job", DEFINED)
-def test_on_sample_data(spark, samples, job):
-    data_dir = f"{samples}/sf0.001"
-    assert_matches_definition(jobs()[job](spark, data_dir), job, data_dir)
-
-
-@pytest.mark.parametrize("job", DEFINED)
-def test_on_awkward_data(spark, awkward_dir, job):
-    result = jobs()[job](spark, awkward_dir)
-    assert_matches_definition(result, job, awkward_dir)
+def check(spark, job, data_dir):
+    result = jobs()[job](spark, data_dir)
+    if job in job_definitions():
+        assert_matches_definition(result, job, data_dir)
+    else:
+        assert all(row.row_count == 0 for row in result.collect())
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
-@pytest.mark.parametrize("job", sorted(jobs()))
-def test_on_empty_tables(spark, empty_dir, job):
-    result = jobs()[job](spark, empty_dir)
-    if job in DEFINED:
-        assert_matches_definition(result, job, empty_dir)
-    else:
-        assert all(row.row_count == 0 for row in result.collect())
+@pytest.fixture(scope="module")
+def checks(request, spark, samples, awkward_dir, empty_dir):
+    """The selected cases, started a few at a time: on so little data one job leaves cores idle."""
+    folders = {"sample": f"{samples}/sf0.001", "awkward": awkward_dir, "empty": empty_dir}
+    selected = [test.callspec for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (data, job): pool.submit(check, spark.newSession(), job, folders[data])
+        for data, job in ((case.params["data"], case.params["job"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("data", "job"), CASES)
+def test_job(checks, data, job):
+    checks[data, job].result()

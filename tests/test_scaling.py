@@ -81,7 +81,7 @@ def test_a_long_chain_is_joined_in_few_steps(spark, configure, monkeypatch, chun
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, configure, monkeypatch):
     configure(TINY_PARTITIONS)
     monkeypatch.setattr(reuse, "BROADCAST_ROWS", 3)
-    for size, strategy in ((3, "BroadcastHashJoin"), (4, "SortMergeJoin")):
+    for size, strategy in ((3, "BroadcastHashJoin"), (4, "ShuffledHashJoin")):
         joined = spark.range(10).join(reuse.broadcast_if_small(spark.range(size)), "id")
         assert strategy in executed_plan(joined)
 
