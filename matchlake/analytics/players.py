@@ -89,19 +89,19 @@ def rolling_kda(player_facts: DataFrame, matches: int = FORM_MATCHES) -> DataFra
     key, kda, lookback = "account_id", F.col("kda"), matches - 1
     rated = player_facts.dropna(subset=["start_time", "kills", "deaths", "assists"])
     rated = rated.select(key, *PLAY_ORDER, kda_hundredths().alias("kda"))
-    games = in_blocks(rated, key, PLAY_ORDER)
+    blocks = in_blocks(rated, key, PLAY_ORDER)
     inside, across = within_block(key, PLAY_ORDER), across_blocks(key)
 
     age = F.row_number().over(within_block(key, [F.desc(column) for column in PLAY_ORDER]))
     latest = F.collect_list(F.when(F.col("age") <= lookback, F.struct("age", "kda")))
     summaries = (
-        games.withColumn("age", age)
+        blocks.border_rows.withColumn("age", age)
         .groupBy(key, BLOCK)
         .agg(F.max(kda).alias("best"), F.sort_array(latest).kda.alias("latest"))
     )
     earlier_blocks = F.reverse(F.collect_list("latest").over(across.rowsBetween(-matches, -1)))
     carried = with_carry(
-        games,
+        blocks.rows,
         key,
         summaries,
         best_before=F.max("best").over(earlier(across)),

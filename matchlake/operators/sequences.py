@@ -6,25 +6,44 @@ need from other blocks comes from a table with one summary row per key and block
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions.times import period_start
-from matchlake.operators.reuse import materialize
+from matchlake.operators.keys import restrict_to
+from matchlake.operators.reuse import materialize_measured
 
 BLOCK = "block"
 PLAY_ORDER = ["start_time", "match_id"]
 
 
-def in_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+class Blocks(NamedTuple):
+    """All ``rows`` with their block, and the ``border_rows`` of keys that begin or end a block.
+
+    Only those keys can span blocks, so only they need summaries: at most two per block.
+    """
+
+    rows: DataFrame
+    border_rows: DataFrame
+
+
+def in_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> Blocks:
     """Add ``block``, a number that never falls along a key's rows in ``order``.
 
     A block is one range partition, so its size doesn't depend on how keys or times are skewed.
-    The ranges come from a sample, so they are written down to be the same for every reader.
+    The ranges come from a sample, so they are written down to be the same for every reader. Each
+    block is then given a task of its own; hashing would pile some onto others.
     """
-    ranged = rows.repartitionByRange(key, *order)
-    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(key, *order).withColumn(BLOCK, F.spark_partition_id())
+    written, measured = materialize_measured(ranged, blocks=f"ifnull(max({BLOCK}), 0) + 1")
+    ends = written.groupBy(BLOCK).agg(F.array(F.min(key), F.max(key)).alias("ends"))
+    border_keys = F.broadcast(ends.select(F.explode("ends").alias(key)))
+    return Blocks(
+        written.repartitionById(measured["blocks"], BLOCK),
+        restrict_to(written, border_keys, key).repartitionById(measured["blocks"], BLOCK),
+    )
 
 
 def within_block(key: str, order: Sequence[Column | str]) -> WindowSpec:
@@ -50,13 +69,11 @@ def so_far(window: WindowSpec) -> WindowSpec:
 def with_carry(rows: DataFrame, key: str, summaries: DataFrame, **carried: Column) -> DataFrame:
     """Give each row the values that its block takes from the key's other blocks.
 
-    ``carried`` are expressions over ``summaries``. They are null for a key that fits in one block,
-    which leaves at most two rows per partition to be joined.
+    ``carried`` are expressions over the ``summaries`` of the border rows. They are null for the
+    other keys, and are broadcast because there are at most two rows per block.
     """
-    is_split = F.count("*").over(Window.partitionBy(key)) > 1
-    values = [value.alias(name) for name, value in carried.items()]
-    carry = summaries.select(key, BLOCK, *values, is_split.alias("is_split"))
-    return rows.join(carry.where("is_split").drop("is_split"), [key, BLOCK], "left")
+    carry = summaries.select(key, BLOCK, *[value.alias(name) for name, value in carried.items()])
+    return rows.join(F.broadcast(carry), [key, BLOCK], "left")
 
 
 def running_totals(
@@ -64,8 +81,8 @@ def running_totals(
 ) -> DataFrame:
     """Replace the ``sums`` and ``maxima`` columns by their running values along each key."""
     aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
-    blocked = in_blocks(rows, key, order)
-    summaries = blocked.groupBy(key, BLOCK).agg(
+    blocks = in_blocks(rows, key, order)
+    summaries = blocks.border_rows.groupBy(key, BLOCK).agg(
         *[aggregate(name).alias(name) for name, aggregate in aggregates.items()]
     )
     before, inside = earlier(across_blocks(key)), so_far(within_block(key, order))
@@ -74,7 +91,8 @@ def running_totals(
         **{name: F.sum(name).over(inside) + F.zeroifnull(f"{name}_before") for name in sums},
         **{name: F.greatest(F.max(name).over(inside), f"{name}_before") for name in maxima},
     }
-    return with_carry(blocked, key, summaries, **carried).withColumns(running).select(*rows.columns)
+    stitched = with_carry(blocks.rows, key, summaries, **carried)
+    return stitched.withColumns(running).select(*rows.columns)
 
 
 def _run_pieces(games: DataFrame, key: str, value: str) -> DataFrame:
@@ -82,8 +100,7 @@ def _run_pieces(games: DataFrame, key: str, value: str) -> DataFrame:
     inside = within_block(key, PLAY_ORDER)
     starts_piece = ~F.col(value).eqNullSafe(F.lag(value).over(inside))
     return (
-        in_blocks(games.select(key, value, *PLAY_ORDER), key, PLAY_ORDER)
-        .withColumn("piece", F.sum(starts_piece.cast("int")).over(so_far(inside)))
+        games.withColumn("piece", F.sum(starts_piece.cast("int")).over(so_far(inside)))
         .groupBy(key, BLOCK, "piece", value)
         .agg(
             F.count("*").alias("matches"),
@@ -99,11 +116,12 @@ def runs(games: DataFrame, key: str, value: str) -> DataFrame:
     A run has its number from 1 (``run``), ``matches``, ``first_start_time`` and
     ``last_start_time``, and the ``next_value`` and ``next_start_time`` of the run after it.
     """
-    pieces = _run_pieces(games, key, value)
+    blocks = in_blocks(games.select(key, value, *PLAY_ORDER), key, PLAY_ORDER)
     across, inside = across_blocks(key), within_block(key, ["piece"])
     continues = F.col("first_value").eqNullSafe(F.lag("last_value").over(across))
     summaries = (
-        pieces.groupBy(key, BLOCK)
+        _run_pieces(blocks.border_rows, key, value)
+        .groupBy(key, BLOCK)
         .agg(
             F.count("*").alias("pieces"),
             F.min_by(value, "piece").alias("first_value"),
@@ -113,7 +131,7 @@ def runs(games: DataFrame, key: str, value: str) -> DataFrame:
         .withColumn("new_runs", F.col("pieces") - continues.cast("int"))
     )
     stitched = with_carry(
-        pieces,
+        _run_pieces(blocks.rows, key, value),
         key,
         summaries,
         runs_before=F.sum("new_runs").over(so_far(across)) - F.col("pieces"),

@@ -6,6 +6,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.plans.definitions import job_definitions
@@ -18,6 +19,17 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
+def table(data_dir: str, name: str) -> pd.DataFrame:
+    """An input table in memory, for a brute-force version of a job."""
+    return pd.read_parquet(f"{data_dir}/{name}.parquet")
+
+
+def with_match(data_dir: str, facts: str, column: str) -> pd.DataFrame:
+    """A fact table with one column of its matches, without the rows where that is null."""
+    matches = table(data_dir, "match_history")[["match_id", column]].dropna()
+    return table(data_dir, facts).merge(matches, on="match_id")
+
+
 def query(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL in an in-process DuckDB that sees the data folder's tables by name."""
     connection = duckdb.connect()
@@ -51,8 +63,8 @@ def contents(spark: SparkSession, root: str) -> dict[str, list[str]]:
     """Every row of every table in a warehouse."""
     warehouse = Warehouse(spark, root)
     return {
-        name: sorted(map(repr, table.collect()))
-        for name, table in warehouse.tables().items()
+        name: sorted(map(repr, rows.collect()))
+        for name, rows in warehouse.tables().items()
         if not warehouse.is_blank(name)
     }
 

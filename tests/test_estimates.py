@@ -16,7 +16,7 @@ from matchlake.plans.reports import (
 )
 from matchlake.warehouse.store import Warehouse
 from tests.support.builders import write_tables
-from tests.support.checks import query, rows_of
+from tests.support.checks import rows_of, table, with_match
 
 
 @pytest.fixture(scope="module")
@@ -50,21 +50,17 @@ def about(count: int):
 
 
 def test_players_per_hero(spark, data_dir):
-    exact = query(
-        data_dir,
-        """SELECT patch, hero_id, count(*), count(DISTINCT account_id)
-        FROM player_match_history JOIN match_history USING (match_id)
-        WHERE hero_id > 0 AND patch IS NOT NULL GROUP BY ALL ORDER BY ALL""",
-    )
-    expected = [(*row, about(players)) for *row, players in exact.fetchall()]
+    games = with_match(data_dir, "player_match_history", "patch").query("hero_id > 0")
+    expected = [
+        (*group, len(accounts), about(accounts.nunique()))
+        for group, accounts in games.groupby(["patch", "hero_id"]).account_id
+    ]
     assert rows_of(approx_players_per_hero(spark, data_dir)) == expected
 
 
 def test_active_players(spark, data_dir, root):
-    accounts = defaultdict(list)
-    games = "SELECT start_time, account_id FROM player_match_history WHERE start_time IS NOT NULL"
-    for start_time, account_id in query(data_dir, games).fetchall():
-        accounts[start_time // WEEK].append(account_id)
+    games = table(data_dir, "player_match_history")
+    accounts = games.groupby(games.start_time // WEEK).account_id.agg(list).to_dict()
 
     def active(week, weeks):
         return about(len({a for past in range(weeks) for a in accounts.get(week - past, [])}))
@@ -79,12 +75,10 @@ def test_active_players(spark, data_dir, root):
 
 
 def test_duration_quantiles(spark, data_dir):
-    exact = """SELECT team_id, list(duration ORDER BY duration)
-        FROM team_match_history JOIN match_history USING (match_id)
-        WHERE duration IS NOT NULL GROUP BY ALL ORDER BY ALL"""
+    teams = with_match(data_dir, "team_match_history", "duration").groupby("team_id").duration
     estimates = rows_of(approx_duration_quantiles(spark, data_dir))
-    for (team, durations), row in zip(query(data_dir, exact).fetchall(), estimates, strict=True):
-        count = len(durations)
+    for (team, played), row in zip(teams, estimates, strict=True):
+        durations, count = sorted(played), len(played)
         assert row[:2] == (team, count)
         for share, value in zip((0.1, 0.5, 0.9), row[2:]):
             first, last = bisect_left(durations, value) + 1, bisect_right(durations, value)
@@ -93,11 +87,12 @@ def test_duration_quantiles(spark, data_dir):
 
 
 def test_percentile_ranks(spark, data_dir):
-    exact = """SELECT match_id, account_id, hero_id, 60 * total_gold::BIGINT / duration
-        FROM player_match_history JOIN match_history USING (match_id)
-        WHERE hero_id > 0 AND total_gold IS NOT NULL AND duration > 0 ORDER BY ALL"""
+    facts = with_match(data_dir, "player_match_history", "duration").dropna(subset="total_gold")
+    used = facts.query("hero_id > 0 and duration > 0")
+    gold_per_minute = 60.0 * used.total_gold / used.duration
+    exact = zip(used.match_id, used.account_id, used.hero_id, gold_per_minute)
     graded = rows_of(approx_hero_percentile_ranks(spark, data_dir))
-    assert [row[:4] for row in graded] == query(data_dir, exact).fetchall()
+    assert [row[:4] for row in graded] == sorted(exact)
     by_hero = defaultdict(list)
     for *_, hero_id, rate, percentile in graded:
         by_hero[hero_id].append((rate, percentile))

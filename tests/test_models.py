@@ -23,15 +23,11 @@ from matchlake.plans.models import (
 from matchlake.sources.tables import read_table
 from tests.support.awkward import awkward_tables
 from tests.support.builders import write_tables
-from tests.support.checks import rows_of
+from tests.support.checks import rows_of, table
 
 OUTCOMES = ["duration", "first_blood_time", "team_fights", "hero_damage"]
 
 
-def table(data_dir: str, name: str) -> pd.DataFrame:
-    return pd.read_parquet(f"{data_dir}/{name}.parquet")
-
-
 def with_other_outcomes(figures: list[str]) -> dict[str, list[dict]]:
     """The awkward tables, with results flipped and ``figures`` changed from the cutoff on."""
     tables = awkward_tables()

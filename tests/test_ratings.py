@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from matchlake.plans.models import (
@@ -12,24 +13,25 @@ from matchlake.plans.models import (
     team_strength_fit,
 )
 from tests.support.builders import write_tables
-from tests.support.checks import query, rows_of
+from tests.support.checks import rows_of, table, with_match
 
-RESULTS = """
-    SELECT if(radiant_win, radiant_team_id, dire_team_id),
-        if(radiant_win, dire_team_id, radiant_team_id), start_time
-    FROM match_history
-    WHERE radiant_win IS NOT NULL AND radiant_team_id > 0 AND dire_team_id > 0
-        AND radiant_team_id <> dire_team_id"""
+
+def results(data_dir):
+    """The winner, loser and start time of each decided match between two real teams."""
+    matches = table(data_dir, "match_history").dropna(subset="radiant_win")
+    for game in matches.query("0 < radiant_team_id != dire_team_id > 0").itertuples():
+        teams = game.radiant_team_id, game.dire_team_id
+        yield *(teams if game.radiant_win else reversed(teams)), game.start_time
 
 
 @pytest.fixture(scope="module")
 def lopsided_dir(tmp_path_factory):
     """Two separate leagues, with an unbeaten team and one pairing that holds most matches."""
-    results = [(1, 2)] * 3_000 + [(2, 3)] * 40 + [(3, 2)] * 30 + [(3, 4), (7, 8), (8, 9), (9, 7)]
+    pairs = [(1, 2)] * 3_000 + [(2, 3)] * 40 + [(3, 2)] * 30 + [(3, 4), (7, 8), (8, 9), (9, 7)]
     matches = [
         {"match_id": i, "start_time": -i * 5_000, "radiant_win": True}
         | {"radiant_team_id": winner, "dire_team_id": loser}
-        for i, (winner, loser) in enumerate(results)
+        for i, (winner, loser) in enumerate(pairs)
     ]
     picks = [{"match_id": 0, "account_id": 1, "hero_id": 1, "win_flag": True}]
     folder = tmp_path_factory.mktemp("lopsided")
@@ -44,10 +46,9 @@ def data_dir(request, samples, awkward_dir, lopsided_dir):
 
 def win_counts(data_dir):
     """The sorted teams, and a matrix of how often each row's team beat each column's."""
-    results = query(data_dir, RESULTS).fetchall()
-    teams = sorted({team for *pair, _ in results for team in pair})
+    teams = sorted({team for *pair, _ in results(data_dir) for team in pair})
     wins = np.zeros((len(teams), len(teams)), dtype=int)
-    for winner, loser, _ in results:
+    for winner, loser, _ in results(data_dir):
         wins[teams.index(winner), teams.index(loser)] += 1
     return teams, wins
 
@@ -66,8 +67,8 @@ def ridge_logistic(features, outcomes, penalties):
 
 def test_elo(spark, data_dir):
     periods = defaultdict(list)
-    for winner, loser, start_time in query(data_dir, RESULTS).fetchall():
-        if start_time is not None:
+    for winner, loser, start_time in results(data_dir):
+        if pd.notna(start_time):
             periods[start_time // 6_048_000 * 6_048_000].append((winner, loser))
     ratings, expected = defaultdict(lambda: 1500.0), []
     for period in sorted(periods):
@@ -104,12 +105,9 @@ def test_strength_fit(spark, data_dir):
 
 
 def test_draft_effects(spark, data_dir):
-    picks = query(
-        data_dir,
-        """SELECT match_id, hero_id, radiant_win, if(win_flag = radiant_win, 1, -1) AS edge
-        FROM player_match_history JOIN match_history USING (match_id)
-        WHERE hero_id > 0 AND win_flag IS NOT NULL AND radiant_win IS NOT NULL""",
-    ).df()
+    facts = with_match(data_dir, "player_match_history", "radiant_win").dropna(subset="win_flag")
+    picks = facts.assign(edge=np.where(facts.win_flag == facts.radiant_win, 1, -1))
+    picks = picks.query("hero_id > 0")
     expected = []
     if picks.radiant_win.nunique() == 2:
         edges = picks.pivot_table("edge", "match_id", "hero_id", "sum", fill_value=0)

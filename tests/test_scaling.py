@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from matchlake.functions.times import WEEK
 from matchlake.operators import graphs, reuse
 from matchlake.operators.merge import union_all
 from matchlake.operators.reuse import materialize
-from matchlake.operators.sequences import BLOCK, PLAY_ORDER, in_blocks
+from matchlake.operators.sequences import PLAY_ORDER, in_blocks, within_block
 from matchlake.plans.extraction import incremental_extract
 from matchlake.plans.questions import hero_win_rates, team_win_rate
 from matchlake.schemas import STORED
@@ -58,10 +59,12 @@ def test_histories_that_span_many_blocks(spark, tmp_path, configure, job, partit
     assert_matches_definition(jobs()[job](spark, data_dir), job, data_dir)
 
 
-def test_one_key_at_one_moment_is_still_cut_into_even_blocks(spark, configure):
+def test_one_key_at_one_moment_is_still_spread_evenly_over_the_window_tasks(spark, configure):
     configure(TINY_PARTITIONS | {"spark.sql.shuffle.partitions": "10"})
     games = spark.range(10_000).selectExpr("1 AS team_id", "0 AS start_time", "id AS match_id")
-    sizes = dict(in_blocks(games, "team_id", PLAY_ORDER).groupBy(BLOCK).count().collect())
+    number = F.row_number().over(within_block("team_id", PLAY_ORDER))
+    windowed = in_blocks(games, "team_id", PLAY_ORDER).rows.withColumn("number", number)
+    sizes = Counter(task for _, task in windowed.select("number", F.spark_partition_id()).collect())
     assert len(sizes) == 10 and max(sizes.values()) < 1_500
 
 
