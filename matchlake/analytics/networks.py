@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from matchlake.analytics.questions import for_team
 from matchlake.operators.graphs import connected_components, group_distances
-from matchlake.operators.reuse import broadcast_if_small, materialize
+from matchlake.operators.lookups import with_lookups
+from matchlake.operators.reuse import materialize
 
 _SIDE = ["match_id", "team_id"]
 
@@ -52,7 +53,7 @@ def scenes(player_facts: DataFrame) -> DataFrame:
     summaries = labelled.groupBy("label").agg(
         F.min("account_id").alias("scene_id"), F.count("*").alias("scene_size")
     )
-    return labelled.join(broadcast_if_small(summaries), "label").drop("label")
+    return with_lookups(labelled, ["account_id"], {"label": materialize(summaries)}).drop("label")
 
 
 def distances_from_team(player_facts: DataFrame, team_id: int) -> DataFrame:

@@ -9,6 +9,7 @@ from matchlake.operators.dimensions import identified_profiles
 from matchlake.operators.facts import SIDE_SIZE
 from matchlake.operators.integrity import broken_keys
 from matchlake.operators.keys import unseen
+from matchlake.operators.lookups import with_lookups
 from matchlake.operators.merge import union_all, update_from
 from matchlake.operators.reuse import broadcast_if_small, materialize
 from matchlake.operators.sequences import earlier
@@ -118,7 +119,7 @@ def resend_conflicts(match_payloads: DataFrame, matches: DataFrame) -> DataFrame
         for field in FINAL_FIELDS
     ]
     return (
-        sent.join(versions, "match_id")
+        with_lookups(sent, ["fetch_id"], {"match_id": versions})
         .select("fetch_id", F.inline(F.array(*comparisons)))
         .where(~F.equal_null("kept_value", "sent_value"))
     )

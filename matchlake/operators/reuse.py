@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from matchlake.sources.storage import Location, scratch_path
 
-# The most rows of a narrow lookup table that are sent to every executor.
-BROADCAST_ROWS = 100_000
+# The largest lookup table that is sent to every executor.
+BROADCAST_BYTES = 64 * 2**20
 
 
 def write_measured(
@@ -45,14 +45,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_measured(rows)[0]
 
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Mark ``count`` narrow rows for broadcast, unless they are too many.
+def _memory_size(rows: DataFrame) -> str:
+    """A SQL aggregate for the bytes that rows of numbers, text and number arrays take in memory."""
+    sizes = [f"{8 * (2 + rows.schema.simpleString().count(':'))}L"]
+    for name, data_type in rows.dtypes:
+        if data_type == "string":
+            sizes.append(f"ifnull(octet_length({name}), 0)")
+        elif data_type.startswith("array"):
+            sizes.append(f"8 * ifnull(array_size({name}), 0)")
+    return f"ifnull(sum({' + '.join(sizes)}), 0)"
 
-    More are left to a shuffle join, in which adaptive execution splits the hot keys.
-    """
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a written table is small enough to broadcast."""
+    return table.selectExpr(_memory_size(table)).first()[0] <= BROADCAST_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a lookup table, and mark it for broadcast if it proves small enough."""
-    return broadcast_if_few(*materialize_counted(lookup))
+    """Compute a lookup table, and mark it for broadcast if it proves small enough.
+
+    A larger one is left to a shuffle join, in which adaptive execution splits the hot keys.
+    """
+    written, measured = materialize_measured(lookup, size=_memory_size(lookup))
+    return F.broadcast(written) if measured["size"] <= BROADCAST_BYTES else written

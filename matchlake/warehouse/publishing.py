@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.metrics import player_kda
 from matchlake.functions.times import epoch_month
+from matchlake.operators.integrity import PRIMARY_KEYS
+from matchlake.operators.lookups import with_lookups
 from matchlake.operators.merge import union_all
 from matchlake.schemas import STORED, columns, ddl
 from matchlake.sources.storage import Location
 from matchlake.sources.tables import empty_table
+from matchlake.warehouse.schema import PLAYER_FACTS
 from matchlake.warehouse.versions import Versions
 
 PUBLISHED = STORED["player_match_history"] | columns(
@@ -22,19 +25,15 @@ PUBLISHED = STORED["player_match_history"] | columns(
 def named_player_facts(
     player_facts: DataFrame, players: DataFrame, teams: DataFrame, heroes: DataFrame
 ) -> DataFrame:
-    """Every player fact with its names, KDA and UTC month, which is ``unknown`` without a time.
-
-    Players and teams grow with the data, so no broadcast is forced. The planner broadcasts a
-    dimension whose files are small; otherwise adaptive execution splits the hot ids of the join.
-    """
+    """Every player fact with its names, KDA and UTC month, which is ``unknown`` without a time."""
+    names = {
+        "account_id": players.select("account_id", "player_name"),
+        "team_id": teams.select("team_id", "team_name"),
+        "hero_id": heroes.select("hero_id", "hero_name"),
+    }
     month = F.coalesce(epoch_month(F.col("start_time")), F.lit("unknown"))
-    return (
-        player_facts.join(players.select("account_id", "player_name"), "account_id", "left")
-        .join(teams.select("team_id", "team_name"), "team_id", "left")
-        .join(heroes.select("hero_id", "hero_name"), "hero_id", "left")
-        .withColumns({"kda": player_kda(), "match_month": month})
-        .select(*PUBLISHED)
-    )
+    named = with_lookups(player_facts, PRIMARY_KEYS[PLAYER_FACTS], names)
+    return named.withColumns({"kda": player_kda(), "match_month": month}).select(*PUBLISHED)
 
 
 class MonthlyPublication:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.facts import team_appearances
+from matchlake.operators.integrity import PRIMARY_KEYS
 from matchlake.operators.keys import flag_present
+from matchlake.operators.lookups import with_lookups
 from matchlake.operators.merge import union_all
 from matchlake.sources.layouts import MATCH
 from matchlake.warehouse.schema import PLAYER_FACTS, TEAM_FACTS
@@ -13,14 +15,16 @@ from matchlake.warehouse.store import Warehouse
 
 def player_facts_in_context(warehouse: Warehouse) -> DataFrame:
     """Every player fact with a lookup in each other star table; null where one finds nothing."""
+    facts = warehouse.read(PLAYER_FACTS)
+    dimensions = {
+        "account_id": warehouse.read("dim_players").select("account_id", "player_name"),
+        "team_id": warehouse.read("dim_teams").select("team_id", "team_name", "total_matches"),
+        "hero_id": warehouse.read("dim_heroes").select("hero_id", "hero_name"),
+    }
     return (
-        warehouse.read(PLAYER_FACTS)
-        .select("match_id", "account_id", "hero_id", "team_id", "win_flag", "kda")
+        with_lookups(facts, PRIMARY_KEYS[PLAYER_FACTS], dimensions)
         .join(warehouse.read("fact_matches"), "match_id", "left")
         .join(warehouse.read(TEAM_FACTS).drop("win_flag"), ["match_id", "team_id"], "left")
-        .join(warehouse.read("dim_heroes"), "hero_id", "left")
-        .join(warehouse.read("dim_teams"), "team_id", "left")
-        .join(warehouse.read("dim_players"), "account_id", "left")
         .select(
             "match_id",
             "account_id",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.keys import narrowed_to_batch, restrict_to, unseen
 from matchlake.operators.merge import union_all
-from matchlake.operators.reuse import broadcast_if_few, materialize_counted, write_measured
+from matchlake.operators.reuse import fits_broadcast, materialize_counted, write_measured
 from matchlake.schemas import Columns, ddl
 from matchlake.sources.storage import Location, scratch_path
 from matchlake.sources.tables import empty_table, scan_table
@@ -157,7 +157,7 @@ class Warehouse:
             return hits.drop("_file")
         files = [file for (file,) in hits.select("_file").distinct().take(MAX_RETIRED_FILES + 1)]
         retired = table.retired_files + files
-        survivors = unseen(rows, broadcast_if_few(hits, hit_count), *on)
+        survivors = unseen(rows, F.broadcast(hits) if fits_broadcast(hits) else hits, *on)
         with self.transaction():
             if len(retired) > MAX_RETIRED_FILES:
                 self.replace(name, survivors.drop("_file"))

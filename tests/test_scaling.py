@@ -8,20 +8,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.analytics.estimates import players_per_hero
 from matchlake.cli import jobs
 from matchlake.functions.times import WEEK
-from matchlake.operators import graphs, reuse
-from matchlake.operators.merge import union_all
+from matchlake.operators import graphs, lookups, reuse
 from matchlake.operators.reuse import materialize
 from matchlake.operators.sequences import PLAY_ORDER, in_blocks, within_block
 from matchlake.plans.extraction import incremental_extract
 from matchlake.plans.questions import hero_win_rates, team_win_rate
-from matchlake.schemas import STORED
 from matchlake.sources.documents import examine, first_documents
 from matchlake.sources.layouts import MATCH
-from matchlake.sources.tables import empty_table, read_tables, scan_table
+from matchlake.sources.tables import scan_table
 from matchlake.warehouse import extraction
-from matchlake.warehouse.publishing import named_player_facts
 from tests.support.builders import write_tables
 from tests.support.checks import assert_matches_definition, rows_of
 
@@ -83,21 +81,52 @@ def test_a_long_chain_is_joined_in_few_steps(spark, configure, monkeypatch, chun
 
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, configure, monkeypatch):
     configure(TINY_PARTITIONS)
-    monkeypatch.setattr(reuse, "BROADCAST_ROWS", 3)
-    for size, strategy in ((3, "BroadcastHashJoin"), (4, "ShuffledHashJoin")):
-        joined = spark.range(10).join(reuse.broadcast_if_small(spark.range(size)), "id")
+    monkeypatch.setattr(reuse, "BROADCAST_BYTES", 1_000)
+    for length, strategy in ((10, "BroadcastHashJoin"), (2_000, "ShuffledHashJoin")):
+        names = spark.range(3).selectExpr("id", f"repeat('x', {length}) AS name")
+        joined = spark.range(10).join(reuse.broadcast_if_small(names), "id")
         assert strategy in executed_plan(joined)
 
 
-def test_a_hot_account_is_split_when_names_are_too_many_to_broadcast(spark, awkward_dir, configure):
+@pytest.fixture
+def salted(configure, monkeypatch):
+    """Treat every lookup table as too large to broadcast."""
+    configure(TINY_PARTITIONS)
+    monkeypatch.setattr(reuse, "BROADCAST_BYTES", 0)
+
+
+def test_a_salted_lookup_spreads_hot_and_null_keys(spark, salted, configure):
+    configure({"spark.sql.shuffle.partitions": "20"})
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    rows = spark.range(60_000).selectExpr("id", key)
+    names = spark.range(50_000).selectExpr("id AS key", "-id AS name")
+    joined = lookups.with_lookups(rows, ["id"], {"key": names})
+    assert rows_of(joined) == rows_of(rows.join(names, "key", "left"))
+    sizes = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
+    assert max(sizes.values()) < 4_000
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "full_warehouse_load",
+        "publish_monthly_player_facts",
+        "resent_match_conflicts",
+        "teammate_components",
+    ],
+)
+def test_salting_changes_no_result(spark, salted, awkward_dir, job):
+    assert_matches_definition(jobs()[job](spark, awkward_dir), job, awkward_dir)
+
+
+def test_a_huge_match_is_split_in_a_shuffle_join(spark, configure):
     sizes = "advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"
     configure({f"spark.sql.adaptive.{size}": "64k" for size in sizes})
     configure(TINY_PARTITIONS | {"spark.sql.shuffle.partitions": "32"})
-    games = spark.range(200_000).selectExpr("id AS match_id", "if(id % 3 = 0, 1, id) AS account_id")
-    facts = union_all([empty_table(spark, STORED["player_match_history"]), games])
-    dimensions = read_tables(spark, awkward_dir, "known_players", "known_teams", "known_heroes")
-    named = named_player_facts(facts, *dimensions).agg(F.max("player_name"), F.max("match_id"))
-    assert "skew=true" in executed_plan(named)
+    ids = spark.range(200_000)
+    facts = ids.selectExpr("id AS account_id", "if(id % 3 = 0, 1, id) AS match_id", "1 AS hero_id")
+    matches = ids.selectExpr("id AS match_id", "50 AS patch")
+    assert "skew=true" in executed_plan(players_per_hero(facts, matches))
 
 
 def test_an_extraction_too_large_to_broadcast(spark, awkward_dir, monkeypatch):
