@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.kernels import dense_rows
 from matchlake.functions.metrics import count_wins
+from matchlake.models.lbfgs import minimize
 from matchlake.models.roster import roster_of, sum_blocks
+from matchlake.operators.merge import union_all
 from matchlake.operators.reuse import materialize, materialize_measured
 
 # The fit ends when no gradient is steeper than this; the penalty keeps weights about as close.
@@ -49,7 +51,7 @@ def _loss_terms(
     )
 
 
-def _fit(drafts: DataFrame, roster: np.ndarray) -> np.ndarray:
+def _newton(drafts: DataFrame, roster: np.ndarray) -> np.ndarray:
     """The intercept and the hero weights, by Newton's method with step halving.
 
     With so few weights this takes about five passes, where a gradient method can take hundreds.
@@ -68,6 +70,44 @@ def _fit(drafts: DataFrame, roster: np.ndarray) -> np.ndarray:
     raise RuntimeError(f"Hero effects did not converge in {MAX_PASSES} passes")
 
 
+def _weights_of_roster(edges: DataFrame, roster: np.ndarray) -> DataFrame:
+    drafts = materialize(
+        edges.groupBy("match_id", "radiant_win")
+        .agg(F.collect_list(F.struct("hero_id", "edge")).alias("draft"))
+        .selectExpr("radiant_win", "draft.hero_id AS heroes", "draft.edge AS weights")
+    )
+    weights = pa.table({"id": roster, "weight": _newton(drafts, roster)[1:]})
+    return edges.sparkSession.createDataFrame(weights)
+
+
+def _weights_of_any_heroes(edges: DataFrame) -> DataFrame:
+    """The same fit by joins, for any number of heroes. The intercept has the id 0."""
+    intercepts = edges.selectExpr("match_id", "radiant_win", "0L AS hero_id", "1L AS edge")
+    features = materialize(
+        union_all([edges, intercepts.distinct()]).selectExpr(
+            "match_id", "hero_id AS id", "edge * if(radiant_win, 1, -1) AS winning_edge"
+        )
+    )
+
+    def terms(weights: DataFrame) -> DataFrame:
+        margin = F.expr("sum(winning_edge * weight) AS margin")
+        margins = materialize(features.join(weights, "id").groupBy("match_id").agg(margin))
+        match_loss = "greatest(-margin, 0) + log1p(exp(-abs(margin)))"
+        return (
+            features.join(margins, "match_id")
+            .selectExpr("*", "(1 - tanh(margin / 2)) / 2 AS miss")
+            .groupBy("id")
+            .agg(
+                F.expr(f"sum(if(id = 0, {match_loss}, 0)) AS loss"),
+                F.expr("-sum(winning_edge * miss) AS gradient"),
+                F.expr("sum(pow(winning_edge, 2) * miss * (1 - miss)) AS curvature"),
+            )
+        )
+
+    parameters = features.selectExpr("id", "int(id != 0) AS penalty").distinct()
+    return minimize(terms, parameters, TOLERANCE)
+
+
 def hero_effects(player_facts: DataFrame, matches: DataFrame) -> DataFrame:
     """The factor by which each hero multiplies its side's odds of winning.
 
@@ -82,10 +122,5 @@ def hero_effects(player_facts: DataFrame, matches: DataFrame) -> DataFrame:
     if not measured["has_both"]:
         return totals.withColumn("odds_ratio", F.lit(1.0)).limit(0)
     roster = roster_of(edges)
-    drafts = materialize(
-        edges.groupBy("match_id", "radiant_win")
-        .agg(F.collect_list(F.struct("hero_id", "edge")).alias("draft"))
-        .selectExpr("radiant_win", "draft.hero_id AS heroes", "draft.edge AS weights")
-    )
-    odds = pa.table({"hero_id": roster, "odds_ratio": np.exp(_fit(drafts, roster)[1:])})
-    return totals.join(F.broadcast(matches.sparkSession.createDataFrame(odds)), "hero_id")
+    weights = _weights_of_any_heroes(edges) if roster is None else _weights_of_roster(edges, roster)
+    return totals.join(weights.selectExpr("id AS hero_id", "exp(weight) AS odds_ratio"), "hero_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlake.analytics.teams import meetings
 from matchlake.functions.times import FORM_WEEKS, WEEK, period_start
+from matchlake.models.lbfgs import minimize
 from matchlake.operators.merge import union_all
 from matchlake.operators.reuse import materialize, materialize_measured
 from matchlake.schemas import columns
@@ -76,6 +77,33 @@ def elo_ratings(matches: DataFrame, period: int = FORM_WEEKS * WEEK) -> DataFram
     return active.withColumn("rating", ELO_START + F.col("gain")).drop("gain")
 
 
+def fit_strengths(matches: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Each team's ``strength``, the odds that it beats an average team (a Bradley-Terry model).
+
+    Log-strengths have a ridge penalty, under which the steepest gradient also bounds the error of
+    every one of them. So the default ``tolerance`` is accurate to about 1%.
+    """
+    results = materialize(pair_results(matches))
+
+    def terms(weights: DataFrame) -> DataFrame:
+        return (
+            with_lead(results, weights.toDF("team_id", "weight"), "weight")
+            .selectExpr("*", "team_id AS id", "1 / (1 + exp(-lead)) AS chance")
+            .groupBy("id")
+            .agg(
+                F.expr("sum(wins * log1p(exp(-lead))) AS loss"),
+                F.expr("sum(matches * chance - wins) AS gradient"),
+                F.expr("sum(matches * chance * (1 - chance)) AS curvature"),
+            )
+        )
+
+    records = results.groupBy("team_id").agg(
+        F.sum("matches").alias("matches"), F.sum("wins").alias("wins")
+    )
+    fitted = minimize(terms, records.selectExpr("team_id AS id", "1 AS penalty"), tolerance)
+    return records.join(fitted.selectExpr("id AS team_id", "exp(weight) AS strength"), "team_id")
+
+
 def pagerank(
     matches: DataFrame, steps: int = PAGERANK_STEPS, damping: float = PAGERANK_DAMPING
 ) -> DataFrame:

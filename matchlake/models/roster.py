@@ -1,28 +1,39 @@
-"""Support for models whose parameters are one vector or matrix over the heroes."""
+"""Support for models that treat heroes as the dimensions of a vector."""
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.kernels import Batches, blocks
 
-# The game's roster doesn't grow with the number of matches and is far below this size.
-MAX_ROSTER = 4_096
+# The most heroes that a matrix is held for. The game's roster doesn't grow with the number of
+# matches and is far smaller, but the models have another way if stray ids exceed it.
+MAX_ROSTER = 1_000
 
 _BLOCK_ROWS = 4_096
 
 
-def roster_of(picks: DataFrame) -> np.ndarray:
-    """The distinct hero ids in ascending order. Raises if they are too many to be one roster."""
+def roster_of(picks: DataFrame) -> np.ndarray | None:
+    """The distinct hero ids in ascending order, or None if they are too many for a matrix."""
     heroes = picks.select("hero_id").distinct().orderBy("hero_id").take(MAX_ROSTER + 1)
     if len(heroes) > MAX_ROSTER:
-        raise ValueError(f"More than {MAX_ROSTER} hero ids; check the facts for orphan heroes")
+        return None
     return np.array([hero.hero_id for hero in heroes], dtype=np.int64)
 
 
+def hero_pools(picks: DataFrame, weight: Column) -> DataFrame:
+    """Per account, its ``games`` and one entry in ``heroes`` and ``weights`` per distinct hero."""
+    pool = F.collect_list(F.struct("hero_id", weight.cast("double").alias("weight")))
+    return (
+        picks.groupBy("account_id")
+        .agg(F.sum("picks").alias("games"), pool.alias("pool"))
+        .selectExpr("account_id", "games", "pool.hero_id AS heroes", "pool.weight AS weights")
+    )
+
+
 def sum_blocks(
     rows: DataFrame, terms: Callable[[pa.RecordBatch], np.ndarray], length: int
 ) -> np.ndarray:

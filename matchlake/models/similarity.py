@@ -1,14 +1,11 @@
-"""Models of hero pools, the heroes that each account picks: similar players and suggestions."""
+"""Players with similar hero pools, found without comparing every two accounts."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.analytics.players import hero_picks
-from matchlake.analytics.questions import MIN_GAMES
-from matchlake.functions.kernels import Batches, blocks, nearest, unit_rows, without_repeats
-from matchlake.models.roster import roster_of, sum_blocks
+from matchlake.functions.kernels import Batches, blocks, nearest, without_repeats
+from matchlake.models.roster import hero_pools
 from matchlake.operators.keys import restrict_to, top_per_key
 from matchlake.operators.merge import union_all
 from matchlake.operators.reuse import materialize, materialize_counted
@@ -27,16 +24,6 @@ AUDITED_ACCOUNTS = 256
 _NEIGHBOURS = "account_id bigint, similar_account_id bigint, similarity double"
 
 
-def _pools(picks: DataFrame, weight: Column) -> DataFrame:
-    """One row per account. Its arrays are no longer than the game's roster."""
-    pool = F.collect_list(F.struct("hero_id", weight.cast("double").alias("weight")))
-    return (
-        picks.groupBy("account_id")
-        .agg(F.sum("picks").alias("games"), pool.alias("pool"))
-        .selectExpr("account_id", "games", "pool.hero_id AS heroes", "pool.weight AS weights")
-    )
-
-
 def _sort_key(ordering: Column) -> Column:
     """A pool's leading heroes, drawn with a bias to its most played.
 
@@ -106,8 +93,8 @@ def similar_accounts(
     costs linear time even if most pools are alike. More orderings are tried until, for a sample
     whose true neighbours are known, the similarities found reach ``quality`` of the best possible.
     """
-    regulars = _pools(hero_picks(player_facts), F.col("picks")).where(F.col("games") >= min_games)
-    pools, accounts = materialize_counted(regulars.drop("games"))
+    pools = hero_pools(hero_picks(player_facts), F.col("picks"))
+    pools, accounts = materialize_counted(pools.where(F.col("games") >= min_games).drop("games"))
     found = empty_table(player_facts.sparkSession, columns(_NEIGHBOURS))
     if not accounts:
         return found
@@ -119,46 +106,3 @@ def similar_accounts(
         if _total_similarity(restrict_to(found, audited, "account_id")) >= target:
             return found
     raise RuntimeError(f"Quality {quality} not reached in {MAX_PASSES} passes; use larger blocks")
-
-
-def _hero_affinity(pools: DataFrame, roster: np.ndarray) -> np.ndarray:
-    """The cosine of every two heroes over the accounts that pick them."""
-
-    def co_picks(block: pa.RecordBatch) -> np.ndarray:
-        rows = unit_rows(block, roster)
-        return (rows.T @ rows).ravel()
-
-    products = sum_blocks(pools, co_picks, len(roster) ** 2).reshape(len(roster), len(roster))
-    norms = np.sqrt(products.diagonal())
-    return products / np.outer(norms, norms)
-
-
-def suggested_heroes(
-    player_facts: DataFrame, cutoff: int, count: int = 5, min_games: int = MIN_GAMES
-) -> DataFrame:
-    """For each account, the ``count`` unplayed heroes most often picked along with its own.
-
-    Only games before the epoch second ``cutoff`` are used. Ties go to the lower hero id.
-    """
-    picks = hero_picks(player_facts.where(F.col("start_time") < cutoff))
-    pools = materialize(_pools(picks, F.sqrt("picks")))
-    roster = roster_of(pools.select(F.explode("heroes").alias("hero_id")))
-    affinity = player_facts.sparkSession.sparkContext.broadcast(_hero_affinity(pools, roster))
-
-    def suggest(batches: Batches) -> Batches:
-        for block in blocks(batches, BLOCK_SIZE):
-            played = unit_rows(block, roster)
-            # Rounding keeps the order in which tasks were summed from deciding ties.
-            scores = np.where(played > 0, -1, (played @ affinity.value).round(9))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
-            yield pa.record_batch(
-                {
-                    "account_id": block["account_id"].take(rows),
-                    "place": (places + 1).astype(np.int32),
-                    "hero_id": roster[best[rows, places]],
-                }
-            )
-
-    regulars = pools.where(F.col("games") >= min_games)
-    return regulars.mapInArrow(suggest, "account_id bigint, place int, hero_id bigint")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.models import drafts, forecasts, pools, ratings, strength, styles
+from matchlake.models import drafts, forecasts, ratings, similarity, styles, suggestions
 from matchlake.plans.defaults import TRAINING_CUTOFF
 from matchlake.plans.inputs import read_history
 
@@ -17,7 +17,7 @@ def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_strength_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One strength per team that explains all results, whoever the opponents were."""
-    return strength.fit_strengths(*read_history(spark, data_dir, _MATCHES))
+    return ratings.fit_strengths(*read_history(spark, data_dir, _MATCHES))
 
 
 def team_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +60,12 @@ def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_players(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """For each regular player, the others with the most similar hero pool, as stand-ins."""
-    return pools.similar_accounts(*read_history(spark, data_dir, _PLAYER_FACTS), count)
+    return similarity.similar_accounts(*read_history(spark, data_dir, _PLAYER_FACTS), count)
 
 
 def recommend_heroes(
     spark: SparkSession, data_dir: str, cutoff: int = TRAINING_CUTOFF, count: int = 5
 ) -> DataFrame:
     """For each player, heroes not yet played, learned from what all players pick."""
-    return pools.suggested_heroes(*read_history(spark, data_dir, _PLAYER_FACTS), cutoff, count)
+    (player_facts,) = read_history(spark, data_dir, _PLAYER_FACTS)
+    return suggestions.suggested_heroes(player_facts, cutoff, count)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from matchlake.models import roster
 from matchlake.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.builders import write_tables
@@ -47,6 +48,13 @@ def root(tmp_path):
     return str(tmp_path / "warehouse")
 
 
+@pytest.fixture(params=["matrix", "joins"])
+def either_roster_size(request, monkeypatch):
+    """Run a hero model both ways: as for a real roster, and as for too many hero ids."""
+    if request.param == "joins":
+        monkeypatch.setattr(roster, "MAX_ROSTER", 0)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

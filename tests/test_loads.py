@@ -152,7 +152,16 @@ def test_a_crash_between_fact_writes_loses_and_doubles_nothing(spark, landing, r
     require_integrity(restarted.tables())
 
 
-@pytest.mark.parametrize("job", ["incremental_warehouse_refresh", "stream_team_standings"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        "incremental_warehouse_refresh",
+        "stage_new_players",
+        "stream_warehouse_refresh",
+        "stream_team_standings",
+        "stream_latest_profiles",
+    ],
+)
 def test_narrowing_a_large_history_to_the_batch_changes_no_result(
     spark, awkward_dir, monkeypatch, job
 ):

@@ -8,9 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
-from matchlake.models import roster
 from matchlake.models.forecasts import DEFAULT_DURATION
-from matchlake.models.pools import similar_accounts
+from matchlake.models.similarity import similar_accounts
 from matchlake.models.styles import STYLE_FIGURES
 from matchlake.plans.defaults import TRAINING_CUTOFF
 from matchlake.plans.models import (
@@ -170,6 +169,7 @@ def suggestions_and_picks(spark, data_dir):
     return suggested, training, picks[picks.start_time >= TRAINING_CUTOFF]
 
 
+@pytest.mark.usefixtures("either_roster_size")
 def test_suggested_heroes_beat_the_popular_ones(spark, samples):
     suggested, training, later = suggestions_and_picks(spark, f"{samples}/sf0.01")
     taken_up = set(zip(later.account_id, later.hero_id))
@@ -182,12 +182,7 @@ def test_suggested_heroes_beat_the_popular_ones(spark, samples):
     assert hits > 4 * popular_hits > 0
 
 
+@pytest.mark.usefixtures("either_roster_size")
 def test_fewer_suggestions_when_few_heroes_are_unplayed(spark, awkward_dir):
     suggested, _, _ = suggestions_and_picks(spark, awkward_dir)
     assert 0 < max(map(len, suggested.values())) < 5
-
-
-def test_ids_that_cannot_be_one_roster_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(roster, "MAX_ROSTER", 3)
-    with pytest.raises(ValueError, match="hero ids"):
-        roster.roster_of(spark.range(4).toDF("hero_id"))

@@ -104,6 +104,7 @@ def test_strength_fit(spark, data_dir):
     assert rows_of(team_strength_fit(spark, data_dir)) == expected
 
 
+@pytest.mark.usefixtures("either_roster_size")
 def test_draft_effects(spark, data_dir):
     facts = with_match(data_dir, "player_match_history", "radiant_win").dropna(subset="win_flag")
     picks = facts.assign(edge=np.where(facts.win_flag == facts.radiant_win, 1, -1))
