@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.times import period_start
 from matchlake.operators.keys import restrict_to
-from matchlake.operators.reuse import materialize_measured
+from matchlake.operators.reuse import materialize
 
 BLOCK = "block"
 PLAY_ORDER = ["start_time", "match_id"]
 
+# Fewer rows than this are not worth a block of their own.
+MIN_BLOCK_ROWS = 20_000
+
 
 class Blocks(NamedTuple):
     """All ``rows`` with their block, and the ``border_rows`` of keys that begin or end a block.
@@ -29,6 +32,14 @@ class Blocks(NamedTuple):
     border_rows: DataFrame
 
 
+def _block_count(rows: DataFrame) -> int:
+    """As many blocks as shuffle partitions, and enough to give a hot third of rows every core."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(partitions, 3 * spark.sparkContext.defaultParallelism)
+    return min(wanted, rows.count() // MIN_BLOCK_ROWS + 1)
+
+
 def in_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> Blocks:
     """Add ``block``, a number that never falls along a key's rows in ``order``.
 
@@ -36,13 +47,14 @@ def in_blocks(rows: DataFrame, key: str, order: Sequence[str]) -> Blocks:
     The ranges come from a sample, so they are written down to be the same for every reader. Each
     block is then given a task of its own; hashing would pile some onto others.
     """
-    ranged = rows.repartitionByRange(key, *order).withColumn(BLOCK, F.spark_partition_id())
-    written, measured = materialize_measured(ranged, blocks=f"ifnull(max({BLOCK}), 0) + 1")
+    count = _block_count(rows)
+    ranged = rows.repartitionByRange(count, key, *order)
+    written = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
     ends = written.groupBy(BLOCK).agg(F.array(F.min(key), F.max(key)).alias("ends"))
     border_keys = F.broadcast(ends.select(F.explode("ends").alias(key)))
     return Blocks(
-        written.repartitionById(measured["blocks"], BLOCK),
-        restrict_to(written, border_keys, key).repartitionById(measured["blocks"], BLOCK),
+        written.repartitionById(count, BLOCK),
+        restrict_to(written, border_keys, key).repartitionById(count, BLOCK),
     )
 
 

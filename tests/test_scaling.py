@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchlake.analytics.estimates import players_per_hero
 from matchlake.cli import jobs
 from matchlake.functions.times import WEEK
-from matchlake.operators import graphs, lookups, reuse
+from matchlake.operators import graphs, lookups, reuse, sequences
 from matchlake.operators.reuse import materialize
 from matchlake.operators.sequences import PLAY_ORDER, in_blocks, within_block
 from matchlake.plans.extraction import incremental_extract
@@ -34,12 +34,13 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
 
 
-@pytest.mark.parametrize("partitions", [7, 48])
+@pytest.mark.parametrize("block_rows", [2, 17])
 @pytest.mark.parametrize(
     "job", ["team_form_before_match", "team_streaks", "player_team_stints", "player_rolling_kda"]
 )
-def test_histories_that_span_many_blocks(spark, tmp_path, configure, job, partitions):
-    rng = random.Random(partitions)
+def test_histories_that_span_many_blocks(spark, tmp_path, monkeypatch, job, block_rows):
+    monkeypatch.setattr(sequences, "_block_count", lambda rows: rows.count() // block_rows)
+    rng = random.Random(block_rows)
     games = [
         {
             "match_id": match_id,
@@ -53,11 +54,11 @@ def test_histories_that_span_many_blocks(spark, tmp_path, configure, job, partit
     ]
     facts = dict.fromkeys(["match_history", "team_match_history", "player_match_history"], games)
     data_dir = write_tables(tmp_path, **facts)
-    configure(TINY_PARTITIONS | {"spark.sql.shuffle.partitions": str(partitions)})
     assert_matches_definition(jobs()[job](spark, data_dir), job, data_dir)
 
 
-def test_one_key_at_one_moment_is_still_spread_evenly_over_the_window_tasks(spark, configure):
+def test_one_key_at_one_moment_is_spread_evenly_over_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr(sequences, "MIN_BLOCK_ROWS", 1_001)
     configure(TINY_PARTITIONS | {"spark.sql.shuffle.partitions": "10"})
     games = spark.range(10_000).selectExpr("1 AS team_id", "0 AS start_time", "id AS match_id")
     number = F.row_number().over(within_block("team_id", PLAY_ORDER))
