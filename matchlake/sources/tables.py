@@ -14,6 +14,9 @@ from matchlake.sources.storage import Location
 _TINY_BYTES = 2**19
 _SMALL_BYTES = 2**25
 
+# A landing area of this many files is always read as it lies.
+_MANY_FILES = 64
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -29,7 +32,7 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _is_worth_dealing_out(table: DataFrame, cores: int) -> bool:
     files = table.inputFiles()
-    if len(files) >= cores:
+    if len(files) >= min(cores, _MANY_FILES):
         return False
     size = sum(Location(table.sparkSession, unquote(file)).size() for file in files)
     if size < _SMALL_BYTES:
