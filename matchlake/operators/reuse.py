@@ -1,6 +1,7 @@
 """Computing a frame once for several uses, as a written table that survives executor loss."""
 
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from matchlake.sources.storage import Location, scratch_path
 # The largest lookup table that is sent to every executor.
 BROADCAST_BYTES = 64 * 2**20
 
+# Where ``materialize`` wrote each frame that it returned. Nothing else is ever removed.
+_scratch_tables: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def write_measured(
     rows: DataFrame, path: str, **measures: str
@@ -25,9 +29,10 @@ def write_measured(
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, with SQL aggregates over the rows that cost no further pass."""
     path = scratch_path(rows.sparkSession, "table")
-    result = write_measured(rows, path, **measures)
-    Location(rows.sparkSession, path).remove_at_exit()
-    return result
+    written, measured = write_measured(rows, path, **measures)
+    _scratch_tables[written] = Location(rows.sparkSession, path)
+    _scratch_tables[written].remove_at_exit()
+    return written, measured
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -40,16 +45,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows as a table in the shared checkpoint folder.
 
     Unlike a checkpoint, a table gives the planner its true size and can be read column by column.
-    It lasts as long as the application.
+    It lasts until it is released or the application ends.
     """
     return materialize_measured(rows)[0]
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the storage of materialized tables that nothing will read again. Other frames stay."""
+    for table in tables:
+        if location := _scratch_tables.pop(table, None):
+            location.remove()
+
+
 def _memory_size(rows: DataFrame) -> str:
     """A SQL aggregate for the bytes that rows of numbers, text and number arrays take in memory."""
     sizes = [f"{8 * (2 + rows.schema.simpleString().count(':'))}L"]
     for name, data_type in rows.dtypes:
-        if data_type == "string":
+        if data_type in ("string", "binary"):
             sizes.append(f"ifnull(octet_length({name}), 0)")
         elif data_type.startswith("array"):
             sizes.append(f"8 * ifnull(array_size({name}), 0)")
@@ -67,4 +79,8 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     A larger one is left to a shuffle join, in which adaptive execution splits the hot keys.
     """
     written, measured = materialize_measured(lookup, size=_memory_size(lookup))
-    return F.broadcast(written) if measured["size"] <= BROADCAST_BYTES else written
+    if measured["size"] > BROADCAST_BYTES:
+        return written
+    marked = F.broadcast(written)
+    _scratch_tables[marked] = _scratch_tables.pop(written)
+    return marked

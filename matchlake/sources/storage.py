@@ -42,6 +42,11 @@ class Location:
         """Have the path removed when the application ends. Only for what this run has written."""
         self._fs.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove the path now. Only for what this run has written."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)
