@@ -66,6 +66,12 @@ def to_lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.concatenate(arrays))
 
 
+def lists_by_owner(owners: np.ndarray, values: pa.Array | np.ndarray, count: int) -> pa.ListArray:
+    """An Arrow column of ``count`` lists, from values in the order of the lists that own them."""
+    offsets = offsets_of(np.bincount(owners, minlength=count))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
 def from_lists(lists: pa.ListArray) -> list[np.ndarray]:
     """One array per list of an Arrow column; a null list is empty."""
     values = lists.flatten().to_numpy(zero_copy_only=False)

@@ -18,6 +18,7 @@ from matchlake.llm.quality import fit_quality
 from matchlake.llm.repeats import remove_repeats
 from matchlake.llm.sharding import assign_shards, shard_of
 from matchlake.llm.tokens import token_pieces
+from matchlake.llm.toxicity import fit_toxicity
 from matchlake.sources.tables import table_path
 
 SHARDS = 24
@@ -122,6 +123,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by its nearest examples, with a fifth of the labels held out."""
+    docs, held_out = read(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(5, 0)
+    labels = read(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "toxic AS label")
+    return _predictions(fit_toxicity(docs, labels).score(docs), held_out, "neighbours", "markers")
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
     docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")

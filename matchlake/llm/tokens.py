@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matchlake.functions.kernels import Batches
-from matchlake.llm.batches import offsets_of, ranges, split_words, text_chunks, to_lists
+from matchlake.llm.batches import (
+    lists_by_owner,
+    offsets_of,
+    ranges,
+    split_words,
+    text_chunks,
+    to_lists,
+)
 
 # A worker remembers the ids of words up to this many bytes, and then keeps the older half.
 MEMO_BYTES = 48 * 2**20
@@ -25,8 +32,8 @@ _PROBE = " It's 12 o'clock ,\tisn't it ?\n\n  Über  - all\r\nthe\x0bway\x0c. "
 
 def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> pa.ListArray:
     encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    counts = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
-    return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), pa.array(encoding.ids, pa.int32()))
+    owners = np.array(encoding.word_ids, int)
+    return lists_by_owner(owners, pa.array(encoding.ids, pa.int32()), len(words))
 
 
 class Encoder:
