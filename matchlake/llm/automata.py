@@ -10,7 +10,9 @@ from collections import Counter
 from collections.abc import Iterable
 
 # Characters that formats treat alike. Any other character is a class of its own.
-_CLASSES = [string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:]]
+_CLASSES = [
+    string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:]
+]
 CLASS_OF = {letter: group[0] for group in _CLASSES for letter in group}
 _CLASS_SIZE = Counter(CLASS_OF.values())
 
@@ -36,7 +38,9 @@ def _compatible(kept: _State, other: _State, alpha: float) -> bool:
         m, n = one.classes.total(), two.classes.total()
         bound = scale * (m**-0.5 + n**-0.5)
         for ours, theirs in ((one.classes, two.classes), (one.letters, two.letters)):
-            if bound < 1 and any(abs(ours[x] / m - theirs[x] / n) > bound for x in {*ours, *theirs}):
+            if bound < 1 and any(
+                abs(ours[x] / m - theirs[x] / n) > bound for x in {*ours, *theirs}
+            ):
                 return False
         # Behind a state that was seen too rarely to differ from anything, nothing can differ.
         if scale * n**-0.5 < 1:
@@ -80,7 +84,12 @@ class Automaton:
             else:
                 kept[state] = len(kept)
         self.states = [
-            (s.letters, s.classes, s.classes.total(), {x: kept[after] for x, after in s.after.items()})
+            (
+                s.letters,
+                s.classes,
+                s.classes.total(),
+                {x: kept[after] for x, after in s.after.items()},
+            )
             for s in kept
         ]
 
@@ -91,7 +100,9 @@ class Automaton:
             letters, classes, total, after = self.states[state]
             symbol = CLASS_OF.get(letter, letter)
             if seen := classes.get(symbol):
-                within = (letters.get(letter, 0) + _PRIOR / _CLASS_SIZE.get(symbol, 1)) / (seen + _PRIOR)
+                within = (
+                    letters.get(letter, 0) + _PRIOR / _CLASS_SIZE.get(symbol, 1)
+                ) / (seen + _PRIOR)
                 bits, state = bits + math.log2(seen / total * within), after.get(symbol, state)
             elif (bits := bits + unseen) == -math.inf:
                 break

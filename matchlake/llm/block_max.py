@@ -1,4 +1,4 @@
-"""Exact top-k dot products of sparse vectors by a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact top-k products of sparse vectors by a block-max inverted index (Ding and Suel, 2011)."""
 
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ BLOCK = 64
 
 
 class Vectors(NamedTuple):
-    """``count`` vectors as entries of row, term and non-negative weight, ordered by row and term."""
+    """``count`` vectors as entries of row, term and positive weight, ordered by row and term."""
 
     count: int
     rows: np.ndarray

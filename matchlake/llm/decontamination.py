@@ -9,8 +9,10 @@ from matchlake.operators.reuse import broadcast_if_small
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each ``item`` with each run of ``window`` of its words as ``terms``; a shorter item is one."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), words(F.col("text")).alias("all"))
+    """Each ``item`` with each run of ``window`` words as ``terms``; a shorter item is one run."""
+    items = benchmark.select(
+        F.col("item_id").cast("string").alias("item"), words(F.col("text")).alias("all")
+    )
     starts = f"explode(sequence(1, greatest(size(all) - {window} + 1, 1))) AS start"
     started = items.where("size(all) > 0").selectExpr("*", starts)
     return settle(started.selectExpr("item", f"slice(all, start, {window}) AS terms").distinct())
@@ -31,7 +33,9 @@ def benchmark_overlap(
     ignored. No documents give no rows, and no items leave every document clean.
     """
     windows = _item_windows(benchmark, window)
-    phrases = settle(windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id()))
+    phrases = settle(
+        windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id())
+    )
     keyed = docs.select(doc_key().alias("doc_id"), "text")
     index = build_index(keyed, phrases.select(F.explode("terms").alias("term")))
     matches = settle(find_phrases(index, phrases, slop))

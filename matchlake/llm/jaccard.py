@@ -53,7 +53,7 @@ class _Bounds:
 
 
 def _profiles(texts: DataFrame, width: int, bounds: _Bounds) -> DataFrame:
-    """Per row, the ``size``, ``digest``, ``prefix`` and ``meetings`` of its set, and a ``node`` id."""
+    """Per row a ``node`` id, and its set's ``size``, ``digest``, ``prefix`` and ``meetings``."""
 
     def profile(chunk: pa.Array) -> pa.Array:
         sets = shingle_sets(chunk, width)
@@ -92,7 +92,9 @@ def _diagonal_blocks(sets: DataFrame) -> DataFrame:
         .groupBy("node", "meetings")
         .agg(by_rarity)
         .where("size(shared) >= meetings")
-        .selectExpr("node", "explode(slice(shared.shingle, 1, size(shared) - meetings + 1)) AS shingle")
+        .selectExpr(
+            "node", "explode(slice(shared.shingle, 1, size(shared) - meetings + 1)) AS shingle"
+        )
     )
     hubs = rarest.groupBy("shingle").agg(F.min("node").alias("b"))
     blocks = connected_components(rarest.join(hubs, "shingle").selectExpr("node AS a", "b"))
@@ -133,18 +135,24 @@ def _tile_links(texts: DataFrame, members: DataFrame, width: int, percent: int)
         left_sets, diagonal = [sets[row] for row in left], np.array_equal(left, right)
         a = b = np.zeros(0, int)
         if len(left) and len(right):
-            overlaps = overlap_counts(left_sets, left_sets if diagonal else [sets[row] for row in right])
+            overlaps = overlap_counts(
+                left_sets, left_sets if diagonal else [sets[row] for row in right]
+            )
             needed = percent * np.array([len(each) for each in sets])
             linked = overlaps * (100 + percent) >= needed[left, None] + needed[right]
             a, b = np.nonzero(np.triu(linked, 1) if diagonal else linked)
             a, b = left[a], right[b]
         links = np.bincount(a, copies[b], len(sets)) + np.bincount(b, copies[a], len(sets))
         leaders = nodes[lowest_linked(a, b, len(sets))]
-        return pa.table({"node": nodes, "leader": leaders, "links": links.astype(np.int64)}).filter(links > 0)
+        return pa.table(
+            {"node": nodes, "leader": leaders, "links": links.astype(np.int64)}
+        ).filter(links > 0)
 
     shingles = map_texts(lambda chunk: to_lists(shingle_sets(chunk, width)), "array<bigint>")
     rows = texts.dropDuplicates(["doc"]).join(members, "doc").withColumn("shingles", shingles)
-    tiled = rows.selectExpr("node", "copies", "block", "strip", "shingles", "explode(partners) AS other")
+    tiled = rows.selectExpr(
+        "node", "copies", "block", "strip", "shingles", "explode(partners) AS other"
+    )
     sides = tiled.selectExpr(
         "node",
         "copies",
@@ -153,7 +161,9 @@ def _tile_links(texts: DataFrame, members: DataFrame, width: int, percent: int)
         "strip <= other AS is_left",
         "strip >= other AS is_right",
     )
-    return settle(sides.groupBy("tile").applyInArrow(multiply, "node bigint, leader bigint, links bigint"))
+    return settle(
+        sides.groupBy("tile").applyInArrow(multiply, "node bigint, leader bigint, links bigint")
+    )
 
 
 def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -179,12 +189,21 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = settle(
-        sets.join(connected_components(links.selectExpr("node AS a", "leader AS b")), "node", "left")
+        sets.join(
+            connected_components(links.selectExpr("node AS a", "leader AS b")), "node", "left"
+        )
         .join(degrees, "node", "left")
-        .selectExpr("digest", "first_doc", "ifnull(label, node) AS label", "ifnull(links, 0) + copies - 1 AS links")
+        .selectExpr(
+            "digest",
+            "first_doc",
+            "ifnull(label, node) AS label",
+            "ifnull(links, 0) + copies - 1 AS links",
+        )
     )
     firsts = settle(linked.groupBy("label").agg(F.min("first_doc").alias("first")))
-    classes = settle(with_lookups(linked, ["digest"], {"label": firsts}).select("digest", "first", "links"))
+    classes = settle(
+        with_lookups(linked, ["digest"], {"label": firsts}).select("digest", "first", "links")
+    )
     release(sets, links, linked, firsts)
     return with_lookups(rows, ["node"], {"digest": classes}).selectExpr(
         "doc",

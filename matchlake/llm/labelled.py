@@ -14,13 +14,15 @@ _NEWTON_STEPS = 100
 
 
 class Sample(NamedTuple):
-    """``texts`` with ``doc_id``, ``label`` and a ``place`` in their class; label 1's overall share."""
+    """``texts`` with ``doc_id``, ``label`` and ``place`` in the class; label 1's overall share."""
 
     texts: DataFrame
     share_of_ones: float
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> Sample:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int
+) -> Sample:
     """Draw distinct whole texts by hash: per class at most ``max_examples`` and ``max_bytes``.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 and those without a document
@@ -29,13 +31,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_b
     agreed = [F.min("label").alias("label"), F.max("label").alias("other")]
     valid = labels.selectExpr("doc_id", "CAST(label AS int) AS label").where("label IN (0, 1)")
     by_id = valid.groupBy("doc_id").agg(*agreed).where("label = other").drop("other")
-    texts = docs.selectExpr("doc_id", "ifnull(text, '') AS text").withColumn("hash", F.xxhash64("text"))
+    texts = docs.selectExpr(
+        "doc_id", "ifnull(text, '') AS text"
+    ).withColumn("hash", F.xxhash64("text"))
     keys = texts.selectExpr("doc_id", "hash", "octet_length(text) AS size").join(by_id, "doc_id")
     by_text, totals = materialize_measured(
-        keys.groupBy("hash", "size").agg(F.min("doc_id").alias("doc_id"), *agreed).where("label = other"),
+        keys.groupBy("hash", "size").agg(
+            F.min("doc_id").alias("doc_id"), *agreed
+        ).where("label = other"),
         share="(ifnull(sum(label), 0) + 1) / (count(*) + 2)",
     )
-    drawn = top_per_key(by_text.where(F.col("size") <= max_bytes), ["label"], ["hash"], max_examples)
+    drawn = top_per_key(
+        by_text.where(F.col("size") <= max_bytes), ["label"], ["hash"], max_examples
+    )
     filled = F.sum("size").over(Window.partitionBy("label").orderBy("place"))
     chosen = drawn.withColumn("filled", filled).where(F.col("filled") <= max_bytes)
     found = texts.join(F.broadcast(chosen), ["doc_id", "hash"])
@@ -72,11 +80,15 @@ def calibrate(measures: np.ndarray, labels: np.ndarray, share_of_ones: float) ->
 
     def loss(candidate: np.ndarray) -> float:
         margins = design @ candidate
-        return weights @ (np.logaddexp(0, margins) - targets * margins) + _RIDGE * candidate @ candidate / 2
+        return weights @ (
+            np.logaddexp(0, margins) - targets * margins
+        ) + _RIDGE * candidate @ candidate / 2
 
     for _ in range(_NEWTON_STEPS):
         chances = Calibration(fit, 0).probability(design)
-        hessian = (design.T * weights * chances * (1 - chances)) @ design + _RIDGE * np.eye(len(fit))
+        hessian = (
+            design.T * weights * chances * (1 - chances)
+        ) @ design + _RIDGE * np.eye(len(fit))
         step = np.linalg.solve(hessian, design.T @ (weights * (chances - targets)) + _RIDGE * fit)
         fit = min((fit - step / 2**halvings for halvings in range(12)), key=loss)
         if np.abs(step).max() < 1e-6:

@@ -70,31 +70,41 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     square = "aggregate(vector, 0D, (sum, x) -> sum + CAST(x AS double) * x) AS square"
-    rows = vectors.selectExpr("CAST(vec_id AS bigint) AS id", "CAST(vector AS array<bigint>) AS vector")
+    rows = vectors.selectExpr(
+        "CAST(vec_id AS bigint) AS id", "CAST(vector AS array<bigint>) AS vector"
+    )
     return rows.selectExpr("*", square).where(f"id IS NOT NULL AND square < {2**62}")
 
 
-def _in_cells(vectors: DataFrame, sphere: _Sphere, pivots: np.ndarray, as_queries: bool) -> DataFrame:
-    """Each vector with the ``cell`` of its nearest pivot, its ``distance`` from it and a ``row`` id."""
+def _in_cells(
+    vectors: DataFrame, sphere: _Sphere, pivots: np.ndarray, as_queries: bool
+) -> DataFrame:
+    """Each vector with its nearest pivot's ``cell``, its ``distance`` from it and a ``row`` id."""
 
     def place(batches: Batches) -> Batches:
         for batch in blocks(batches, 1024):
             distances = _distances(sphere.points(batch["vector"], as_queries), pivots)
-            yield batch.append_column("cell", distances.argmin(1)).append_column("distance", distances.min(1))
+            yield batch.append_column("cell", distances.argmin(1)).append_column(
+                "distance", distances.min(1)
+            )
 
     schema = "id bigint, vector array<bigint>, cell bigint, distance double"
     placed = vectors.select("id", "vector").mapInArrow(place, schema)
     return settle(placed.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _least_distances(queries: DataFrame, candidates: DataFrame, pivots: np.ndarray, k: int) -> np.ndarray:
+def _least_distances(
+    queries: DataFrame, candidates: DataFrame, pivots: np.ndarray, k: int
+) -> np.ndarray:
     """By cell and query group, how far from its pivot a candidate must be to matter to the group.
 
     Every query of a group has ``k`` other ids within its ``reach``: the group's radius plus the way
     through the pivots to the ``k + 1`` nearest ids in the summaries.
     """
     by_id = candidates.groupBy("cell", "id").agg(F.min("distance").alias("distance"))
-    nearest = top_per_key(by_id, ["cell"], ["distance", "id"], k + 1).dropDuplicates(["id"]).toArrow()
+    nearest = top_per_key(
+        by_id, ["cell"], ["distance", "id"], k + 1
+    ).dropDuplicates(["id"]).toArrow()
     between = _distances(pivots, pivots)
     least = np.full(between.shape, np.inf)
     for group, radius in queries.groupBy("cell").agg(F.max("distance")).collect():
@@ -112,7 +122,9 @@ def _needed_by(candidates: DataFrame, least: np.ndarray) -> DataFrame:
         pairs = zip(cells.to_pylist(), distances.to_pylist())
         return to_lists([np.flatnonzero(least[cell] <= distance) for cell, distance in pairs])
 
-    return candidates.select("id", "vector", "row", F.explode(groups("cell", "distance")).alias("group"))
+    return candidates.select(
+        "id", "vector", "row", F.explode(groups("cell", "distance")).alias("group")
+    )
 
 
 def _best_of_block(queries: pa.Table, candidates: pa.Table, sphere: _Sphere, k: int) -> pa.Table:
@@ -143,30 +155,41 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     ties to the smaller id), ``vec_id`` and ``score``. A query never meets rows of its own id.
 
     Rows take no part if the id, the vector or a component is null, or if the norm reaches 2^31, so
-    that scores could overflow. A shorter vector ends in zeros. Repeated candidates each take a rank;
-    a repeated query id is answered once, for its smallest vector. Other columns are ignored, and an
-    empty side gives no rows.
+    that scores could overflow. A shorter vector ends in zeros. Repeated candidates each take a
+    rank; a repeated query id is answered once, for its smallest vector. Other columns are ignored,
+    and an empty side gives no rows.
     """
     sizes = {"total": "count(*)", "dimension": "max(size(vector))", "radius": "sqrt(max(square))"}
-    asking, asked = materialize_measured(first_per_key(_usable(queries), ["id"], ["vector"]), **sizes)
+    asking, asked = materialize_measured(
+        first_per_key(_usable(queries), ["id"], ["vector"]), **sizes
+    )
     offering, offered = materialize_measured(_usable(candidates), **sizes)
     if not asked["total"] or not offered["total"]:
-        return asking.limit(0).selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", "id AS score")
+        return asking.limit(0).selectExpr(
+            "id AS query_id", "0 AS rank", "id AS vec_id", "id AS score"
+        )
     sphere = _Sphere(max(asked["dimension"], offered["dimension"], 1), max(offered["radius"], 1))
     count = min(max(asked["total"] // QUERIES_PER_PIVOT, MIN_PIVOTS), MAX_PIVOTS)
     drawn = offering.orderBy(F.xxhash64("id")).limit(count).toArrow()["vector"].combine_chunks()
     pivots = sphere.points(drawn, as_queries=False)
-    queries, candidates = _in_cells(asking, sphere, pivots, True), _in_cells(offering, sphere, pivots, False)
+    queries, candidates = _in_cells(asking, sphere, pivots, True), _in_cells(
+        offering, sphere, pivots, False
+    )
     release(asking, offering)
 
     needed = _needed_by(candidates, _least_distances(queries, candidates, pivots, k))
     grouped = queries.selectExpr("id", "vector", "row", "cell AS group")
-    # However full a group is, both its sides are dealt into lanes, and each pair of lanes is a block.
+    # However full a group is, both its sides are dealt into lanes; each pair of lanes is a block.
     lanes = F.broadcast(
         settle(
             grouped.groupBy("group")
             .agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("query_lanes"))
-            .join(needed.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_CANDIDATES).alias("data_lanes")), "group")
+            .join(
+                needed.groupBy("group").agg(
+                    F.ceil(F.count("*") / BLOCK_CANDIDATES).alias("data_lanes")
+                ),
+                "group",
+            )
         )
     )
 
@@ -180,7 +203,9 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
         )
         return dealt.groupBy("group", "query_lane", "data_lane")
 
-    both = in_blocks(grouped, "query_lane", "data_lane").cogroup(in_blocks(needed, "data_lane", "query_lane"))
+    both = in_blocks(grouped, "query_lane", "data_lane").cogroup(
+        in_blocks(needed, "data_lane", "query_lane")
+    )
     best = both.applyInArrow(
         lambda left, right: _best_of_block(left, right, sphere, k),
         "query_id bigint, vec_id bigint, score bigint",

@@ -1,4 +1,4 @@
-"""Best-fit packing (Ding and others, 2024), planned on a histogram of lengths (Krell and others, 2021).
+"""Best-fit packing (Ding and others, 2024), planned on a histogram of lengths.
 
 The plan only sees how many pieces have each length, so its size depends on the capacity and not on
 the corpus. Pieces then take the planned slots by their rank among the pieces of their length.
@@ -61,7 +61,9 @@ def pack(pieces: DataFrame, capacity: int, order: Sequence[str] = ("doc_id", "pi
     if 0 in histogram:
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {capacity}")
     schema = pa.schema(dict.fromkeys(Slots._fields, pa.int64()))
-    plan = pa.Table.from_pylist([slots._asdict() for slots in plan_slots(histogram, capacity)], schema)
+    plan = pa.Table.from_pylist(
+        [slots._asdict() for slots in plan_slots(histogram, capacity)], schema
+    )
     taken = F.expr("row.length = length AND number >= first_rank AND number < first_rank + count")
     return ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(plan)), taken).selectExpr(
         "row.*",

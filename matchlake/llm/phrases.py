@@ -102,7 +102,9 @@ class Parsing:
         for lead in range(1, self.max_lead + 1):
             rows = np.flatnonzero((leads >= lead) & (leads - lead + self.window <= sizes))
             depth = lead + self.trigger_bytes
-            corpus_rank = dictionary.ranks(rows, depth) << 32 | parse.ranks(rows, self.window - depth)
+            corpus_rank = dictionary.ranks(rows, depth) << 32 | parse.ranks(
+                rows, self.window - depth
+            )
             firsts = rows[np.unique(corpus_rank, return_index=True)[1]]
             is_first[firsts, leads[firsts] - lead] = True
         starts, ends = true_runs(is_first.ravel())

@@ -31,7 +31,7 @@ def words(text: Column) -> Column:
 
 
 def build_index(docs: DataFrame, vocabulary: DataFrame | None = None) -> PositionalIndex:
-    """Index every row's ``text``, for all terms or for those in the ``term`` column of a vocabulary.
+    """Index every row's ``text``, for all terms or those in a vocabulary's ``term`` column.
 
     Each input partition becomes one segment that is sorted by term, so even the most frequent term
     is spread over all tasks. ``doc`` numbers the rows, whatever their ``doc_id``.
@@ -57,7 +57,9 @@ def _terms_by_rarity(postings: DataFrame, phrases: DataFrame) -> DataFrame:
 
     Phrases with a term that the index lacks can't occur and are left out.
     """
-    terms = phrases.selectExpr("phrase", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
+    terms = phrases.selectExpr(
+        "phrase", "size(terms) AS length", "posexplode(terms) AS (offset, term)"
+    )
     in_order = Window.partitionBy("phrase").orderBy("count", "offset")
     ranked = terms.join(postings.groupBy("term").count(), "term", "left").withColumns(
         {"rarity": F.row_number().over(in_order), "fewest": F.first("count").over(in_order)}
@@ -85,7 +87,9 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> D
         .where("lists = 3")
         .drop("lists")
     )
-    nearby = index.postings.join(broadcast_if_small(candidates.select("doc").distinct()), "doc", "left_semi")
+    nearby = index.postings.join(
+        broadcast_if_small(candidates.select("doc").distinct()), "doc", "left_semi"
+    )
     expected = (
         candidates.join(broadcast_if_small(terms), "phrase")
         .selectExpr("*", f"explode({shifts}) AS shift")

@@ -1,4 +1,4 @@
-"""A compression classifier: does a text compress better with a dictionary of good or of bad text?"""
+"""A compression classifier: does a dictionary of good or of bad text compress a text better?"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -25,8 +25,12 @@ def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
     """A trained dictionary, or the texts themselves while they fit into one."""
     if sum(map(len, texts)) <= size:
         return b"".join(texts)
-    parts = [text[at : at + _PART_BYTES] for text in texts for at in range(0, len(text), _PART_BYTES)]
-    return zstandard.train_dictionary(size, parts, k=256, d=8, split_point=1.0, level=_LEVEL).as_bytes()
+    parts = [
+        text[at : at + _PART_BYTES] for text in texts for at in range(0, len(text), _PART_BYTES)
+    ]
+    return zstandard.train_dictionary(
+        size, parts, k=256, d=8, split_point=1.0, level=_LEVEL
+    ).as_bytes()
 
 
 def _measures(texts: Sequence[bytes], dictionaries: Sequence[bytes]) -> np.ndarray:
@@ -37,7 +41,9 @@ def _measures(texts: Sequence[bytes], dictionaries: Sequence[bytes]) -> np.ndarr
     sizes = []
     for dictionary in dictionaries:
         data = zstandard.ZstdCompressionDict(dictionary)
-        compressor = zstandard.ZstdCompressor(_LEVEL, data, write_content_size=False, write_dict_id=False)
+        compressor = zstandard.ZstdCompressor(
+            _LEVEL, data, write_content_size=False, write_dict_id=False
+        )
         sizes.append(np.array([len(compressor.compress(text)) for text in texts]))
     bad, good = sizes
     plain = np.array([len(text) for text in texts]) + 1
@@ -51,7 +57,7 @@ class QualityModel(NamedTuple):
     calibration: Calibration
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add or replace ``score``: the probability, from the whole ``text`` alone, that it is good.
+        """Add or replace ``score``: the probability that the whole ``text`` is good.
 
         A null text scores as the empty one. Every row and all other columns are kept.
         """
@@ -70,7 +76,7 @@ def fit_quality(
     max_bytes: int = 12 * 2**20,
     dictionary_bytes: int = 2**18,
 ) -> QualityModel:
-    """Learn from ``labels`` (``doc_id``, and ``label`` 1 for good or 0), as ``labelled_sample`` draws.
+    """Learn from ``labels`` (``doc_id``; ``label`` 1 is good), as ``labelled_sample`` draws.
 
     Each class gives at most ``max_examples`` texts and ``max_bytes``. If a class has too few texts
     to calibrate on, every text scores the smoothed share of good labels.

@@ -33,6 +33,34 @@ URL_RULES = {
     "net/fr/": urls.BLOCK,
 }
 
+# Plain definitions in DuckDB's dialect of the parts of two results that involve no learning.
+URL_RULE_MATCHES_SQL = f"""
+WITH rules(rule, verdict) AS (VALUES {", ".join(map(str, URL_RULES.items()))}),
+parts AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT * FROM parts LEFT JOIN LATERAL (
+    SELECT * FROM rules
+    WHERE ends_with('.' || host, '.' || split_part(rule, '/', 1))
+        AND starts_with(path, rule[strpos(rule, '/'):])
+    ORDER BY length(rule) DESC LIMIT 1
+) ON true
+"""
+
+SECRET_COUNTS_SQL = """
+SELECT doc_id,
+    len(list_filter(regexp_extract_all(text,
+        '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 2),
+        lambda value: length(value) >= 6)) AS n_assign,
+    len(regexp_extract_all(text, 'AKIA[A-Z0-9]{16,}')) AS n_access,
+    len(regexp_extract_all(text, '[0-9a-f]{24,}')) AS n_hex
+FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+"""
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -62,7 +90,10 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     by_rules = f"filter(secrets, s -> s.kind != '{secrets.FORMAT}')"
     return scanned.selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in secrets.RULES),
+        *(
+            f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}"
+            for kind in secrets.RULES
+        ),
         f"sha2({listed(by_rules)}, 256) AS base_sha256",
         f"{listed('secrets')} AS spans",
     )
@@ -82,7 +113,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality by compression, with a third of the labels held out."""
     docs, held_out = read(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(3, 1)
-    labels = read(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
+    labels = read(spark, data_dir, "labels").where(~held_out).selectExpr(
+        "doc_id", "quality AS label"
+    )
     return _predictions(fit_quality(docs, labels).score(docs), held_out)
 
 
@@ -111,7 +144,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page, by the rules or by trees that learned from what the rules decide."""
+    """Allow or block each page, by the rules or by trees that learned from the rules' cases."""
     pages = read(spark, data_dir, "pages").select("page_id", "url")
     return urls.judge_urls(pages, URL_RULES, urls.labelled_by_rules(pages, URL_RULES)).drop("url")
 
@@ -131,7 +164,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in 13-word benchmark windows, and of which items."""
     docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
     return benchmark_overlap(docs, benchmark, window=13, percent=5).selectExpr(
         "doc_id",

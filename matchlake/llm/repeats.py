@@ -31,7 +31,7 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 def _shared_phrases(texts: DataFrame, parsing: Parsing) -> DataFrame:
-    """Per ``doc``, the numbers of the ``phrases`` whose trigger recurs, and which ones are ``hot``."""
+    """Per ``doc``, the numbers of the ``phrases`` whose trigger recurs, and which are ``hot``."""
 
     def triggers(chunk: pa.Array) -> pa.Array:
         whole = chunk.cast(pa.binary()).to_pylist()
@@ -46,7 +46,9 @@ def _shared_phrases(texts: DataFrame, parsing: Parsing) -> DataFrame:
         F.collect_list("phrase").alias("phrases"),
         F.collect_list(F.when(F.col("count") > HOT_TRIGGER, F.col("phrase"))).alias("hot"),
     )
-    shared = settle(parse.groupBy("doc").agg(F.min("row").alias("row")).join(listed, "row").drop("row"))
+    shared = settle(
+        parse.groupBy("doc").agg(F.min("row").alias("row")).join(listed, "row").drop("row")
+    )
     release(parse)
     return shared
 
@@ -57,7 +59,9 @@ def _dictionary(texts: DataFrame, shared: DataFrame, parsing: Parsing) -> DataFr
     def contexts(batches: Batches) -> Batches:
         for batch in blocks(batches, 256):
             found, cut_out = [], []
-            lists = zip(batch["text"].to_pylist(), from_lists(batch["phrases"]), from_lists(batch["hot"]))
+            lists = zip(
+                batch["text"].to_pylist(), from_lists(batch["phrases"]), from_lists(batch["hot"])
+            )
             for row, (text, phrases, hot) in enumerate(lists):
                 cuts = parsing.cuts(text)
                 phrases = phrases[cuts[phrases] + parsing.window <= len(text)]
@@ -65,12 +69,20 @@ def _dictionary(texts: DataFrame, shared: DataFrame, parsing: Parsing) -> DataFr
                 ends = triggers + parsing.window - 1
                 cut_out += [text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
                 prints = parsing.fingerprints(text, triggers)
-                found.append((np.full(len(starts), row), starts, prints, triggers - starts, np.isin(phrases, hot)))
+                found.append(
+                    (
+                        np.full(len(starts), row),
+                        starts,
+                        prints,
+                        triggers - starts,
+                        np.isin(phrases, hot),
+                    )
+                )
             rows, *fields = map(np.concatenate, zip(*found))
             columns = [batch["doc"].take(rows), *fields, pa.array(cut_out, pa.binary())]
             yield pa.record_batch(columns, ["doc", "start", "trigger", "lead", "hot", "context"])
 
-    schema = f"doc {DOC_TYPE}, start bigint, trigger bigint, lead bigint, hot boolean, context binary"
+    schema = f"doc {DOC_TYPE}, start long, trigger long, lead long, hot boolean, context binary"
     occurrences = texts.join(shared, "doc").mapInArrow(contexts, schema)
     earliest = F.min(F.struct("doc", "start")).alias("first")
     return settle(occurrences.groupBy("trigger", "lead", "hot", "context").agg(earliest))
@@ -90,16 +102,20 @@ def _whole_triggers(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _first_windows(dictionary: DataFrame, parsing: Parsing) -> DataFrame:
-    """Per ``doc``, the runs of starts in shared phrases at which a window occurs for the first time."""
+    """Per ``doc``, the runs of starts in shared phrases at which a window first occurs."""
 
     def in_corpus_order(batches: Batches) -> Batches:
         for batch in _whole_triggers(batches):
             rows, starts, ends = parsing.first_windows(batch["context"], batch["lead"].to_numpy())
             base = batch["start"].to_numpy()[rows]
-            yield pa.record_batch({"doc": batch["doc"].take(rows), "start": base + starts, "end": base + ends})
+            yield pa.record_batch(
+                {"doc": batch["doc"].take(rows), "start": base + starts, "end": base + ends}
+            )
 
     entries = dictionary.select("trigger", "lead", "hot", "context", "first.*")
-    together = entries.where("NOT hot").repartition("trigger").sortWithinPartitions("trigger", "doc", "start")
+    together = entries.where("NOT hot").repartition("trigger").sortWithinPartitions(
+        "trigger", "doc", "start"
+    )
     ordered = together.mapInArrow(in_corpus_order, f"doc {DOC_TYPE}, start bigint, end bigint")
     steps = f"explode(sequence(0, least(lead - 1, length(context) - {parsing.window}))) AS step"
     spread = (
@@ -162,5 +178,7 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
                 }
             )
 
-    schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
-    return texts.join(shared, "doc", "left").join(firsts, "doc", "left").mapInArrow(cut_texts, schema)
+    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+    return texts.join(
+        shared, "doc", "left"
+    ).join(firsts, "doc", "left").mapInArrow(cut_texts, schema)

@@ -54,7 +54,9 @@ def numbered(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     No key is sorted in one task: rows are spread by range, counted where they lie, and shifted by
     the number of the key's rows in earlier partitions. Ties in ``order`` keep their input order.
     """
-    tagged = settle(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("tie")))
+    tagged = settle(
+        rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("tie"))
+    )
     ordering = [*(F.col("row")[name] for name in (key, *order)), "tie"]
     spread = tagged.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
     laid = settle(
@@ -66,7 +68,11 @@ def numbered(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         )
     )
     release(tagged)
-    runs = laid.groupBy("key", "part").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    runs = laid.groupBy("key", "part").agg(
+        F.min("place").alias("first"), F.count("*").alias("size")
+    )
     before = F.sum("size").over(Window.partitionBy("key").orderBy("part")) - F.col("size")
-    shifts = broadcast_if_small(runs.select("key", "part", (before - F.col("first")).alias("shift")))
+    shifts = broadcast_if_small(
+        runs.select("key", "part", (before - F.col("first")).alias("shift"))
+    )
     return laid.join(shifts, ["key", "part"]).selectExpr("row", "place + shift AS number")

@@ -1,4 +1,4 @@
-"""Secrets in text: what fixed rules find, and what fits a format inferred from known credentials."""
+"""Secrets in text: what rules find, and what fits a format inferred from known credentials."""
 
 import re
 from typing import NamedTuple
@@ -22,7 +22,9 @@ class Rule(NamedTuple):
 
 # In the order in which findings with the same start are listed.
 RULES = {
-    "assign": Rule(r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    "assign": Rule(
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6
+    ),
     "access": Rule(r"AKIA[A-Z0-9]+", 20),
     "hex": Rule(r"[0-9a-f]{24,}", 24),
 }
@@ -37,7 +39,9 @@ ORDINARY = "ordinary"
 # What a character costs ordinary text, in log2 probability, where its class was never seen.
 _UNSEEN_BITS = -12.0
 
-_FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "bits": pa.float64()}))
+_FINDINGS = pa.list_(
+    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "bits": pa.float64()})
+)
 _EXAMPLES = pa.list_(pa.struct({"label": pa.string(), "value": pa.string()}))
 
 
@@ -54,11 +58,15 @@ def _matches(texts: pa.Array) -> list[list[tuple[str, int, str]]]:
 
 
 def labelled_by_rules(docs: DataFrame) -> DataFrame:
-    """Examples from a corpus: each rule's matches under its kind, and long plain words as ordinary."""
+    """Examples from a corpus: each rule's matches under its kind, and long words as ordinary."""
 
     def examples(texts: pa.Array) -> pa.Array:
         lists = [
-            [(ORDINARY if kind == FORMAT else kind, value) for kind, _, value in matches if kind != FORMAT or value.isalpha()]
+            [
+                (ORDINARY if kind == FORMAT else kind, value)
+                for kind, _, value in matches
+                if kind != FORMAT or value.isalpha()
+            ]
             for matches in _matches(texts)
         ]
         return pa.array(lists, _EXAMPLES)
@@ -80,10 +88,10 @@ class SecretScanner(NamedTuple):
         return best - self.ordinary.log_likelihood(value, _UNSEEN_BITS)
 
     def scan(self, docs: DataFrame, min_bits: float = 24.0) -> DataFrame:
-        """Add or replace ``secrets``: the ``kind``, ``start``, ``end`` and ``bits`` of each finding.
+        """Add or replace ``secrets``: each finding's ``kind``, ``start``, ``end`` and ``bits``.
 
         Offsets count code points, with the end exclusive. Every rule match is listed. A candidate
-        is added as ``format`` if it scores ``min_bits``, is not a plain word, and reaches beyond the
+        is added as ``format`` if it scores ``min_bits``, is no plain word, and reaches beyond the
         findings before it. A null text has none. Every row and all other columns are kept.
         """
 
@@ -92,18 +100,24 @@ class SecretScanner(NamedTuple):
             for kind, start, value in matches:
                 end, bits = start + len(value), self.bits(value)
                 is_word = value.isalpha() and (value[1:].islower() or value.isupper())
-                if kind != FORMAT or (end > covered and not is_word and bits is not None and bits >= min_bits):
+                if kind != FORMAT or (
+                    end > covered and not is_word and bits is not None and bits >= min_bits
+                ):
                     findings.append((kind, start, end, bits))
                     covered = max(covered, end)
             return findings
 
         fields = "array<struct<kind: string, start: bigint, end: bigint, bits: double>>"
-        findings = map_texts(lambda texts: pa.array(map(judged, _matches(texts)), _FINDINGS), fields)
+        findings = map_texts(
+            lambda texts: pa.array(map(judged, _matches(texts)), _FINDINGS), fields
+        )
         return docs.withColumn("secrets", findings)
 
 
-def learn_formats(examples: DataFrame, max_examples: int = 500, max_length: int = 128) -> SecretScanner:
-    """Infer an automaton per ``label`` from the strings in ``value``; ``ORDINARY`` ones are the foil.
+def learn_formats(
+    examples: DataFrame, max_examples: int = 500, max_length: int = 128
+) -> SecretScanner:
+    """Infer an automaton per ``label`` from its ``value`` strings; ``ORDINARY`` is the foil.
 
     Each label gives at most ``max_examples`` distinct values of up to ``max_length`` characters,
     drawn by hash. Spark counts the prefix trees. Nulls are ignored, and without examples the
@@ -112,7 +126,9 @@ def learn_formats(examples: DataFrame, max_examples: int = 500, max_length: int
     usable = examples.select("label", "value").dropna().where(F.length("value") <= max_length)
     drawn = top_per_key(usable.distinct(), ["label"], [F.xxhash64("value")], max_examples)
     shape = F.translate("value", "".join(CLASS_OF), "".join(CLASS_OF.values()))
-    steps = drawn.select("*", shape.alias("shape"), F.expr("explode(sequence(0, length(value))) AS at"))
+    steps = drawn.select(
+        "*", shape.alias("shape"), F.expr("explode(sequence(0, length(value))) AS at")
+    )
     edges = steps.groupBy("label", F.expr("left(shape, at)"), F.expr("substring(value, at + 1, 1)"))
     trees = {ORDINARY: []}
     for label, *edge in edges.count().collect():
@@ -127,7 +143,10 @@ def redact(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     def masked(done, secret):
         between = F.col("text").substr(done["end"] + 1, secret["start"] - done["end"])
         added = F.when(secret["start"] >= done["end"], F.concat(between, F.lit(mask))).otherwise("")
-        return F.struct(F.concat(done["text"], added).alias("text"), F.greatest(done["end"], secret["end"]).alias("end"))
+        return F.struct(
+            F.concat(done["text"], added).alias("text"),
+            F.greatest(done["end"], secret["end"]).alias("end"),
+        )
 
     def finished(done):
         return F.concat(done["text"], F.substr("text", done["end"] + 1))

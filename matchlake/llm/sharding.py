@@ -26,7 +26,7 @@ def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
 def shard_of(key: Column | str, shards: int) -> Column:
     """The shard from 0 to ``shards - 1`` of a key of any type; all null keys share one.
 
-    With one more shard, a key either stays or moves to the new one, and one in ``shards + 1`` moves.
+    With one more shard, one key in ``shards + 1`` moves to the new one and all others stay.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

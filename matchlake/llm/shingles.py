@@ -58,7 +58,9 @@ class _Columns:
     def entries(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The entries of some columns, as rows and places in ``columns``."""
         counts = self.counts[columns]
-        return self.rows[ranges(self.starts[columns], counts)], np.repeat(np.arange(len(columns)), counts)
+        return self.rows[ranges(self.starts[columns], counts)], np.repeat(
+            np.arange(len(columns)), counts
+        )
 
     def panel(self, columns: np.ndarray) -> np.ndarray:
         """Some columns as a dense matrix."""

@@ -37,7 +37,7 @@ def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> pa.ListArray:
 
 
 class Encoder:
-    """Encodes texts. If the tokenizer drops white space, each distinct word is only encoded once."""
+    """Encodes texts. If the tokenizer drops white space, each distinct word is encoded once."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -59,9 +59,13 @@ class Encoder:
         places[found[known]] = known
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+        calls = (
+            new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL)
+        )
         encoded = [_encode_words(self._tokenizer, call.to_pylist()) for call in calls]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(
+            [self._ids, *encoded]
+        )
         return self._ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,13 +82,15 @@ class Encoder:
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and cut it after every ``capacity`` ids.
 
-    Returns per piece ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, the bytes of
+    Returns per piece ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, as bytes of
     little-endian unsigned 32-bit numbers. A null or empty text is one piece with the end id alone.
     Every row is a document, whatever its id, and other columns are ignored. Only the machine that
     starts the job needs the tokenizer's file.
     """
     # A worker keeps a broadcast value between tasks, and with it the encoder and its words.
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+    shared = docs.sparkSession.sparkContext.broadcast(
+        {"definition": Path(tokenizer_file).read_text("utf-8")}
+    )
 
     def cut(batches: Batches) -> Batches:
         if "encoder" not in shared.value:
@@ -110,4 +116,6 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                 done += len(texts)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.expr("ifnull(text, '') AS text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(
+        cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    )

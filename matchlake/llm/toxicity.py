@@ -99,7 +99,9 @@ def _space(docs: DataFrame, markers: pa.Array) -> _Space:
         yield pa.record_batch({"term": np.arange(len(totals)), "texts": totals}).filter(totals > 0)
 
     texts = docs.selectExpr("ifnull(text, '') AS text")
-    partial, totals = texts.mapInArrow(frequencies, "term long, texts long"), [0] * (len(markers) + 1)
+    partial, totals = texts.mapInArrow(
+        frequencies, "term long, texts long"
+    ), [0] * (len(markers) + 1)
     for term, count in partial.groupBy("term").sum("texts").collect():
         totals[term] = count
     idf = 1 + np.log((totals[-1] + 1) / (np.array(totals[:-1]) + 1))
@@ -107,7 +109,7 @@ def _space(docs: DataFrame, markers: pa.Array) -> _Space:
 
 
 class _Examples:
-    """The indexed examples. Those with equal vectors are one neighbour, which has all their votes."""
+    """The indexed examples. Those with equal vectors are one neighbour with all their votes."""
 
     def __init__(self, examples: DataFrame, space: _Space, k: int):
         def entries(texts: pa.Array) -> pa.Array:
@@ -116,15 +118,23 @@ class _Examples:
             return pa.StructArray.from_arrays(lists, ["terms", "weights"])
 
         vector = map_texts(entries, "terms array<bigint>, weights array<double>").alias("vector")
-        tally = F.min("doc_id").alias("id"), F.count("*").alias("texts"), F.avg("label").alias("toxic")
+        tally = F.min(
+            "doc_id"
+        ).alias("id"), F.count("*").alias("texts"), F.avg("label").alias("toxic")
         distinct = examples.select("doc_id", "label", vector).groupBy("vector").agg(*tally)
         # The last weight falls with the density of markers; blocks in that order have tight bounds.
-        ordered = distinct.selectExpr("vector.*", "id", "texts", "toxic", "try_element_at(vector.weights, -1) AS plain")
+        ordered = distinct.selectExpr(
+            "vector.*", "id", "texts", "toxic", "try_element_at(vector.weights, -1) AS plain"
+        )
         table = ordered.toArrow().sort_by([("plain", "ascending"), ("id", "ascending")])
         terms, weights = table["terms"].combine_chunks(), table["weights"].combine_chunks()
         fields = pc.list_parent_indices(terms), terms.flatten(), weights.flatten()
-        self.index = BlockMaxIndex(Vectors(len(table), *(each.to_numpy() for each in fields)), len(space.idf))
-        self.ids, self.texts, self.toxic = (table[name].to_numpy() for name in ("id", "texts", "toxic"))
+        self.index = BlockMaxIndex(
+            Vectors(len(table), *(each.to_numpy() for each in fields)), len(space.idf)
+        )
+        self.ids, self.texts, self.toxic = (
+            table[name].to_numpy() for name in ("id", "texts", "toxic")
+        )
         self.space, self.k = space, k
 
     def consult(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
@@ -134,13 +144,20 @@ class _Examples:
         rows, places = np.nonzero(nearest >= 0)
         nearest, cosines = nearest[rows, places], np.minimum(cosines[rows, places], 1)
         weights = self.texts[nearest] / (1 - cosines + _NEAREST_DISTANCE)
-        toxic, cast = (np.bincount(rows, each, len(texts)) for each in (weights * self.toxic[nearest], weights))
+        toxic, cast = (
+            np.bincount(rows, each, len(texts)) for each in (weights * self.toxic[nearest], weights)
+        )
         neighbours = pa.StructArray.from_arrays(
-            [self.ids[nearest].astype(np.int64), cosines, self.toxic[nearest]], ["doc_id", "cosine", "toxic"]
+            [self.ids[nearest].astype(np.int64), cosines, self.toxic[nearest]],
+            ["doc_id", "cosine", "toxic"]
         )
         marked = vectors.terms < len(self.space.markers)
-        markers = lists_by_owner(vectors.rows[marked], self.space.markers.take(vectors.terms[marked]), len(texts))
-        return toxic / np.where(cast > 0, cast, 1), lists_by_owner(rows, neighbours, len(texts)), markers
+        markers = lists_by_owner(
+            vectors.rows[marked], self.space.markers.take(vectors.terms[marked]), len(texts)
+        )
+        return toxic / np.where(cast > 0, cast, 1), lists_by_owner(
+            rows, neighbours, len(texts)
+        ), markers
 
 
 class ToxicityModel(NamedTuple):
@@ -150,7 +167,7 @@ class ToxicityModel(NamedTuple):
     calibration: Calibration
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add or replace ``score``, the probability that the whole ``text`` is toxic, and its evidence.
+        """Add or replace ``score``, the probability that ``text`` is toxic, and its evidence.
 
         That is the ``neighbours`` (``doc_id``, ``cosine`` and ``toxic`` share, nearest first) and
         the ``markers`` in the text. A null or empty text has neither, and so no toxic vote. Every
@@ -162,8 +179,12 @@ class ToxicityModel(NamedTuple):
             scores = self.calibration.probability(votes[:, None])
             return pa.StructArray.from_arrays([scores, *evidence], names)
 
-        names, neighbour = ["score", "neighbours", "markers"], "doc_id: long, cosine: double, toxic: double"
-        verdict = map_texts(judge, f"score double, neighbours array<struct<{neighbour}>>, markers array<string>")
+        names, neighbour = [
+            "score", "neighbours", "markers"
+        ], "doc_id: long, cosine: double, toxic: double"
+        verdict = map_texts(
+            judge, f"score double, neighbours array<struct<{neighbour}>>, markers array<string>"
+        )
         judged = docs.drop(*names).select(F.struct("*").alias("row"), verdict.alias("verdict"))
         return judged.select("row.*", "verdict.*")
 
@@ -181,7 +202,7 @@ def fit_toxicity(
     max_bytes: int = 32 * 2**20,
     max_markers: int = 4096,
 ) -> ToxicityModel:
-    """Learn from ``labels`` (``doc_id``, and ``label`` 1 for toxic or 0), as ``labelled_sample`` draws.
+    """Learn from ``labels`` (``doc_id``; ``label`` 1 is toxic), as ``labelled_sample`` draws.
 
     Each class gives at most ``max_examples`` texts and ``max_bytes``, which bounds the index that
     every task holds. Document frequencies are counted over all ``docs``. If a class has too few
@@ -192,7 +213,9 @@ def fit_toxicity(
     indexed = sample.texts.where(~is_spare)
     examples = _Examples(indexed, _space(docs, _markers(indexed, max_markers)), k)
     vote = map_texts(lambda texts: pa.array(examples.consult(texts)[0]), "double").alias("vote")
-    spare = sample.texts.where(is_spare).select(vote, "label").toArrow().sort_by([("vote", "ascending"), ("label", "ascending")])
+    spare = sample.texts.where(is_spare).select(vote, "label").toArrow().sort_by(
+        [("vote", "ascending"), ("label", "ascending")]
+    )
     release(sample.texts)
     votes, classes = spare["vote"].to_numpy()[:, None], spare["label"].to_numpy()
     return ToxicityModel(examples, calibrate(votes, classes, sample.share_of_ones))

@@ -31,7 +31,8 @@ class Tree:
         if node not in self.splits:
             return leaf(node)
         feature, cut = self.splits[node]
-        return f"if({feature} <= {cut!r}D, {self.sql(leaf, 2 * node)}, {self.sql(leaf, 2 * node + 1)})"
+        lower, upper = self.sql(leaf, 2 * node), self.sql(leaf, 2 * node + 1)
+        return f"if({feature} <= {cut!r}D, {lower}, {upper})"
 
 
 @dataclass
@@ -53,10 +54,14 @@ def _binned(examples: DataFrame, features: Sequence[str], bins: int) -> DataFram
     quantiles = examples.agg(*(F.percentile(name, shares) for name in features)).first()
 
     def rounded(name: str, cuts: list[float] | None) -> str:
-        steps = "".join(f"WHEN {name} <= {cut!r}D THEN {cut!r}D " for cut in sorted(set(cuts or [0.0])))
+        steps = "".join(
+            f"WHEN {name} <= {cut!r}D THEN {cut!r}D " for cut in sorted(set(cuts or [0.0]))
+        )
         return f"CASE {steps}ELSE double('inf') END AS {name}"
 
-    return examples.selectExpr("label", *map(rounded, features, quantiles)).groupBy("label", *features).count()
+    return examples.selectExpr(
+        "label", *map(rounded, features, quantiles)
+    ).groupBy("label", *features).count()
 
 
 def _strength(gradient: float, curvature: float) -> float:
@@ -79,9 +84,13 @@ def _grow(residuals: DataFrame, features: Sequence[str], depth: int, rate: float
     tree, cuts = Tree(), f"posexplode(array({', '.join(features)})) AS (feature, cut)"
     for level in range(depth):
         placed = residuals.selectExpr("*", f"{tree.sql(str)} AS node").where(f"node >= {2**level}")
-        sums = placed.selectExpr("node", "gradient", "curvature", cuts).groupBy("node", "feature", "cut")
+        sums = placed.selectExpr(
+            "node", "gradient", "curvature", cuts
+        ).groupBy("node", "feature", "cut")
         histograms, options = defaultdict(list), defaultdict(list)
-        for row in sorted(sums.agg(*(F.sum(name).alias(name) for name in ("gradient", "curvature"))).collect()):
+        for row in sorted(
+            sums.agg(*(F.sum(name).alias(name) for name in ("gradient", "curvature"))).collect()
+        ):
             histograms[row.node, row.feature].append(row)
         for (node, feature), bins in histograms.items():
             options[node] += [split for split in _splits(feature, bins) if split[0] >= _MIN_GAIN]
@@ -105,12 +114,16 @@ def fit_trees(
 ) -> BoostedTrees:
     """Fit the 0/1 ``label`` from numeric columns. Without examples the probability is one half."""
     patterns, totals = materialize_measured(
-        _binned(examples, features, bins), ones="ifnull(sum(label * count), 0)", total="ifnull(sum(count), 0)"
+        _binned(examples, features, bins),
+        ones="ifnull(sum(label * count), 0)",
+        total="ifnull(sum(count), 0)"
     )
     model = BoostedTrees(math.log((totals["ones"] + 1) / (totals["total"] - totals["ones"] + 1)))
     for _ in range(rounds):
         residuals = patterns.withColumn("chance", model.probability()).selectExpr(
-            *features, "count * (chance - label) AS gradient", "count * chance * (1 - chance) AS curvature"
+            *features,
+            "count * (chance - label) AS gradient",
+            "count * chance * (1 - chance) AS curvature"
         )
         tree = _grow(residuals, features, depth, rate)
         if not tree.splits:

@@ -36,7 +36,9 @@ def _parsed(rows: DataFrame, *carried: Column | str) -> DataFrame:
     """``url`` (null as empty), ``host``, ``path`` and the host's last label as ``suffix``."""
     url = F.coalesce(F.col("url"), F.lit(""))
     host = ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host")
-    parts = rows.select(*carried, url.alias("url"), host, F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"))
+    parts = rows.select(
+        *carried, url.alias("url"), host, F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path")
+    )
     return parts.withColumn("suffix", F.substring_index("host", ".", -1))
 
 
@@ -60,7 +62,9 @@ def labelled_by_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 def _suffix_statistics(urls: DataFrame, labelled: DataFrame) -> DataFrame:
     """How common each suffix is among all URLs, and how often its labelled URLs are blocked."""
     counts = F.count("*").alias("suffix_urls"), F.count_distinct("host").alias("suffix_hosts")
-    rates = labelled.groupBy("suffix").agg(F.expr("(sum(label) + 1) / (count(*) + 2) AS suffix_block_rate"))
+    rates = labelled.groupBy("suffix").agg(
+        F.expr("(sum(label) + 1) / (count(*) + 2) AS suffix_block_rate")
+    )
     return materialize(urls.groupBy("suffix").agg(*counts).join(rates, "suffix", "full"))
 
 
@@ -86,8 +90,14 @@ def judge_urls(
     along unless a new one replaces them, and an empty table gives an empty one.
     """
     added = ["host", "path", "rule", "verdict", "block_score"]
-    urls = _parsed(pages.drop(*added), F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
-    known = materialize(_parsed(labelled.where("label IN (0, 1)").select("url", "label").distinct(), "label"))
+    urls = _parsed(
+        pages.drop(*added),
+        F.struct("*").alias("row"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    known = materialize(
+        _parsed(labelled.where("label IN (0, 1)").select("url", "label").distinct(), "label")
+    )
     suffixes = _suffix_statistics(_parsed(pages), known)
     drawn = known.orderBy(F.xxhash64("url", "label")).limit(max_examples)
     features = [*LEXICAL_FEATURES, *SUFFIX_FEATURES]
