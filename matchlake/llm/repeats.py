@@ -40,7 +40,8 @@ def _shared_phrases(texts: DataFrame, parsing: Parsing) -> DataFrame:
     parsed = texts.select("doc", map_texts(triggers, "array<bigint>").alias("triggers"))
     parse = settle(parsed.withColumn("row", F.monotonically_increasing_id()))
     phrases = parse.select("row", F.posexplode("triggers").alias("phrase", "trigger"))
-    recurring = phrases.groupBy("trigger").count().where("count > 1")
+    # As a written table, this side is shuffled too, which lets Spark split a hot trigger's join.
+    recurring = settle(phrases.groupBy("trigger").count().where("count > 1"))
     by_row = phrases.join(recurring, "trigger").groupBy("row")
     listed = by_row.agg(
         F.collect_list("phrase").alias("phrases"),
@@ -49,7 +50,7 @@ def _shared_phrases(texts: DataFrame, parsing: Parsing) -> DataFrame:
     shared = settle(
         parse.groupBy("doc").agg(F.min("row").alias("row")).join(listed, "row").drop("row")
     )
-    release(parse)
+    release(parse, recurring)
     return shared
 
 
@@ -83,9 +84,11 @@ def _dictionary(texts: DataFrame, shared: DataFrame, parsing: Parsing) -> DataFr
             yield pa.record_batch(columns, ["doc", "start", "trigger", "lead", "hot", "context"])
 
     schema = f"doc {DOC_TYPE}, start long, trigger long, lead long, hot boolean, context binary"
-    occurrences = texts.join(shared, "doc").mapInArrow(contexts, schema)
+    occurrences = settle(texts.join(shared, "doc").mapInArrow(contexts, schema))
     earliest = F.min(F.struct("doc", "start")).alias("first")
-    return settle(occurrences.groupBy("trigger", "lead", "hot", "context").agg(earliest))
+    dictionary = settle(occurrences.groupBy("trigger", "lead", "hot", "context").agg(earliest))
+    release(occurrences)
+    return dictionary
 
 
 def _whole_triggers(batches: Batches) -> Iterator[pa.RecordBatch]:

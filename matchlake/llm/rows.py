@@ -10,7 +10,10 @@ from matchlake.operators.reuse import broadcast_if_small, materialize, release
 
 DOC_TYPE = "struct<unnamed: boolean, id: bigint, text_hash: bigint>"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def doc_key() -> Column:
@@ -35,17 +38,19 @@ def ascii_lower(text: Column) -> Column:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """``materialize``, and have Spark drop the step's shuffle files as soon as it is written.
+    """``materialize`` compactly, and have Spark drop the step's shuffle files once it is written.
 
     A job of several large steps then needs the disk of its largest step instead of their sum.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _SPARING_DISK}
     try:
+        for name, value in _SPARING_DISK.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def numbered(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
