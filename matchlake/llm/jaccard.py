@@ -24,7 +24,7 @@ from matchlake.llm.rows import doc_key, keyed_texts, settle
 from matchlake.llm.shingles import overlap_counts, shingle_sets
 from matchlake.operators.graphs import connected_components
 from matchlake.operators.lookups import with_lookups
-from matchlake.operators.reuse import release
+from matchlake.operators.reuse import broadcast_if_small, release
 
 # A strip holds about this many shingles. Each row counts for some more, which bounds the rows too.
 STRIP_WEIGHT = 2**19
@@ -85,7 +85,8 @@ def _diagonal_blocks(sets: DataFrame) -> DataFrame:
     ``meetings - 1`` fullest columns. That is where boilerplate and common phrases go.
     """
     entries = sets.select("node", "meetings", F.explode("prefix").alias("shingle"))
-    columns = entries.groupBy("shingle").count().where("count > 1")
+    # As a written table, this side is shuffled too, which lets Spark split a hot shingle's join.
+    columns = settle(entries.groupBy("shingle").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared")
     rarest = settle(
         entries.join(columns, "shingle")
@@ -96,9 +97,9 @@ def _diagonal_blocks(sets: DataFrame) -> DataFrame:
             "node", "explode(slice(shared.shingle, 1, size(shared) - meetings + 1)) AS shingle"
         )
     )
-    hubs = rarest.groupBy("shingle").agg(F.min("node").alias("b"))
+    hubs = broadcast_if_small(rarest.groupBy("shingle").agg(F.min("node").alias("b")))
     blocks = connected_components(rarest.join(hubs, "shingle").selectExpr("node AS a", "b"))
-    release(rarest)
+    release(columns, rarest, hubs)
     return blocks.withColumnRenamed("label", "block")
 
 
@@ -117,7 +118,7 @@ def _tile_memberships(sets: DataFrame, blocks: DataFrame, percent: int) -> DataF
     lanes = "transform(sequence(0, lanes - 1), lane -> struct(near AS band, lane AS lane))"
     return (
         members.selectExpr("*", "explode(array(band - 1, band, band + 1)) AS near")
-        .join(bands, ["block", "near"])
+        .join(broadcast_if_small(bands), ["block", "near"])
         .where(f"100 * size >= {percent} * smallest AND 100 * largest >= {percent} * size")
         .groupBy("doc", "node", "copies", "block", "band")
         .agg(F.expr(f"{own_lane} AS lane"), F.expr(f"flatten(collect_list({lanes})) AS partners"))
