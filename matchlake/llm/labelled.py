@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.operators.keys import top_per_key
+from matchlake.operators.keys import top_rows
+from matchlake.operators.merge import union_all
 from matchlake.operators.reuse import materialize, materialize_measured, release
 
 _RIDGE = 1e-3
@@ -20,6 +21,13 @@ class Sample(NamedTuple):
     share_of_ones: float
 
 
+def _draw(keys: DataFrame, label: int, max_examples: int, max_bytes: int) -> DataFrame:
+    """One class's first texts by hash, as far as both bounds allow."""
+    drawn = top_rows(keys.where(f"label = {label} AND size <= {max_bytes}"), ["hash"], max_examples)
+    filled = drawn.withColumn("filled", F.sum("size").over(Window.orderBy("place")))
+    return filled.where(F.col("filled") <= max_bytes)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int
 ) -> Sample:
@@ -41,11 +49,7 @@ def labelled_sample(
         ).where("label = other"),
         share="(ifnull(sum(label), 0) + 1) / (count(*) + 2)",
     )
-    drawn = top_per_key(
-        by_text.where(F.col("size") <= max_bytes), ["label"], ["hash"], max_examples
-    )
-    filled = F.sum("size").over(Window.partitionBy("label").orderBy("place"))
-    chosen = drawn.withColumn("filled", filled).where(F.col("filled") <= max_bytes)
+    chosen = union_all(_draw(by_text, label, max_examples, max_bytes) for label in (0, 1))
     found = texts.join(F.broadcast(chosen), ["doc_id", "hash"])
     sample = materialize(found.select("doc_id", "label", "place", "text").distinct())
     release(by_text)
