@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.postings import build_index, find_phrases, words
 from matchlake.llm.rows import doc_key, settle
-from matchlake.operators.reuse import broadcast_if_small
+from matchlake.operators.reuse import broadcast_if_small, release
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -39,6 +39,7 @@ def benchmark_overlap(
     keyed = docs.select(doc_key().alias("doc_id"), "text")
     index = build_index(keyed, phrases.select(F.explode("terms").alias("term")))
     matches = settle(find_phrases(index, phrases, slop))
+    release(index.postings)
 
     hit_words = matches.select("doc", F.explode("positions")).distinct()
     hits = hit_words.groupBy("doc").agg(F.count("*").alias("n_hit"))

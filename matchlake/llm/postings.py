@@ -46,10 +46,8 @@ def build_index(docs: DataFrame, vocabulary: DataFrame | None = None) -> Positio
     at_end = F.col("term") == _END
     rows = tokens.withColumn("doc_id", F.when(at_end, F.col("doc_id")))
     stored = settle(rows.sortWithinPartitions("term"))
-    return PositionalIndex(
-        stored.where(~at_end).select("term", "doc", "position"),
-        stored.where(at_end).selectExpr("doc", "doc_id", "CAST(position AS bigint) AS n_words"),
-    )
+    ends = stored.where(at_end).selectExpr("doc", "doc_id", "bigint(position) AS n_words")
+    return PositionalIndex(stored, settle(ends))
 
 
 def _terms_by_rarity(postings: DataFrame, phrases: DataFrame) -> DataFrame:

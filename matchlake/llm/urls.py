@@ -43,7 +43,7 @@ def _parsed(rows: DataFrame, *carried: Column | str) -> DataFrame:
 
 
 def _longest_rule(rules: Mapping[str, str]) -> Column:
-    """The ``rule`` that fits ``host`` and ``path`` with its ``verdict``; at equal length, a block."""
+    """The ``rule`` that fits ``host`` and ``path`` and its ``verdict``; in a tie, a block."""
     fits = []
     for rule, verdict in sorted(rules.items(), key=lambda pair: (-len(pair[0]), pair[1] != BLOCK)):
         host, slash, path = rule.partition("/")
@@ -68,9 +68,9 @@ def _suffix_statistics(urls: DataFrame, labelled: DataFrame) -> DataFrame:
     return materialize(urls.groupBy("suffix").agg(*counts).join(rates, "suffix", "full"))
 
 
-def _with_features(urls: DataFrame, suffixes: DataFrame, row_key: str) -> DataFrame:
+def _with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
     unseen = {"suffix_urls": 0, "suffix_hosts": 0, "suffix_block_rate": 0.5}
-    joined = with_lookups(urls, [row_key], {"suffix": suffixes}).fillna(unseen)
+    joined = with_lookups(urls, ["url"], {"suffix": suffixes}).fillna(unseen)
     return joined.selectExpr("*", *(f"{sql} AS {name}" for name, sql in LEXICAL_FEATURES.items()))
 
 
@@ -79,8 +79,8 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` to each row with a ``url``.
 
-    ``rules`` maps ``host/path`` to allow or block. A rule fits its host and all subdomains where the
-    path starts with its own, and the longest one decides. Any other URL is blocked if the trees'
+    ``rules`` maps ``host/path`` to allow or block. A rule fits its host and all subdomains where
+    the path starts with its own, and the longest one decides. Any other URL is blocked if the trees'
     ``block_score`` is above one half. They learn from ``labelled`` (``url``, and ``label`` 1 for
     block or 0), of which ``max_examples`` distinct rows are drawn by hash; the suffix statistics
     cover all rows. Without labels, nothing is blocked but by rules.
@@ -90,22 +90,18 @@ def judge_urls(
     along unless a new one replaces them, and an empty table gives an empty one.
     """
     added = ["host", "path", "rule", "verdict", "block_score"]
-    urls = _parsed(
-        pages.drop(*added),
-        F.struct("*").alias("row"),
-        F.monotonically_increasing_id().alias("place"),
-    )
+    urls = _parsed(pages.drop(*added), F.struct("*").alias("row"))
     known = materialize(
         _parsed(labelled.where("label IN (0, 1)").select("url", "label").distinct(), "label")
     )
     suffixes = _suffix_statistics(_parsed(pages), known)
     drawn = known.orderBy(F.xxhash64("url", "label")).limit(max_examples)
     features = [*LEXICAL_FEATURES, *SUFFIX_FEATURES]
-    examples = materialize(_with_features(drawn, suffixes, "url").select("label", *features))
+    examples = materialize(_with_features(drawn, suffixes).select("label", *features))
     model = fit_trees(examples, features)
     release(known, examples)
 
-    judged = _with_features(urls, suffixes, "place").withColumns(
+    judged = _with_features(urls, suffixes).withColumns(
         {"fit": _longest_rule(rules), "block_score": model.probability()}
     )
     verdict = f"ifnull(fit.verdict, if(block_score > 0.5, '{BLOCK}', '{ALLOW}')) AS verdict"
