@@ -7,6 +7,8 @@
 3. A block is cut into strips of similar size and bounded weight. Two strips whose sizes allow a
    link form a tile, in which one task accumulates the exact overlap counts.
 4. A tile returns a spanning forest and link counts, never its pairs.
+5. A block of many strips is first multiplied with a few of them. The rows which that connects need
+   no tiles among themselves, so a huge family of near copies costs linear time.
 """
 
 import math
@@ -30,6 +32,10 @@ from matchlake.operators.reuse import broadcast_if_small, release
 STRIP_WEIGHT = 2**19
 _ROW_WEIGHT = 384
 
+# How many strips of each size all rows of a block are multiplied with at first.
+FIRST_LANES = 8
+_ALL_LANES = 2**62
+
 
 @dataclass(frozen=True)
 class _Bounds:
@@ -103,26 +109,33 @@ def _diagonal_blocks(sets: DataFrame) -> DataFrame:
     return blocks.withColumnRenamed("label", "block")
 
 
-def _tile_memberships(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
-    """Each row of a block with its own ``strip`` and the ``partners`` that may hold its links."""
+def _with_partners(members: DataFrame, percent: int, first_lanes: int) -> DataFrame:
+    """Each row of a block with its own ``strip`` and the ``partners`` that may hold its links.
+
+    Rows of a band of sizes are dealt into lanes. Two strips are only partners if one is among the
+    ``first_lanes``, and if they aren't both of rows that are ``joined`` already.
+    """
     # Bands are a little wider than the ratio of linked sizes, so links span two bands at most.
-    band = F.floor(F.log("size") / math.log(100 / percent + 0.01))
-    rows = sets.select("node", "doc", "size", "copies", band.alias("band"))
-    members = settle(rows.join(blocks, "node"))
-    bands = members.groupBy("block", F.col("band").alias("near")).agg(
-        F.ceil(F.sum(F.col("size") + _ROW_WEIGHT) / STRIP_WEIGHT).alias("lanes"),
-        F.min("size").alias("smallest"),
-        F.max("size").alias("largest"),
+    members = members.withColumn("band", F.floor(F.log("size") / math.log(100 / percent + 0.01)))
+    bands = broadcast_if_small(
+        members.groupBy("block", "band", "joined").agg(
+            F.ceil(F.sum(F.col("size") + _ROW_WEIGHT) / STRIP_WEIGHT).alias("lanes"),
+            F.min("size").alias("smallest"),
+            F.max("size").alias("largest"),
+        )
     )
-    own_lane = "max(if(near = band, pmod(xxhash64(node), lanes), NULL))"
-    lanes = "transform(sequence(0, lanes - 1), lane -> struct(near AS band, lane AS lane))"
-    return (
-        members.selectExpr("*", "explode(array(band - 1, band, band + 1)) AS near")
-        .join(broadcast_if_small(bands), ["block", "near"])
+    row = ["doc", "node", "size", "copies", "block"]
+    strip = "struct(band, joined, pmod(xxhash64(node), lanes) AS lane) AS strip"
+    lanes = f"sequence(0, if(strip.lane < {first_lanes}, lanes, least(lanes, {first_lanes})) - 1)"
+    strips = f"transform({lanes}, lane -> struct(band, joined, lane AS lane))"
+    return settle(
+        members.join(bands, ["block", "band", "joined"])
+        .selectExpr(*row, strip, "explode(array(band - 1, band, band + 1)) AS band")
+        .join(bands, ["block", "band"])
         .where(f"100 * size >= {percent} * smallest AND 100 * largest >= {percent} * size")
-        .groupBy("doc", "node", "copies", "block", "band")
-        .agg(F.expr(f"{own_lane} AS lane"), F.expr(f"flatten(collect_list({lanes})) AS partners"))
-        .selectExpr("doc", "node", "copies", "block", "struct(band, lane) AS strip", "partners")
+        .where("NOT (joined AND strip.joined)")
+        .groupBy(*row, "strip")
+        .agg(F.expr(f"flatten(collect_list({strips})) AS partners"))
     )
 
 
@@ -167,14 +180,40 @@ def _tile_links(texts: DataFrame, members: DataFrame, width: int, percent: int)
     )
 
 
-def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("node AS a", "leader AS b"))
+
+
+def _block_links(
+    texts: DataFrame, members: DataFrame, width: int, percent: int, first_lanes: int
+) -> DataFrame:
+    """``_tile_links`` of enough tiles to connect all linked rows of every block."""
+    tiled = _with_partners(members.withColumn("joined", F.lit(False)), percent, first_lanes)
+    links = _tile_links(texts, tiled, width, percent)
+    rest = tiled.where(F.col("strip.lane") >= first_lanes).select(members.columns)
+    if rest.isEmpty():
+        return links
+    rest = settle(rest.join(_components(links), "node", "left"))
+    sizes = rest.groupBy("block", "label").agg(F.count("label").alias("rows"))
+    largest = broadcast_if_small(
+        sizes.groupBy("block").agg(F.max_by("label", "rows").alias("main"))
+    )
+    marked = rest.join(largest, "block").withColumn("joined", F.expr("(label = main) IS TRUE"))
+    tiled = _with_partners(marked, percent, _ALL_LANES)
+    return links if tiled.isEmpty() else links.union(_tile_links(texts, tiled, width, percent))
+
+
+def jaccard_classes(
+    docs: DataFrame, width: int = 5, percent: int = 80, count_links: bool = False
+) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Words are split at ASCII white space with A to Z in lower case. A text of fewer than ``width``
     words is one shingle; a null or blank one has none and links with nothing. Returns per row its
     ``doc`` key (see ``doc_key``), ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
-    reachable by links, its own included), ``n_links`` (other rows linked directly) and
-    ``is_first``, which is true for the smallest ``doc`` of each component.
+    reachable by links, its own included) and ``is_first``, which is true for the smallest ``doc``
+    of each component. ``count_links`` adds ``n_links``, the other rows linked directly; that takes
+    every tile of a block, and so time that is quadratic in a family's distinct texts.
 
     Repeated rows are linked copies. A null id links like any other but names no component. Other
     columns are ignored, and an empty table gives an empty one.
@@ -185,14 +224,13 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     profiles = _profiles(texts, width, _Bounds(percent))
     rows, sets = settle(profiles.select("node", "doc", "size", "digest")), _distinct_sets(profiles)
     release(profiles)
-    members = _tile_memberships(sets, _diagonal_blocks(sets), percent)
-    links = _tile_links(texts, members, width, percent)
+    in_blocks = sets.select("node", "doc", "size", "copies").join(_diagonal_blocks(sets), "node")
+    first_lanes = _ALL_LANES if count_links else FIRST_LANES
+    links = _block_links(texts, settle(in_blocks), width, percent, first_lanes)
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = settle(
-        sets.join(
-            connected_components(links.selectExpr("node AS a", "leader AS b")), "node", "left"
-        )
+        sets.join(_components(links), "node", "left")
         .join(degrees, "node", "left")
         .selectExpr(
             "digest",
@@ -211,8 +249,8 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "doc.id AS doc_id",
         "size AS n_shingles",
         "ifnull(first, doc).id AS component_id",
-        "ifnull(links, 0) AS n_links",
         "ifnull(first, doc) = doc AS is_first",
+        *(["ifnull(links, 0) AS n_links"] if count_links else []),
     )
 
 

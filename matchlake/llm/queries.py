@@ -122,7 +122,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component under a similarity of 0.85 between four-word shingles."""
     classes = jaccard_classes(read(spark, data_dir, "documents"), width=4, percent=85)
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    return classes.select("doc_id", "n_shingles", "component_id")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def test_families_chains_and_odd_rows(spark, monkeypatch, strip_weight):
     rows += [(300, " ".join(counted)), (301, " ".join(counted[:88])), (302, " ".join(counted[16:]))]
     rows += [(310, "Two  WORDS"), (311, "two\nwords "), (312, "two"), (313, "É a"), (314, "é a")]
     rows += [(320, prose(9006, 80)), (320, prose(4, 40)), *odd_rows()]
-    classes = jaccard.jaccard_classes(documents(spark, rows), 4, 85)
+    classes = jaccard.jaccard_classes(documents(spark, rows), 4, 85, count_links=True)
     assert bag(classes, *COLUMNS) == brute_force(rows, 4, 85)
 
 
@@ -53,10 +53,30 @@ def test_other_parameters_on_few_words(spark, width, percent):
     rng = random.Random(width)
     letters = "abcdefghijklmnopqrstuvwx"[: 24 // width**2]
     rows = [(i, " ".join(rng.choices(letters, k=rng.randint(0, 25)))) for i in range(300)]
-    classes = jaccard.jaccard_classes(documents(spark, rows), width, percent)
+    classes = jaccard.jaccard_classes(documents(spark, rows), width, percent, count_links=True)
     assert bag(classes, *COLUMNS) == brute_force(rows, width, percent)
 
 
+def test_a_huge_family_takes_few_tiles_and_loses_no_link(spark, monkeypatch):
+    shipped, tile_links = [], jaccard._tile_links
+
+    def counted(texts, tiled, *parameters):
+        shipped.append(tiled.selectExpr("explode(partners)").count())
+        return tile_links(texts, tiled, *parameters)
+
+    monkeypatch.setattr(jaccard, "_tile_links", counted)
+    monkeypatch.setattr(jaccard, "STRIP_WEIGHT", 4000)
+    monkeypatch.setattr(jaccard, "FIRST_LANES", 1)
+    # Each of the last texts only links with the one or two before it.
+    texts = [edited(prose(1, 200), seed, 1) for seed in range(1000)]
+    for seed in range(8):
+        texts.append(edited(texts[-1], 2000 + seed, 3))
+    rows = list(enumerate(texts))
+    classes = jaccard.jaccard_classes(documents(spark, rows), 4, 85)
+    assert bag(classes, "component_id") == {(0,): len(rows)}
+    assert len(shipped) == 2 and sum(shipped) < 10 * len(rows)
+
+
 def test_the_product_adds_up_sparse_and_dense_columns():
     rng = np.random.default_rng(0)
     left, right = ([np.unique(rng.zipf(1.2, 80)) for _ in range(size)] for size in (90, 70))
@@ -79,4 +99,4 @@ def test_an_empty_table(spark):
 def test_the_job_on_sample_data(spark, samples):
     rows = table(f"{samples}/sf0.01", "documents")[["doc_id", "text"]].values.tolist()
     classes = queries.near_duplicate_classes(spark, f"{samples}/sf0.01")
-    assert bag(classes, *COLUMNS) == brute_force(rows, 4, 85)
+    assert bag(classes, "*") == Counter(row[:3] for row in brute_force(rows, 4, 85))
