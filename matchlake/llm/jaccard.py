@@ -231,6 +231,7 @@ def jaccard_classes(
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = settle(
         sets.join(_components(links), "node", "left")
+        .where("label IS NOT NULL OR copies > 1")
         .join(degrees, "node", "left")
         .selectExpr(
             "digest",
