@@ -1,8 +1,8 @@
 """Reports on heroes, their pairings and their items.
 
-Pairings and builds are counted from small sets: a side's distinct heroes can't outnumber the
-game's roster however many rows the match has, and a player holds at most six items. The counts
-are combined in each task, so only one row per distinct pairing or build is shuffled.
+Pairings are counted in tiles, so that even a match of thousands of heroes is spread over tasks, and
+builds from a player's six items. The counts are combined in each task, so only one row per distinct
+pairing or build is shuffled.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +12,8 @@ from matchlake.analytics.questions import MIN_GAMES
 from matchlake.functions.metrics import count_wins, held_items, win_percentage
 from matchlake.functions.rounding import percentage
 from matchlake.operators.keys import restrict_to, top_per_key
-from matchlake.operators.reuse import broadcast_if_small, materialize
+from matchlake.operators.pairs import paired
+from matchlake.operators.reuse import broadcast_if_small, materialize, release
 from matchlake.schemas import ITEM_SLOTS
 
 
@@ -48,38 +49,36 @@ def patch_trends(player_facts: DataFrame, matches: DataFrame, heroes: DataFrame)
     )
 
 
-def _drafts(player_facts: DataFrame, min_games: int) -> DataFrame:
-    """Per decided match, the distinct heroes of the ``winners`` and of the ``losers``.
+def _draft_sides(player_facts: DataFrame, min_games: int) -> DataFrame:
+    """Per side of a decided match: ``win_flag``, and its distinct ``allies`` and ``opponents``.
 
-    An id with fewer than ``min_games`` picks can't be in a pairing with that many, so stray ids
-    are left out before they can swell a side.
+    An id that was on fewer than ``min_games`` sides can't be in a pairing with that many games, so
+    stray ids are left out before they can swell a side.
     """
     hero, won = F.col("hero_id"), F.col("win_flag")
-    picks = player_facts.where((hero > 0) & won.isNotNull())
+    drafted = player_facts.where((hero > 0) & won.isNotNull()).select("match_id", won, hero)
+    picks = materialize(drafted.distinct())
     recurring = picks.groupBy("hero_id").count().where(F.col("count") >= min_games)
-    return (
+    drafts = materialize(
         restrict_to(picks, broadcast_if_small(recurring), "hero_id")
         .groupBy("match_id")
         .agg(
-            F.collect_set(F.when(won, hero)).alias("winners"),
-            F.collect_set(F.when(~won, hero)).alias("losers"),
+            F.collect_list(F.when(won, hero)).alias("winners"),
+            F.collect_list(F.when(~won, hero)).alias("losers"),
         )
     )
-
-
-def _draft_sides(drafts: DataFrame) -> DataFrame:
-    """Per hero and side of a decided match: ``win_flag``, its ``allies`` and its ``opponents``."""
+    release(picks)
     sides = F.stack(F.lit(2), F.lit(True), "winners", "losers", F.lit(False), "losers", "winners")
-    unpivoted = drafts.select(sides.alias("win_flag", "allies", "opponents"))
-    return unpivoted.withColumn("hero_id", F.explode("allies"))
+    return drafts.select(sides.alias("win_flag", "allies", "opponents"))
 
 
 def synergy(player_facts: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
     """The record of allied hero pairs, and its ``lift`` over the mean of the two heroes' own."""
+    sides = _draft_sides(player_facts, min_games)
+    allies = sides.selectExpr("win_flag", "allies AS hero_a", "allies AS hero_b")
     # A hero paired with itself gives its own record.
     records = materialize(
-        _draft_sides(_drafts(player_facts, min_games))
-        .select(F.col("hero_id").alias("hero_a"), F.explode("allies").alias("hero_b"), "win_flag")
+        paired(allies, "hero_a", "hero_b")
         .where(F.col("hero_a") <= F.col("hero_b"))
         .groupBy("hero_a", "hero_b")
         .agg(F.count("*").alias("games"), count_wins().alias("wins"))
@@ -100,9 +99,9 @@ def synergy(player_facts: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
 
 def counters(player_facts: DataFrame, count: int = 5, min_games: int = MIN_GAMES) -> DataFrame:
     """For each hero, the ``count`` opposing heroes against which it wins least."""
+    sides = _draft_sides(player_facts, min_games).toDF("win_flag", "hero_id", "opponent_id")
     records = (
-        _draft_sides(_drafts(player_facts, min_games))
-        .select("hero_id", F.explode("opponents").alias("opponent_id"), "win_flag")
+        paired(sides, "hero_id", "opponent_id")
         .where(F.col("hero_id") != F.col("opponent_id"))
         .groupBy("hero_id", "opponent_id")
         .agg(

@@ -8,7 +8,8 @@ from matchlake.operators.graphs import connected_components, group_distances
 from matchlake.operators.lookups import with_lookups
 from matchlake.operators.reuse import materialize
 
-_SIDE = ["match_id", "team_id"]
+# In this order a team's successive lineups, which overlap, lie together.
+_SIDE = ["team_id", "match_id"]
 
 
 def _side_members(player_facts: DataFrame) -> DataFrame:

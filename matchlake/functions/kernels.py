@@ -15,6 +15,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+# Pools are multiplied this many heroes at a time.
+_PANEL_HEROES = 256
+
+# The cost of a vertex that no path has reached.
+UNREACHED = 2**62
+
 
 def blocks(batches: Batches, size: int) -> Batches:
     """Cut each batch into runs of consecutive rows, of equal length up to ``size``."""
@@ -45,16 +51,26 @@ def lowest_linked(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     return root
 
 
+def least_costs(a: np.ndarray, b: np.ndarray, costs: np.ndarray, step: int) -> np.ndarray:
+    """Lower each vertex's cost to the least that the edges ``a``-``b`` offer at ``step`` apiece."""
+    sources, costs = np.concatenate([a, b]), costs.copy()
+    neighbours = np.concatenate([b, a])[np.argsort(sources)]
+    degrees = np.bincount(sources, minlength=len(costs))
+    ends, changed = np.cumsum(degrees), np.flatnonzero(costs < UNREACHED)
+    while len(changed):
+        counts = degrees[changed]
+        places = np.arange(counts.sum()) + np.repeat(ends[changed] - np.cumsum(counts), counts)
+        targets, offers = neighbours[places], np.repeat(costs[changed] + step, counts)
+        changed = np.unique(targets[offers < costs[targets]])
+        np.minimum.at(costs, targets, offers)
+    return costs
+
+
 def without_repeats(pools: pa.RecordBatch) -> pa.RecordBatch:
     """One row for each account of a batch."""
     return pools.take(np.unique(pools["account_id"].to_numpy(), return_index=True)[1])
 
 
-def hero_ids(*pools: pa.RecordBatch) -> np.ndarray:
-    """The sorted distinct heroes of some batches."""
-    return np.unique(np.concatenate([batch["heroes"].flatten().to_numpy() for batch in pools]))
-
-
 def dense_rows(pools: pa.RecordBatch, roster: np.ndarray) -> np.ndarray:
     """The pools as a matrix with one column per hero of the sorted ``roster``."""
     matrix = np.zeros((len(pools), len(roster)))
@@ -64,17 +80,45 @@ def dense_rows(pools: pa.RecordBatch, roster: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def unit_rows(pools: pa.RecordBatch, roster: np.ndarray) -> np.ndarray:
-    """``dense_rows`` scaled to length 1."""
-    matrix = dense_rows(pools, roster)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+class _UnitPools:
+    """Pools scaled to length 1, as sparse entries in the order of their heroes."""
+
+    def __init__(self, pools: pa.RecordBatch):
+        rows = np.repeat(np.arange(len(pools)), pools["heroes"].value_lengths().to_numpy())
+        heroes, weights = (pools[name].flatten().to_numpy() for name in ("heroes", "weights"))
+        weights, order = weights / np.sqrt(np.bincount(rows, weights**2))[rows], np.argsort(heroes)
+        self.count = len(pools)
+        self.rows, self.heroes, self.weights = rows[order], heroes[order], weights[order]
+
+    def panel(self, heroes: np.ndarray) -> np.ndarray:
+        """The columns of some sorted heroes, as a dense matrix."""
+        start, end = self.heroes.searchsorted(heroes[0]), self.heroes.searchsorted(
+            heroes[-1], "right"
+        )
+        held = start + np.flatnonzero(np.isin(self.heroes[start:end], heroes))
+        matrix = np.zeros((self.count, len(heroes)))
+        matrix[self.rows[held], heroes.searchsorted(self.heroes[held])] = self.weights[held]
+        return matrix
+
+
+def _cosines(seekers: pa.RecordBatch, others: pa.RecordBatch) -> np.ndarray:
+    """The cosines between different accounts, from their shared heroes, a panel at a time."""
+    left, right = _UnitPools(seekers), _UnitPools(others)
+    if seekers is others:
+        shared = np.unique(left.heroes[1:][left.heroes[1:] == left.heroes[:-1]])
+    else:
+        shared = np.intersect1d(left.heroes, right.heroes)
+    cosines = np.zeros((left.count, right.count))
+    for start in range(0, len(shared), _PANEL_HEROES):
+        heroes = shared[start : start + _PANEL_HEROES]
+        cosines += left.panel(heroes) @ right.panel(heroes).T
+    return cosines
 
 
 def nearest(seekers: pa.RecordBatch, others: pa.RecordBatch, count: int) -> pa.RecordBatch:
     """For each seeker, up to ``count`` other accounts with the highest cosine above 0."""
-    roster = hero_ids(seekers, others)
     seeker_ids, other_ids = seekers["account_id"].to_numpy(), others["account_id"].to_numpy()
-    cosines = unit_rows(seekers, roster) @ unit_rows(others, roster).T
+    cosines = _cosines(seekers, others)
     cosines[seeker_ids[:, None] == other_ids] = 0
     count = min(count, len(others))
     best = np.argpartition(cosines, -count, axis=1)[:, -count:]

@@ -10,7 +10,7 @@ from matchlake.functions.metrics import count_wins
 from matchlake.models.lbfgs import minimize
 from matchlake.models.roster import roster_of, sum_blocks
 from matchlake.operators.merge import union_all
-from matchlake.operators.reuse import materialize, materialize_measured
+from matchlake.operators.reuse import materialize, materialize_measured, release
 
 # The fit ends when no gradient is steeper than this; the penalty keeps weights about as close.
 TOLERANCE = 1e-3
@@ -88,8 +88,11 @@ def _weights_of_any_heroes(edges: DataFrame) -> DataFrame:
             "match_id", "hero_id AS id", "edge * if(radiant_win, 1, -1) AS winning_edge"
         )
     )
+    margins = features.limit(0)
 
     def terms(weights: DataFrame) -> DataFrame:
+        nonlocal margins
+        release(margins)
         margin = F.expr("sum(winning_edge * weight) AS margin")
         margins = materialize(features.join(weights, "id").groupBy("match_id").agg(margin))
         match_loss = "greatest(-margin, 0) + log1p(exp(-abs(margin)))"

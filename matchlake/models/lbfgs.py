@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from matchlake.operators.reuse import materialize_measured
+from matchlake.operators.reuse import materialize_measured, release
 
 # How many past steps shape the next one.
 MEMORY = 6
@@ -113,7 +113,9 @@ def minimize(terms: Terms, parameters: DataFrame, tolerance: float) -> DataFrame
         trial = _evaluate(terms, point.weights, f"-{stride}D * ({_uphill(point)})", depth)
         # Near the minimum the loss changes by less than the rounding error of its sum.
         if trial.loss <= point.loss * (1 + 1e-12):
+            release(point.weights)
             point, stride = trial, 1.0
         else:
+            release(trial.weights)
             stride /= 2
     raise RuntimeError(f"The fit did not converge in {MAX_PASSES} passes")

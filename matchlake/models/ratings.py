@@ -11,7 +11,7 @@ from matchlake.analytics.teams import meetings
 from matchlake.functions.times import FORM_WEEKS, WEEK, period_start
 from matchlake.models.lbfgs import minimize
 from matchlake.operators.merge import union_all
-from matchlake.operators.reuse import materialize, materialize_measured
+from matchlake.operators.reuse import materialize, materialize_measured, release
 from matchlake.schemas import columns
 from matchlake.sources.tables import empty_table
 
@@ -131,9 +131,12 @@ def pagerank(
         )
         unbeaten_score = unbeaten_received + counts["unbeaten"] * equal_share
         equal_share = (1 - damping + damping * unbeaten_score) / team_count
+        before = teams
         teams, measured = materialize_measured(
             union_all([records, passed]).groupBy("team_id").agg(*totals),
             unbeaten_received="sum(if(losses = 0, received, 0))",
         )
+        if before is not records:
+            release(before)
         unbeaten_received = measured["unbeaten_received"] or 0.0
     return teams.withColumn("score", F.col("received") + equal_share).drop("received")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.kernels import Batches, blocks
 
 # The most heroes that a matrix is held for. The game's roster doesn't grow with the number of
-# matches and is far smaller, but the models have another way if stray ids exceed it.
+# matches and is far smaller, and the same fit is made by joins if stray ids exceed it.
 MAX_ROSTER = 1_000
 
 _BLOCK_ROWS = 4_096

@@ -1,5 +1,6 @@
 """Players with similar hero pools, found without comparing every two accounts."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from matchlake.functions.kernels import Batches, blocks, nearest, without_repeat
 from matchlake.models.roster import hero_pools
 from matchlake.operators.keys import restrict_to, top_per_key
 from matchlake.operators.merge import union_all
-from matchlake.operators.reuse import materialize, materialize_counted
+from matchlake.operators.reuse import materialize, materialize_counted, release
 from matchlake.schemas import columns
 from matchlake.sources.tables import empty_table
 
@@ -80,6 +81,22 @@ def _exact_neighbours(audited: DataFrame, pools: DataFrame, count: int) -> DataF
     return top_per_key(found, ["account_id"], [F.desc("similarity")], count)
 
 
+def _all_blocks(pools: DataFrame, lanes: int, count: int) -> DataFrame:
+    """Each pool's best matches in every one of ``lanes`` blocks, which include its true ones."""
+
+    def in_lanes(own: str, other: str):
+        lane, every = f"pmod(xxhash64(account_id), {lanes})", f"explode(sequence(0L, {lanes - 1}L))"
+        return pools.selectExpr("*", f"{lane} AS {own}", f"{every} AS {other}").groupBy("a", "b")
+
+    def search(seekers: pa.Table, others: pa.Table) -> pa.Table:
+        if not len(seekers) or not len(others):
+            return pa.table({})
+        sides = (side.combine_chunks().to_batches()[0] for side in (seekers, others))
+        return pa.table(nearest(*sides, count))
+
+    return in_lanes("a", "b").cogroup(in_lanes("b", "a")).applyInArrow(search, _NEIGHBOURS)
+
+
 def similar_accounts(
     player_facts: DataFrame,
     count: int = 5,
@@ -92,6 +109,7 @@ def similar_accounts(
     Pools are sorted so that similar ones lie together and are compared in fixed-size blocks, which
     costs linear time even if most pools are alike. More orderings are tried until, for a sample
     whose true neighbours are known, the similarities found reach ``quality`` of the best possible.
+    If orderings don't get there, all blocks are compared, which is slower but exact.
     """
     pools = hero_pools(hero_picks(player_facts), F.col("picks"))
     pools, accounts = materialize_counted(pools.where(F.col("games") >= min_games).drop("games"))
@@ -102,7 +120,8 @@ def similar_accounts(
     target = quality * _total_similarity(_exact_neighbours(audited, pools, count))
     for done in range(0, MAX_PASSES * ORDERINGS_PER_PASS, ORDERINGS_PER_PASS):
         more = _candidates(pools, range(done, done + ORDERINGS_PER_PASS), count, block_size)
-        found = materialize(_best(union_all([found, more]), count))
+        before, found = found, materialize(_best(union_all([found, more]), count))
+        release(before)
         if _total_similarity(restrict_to(found, audited, "account_id")) >= target:
             return found
-    raise RuntimeError(f"Quality {quality} not reached in {MAX_PASSES} passes; use larger blocks")
+    return _best(_all_blocks(pools, -(-accounts // block_size), count), count)

@@ -1,79 +1,76 @@
-"""Heroes that a player hasn't tried, suggested from what all players pick."""
+"""Heroes that a player hasn't tried, suggested from what all players pick.
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+The affinity of two heroes is their cosine over the accounts that pick them. It is a table of the
+pairs that some account has both played, so the model is the same for any number of hero ids.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.analytics.players import hero_picks
 from matchlake.analytics.questions import MIN_GAMES
-from matchlake.functions.kernels import Batches, blocks, unit_rows
-from matchlake.models.roster import hero_pools, roster_of, sum_blocks
-from matchlake.models.similarity import BLOCK_SIZE
-from matchlake.operators.keys import top_per_key, unseen
-from matchlake.operators.reuse import materialize
-
-
-def _hero_affinity(pools: DataFrame, roster: np.ndarray) -> np.ndarray:
-    """The cosine of every two heroes over the accounts that pick them."""
-
-    def co_picks(block: pa.RecordBatch) -> np.ndarray:
-        rows = unit_rows(block, roster)
-        return (rows.T @ rows).ravel()
+from matchlake.models.roster import hero_pools
+from matchlake.operators.keys import top_per_key, top_rows, unseen
+from matchlake.operators.lookups import with_lookups
+from matchlake.operators.merge import union_all
+from matchlake.operators.pairs import paired
+from matchlake.operators.reuse import materialize, materialize_measured, release
 
-    products = sum_blocks(pools, co_picks, len(roster) ** 2).reshape(len(roster), len(roster))
-    norms = np.sqrt(products.diagonal())
-    return products / np.outer(norms, norms)
+# A pool as a unit vector; the squares of its weights add up to its games.
+_UNIT_POOL = "zip_with(heroes, weights, (h, w) -> struct(h AS hero_id, w / sqrt(games) AS weight))"
 
 
-def _by_affinity(pools: DataFrame, served: DataFrame, roster: np.ndarray, count: int) -> DataFrame:
-    """Rank the unplayed heroes by their affinity with the account's whole pool."""
-    affinity = pools.sparkSession.sparkContext.broadcast(_hero_affinity(pools, roster))
+def _exact_sum(value: str) -> str:
+    """A sum in whole ten-millionths, which doesn't depend on the order of the rows."""
+    return f"sum(bigint(ceil(1e7 * {value})))"
 
-    def suggest(batches: Batches) -> Batches:
-        for block in blocks(batches, BLOCK_SIZE):
-            played = unit_rows(block, roster)
-            # Rounding keeps the order in which tasks were summed from deciding ties.
-            scores = np.where(played > 0, -1, (played @ affinity.value).round(9))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
-            yield pa.record_batch(
-                {
-                    "account_id": block["account_id"].take(rows),
-                    "place": (places + 1).astype(np.int32),
-                    "hero_id": roster[best[rows, places]],
-                }
-            )
 
-    return served.mapInArrow(suggest, "account_id bigint, place int, hero_id bigint")
+def _affinities(pools: DataFrame) -> DataFrame:
+    """Per ``hero_id``, the heroes picked along with it as ``related``, each with its affinity."""
+    sides = pools.selectExpr(f"{_UNIT_POOL} AS one", "one AS other")
+    products = materialize(
+        paired(sides, "one", "other")
+        .groupBy(F.col("one.hero_id").alias("hero_id"), F.col("other.hero_id").alias("other_id"))
+        .agg(F.expr(f"{_exact_sum('one.weight * other.weight')} AS product"))
+    )
+    norms = products.where("hero_id = other_id").selectExpr("hero_id", "sqrt(product) AS norm")
+    related = "collect_list(struct(other_id, product / norm / other_norm AS affinity)) AS related"
+    scaled = products.join(norms.toDF("other_id", "other_norm"), "other_id").join(norms, "hero_id")
+    affinities = materialize(scaled.groupBy("hero_id").agg(F.expr(related)))
+    release(products)
+    return affinities
+
+
+def _by_affinity(served: DataFrame, affinities: DataFrame, count: int) -> DataFrame:
+    """The unplayed heroes with the highest ``score``: their affinity with the whole pool."""
+    picks = served.selectExpr("account_id", f"inline({_UNIT_POOL})")
+    scores = (
+        with_lookups(picks, ["account_id"], {"hero_id": affinities})
+        .selectExpr("account_id", "hero_id AS played", "weight", "inline(related)")
+        .groupBy("account_id", "other_id")
+        .agg(
+            F.expr(f"{_exact_sum('weight * affinity')} AS score"),
+            F.expr("any(played = other_id) AS is_played"),
+        )
+        .where("NOT is_played")
+        .selectExpr("account_id", "other_id AS hero_id", "score")
+    )
+    return materialize(top_per_key(scores, ["account_id"], [F.desc("score"), "hero_id"], count))
 
 
-def _by_peers(pools: DataFrame, served: DataFrame, count: int) -> DataFrame:
-    """Without a matrix: the favourites of accounts with the same main hero, then of all accounts.
+def _by_popularity(pools: DataFrame, short: DataFrame, count: int) -> DataFrame:
+    """Enough unplayed heroes to fill each account's list, with their ``rank`` among all heroes.
 
-    An account that has played n heroes needs only the first n + ``count`` of either list.
+    An account that has played n heroes finds them among the n + ``count`` most widely played.
     """
-    main_hero = "array_max(arrays_zip(weights, heroes)).heroes"
-    circles = f"explode(array({main_hero}, 0L)) AS circle"
-    by_popularity = Window.partitionBy("circle").orderBy(F.desc("count"), "hero_id")
-    favourites = (
-        pools.selectExpr(circles, "heroes")
-        .selectExpr("circle", "explode(heroes) AS hero_id")
-        .groupBy("circle", "hero_id")
-        .count()
-        .withColumn("rank", F.row_number().over(by_popularity))
-    )
-    offers = (
-        served.selectExpr("account_id", circles, f"size(heroes) + {count} AS needed")
-        .selectExpr("account_id", "circle", "explode(sequence(1, needed)) AS rank")
-        .join(favourites, ["circle", "rank"])
-        .groupBy("account_id", "hero_id")
-        .agg(F.expr("min(struct(circle = 0, rank)) AS standing"))
-    )
-    played = served.selectExpr("account_id", "explode(heroes) AS hero_id")
-    unplayed = unseen(offers, played, "account_id", "hero_id")
-    best = top_per_key(unplayed, ["account_id"], ["standing"], count)
-    return best.select("account_id", "place", "hero_id")
+    short, most = materialize_measured(short, played="ifnull(max(size(heroes)), 0)")
+    players = pools.select(F.explode("heroes").alias("hero_id")).groupBy("hero_id").count()
+    popular = top_rows(players, [F.desc("count"), "hero_id"], most["played"] + count)
+    ranks = short.selectExpr("account_id", f"explode(sequence(1, size(heroes) + {count})) AS rank")
+    by_rank = materialize(popular.selectExpr("place AS rank", "hero_id"))
+    played = short.selectExpr("account_id", "explode(heroes) AS hero_id")
+    offered = with_lookups(ranks, ["account_id"], {"rank": by_rank}).dropna()
+    return unseen(offered, played, "account_id", "hero_id")
 
 
 def suggested_heroes(
@@ -81,12 +78,16 @@ def suggested_heroes(
 ) -> DataFrame:
     """For each account, the ``count`` unplayed heroes most often picked along with its own.
 
-    Only games before the epoch second ``cutoff`` are used. Ties go to the lower hero id.
+    If fewer were ever picked along with them, the most widely played others fill the list. Only
+    games before the epoch second ``cutoff`` are used. Ties go to the lower hero id.
     """
     picks = hero_picks(player_facts.where(F.col("start_time") < cutoff))
     pools = materialize(hero_pools(picks, F.sqrt("picks")))
-    served = pools.where(F.col("games") >= min_games)
-    roster = roster_of(pools.select(F.explode("heroes").alias("hero_id")))
-    if roster is None:
-        return _by_peers(pools, served, count)
-    return _by_affinity(pools, served, roster, count)
+    served, affinities = pools.where(F.col("games") >= min_games), _affinities(pools)
+    best = _by_affinity(served, affinities, count)
+    short = unseen(served, best.where(F.col("place") == count), "account_id")
+    spare = unseen(_by_popularity(pools, short, count), best, "account_id", "hero_id")
+    release(pools, affinities)
+    offers = union_all([best.withColumnRenamed("place", "rank"), spare])
+    listed = top_per_key(offers, ["account_id"], [F.isnull("score"), "rank"], count)
+    return listed.select("account_id", "place", "hero_id")

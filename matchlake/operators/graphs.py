@@ -7,10 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.kernels import Batches, gathered, lowest_linked
-from matchlake.operators.keys import unseen
+from matchlake.functions.kernels import UNREACHED, Batches, gathered, least_costs, lowest_linked
 from matchlake.operators.merge import union_all
-from matchlake.operators.reuse import materialize, materialize_counted
+from matchlake.operators.reuse import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    release,
+)
 
 # How many edges a task holds in memory and connects at a time.
 EDGES_PER_CHUNK = 1_000_000
@@ -56,32 +60,73 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(leaders.toDF("b", "leader_b"), "b")
             .selectExpr("leader_a AS a", "leader_b AS b")
         )
-        edges, remaining = materialize_counted(_simple_edges(contracted))
+        smaller, remaining = materialize_counted(_simple_edges(contracted))
+        release(edges)
+        edges = smaller
     for leaders in reversed(levels):
         merged = leaders.join(labels.toDF("label", "merged_into"), "label", "left")
         labels = merged.select("node", F.coalesce("merged_into", "label").alias("label"))
     return labels
 
 
+def _local_search(members: DataFrame) -> DataFrame:
+    """Carry the groups' paths to every ``node`` that a chunk of members connects them with."""
+
+    def offers(batches: Batches) -> Batches:
+        for chunk in gathered(batches, EDGES_PER_CHUNK):
+            nodes, node_places = np.unique(chunk["node"], return_inverse=True)
+            group_places = len(nodes) + np.unique(chunk["group"], return_inverse=True)[1]
+            is_start = chunk["distance"].is_valid().to_numpy()
+            origins, ranks = np.unique(chunk["origin"].drop_null(), return_inverse=True)
+            # One number orders paths by half-steps between nodes and groups, and then by origin.
+            costs, step = np.full(group_places.max() + 1, UNREACHED), max(len(origins), 1)
+            distances = chunk["distance"].drop_null().to_numpy().astype(np.int64)
+            costs[group_places[is_start]] = (2 * distances + 1) * step + ranks
+            costs = least_costs(node_places, group_places, costs, step)[: len(nodes)]
+            distances, ranks = np.divmod(costs[costs < UNREACHED], 2 * step)
+            found = nodes[costs < UNREACHED], distances.astype(np.int32), origins[ranks]
+            yield pa.record_batch(list(found), ["node", "distance", "origin"])
+
+    searched = members.select("group", "node", "distance", "origin")
+    return searched.mapInArrow(offers, "node bigint, distance int, origin bigint")
+
+
 def group_distances(members: DataFrame, group: list[str], origins: DataFrame) -> DataFrame:
-    """Breadth-first search in which ``members`` that share the ``group`` columns are linked.
+    """Shortest paths in which ``members`` that share the ``group`` columns are linked.
 
     Returns each reachable ``node`` with its ``distance`` from the ``origins`` and the least
     ``origin`` at that distance. Steps pass through the groups, so members are never paired up.
-    """
-
-    def spread(reached: DataFrame, source: list[str], target: list[str]) -> DataFrame:
-        return members.join(reached, source).groupBy(target).agg(F.min("origin").alias("origin"))
 
-    start = origins.select("node", F.col("node").alias("origin"), F.lit(0).alias("distance"))
-    levels = [materialize(start)]
-    for distance in count(1):
+    Groups are laid out in the order of their columns. A round follows paths as far as they go
+    within a partition, and at least one link further between partitions; later rounds correct any
+    detour. Groups that have passed on their shortest path are dropped.
+    """
+    numbers = members.select(group).distinct().orderBy(group)
+    numbers = materialize(numbers.withColumn("group", F.monotonically_increasing_id()))
+    members = materialize(
+        members.join(numbers, group).selectExpr("group", "node", "int(NULL) AS nearest")
+    )
+    release(numbers)
+    paths = materialize(
+        origins.selectExpr("node", "0 AS distance", "node AS origin", "true AS is_new")
+    )
+    for rounds in count():
+        starts = members.select("group", "node").join(paths.where("is_new"), "node")
+        starts = starts.groupBy("group").agg(F.min(F.struct("distance", "origin")).alias("path"))
+        # All paths of fewer links than rounds are final and have been passed on.
+        unused = members.where(f"nearest IS NULL OR nearest >= {rounds}").drop("distance", "origin")
         # Adaptive execution only splits a huge group if both sides of its join are shuffled.
-        groups = spread(levels[-1], ["node"], group).hint("rebalance")
-        # Links go both ways, so a neighbour that isn't new lies in one of the last two levels.
-        new = unseen(spread(groups, group, ["node"]), union_all(levels[-2:]), "node")
-        level, size = materialize_counted(new.withColumn("distance", F.lit(distance)))
-        if not size:
-            break
-        levels.append(level)
-    return union_all(levels)
+        started = unused.join(starts.select("group", "path.*").hint("rebalance"), "group", "left")
+        spent = members, paths
+        members = materialize(started.withColumn("nearest", F.least("nearest", "distance")))
+        offers = _local_search(members.orderBy("group")).withColumn("is_new", F.lit(True))
+        known = paths.withColumn("is_new", F.lit(False))
+        best = F.min(F.struct("distance", "origin", "is_new")).alias("path")
+        paths, measured = materialize_measured(
+            union_all([known, offers]).groupBy("node").agg(best).select("node", "path.*"),
+            shortened="count_if(is_new)",
+        )
+        release(*spent)
+        if not measured["shortened"]:
+            release(members)
+            return paths.drop("is_new")

@@ -1,5 +1,8 @@
 """Computing a frame once for several uses, as a written table that survives executor loss."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -13,6 +16,7 @@ BROADCAST_BYTES = 64 * 2**20
 
 # Where ``materialize`` wrote each frame that it returned. Nothing else is ever removed.
 _scratch_tables: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_made_in_step: ContextVar[list[Location]] = ContextVar("made_in_step")
 
 
 def write_measured(
@@ -32,6 +36,7 @@ def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, d
     written, measured = write_measured(rows, path, **measures)
     _scratch_tables[written] = Location(rows.sparkSession, path)
     _scratch_tables[written].remove_at_exit()
+    _made_in_step.get([]).append(_scratch_tables[written])
     return written, measured
 
 
@@ -57,6 +62,19 @@ def release(*tables: DataFrame) -> None:
             location.remove()
 
 
+@contextmanager
+def scratch_step() -> Iterator[None]:
+    """Release all that a block materializes, for a step that writes its results elsewhere."""
+    made: list[Location] = []
+    token = _made_in_step.set(made)
+    try:
+        yield
+    finally:
+        _made_in_step.reset(token)
+        for location in made:
+            location.remove()
+
+
 def _memory_size(rows: DataFrame) -> str:
     """A SQL aggregate for the bytes that rows of numbers, text and number arrays take in memory."""
     sizes = [f"{8 * (2 + rows.schema.simpleString().count(':'))}L"]

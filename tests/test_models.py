@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from matchlake.models.forecasts import DEFAULT_DURATION
+from matchlake.models import similarity
 from matchlake.models.similarity import similar_accounts
+from matchlake.models.suggestions import suggested_heroes
 from matchlake.models.styles import STYLE_FIGURES
 from matchlake.plans.defaults import TRAINING_CUTOFF
 from matchlake.plans.models import (
@@ -169,7 +171,6 @@ def suggestions_and_picks(spark, data_dir):
     return suggested, training, picks[picks.start_time >= TRAINING_CUTOFF]
 
 
-@pytest.mark.usefixtures("either_roster_size")
 def test_suggested_heroes_beat_the_popular_ones(spark, samples):
     suggested, training, later = suggestions_and_picks(spark, f"{samples}/sf0.01")
     taken_up = set(zip(later.account_id, later.hero_id))
@@ -182,7 +183,25 @@ def test_suggested_heroes_beat_the_popular_ones(spark, samples):
     assert hits > 4 * popular_hits > 0
 
 
-@pytest.mark.usefixtures("either_roster_size")
 def test_fewer_suggestions_when_few_heroes_are_unplayed(spark, awkward_dir):
     suggested, _, _ = suggestions_and_picks(spark, awkward_dir)
     assert 0 < max(map(len, suggested.values())) < 5
+
+
+def test_stray_hero_ids_on_other_accounts_change_no_suggestion(spark, samples):
+    facts = read_table(spark, f"{samples}/sf0.01", "player_match_history")
+    strays = spark.range(2_000).selectExpr(
+        "-1 - id div 5 AS account_id", "id + 1000000 AS hero_id", "0 AS start_time"
+    )
+    padded = suggested_heroes(facts.unionByName(strays, allowMissingColumns=True), TRAINING_CUTOFF)
+    assert rows_of(padded.where("account_id > 0")) == rows_of(
+        suggested_heroes(facts, TRAINING_CUTOFF)
+    )
+    assert padded.where("account_id < 0 AND hero_id < 1000000").count() == 400 * 5
+
+
+def test_similar_players_are_found_even_if_no_ordering_helps(spark, samples, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_PASSES", 0)
+    data_dir = f"{samples}/sf0.01"
+    found = similar_accounts(read_table(spark, data_dir, "player_match_history"), block_size=4)
+    assert_close_to_best_neighbours(found, table(data_dir, "player_match_history"))
