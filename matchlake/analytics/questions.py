@@ -5,13 +5,17 @@ merge, and a descending sort puts null first. Facts are summed per id before a n
 them, so a busy team, account or hero is a single row by then.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.metrics import count_wins, kda_hundredths, mean_kda, win_percentage
 from matchlake.functions.rounding import percentage, scaled_ratio
 from matchlake.functions.times import FORM_WEEKS, cutoff_epoch
-from matchlake.operators.keys import top_rows
+from matchlake.operators.keys import restrict_to, top_per_key, top_rows
+from matchlake.operators.merge import union_all
+from matchlake.operators.reuse import broadcast_if_small, materialize
 
 # The fewest games that make a win rate worth reporting.
 MIN_GAMES = 5
@@ -111,3 +115,54 @@ def hero_records(
 def preview(player_facts: DataFrame, count: int = 10) -> DataFrame:
     """The first player facts by key, for a look at a fresh load."""
     return player_facts.orderBy("match_id", "account_id").limit(count)
+
+
+def answers_per_team(
+    star: Mapping[str, DataFrame], as_of: int | None = None, best: int = 3
+) -> DataFrame:
+    """The four questions for every team of a star schema at once, one row per answer.
+
+    Each answer has a ``name``, a ``value``, ``matches`` where the question counts them, and its
+    ``place`` within the team and ``question``. Teams that share a name stay apart.
+    """
+    teams, player_facts = star["dim_teams"], star["fact_player_match_stats"]
+    is_recent = F.col("start_time") >= cutoff_epoch(as_of, FORM_WEEKS)
+    games = materialize(
+        star["fact_team_match_stats"]
+        .join(star["fact_matches"], "match_id")
+        .groupBy("team_id")
+        .agg(
+            F.count_if(is_recent).alias("matches"),
+            F.count_if(is_recent & F.col("win_flag")).alias("wins"),
+            scaled_ratio("sum(duration)", "60 * count(duration)").alias("minutes"),
+        )
+        .join(teams.selectExpr("team_id", "team_name AS name"), "team_id")
+    )
+    players = (
+        player_facts.select("team_id", "account_id", kda_hundredths().alias("kda"))
+        .groupBy("team_id", "account_id")
+        .agg(F.sum("kda").alias("kda"), F.count("kda").alias("rated"))
+        .join(star["dim_players"], "account_id")
+        .groupBy("team_id", F.col("player_name").alias("name"))
+        .agg(mean_kda("sum(kda)", "sum(rated)").alias("value"))
+    )
+    heroes = (
+        player_facts.groupBy("team_id", "hero_id")
+        .agg(F.count("*").alias("picks"), count_wins().alias("wins"))
+        .join(broadcast_if_small(star["dim_heroes"]), "hero_id")
+        .groupBy("team_id", F.col("hero_name").alias("name"))
+        .agg(percentage("sum(wins)", "sum(picks)").alias("value"), F.sum("picks").alias("matches"))
+    )
+    order = [F.desc_nulls_first("value"), F.asc_nulls_last("name")]
+    answers = {
+        "team_win_rate": games.where("matches > 0").withColumn(
+            "value", percentage("wins", "matches")
+        ),
+        "avg_match_duration": games.selectExpr("team_id", "name", "double(minutes) AS value"),
+        "top_players_by_kda": top_per_key(players, ["team_id"], order, best).drop("place"),
+        "hero_win_rates": heroes.where(F.col("matches") >= MIN_GAMES),
+    }
+    rows = union_all(rows.withColumn("question", F.lit(name)) for name, rows in answers.items())
+    place = F.row_number().over(Window.partitionBy("team_id", "question").orderBy(*order))
+    known = restrict_to(rows, teams, "team_id")
+    return known.select("team_id", "question", place.alias("place"), "name", "value", "matches")

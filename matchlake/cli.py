@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -51,10 +51,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="matchlake", description="Load and analyse match data.")
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="matchlake", description="Run one job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -66,9 +66,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and print the start of its result or save all of it."""
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    offered: Mapping[str, Callable[..., DataFrame]] | None = None,
+) -> None:
+    """Run one of the offered jobs, and print the start of its result or save all of it."""
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("matchlake").setLevel(logging.INFO)

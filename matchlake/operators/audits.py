@@ -153,7 +153,7 @@ def _json_objects(match_payloads: DataFrame) -> DataFrame:
     return (
         match_payloads.selectExpr("*", fields)
         .where("fields IS NOT NULL")
-        .selectExpr(*ARRIVAL_ORDER, f"{objects} AS objects")
+        .selectExpr("batch_id", "fetch_id", f"{objects} AS objects")
         .distinct()
         .selectExpr("batch_id", "inline(objects)")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.metrics import count_losses, count_wins, is_identified
+from matchlake.functions.metrics import is_identified
 from matchlake.functions.rounding import scaled_ratio
 from matchlake.functions.times import epoch_to_timestamp
 from matchlake.operators.facts import identified_entries, team_appearances
@@ -20,6 +20,22 @@ UNNAMED_PLAYER = "Unknown Player"
 TEAM_LABEL = "Team "
 UNKNOWN_REGION = "unknown"
 
+# The team fact behind each average, and the aggregates that can be added up batch by batch.
+_AVERAGED = {
+    "gold": "gold_earned",
+    "xp": "xp_earned",
+    "kills": "total_kills",
+    "deaths": "total_deaths",
+    "assists": "total_assists",
+}
+TEAM_TOTALS = {
+    "total_matches": "count(*)",
+    "win_count": "count_if(win_flag)",
+    "loss_count": "count_if(NOT win_flag)",
+    **{f"{figure}_sum": f"sum({column})" for figure, column in _AVERAGED.items()},
+    **{f"{figure}_count": f"count({column})" for figure, column in _AVERAGED.items()},
+}
+
 
 def hero_candidates(documents: DataFrame) -> DataFrame:
     """A dimension row per document of one hero list, with a ``reason`` where its id is unusable."""
@@ -92,7 +108,9 @@ def first_sightings(matches: DataFrame, oldest_first: bool = False) -> DataFrame
     named = entries.withColumns({"personaname": F.expr(personaname), "name": F.expr(name)})
     by_time = F.asc_nulls_last("start_time") if oldest_first else F.desc_nulls_last("start_time")
     first = first_per_key(named, ["account_id"], ["batch_id", by_time, "match_id", "list_position"])
-    return first.select("account_id", "match_id", "personaname", "name", *ARRIVAL_ORDER)
+    return first.select(
+        "account_id", "match_id", "start_time", "personaname", "name", *ARRIVAL_ORDER
+    )
 
 
 def profile_json() -> Column:
@@ -130,34 +148,37 @@ def team_rows(
     return named.select("team_id", F.coalesce("name", fallback).alias("team_name"), region)
 
 
-def team_statistics(team_facts: DataFrame) -> DataFrame:
-    """Each team's match counts and averages.
+def team_totals(team_facts: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each team's sums and counts over some facts, added to the ``earlier`` totals if given."""
+    totals = team_facts.groupBy("team_id").agg(
+        *[F.expr(sql).alias(name) for name, sql in TEAM_TOTALS.items()]
+    )
+    if earlier is None:
+        return totals
+    both = earlier.unionByName(totals)
+    return both.groupBy("team_id").agg(*[F.sum(name).alias(name) for name in TEAM_TOTALS])
+
+
+def team_statistics(totals: DataFrame) -> DataFrame:
+    """Each team's match counts and averages, from its ``team_totals``.
 
     Averages are rounded to two places and then again to whole numbers. The KDA is a ratio of the
     two-place averages, or the average kills alone for a team that never died.
     """
-    figures = {
-        "gold": "gold_earned",
-        "xp": "xp_earned",
-        "kills": "total_kills",
-        "deaths": "total_deaths",
-        "assists": "total_assists",
-    }
-    hundredths = team_facts.groupBy("team_id").agg(
-        F.count("*").alias("total_matches"),
-        count_wins().alias("win_count"),
-        count_losses().alias("loss_count"),
-        *[
-            scaled_ratio(f"sum({column})", f"count({column})", 100).alias(figure)
-            for figure, column in figures.items()
-        ],
+    hundredths = totals.withColumns(
+        {figure: scaled_ratio(f"{figure}_sum", f"{figure}_count", 100) for figure in _AVERAGED}
     )
     kda = F.expr("if(deaths = 0, kills / 100, (kills + assists) / deaths)")
-    whole = {f"avg_match_{figure}": scaled_ratio(figure, "100") for figure in figures}
+    whole = {f"avg_match_{figure}": scaled_ratio(figure, "100") for figure in _AVERAGED}
     averaged = hundredths.withColumns(whole | {"avg_match_kda": kda})
     return averaged.selectExpr("team_id", *TEAM_STATISTICS)
 
 
 def with_team_statistics(teams: DataFrame, team_facts: DataFrame) -> DataFrame:
     """The teams with their statistics worked out afresh; null for a team without facts."""
-    return teams.drop(*TEAM_STATISTICS).join(team_statistics(team_facts), "team_id", "left")
+    return with_statistics_of(teams, team_totals(team_facts))
+
+
+def with_statistics_of(teams: DataFrame, totals: DataFrame) -> DataFrame:
+    """The teams with the statistics that their totals give; null for a team without any."""
+    return teams.drop(*TEAM_STATISTICS).join(team_statistics(totals), "team_id", "left")

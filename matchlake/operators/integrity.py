@@ -121,6 +121,31 @@ def pending_matches(matches: DataFrame, team_facts: DataFrame) -> DataFrame:
     return unseen(matches, team_facts.select("match_id").distinct(), "match_id")
 
 
+def match_references(
+    reloaded: DataFrame, before: DataFrame, team_facts: DataFrame, player_facts: DataFrame
+) -> DataFrame:
+    """For every match id in any of the tables, its facts and what a reload made of it.
+
+    In the new table it is ``reloaded``, ``mended`` (its facts had no match) or ``added``. Outside
+    it, it is ``dropped`` (without facts), a ``new_orphan`` or an ``old_orphan``.
+    """
+    sources = {
+        "now": reloaded, "before": before, "team_rows": team_facts, "player_rows": player_facts
+    }
+    marked = union_all(
+        rows.selectExpr("match_id", f"1 AS {name}") for name, rows in sources.items()
+    )
+    counted = marked.groupBy("match_id").agg(*[F.count(name).alias(name) for name in sources])
+    status = """CASE
+        WHEN now > 0 AND before > 0 THEN 'reloaded'
+        WHEN now > 0 THEN if(team_rows + player_rows > 0, 'mended', 'added')
+        WHEN team_rows + player_rows = 0 THEN 'dropped'
+        ELSE if(before > 0, 'new_orphan', 'old_orphan')
+    END AS status"""
+    pending = "now > 0 AND team_rows = 0 AS pending"
+    return counted.selectExpr("match_id", status, "team_rows", "player_rows", pending)
+
+
 def load_summary(matches: DataFrame, team_facts: DataFrame, player_facts: DataFrame) -> DataFrame:
     """One row: the size of each fact table, the matches that lack facts, and the latest start."""
     has_team = (F.greatest("radiant_team_id", "dire_team_id") > 0).alias("has_team")

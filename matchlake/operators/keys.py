@@ -9,11 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.operators.reuse import materialize_measured
+
 Order = Sequence[Column | str]
 
-# From this many files on a table is worth sparing a shuffle, by broadcasting up to this many keys.
+# From this many files on, a table is worth narrowing before it is joined with a batch.
 LARGE_HISTORY_FILES = 64
-BROADCAST_KEYS = 2_000_000
+
+# A batch's keys are covered by this many ranges, found among this many slices of their span, and
+# marked in a bitmap of at most this many 64-bit words.
+_KEY_RANGES = 32
+_KEY_SLICES = 4_096
+_BITMAP_WORDS = 2**21
 
 
 def top_per_key(
@@ -50,15 +57,38 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return rows.join(wanted.selectExpr(*keys), list(keys), "left_semi")
 
 
+def _key_ranges(keys: DataFrame, span: int) -> list[tuple[int, int]]:
+    """A few ranges that hold every ``key`` and leave out the widest gaps between them."""
+    slices = keys.groupBy(F.shiftright("key", (span // _KEY_SLICES).bit_length()))
+    _, lows, highs = zip(*sorted(slices.agg(F.min("key"), F.max("key")).collect()))
+    by_gap = sorted(range(1, len(lows)), key=lambda place: highs[place - 1] - lows[place])
+    cuts = [0, *sorted(by_gap[: _KEY_RANGES - 1]), len(lows)]
+    return [(lows[start], highs[end - 1]) for start, end in zip(cuts, cuts[1:])]
+
+
 def narrowed_to_batch(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Drop history rows that can't match the batch, where that spares the history a shuffle.
+    """Drop most history rows that can't match the batch, without shuffling the history.
 
-    An anti or outer join can't broadcast its small left side, but a semi join can. The history is
-    returned as it is if it has few files or the batch has too many rows to broadcast.
+    Files lie in load order and so are clustered by id; ranges around the batch's keys let the scan
+    skip the others. A bitmap of fixed size then thins the rest, however large the batch is. A
+    history of few files is returned as it is.
     """
-    if len(history.inputFiles()) < LARGE_HISTORY_FILES or batch.count() > BROADCAST_KEYS:
+    if len(history.inputFiles()) < LARGE_HISTORY_FILES:
         return history
-    return history.join(F.broadcast(batch.select(key)), key, "left_semi")
+    keys, bounds = materialize_measured(
+        batch.selectExpr(f"{key} AS key").dropna(), low="min(key)", high="max(key)"
+    )
+    if bounds["low"] is None:
+        return history.limit(0)
+    ranges = _key_ranges(keys, bounds["high"] - bounds["low"])
+    word = f"pmod(xxhash64({{}}) >> 6, {_BITMAP_WORDS})".format
+    bit = "shiftleft(1L, int(xxhash64({}) & 63))".format
+    bitmap = keys.groupBy(F.expr(f"{word('key')} AS _word")).agg(
+        F.expr(f"bit_or({bit('key')}) AS _bits")
+    )
+    is_marked = F.expr(f"{word(key)} = _word AND (_bits & {bit(key)}) != 0")
+    in_ranges = " OR ".join(f"{key} >= {low} AND {key} <= {high}" for low, high in ranges)
+    return history.where(in_ranges).join(F.broadcast(bitmap), is_marked, "left_semi")
 
 
 def flag_present(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:

@@ -8,3 +8,6 @@ REPORT_TIME = 1_719_532_800
 
 # Models learn from the games before this moment: 1 April 2024, 00:00 UTC.
 TRAINING_CUTOFF = 1_711_929_600
+
+# The moment up to which payloads have landed: 1 January 2025, 00:00 UTC.
+LANDING_END = 1_735_689_600

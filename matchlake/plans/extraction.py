@@ -6,25 +6,26 @@ from pyspark.sql import functions as F
 from matchlake.analytics.questions import for_team
 from matchlake.functions.times import format_epoch
 from matchlake.operators import selection
-from matchlake.operators.reuse import materialize
+from matchlake.operators.keys import restrict_to
+from matchlake.operators.reuse import broadcast_if_small, materialize
+from matchlake.plans.inputs import read_live
 from matchlake.schemas import columns
 from matchlake.sources.documents import first_documents
-from matchlake.sources.layouts import MATCH
+from matchlake.sources.layouts import MATCH, TEAM
 from matchlake.sources.listings import HISTORY_DEPTH, all_listed_matches, current_listings
-from matchlake.sources.tables import read_table, read_table_or_empty, read_tables, scan_table
+from matchlake.sources.tables import read_table, read_tables, scan_table
 from matchlake.warehouse.extraction import stage_chosen
-from matchlake.warehouse.loads import load_staged
+from matchlake.warehouse.loads import load_staged, load_star
 from matchlake.warehouse.maintenance import row_counts
-from matchlake.warehouse.schema import STAGING, STAR
-from matchlake.warehouse.store import open_warehouse
+from matchlake.warehouse.publishing import MonthlyPublication, named_player_facts
+from matchlake.warehouse.reports import backfill_overview
+from matchlake.warehouse.schema import PLAYER_FACTS, STAGING, STAR
+from matchlake.warehouse.staging import stage_payloads
+from matchlake.warehouse.store import Warehouse, open_warehouse
 
 RETRY_LIST = columns("match_id bigint, start_time bigint, listing_teams bigint")
 
 
-def _stored_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table_or_empty(spark, data_dir, "match_history")
-
-
 def read_match_listings(
     spark: SparkSession, data_dir: str, depth: int = HISTORY_DEPTH
 ) -> DataFrame:
@@ -32,25 +33,35 @@ def read_match_listings(
     return current_listings(read_table(spark, data_dir, "listing_payloads"), depth)
 
 
-def team_load_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_load_state(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each listed team's load mode, batch limit and high-water mark."""
     teams = scan_table(spark, data_dir, "listing_payloads").select("team_id").distinct()
-    return selection.with_load_state(teams, _stored_matches(spark, data_dir))
+    stored = read_live(spark, data_dir, warehouse_dir, "match_history")
+    return selection.with_load_state(teams, stored)
 
 
-def listing_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_skip_report(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Whether each listed match is new, loaded already or too old for the next run."""
     listed = read_match_listings(spark, data_dir)
-    return selection.classify_listed(listed, _stored_matches(spark, data_dir)).select(
+    stored = read_live(spark, data_dir, warehouse_dir, "match_history")
+    return selection.classify_listed(listed, stored).select(
         *listed.columns, "status", format_epoch(F.col("start_time")).alias("start_text")
     )
 
 
 def select_oldest_first(
-    spark: SparkSession, data_dir: str, match_limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    match_limit: int | None = None
 ) -> DataFrame:
     """Each team's next batch, oldest first, so that repeated runs catch up in time order."""
-    listed, stored = read_match_listings(spark, data_dir), _stored_matches(spark, data_dir)
+    listed = read_match_listings(spark, data_dir)
+    stored = read_live(spark, data_dir, warehouse_dir, "match_history")
     return selection.next_batch(listed, stored, match_limit=match_limit, oldest_first=True)
 
 
@@ -100,17 +111,49 @@ def extract_and_load(
     return row_counts(warehouse.tables(STAGING | STAR))
 
 
+def _gaps(warehouse: Warehouse, listings: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The warehouse's gaps; those without a valid document are written as ``retry_list``."""
+    listed, landed = all_listed_matches(listings), first_documents(payloads, MATCH)
+    gaps = materialize(selection.missing_matches(listed, warehouse.read("fact_matches"), landed))
+    warehouse.declare({"retry_list": RETRY_LIST})
+    warehouse.replace("retry_list", gaps.where(F.col("action") == "refetch").select(*RETRY_LIST))
+    return gaps
+
+
 def backfill_gaps(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Every listed match that isn't stored, at any depth and age, and whether to fetch it again.
+    """Every listed match that the warehouse lacks, at any depth and age, and whether to refetch it.
 
     Those without a valid document are written as the table ``retry_list``.
     """
-    listings, payloads = read_tables(spark, data_dir, "listing_payloads", "match_payloads")
-    listed, landed = all_listed_matches(listings), first_documents(payloads, MATCH)
-    gaps = materialize(selection.missing_matches(listed, _stored_matches(spark, data_dir), landed))
     warehouse = open_warehouse(spark, warehouse_dir, data_dir)
-    warehouse.declare({"retry_list": RETRY_LIST})
-    warehouse.replace("retry_list", gaps.where(F.col("action") == "refetch").select(*RETRY_LIST))
-    return gaps
+    return _gaps(warehouse, *read_tables(spark, data_dir, "listing_payloads", "match_payloads"))
+
+
+def backfill_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    without_history: bool = False
+) -> DataFrame:
+    """Load every listed match that the warehouse lacks, then publish all its player facts.
+
+    The publication is the folder ``monthly`` of the warehouse. Returns each listed team's loaded
+    matches, and its load state, listing, gaps and published facts afterwards.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir, needs_history=not without_history)
+    listings, payloads = read_tables(spark, data_dir, "listing_payloads", "match_payloads")
+    loadable = _gaps(warehouse, listings, payloads).where(F.col("action") == "load")
+    chosen = restrict_to(payloads, broadcast_if_small(loadable.select("fetch_id")), "fetch_id")
+    warehouse.together(
+        lambda: stage_payloads(warehouse, chosen, MATCH),
+        lambda: stage_payloads(warehouse, read_table(spark, data_dir, "team_payloads"), TEAM),
+    )
+    load_star(warehouse)
+    publication = MonthlyPublication(spark, f"{warehouse.root}/monthly")
+    named = warehouse.tables([PLAYER_FACTS, "dim_players", "dim_teams", "dim_heroes"])
+    publication.publish(named_player_facts(*named.values()))
+    matches = warehouse.read("fact_matches")
+    loaded = restrict_to(matches, loadable, "match_id")
+    return backfill_overview(listings, matches, loaded, publication.read())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.schemas import STORED
-from matchlake.sources.tables import read_tables
+from matchlake.sources.tables import read_table_or_empty, read_tables
 from matchlake.warehouse.schema import STORED_NAMES
 from matchlake.warehouse.store import Warehouse
 
@@ -16,3 +16,12 @@ def read_history(spark: SparkSession, data_dir: str, *names: str) -> list[DataFr
     if not warehouse.exists():
         return read_tables(spark, data_dir, *names)
     return [warehouse.read(_STAR_NAMES[name]).select(*STORED[name]) for name in names]
+
+
+def read_live(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str
+) -> DataFrame:
+    """A stored table as the warehouse now holds it; before its first load, the data folder's."""
+    if warehouse_dir and Warehouse(spark, warehouse_dir).is_started():
+        return read_history(spark, warehouse_dir, name)[0]
+    return read_table_or_empty(spark, data_dir, name)

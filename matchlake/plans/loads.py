@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.sources.layouts import TEAM
-from matchlake.sources.tables import read_table, read_tables
-from matchlake.warehouse import loads, reports
+from matchlake.sources.tables import read_table, read_table_or_empty, read_tables
+from matchlake.warehouse import corrections, loads, reports
 from matchlake.warehouse.maintenance import row_counts
 from matchlake.warehouse.schema import STAR
 from matchlake.warehouse.staging import stage_payloads
@@ -27,33 +27,65 @@ def full_warehouse_load(
 
 
 def rebuild_warehouse(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    without_history: bool = False
 ) -> DataFrame:
     """Stage all payloads, full player profiles included, and build the star anew from staging.
 
-    For use after a transformation has changed; rows without a staged document don't survive it.
-    Returns the size of every star table.
+    For use after a transformation has changed. Rows without a staged document don't survive it, so
+    a warehouse with stored matches is only rebuilt ``without_history``. Returns every table's size.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     names = "match_payloads", "team_payloads", "hero_payloads", "player_payloads"
-    loads.stage_everything(warehouse, *read_tables(spark, data_dir, *names))
-    loads.rebuild_from_staging(warehouse)
+    with warehouse.transaction():
+        loads.clear_star(warehouse, without_history)
+        loads.stage_everything(warehouse, *read_tables(spark, data_dir, *names))
+        loads.load_staged(warehouse, verify=True)
     return row_counts(warehouse.tables(STAR))
 
 
 def incremental_warehouse_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    strict: bool = False,
+    without_history: bool = False,
 ) -> DataFrame:
     """Bring a copy of the stored warehouse up to date with the landed batches, one at a time.
 
-    Only new matches are added. Returns each team with its statistics over old and new rows.
+    Only new matches are added, also from files that land late in a finished batch. Their facts that
+    lack a parent are reported, and with ``strict`` stop the batch. Returns each team with its
+    statistics over old and new rows.
     """
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir)
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir, needs_history=not without_history)
+    since = warehouse.progress(loads.DIMENSIONS_LOADED, 0) + 1
+    load = loads.load_star_strictly if strict else loads.load_star
     stage_payloads(warehouse, read_table(spark, data_dir, "team_payloads"), TEAM)
-    loads.load_batches(warehouse, read_table(spark, data_dir, "match_payloads"))
+    loads.load_batches(warehouse, read_table(spark, data_dir, "match_payloads"), load)
+    # Other jobs may have left staged rows although no batch was pending.
+    load(warehouse)
+    if not strict:
+        loads.report_orphans(warehouse, since)
     return reports.team_overview(warehouse)
 
 
+def restate_revised_matches(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Correct the stored matches that the source sent again, in all facts and the team statistics.
+
+    Each is rebuilt from its latest valid payload. Returns each team with its figures afterwards.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir, needs_history=True)
+    stage_payloads(warehouse, read_table(spark, data_dir, "team_payloads"), TEAM)
+    payloads = read_table(spark, data_dir, "match_payloads")
+    stored = read_table_or_empty(spark, data_dir, "match_history")
+    restated = corrections.restate_matches(warehouse, payloads, stored)
+    return reports.teams_after_restating(warehouse, restated)
+
+
 def resume_interrupted_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -63,14 +95,14 @@ def resume_interrupted_load(
     knows only what is in storage. Returns the rows that each batch left in each table.
     """
     payloads = read_table(spark, data_dir, "match_payloads")
-    stopped = open_warehouse(spark, warehouse_dir, data_dir, inherit=["dim_heroes"])
+    stopped = open_warehouse(spark, warehouse_dir, data_dir, heroes_only=True)
     batches = loads.pending_batches(stopped, payloads)
-    for batch_id in batches:
+    for batch_id, fingerprint in batches.items():
         loads.stage_batch(stopped, payloads, batch_id)
-        if batch_id == batches[-1]:
+        if batch_id == max(batches):
             add_match_facts(stopped, loads.awaiting_load(stopped, "stg_matches"))
         else:
-            loads.finish_batch(stopped, batch_id, loads.load_facts)
+            loads.finish_batch(stopped, batch_id, fingerprint, loads.load_facts)
 
     restarted = Warehouse(spark, stopped.root)
     loads.load_batches(restarted, payloads, loads.load_facts)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.operators import audits, integrity
 from matchlake.operators.merge import union_all
-from matchlake.plans.inputs import read_history
+from matchlake.plans.inputs import read_history, read_live
 from matchlake.sources.layouts import MATCH, PLAYER, TEAM
 from matchlake.sources.tables import read_table, read_tables
 from matchlake.warehouse.schema import STORED_NAMES
@@ -53,9 +53,12 @@ def roster_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unsound_rosters(read_table(spark, data_dir, "match_payloads"))
 
 
-def resent_match_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def resent_match_conflicts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Where another copy of a match disagrees with the one that was kept."""
-    return audits.resend_conflicts(*read_tables(spark, data_dir, "match_payloads", "match_history"))
+    stored = read_live(spark, data_dir, warehouse_dir, "match_history")
+    return audits.resend_conflicts(read_table(spark, data_dir, "match_payloads"), stored)
 
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +66,9 @@ def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.key_profile(read_table(spark, data_dir, "match_payloads"))
 
 
-def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_report(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Per batch, how many new matches a strict high-water mark would lose."""
-    return audits.late_arrivals(*read_tables(spark, data_dir, "match_payloads", "match_history"))
+    stored = read_live(spark, data_dir, warehouse_dir, "match_history")
+    return audits.late_arrivals(read_table(spark, data_dir, "match_payloads"), stored)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.dimensions import unseen_teams, with_name_keys
 from matchlake.operators.keys import flag_present
+from matchlake.plans.inputs import read_live
 from matchlake.schemas import LANDED
 from matchlake.sources.documents import (
-    ARRIVAL_ORDER,
     first_copies,
     first_documents,
     first_per_slot,
@@ -28,7 +28,9 @@ def _stage(
 ) -> DataFrame:
     warehouse = open_warehouse(spark, warehouse_dir, data_dir)
     staging.stage_payloads(warehouse, read_table(spark, data_dir, f"{kind.name}_payloads"), kind)
-    return warehouse.read(STAGING_TABLES[kind.key]).select(kind.key, *ARRIVAL_ORDER, "raw_json")
+    return warehouse.read(STAGING_TABLES[kind.key]).select(
+        kind.key, "batch_id", "fetch_id", "raw_json"
+    )
 
 
 def stage_new_matches(
@@ -74,11 +76,12 @@ def discover_players(
     return staged.select("account_id", "match_id", "personaname", "name")
 
 
-def discover_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_teams(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The unknown teams in landed matches, and whether a team document has landed for each."""
-    match_payloads, team_payloads, teams = read_tables(
-        spark, data_dir, "match_payloads", "team_payloads", "known_teams"
-    )
+    match_payloads, team_payloads = read_tables(spark, data_dir, "match_payloads", "team_payloads")
+    teams = read_live(spark, data_dir, warehouse_dir, "known_teams")
     new = unseen_teams(first_documents(match_payloads, MATCH), teams)
     return flag_present(new, first_documents(team_payloads, TEAM), "team_id", "has_document")
 

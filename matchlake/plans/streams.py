@@ -4,28 +4,67 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.analytics.questions import answers_per_team
+from matchlake.plans.defaults import LANDING_END
+from matchlake.sources.layouts import TEAM
 from matchlake.sources.tables import read_table, read_table_or_empty
 from matchlake.streaming import arrivals, matches, windows
 from matchlake.streaming.sources import read_stream
 from matchlake.warehouse.reports import loaded_matches
-from matchlake.warehouse.store import open_warehouse
+from matchlake.warehouse.schema import STAR
+from matchlake.warehouse.staging import stage_heroes, stage_payloads
+from matchlake.warehouse.steps import merge_heroes
+from matchlake.warehouse.store import HAS_HISTORY, open_warehouse
 
 
 def stream_warehouse_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, dimensions: bool = False
 ) -> DataFrame:
-    """Stream match documents into staging and three new fact tables; list the loaded matches."""
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir, inherit=["dim_heroes"])
+    """Stream match documents into staging and three new fact tables; list the loaded matches.
+
+    With ``dimensions``, the players, teams and team statistics are kept current too.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir, heroes_only=True)
+    if dimensions:
+        stage_payloads(warehouse, read_table(spark, data_dir, "team_payloads"), TEAM)
     stored = read_table_or_empty(spark, data_dir, "match_history")
-    matches.stream_facts(read_stream(warehouse, data_dir, "match_payloads"), warehouse, stored)
+    payloads = read_stream(warehouse, data_dir, "match_payloads")
+    matches.stream_facts(payloads, warehouse, stored, dimensions)
     return loaded_matches(warehouse)
 
 
+def stream_load_and_answer(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: int | None = LANDING_END
+) -> DataFrame:
+    """Stream all matches into a whole star schema, and answer the four questions for every team.
+
+    The tables end up as after ``full_warehouse_load``, wherever the stream is cut or restarted.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
+
+    def load_heroes() -> None:
+        stage_heroes(warehouse, read_table(spark, data_dir, "hero_payloads"))
+        merge_heroes(warehouse)
+
+    payloads, *_ = warehouse.together(
+        lambda: read_stream(warehouse, data_dir, "match_payloads"),
+        lambda: stage_payloads(warehouse, read_table(spark, data_dir, "team_payloads"), TEAM),
+        load_heroes,
+    )
+    stored = read_table_or_empty(spark, data_dir, "match_history")
+    skipped = stored if warehouse.progress(HAS_HISTORY) else stored.limit(0)
+    matches.stream_facts(payloads, warehouse, skipped, dimensions=True)
+    return answers_per_team(warehouse.tables(STAR), as_of)
+
+
 def stream_team_standings(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep every team's wins and losses current as match documents land."""
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir)
+    warehouse = open_warehouse(spark, warehouse_dir)
     payloads = read_stream(warehouse, data_dir, "match_payloads")
     stored = read_table_or_empty(spark, data_dir, "team_match_history")
     return matches.stream_standings(payloads, warehouse, stored)
@@ -35,16 +74,16 @@ def stream_latest_profiles(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep the latest profile of every account, so that renames come through."""
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir)
+    warehouse = open_warehouse(spark, warehouse_dir)
     payloads = read_stream(warehouse, data_dir, "player_payloads")
-    return arrivals.stream_profiles(payloads, warehouse).drop("batch_id")
+    return arrivals.stream_profiles(payloads, warehouse).drop("batch_id", "landed_as")
 
 
 def stream_listing_fulfilment(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Join the listing and match streams to see which matches got their document within a day."""
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir)
+    warehouse = open_warehouse(spark, warehouse_dir)
     listings, payloads = warehouse.together(
         lambda: read_stream(warehouse, data_dir, "listing_payloads"),
         lambda: read_stream(warehouse, data_dir, "match_payloads"),
@@ -57,7 +96,7 @@ def stream_daily_hero_picks(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Count each hero's picks and wins per day of play as player facts stream in."""
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir)
+    warehouse = open_warehouse(spark, warehouse_dir)
     columns = ["start_time", "hero_id", "win_flag"]
     facts = read_stream(warehouse, data_dir, "player_match_history", columns)
     return windows.stream_daily_picks(facts, warehouse, read_table(spark, data_dir, "known_heroes"))
@@ -67,7 +106,7 @@ def stream_sliding_win_rate(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep every team's ten-week win rate, moving on week by week, as matches stream in."""
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir)
+    warehouse = open_warehouse(spark, warehouse_dir)
     return windows.stream_win_rates(read_stream(warehouse, data_dir, "match_history"), warehouse)
 
 
@@ -75,7 +114,7 @@ def stream_player_sessions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Group each player's matches into playing sessions as player facts stream in."""
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir)
+    warehouse = open_warehouse(spark, warehouse_dir)
     columns = ["account_id", "start_time", "win_flag"]
     facts = read_stream(warehouse, data_dir, "player_match_history", columns)
     return windows.stream_sessions(facts, warehouse)

@@ -12,7 +12,6 @@ from matchlake.operators.dimensions import (
     with_team_statistics,
 )
 from matchlake.operators.facts import (
-    match_facts,
     player_fact_candidates,
     sparse_match_totals,
     with_player_metrics,
@@ -23,6 +22,7 @@ from matchlake.sources.documents import first_documents
 from matchlake.sources.layouts import MATCH, PLAYER, TEAM
 from matchlake.sources.tables import read_table
 from matchlake.warehouse import steps
+from matchlake.warehouse.corrections import reload_matches
 from matchlake.warehouse.maintenance import recover_hero_rows
 from matchlake.warehouse.quarantine import quarantine_rows, screen
 from matchlake.warehouse.schema import PLAYER_FACTS, TEAM_FACTS
@@ -92,14 +92,23 @@ def update_team_statistics(
 
 
 def load_match_facts(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Replace the match fact table with one row per landed match."""
+    """Replace the match fact table with one row per landed match.
+
+    Facts that are left without their match are reported, and with ``strict`` fail the run.
+    """
     warehouse = open_warehouse(spark, warehouse_dir)
-    payloads = read_table(spark, data_dir, "match_payloads")
-    with warehouse.transaction():
-        matches = screen(warehouse, payloads, MATCH, ignore=["players"])
-        return warehouse.replace("fact_matches", match_facts(matches))
+    reload_matches(warehouse, read_table(spark, data_dir, "match_payloads"), strict)
+    return warehouse.read("fact_matches")
+
+
+def verify_match_reload(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Reload the match table of a filled warehouse, and tell the new orphans from the old ones."""
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir)
+    return reload_matches(warehouse, read_table(spark, data_dir, "match_payloads"), strict)
 
 
 def load_team_match_facts(
@@ -129,7 +138,7 @@ def load_player_match_facts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace the player fact table with one row per landed match and identified player."""
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir, inherit=["dim_heroes"])
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir, heroes_only=True)
     matches = screen(warehouse, read_table(spark, data_dir, "match_payloads"), MATCH)
     facts = steps.load_player_facts(warehouse, matches, write=Warehouse.replace)
     log.info("First player facts:\n%s", "\n".join(map(str, preview(facts).collect())))
@@ -150,7 +159,7 @@ def recover_new_hero_rows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Add newly released heroes, and load the player facts that were rejected for lack of them."""
-    warehouse = open_warehouse(spark, warehouse_dir, data_dir, inherit=["dim_heroes"])
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir, heroes_only=True)
     matches = _landed_matches(spark, data_dir)
     candidates = player_fact_candidates(matches, warehouse.read("dim_heroes"))
     quarantine_rows(warehouse, PLAYER_FACTS, candidates)

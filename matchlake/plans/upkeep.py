@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.integrity import clear_reference, deleted_ids
 from matchlake.operators.reuse import broadcast_if_small
+from matchlake.plans.inputs import read_history
 from matchlake.sources.storage import Location, scratch_path
-from matchlake.sources.tables import read_table, read_tables
+from matchlake.sources.tables import read_table
 from matchlake.warehouse import maintenance
 from matchlake.warehouse.publishing import MonthlyPublication, named_player_facts
 from matchlake.warehouse.schema import PLAYER_FACTS, STAGING, STAR, STORED_NAMES
 from matchlake.warehouse.sql import register_views, run_script
-from matchlake.warehouse.store import Warehouse, open_warehouse
+from matchlake.warehouse.store import Warehouse, open_warehouse, require_history
 from matchlake.warehouse.stored import stored_star
 
 
@@ -26,6 +27,7 @@ def create_warehouse_tables(
     Returns each table's size after the warehouse is opened again, which declares them all anew.
     """
     root = warehouse_dir or scratch_path(spark, "warehouse")
+    require_history(Warehouse(spark, root), data_dir)
     maintenance.import_tables(Warehouse(spark, root), stored_star(spark, data_dir))
     tables = open_warehouse(spark, root).tables(STAGING | STAR)
     register_views(tables)
@@ -82,11 +84,11 @@ def publish_monthly_player_facts(
 ) -> DataFrame:
     """Publish named player facts in monthly folders, all of them or only ``months``.
 
-    Returns control totals for every published month, from the files.
+    ``data_dir`` may be a warehouse root. Returns control totals for every month, from the files.
     """
     tables = "player_match_history", "known_players", "known_teams", "known_heroes"
     publication = MonthlyPublication(spark, output_dir or scratch_path(spark, "monthly"))
-    publication.publish(named_player_facts(*read_tables(spark, data_dir, *tables)), months)
+    publication.publish(named_player_facts(*read_history(spark, data_dir, *tables)), months)
     return (
         publication.read()
         .groupBy("match_month")

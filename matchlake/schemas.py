@@ -15,7 +15,9 @@ def ddl(schema: Columns) -> str:
 
 ITEM_SLOTS = [f"item_{slot}" for slot in range(6)]
 
-_FETCH = "fetch_id bigint, batch_id bigint, fetched_at timestamp_ntz"
+# ``landed_as`` orders text lines, which have no request number, by the time and path of their file.
+# Parquet files need not have the column.
+_FETCH = "fetch_id bigint, batch_id bigint, fetched_at timestamp_ntz, landed_as string"
 
 # Raw answers of the web source. ``team_id`` is the team that the request was made for.
 LANDED = {

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from matchlake.functions.strict_json import parse_strictly
 from matchlake.operators.keys import first_per_key
+from matchlake.operators.reuse import broadcast_if_small
 from matchlake.sources.layouts import COUNTED, TEXT, DocumentKind, Layout, Scalar, spark_type
 
 # Payloads count as first or latest by these columns.
-ARRIVAL_ORDER = ["batch_id", "fetch_id"]
+ARRIVAL_ORDER = ["batch_id", "landed_as", "fetch_id"]
 
 # The columns that say which payloads compete with each other; see ``sort_out``.
 SLOT = ["is_valid", "slot"]
@@ -143,8 +144,19 @@ def first_per_slot(sorted_out: DataFrame) -> DataFrame:
     return first_per_key(sorted_out, SLOT, ARRIVAL_ORDER)
 
 
+def _claimed_key(kind: DocumentKind) -> str:
+    key_only = reduce(lambda inner, name: {name: inner}, reversed(kind.key_path.split(".")), TEXT)
+    return f"try_cast(from_json(raw_json, '{spark_type(key_only)}').{kind.key_path} AS bigint)"
+
+
 def claimed_keys(payloads: DataFrame, kind: DocumentKind) -> DataFrame:
     """The key that each payload names, valid or not; far cheaper than ``examine``."""
-    key_only = reduce(lambda inner, name: {name: inner}, reversed(kind.key_path.split(".")), TEXT)
-    text = f"from_json(raw_json, '{spark_type(key_only)}').{kind.key_path}"
-    return payloads.selectExpr(f"try_cast({text} AS bigint) AS {kind.key}")
+    return payloads.selectExpr(f"{_claimed_key(kind)} AS {kind.key}")
+
+
+def payloads_about(payloads: DataFrame, kind: DocumentKind, wanted: DataFrame) -> DataFrame:
+    """The payloads that name a wanted key, so that no others need to be validated."""
+    keys = broadcast_if_small(wanted.selectExpr(f"{kind.key} AS claimed").distinct())
+    # The generator keeps the join's null check from being pushed down as a second parse.
+    claims = payloads.selectExpr("*", f"explode(array({_claimed_key(kind)})) AS claimed")
+    return claims.join(keys, "claimed", "left_semi").drop("claimed")

@@ -22,19 +22,23 @@ def read_document_lines(
 
     A file's batch and team come from folders ``batch_id=N/`` and ``team_id=N/`` above it; only
     listings need the team, and the batch is 0 if not given. Lines carry no request number, so
-    ``fetch_id`` is a hash: equal lines in one folder are copies, and the order within a batch is
-    arbitrary but the same on every run.
+    within a batch they go by their file's time and then its path. ``fetch_id`` is a hash, which
+    tells copies within one file and orders the lines of a file the same way on every run.
     """
     from_folder = {
         name: F.regexp_extract("_metadata.file_path", f"/{name}=(-?[0-9]+)/", 1).try_cast("bigint")
         for name in ("batch_id", "team_id")
     }
-    landed_at = epoch_to_timestamp(F.unix_seconds("_metadata.file_modification_time"))
+    time, file = F.col("_metadata.file_modification_time"), F.col("_metadata.file_path")
+    from_file = {
+        "fetched_at": epoch_to_timestamp(F.unix_seconds(time)),
+        "landed_as": F.concat(F.lpad(F.unix_millis(time), 15, "0"), file),
+    }
     return (
         reader.schema("raw_json string")
         .text(path, recursiveFileLookup=True)
-        .withColumns(from_folder | {"fetched_at": landed_at})
+        .withColumns(from_folder | from_file)
         .fillna({"batch_id": 0})
-        .withColumn("fetch_id", F.xxhash64("batch_id", "team_id", "raw_json"))
+        .withColumn("fetch_id", F.xxhash64(file, "raw_json"))
         .select(*LANDED[table])
     )

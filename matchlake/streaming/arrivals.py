@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.dimensions import player_rows
-from matchlake.operators.keys import narrowed_to_batch, restrict_to, unseen
+from matchlake.operators.keys import narrowed_to_batch, unseen
 from matchlake.operators.merge import union_all
 from matchlake.schemas import columns
 from matchlake.sources.documents import ARRIVAL_ORDER, parse_documents
 from matchlake.sources.layouts import MATCH, PLAYER
 from matchlake.sources.listings import all_listed_matches
-from matchlake.streaming.increments import accumulate, run_to_end
+from matchlake.streaming.increments import accumulate, add_summary, run_to_end
 from matchlake.warehouse.store import Warehouse
 
 # A listed match is on time if its document lands within this many hours.
 DELIVERY_HOURS = 24
 
 PROFILE_VERSIONS = columns(
-    """account_id bigint, batch_id bigint, fetch_id bigint, player_name string,
+    """account_id bigint, batch_id bigint, landed_as string, fetch_id bigint, player_name string,
     country_code string, is_pro boolean"""
 )
 LATEST_PROFILES = PROFILE_VERSIONS | columns("fetches bigint")
@@ -26,29 +26,28 @@ LATEST_PROFILES = PROFILE_VERSIONS | columns("fetches bigint")
 def stream_profiles(payloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep each account's latest valid profile in ``latest_profiles``, whatever the arrival order.
 
-    ``profile_versions`` keeps every distinct fetch, so one that lands again is not counted again.
+    An increment appends one row per account that it changes, and the rows of an account are merged
+    on reading and from time to time. ``profile_versions`` keeps every distinct fetch, so one that
+    lands again is not counted again.
     """
     warehouse.declare({"profile_versions": PROFILE_VERSIONS, "latest_profiles": LATEST_PROFILES})
     fields = ", ".join(column for column in PROFILE_VERSIONS if column != "account_id")
     latest = f"max_by(struct({fields}), struct({', '.join(ARRIVAL_ORDER)})) AS latest"
 
-    def apply(increment: DataFrame, _: int) -> None:
+    def merge(rows: DataFrame) -> DataFrame:
+        merged = rows.groupBy("account_id").agg(F.expr(latest), F.sum("fetches").alias("fetches"))
+        return merged.select("account_id", "latest.*", "fetches")
+
+    def apply(increment: DataFrame, number: int) -> None:
         profiles = player_rows(parse_documents(increment, PLAYER), *ARRIVAL_ORDER)
         seen = narrowed_to_batch(warehouse.read("profile_versions"), increment, "fetch_id")
         new = unseen(profiles.select(*PROFILE_VERSIONS).distinct(), seen, "fetch_id")
         new = warehouse.append("profile_versions", new)
-        accounts = new.select("account_id").distinct()
-        affected = restrict_to(warehouse.read("latest_profiles"), accounts, "account_id")
-        merged = (
-            union_all([affected, new.withColumn("fetches", F.lit(1))])
-            .groupBy("account_id")
-            .agg(F.expr(latest), F.sum("fetches").alias("fetches"))
-        )
-        warehouse.remove("latest_profiles", accounts)
-        warehouse.append("latest_profiles", merged.select("account_id", "latest.*", "fetches"))
+        changes = merge(new.withColumn("fetches", F.lit(1)))
+        add_summary(warehouse, "latest_profiles", changes, merge, number)
 
     run_to_end(payloads, warehouse, "latest_profiles", apply)
-    return warehouse.read("latest_profiles")
+    return merge(warehouse.read("latest_profiles"))
 
 
 def _first_times(sightings: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchlake.operators.merge import union_all
+from matchlake.operators.reuse import scratch_step
 from matchlake.warehouse.store import Warehouse
 
 # A table of partial results is merged into one after this many increments.
@@ -45,7 +46,7 @@ def run_to_end(
             # A stateful stream only saves its state if the increment is consumed.
             increment.write.format("noop").mode("append").save()
             return
-        with warehouse.transaction():
+        with scratch_step(), warehouse.transaction():
             apply(increment, number)
             warehouse.record_progress(f"stream:{job}", number)
 
@@ -63,6 +64,16 @@ def run_to_end(
         query.stop()
 
 
+def add_summary(
+    warehouse: Warehouse, table: str, summary: DataFrame, merge: Transform, number: int
+) -> None:
+    """Append an increment's summary; every ``MERGE_EVERY``-th also merges the whole table."""
+    if (number + 1) % MERGE_EVERY:
+        warehouse.append(table, summary)
+    else:
+        warehouse.replace(table, merge(union_all([warehouse.read(table), summary])))
+
+
 def accumulate(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -75,16 +86,12 @@ def accumulate(
 
     ``merge`` must give the same result whatever the order and grouping of the summaries; that is
     what lets rows arrive late without a watermark. An increment costs in proportion to its own
-    size, except that every ``MERGE_EVERY``-th also replaces the table by its merge.
+    size, except when the table is merged.
     """
     warehouse.declare({table: dict(summarize(stream).dtypes)})
 
     def apply(increment: DataFrame, number: int) -> None:
-        summary = summarize(increment)
-        if (number + 1) % MERGE_EVERY:
-            warehouse.append(table, summary)
-        else:
-            warehouse.replace(table, merge(union_all([warehouse.read(table), summary])))
+        add_summary(warehouse, table, summarize(increment), merge, number)
 
     run_to_end(stream, warehouse, table, apply, state_partitions)
     return merge(warehouse.read(table))

@@ -26,9 +26,15 @@ from matchlake.sources.documents import (
 )
 from matchlake.sources.layouts import MATCH
 from matchlake.streaming.increments import run_to_end
-from matchlake.warehouse.loads import load_facts
+from matchlake.warehouse import corrections
+from matchlake.warehouse.loads import (
+    DIMENSIONS_LOADED,
+    FACTS_LOADED,
+    awaiting_load,
+    load_facts,
+    load_star,
+)
 from matchlake.warehouse.quarantine import admit
-from matchlake.warehouse.schema import PLAYER_FACTS, TEAM_FACTS
 from matchlake.warehouse.staging import for_staging, staged_since
 from matchlake.warehouse.store import Warehouse
 
@@ -37,7 +43,7 @@ STANDINGS = columns(
     win_rate double"""
 )
 COUNTED_MATCHES = columns(
-    """match_id bigint, batch_id bigint, fetch_id bigint, radiant_team_id bigint,
+    """match_id bigint, batch_id bigint, landed_as string, fetch_id bigint, radiant_team_id bigint,
     dire_team_id bigint, radiant_win boolean"""
 )
 
@@ -52,17 +58,19 @@ def _ahead_of(kept: DataFrame, firsts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _withdraw(warehouse: Warehouse, displaced: DataFrame) -> None:
-    """Take out staged documents and everything that was loaded from them."""
-    warehouse.remove("stg_matches", displaced.select("fetch_id"))
-    for name in ("fact_matches", TEAM_FACTS, PLAYER_FACTS):
-        warehouse.remove(name, displaced.select("match_id"))
-    tables = F.explode(F.lit([TEAM_FACTS, PLAYER_FACTS])).alias("table_name")
-    warehouse.remove("rejected_rows", displaced.select("fetch_id", tables))
+def stream_facts(
+    payloads: DataFrame, warehouse: Warehouse, stored_matches: DataFrame, dimensions: bool = False
+) -> None:
+    """Stage a stream of match payloads and load the three facts, skipping ``stored_matches``.
 
+    With ``dimensions``, each increment also adds its players and teams and updates the statistics.
+    """
 
-def stream_facts(payloads: DataFrame, warehouse: Warehouse, stored_matches: DataFrame) -> None:
-    """Stage a stream of match payloads and load the three facts, skipping ``stored_matches``."""
+    def load_everything() -> None:
+        with warehouse.transaction():
+            unnamed = awaiting_load(warehouse, "stg_matches", DIMENSIONS_LOADED)
+            corrections.withdraw_later_sightings(warehouse, unnamed)
+            load_star(warehouse)
 
     def apply(increment: DataFrame, _: int) -> None:
         named = claimed_keys(increment, MATCH)
@@ -72,12 +80,19 @@ def stream_facts(payloads: DataFrame, warehouse: Warehouse, stored_matches: Data
         arrivals = _ahead_of(slots, first_per_slot(sort_out(increment, MATCH)), SLOT)
         admit(warehouse, for_staging(warehouse, arrivals, MATCH), MATCH, "stg_matches", stored)
         just_staged = staged_since(warehouse, "stg_matches", warehouse.next_version)
-        displaced = restrict_to(staged, just_staged, "match_id").select("match_id", "fetch_id")
+        displaced = restrict_to(staged, just_staged, "match_id").select(*COUNTED_MATCHES)
         if not displaced.isEmpty():
-            _withdraw(warehouse, materialize(displaced))
-        load_facts(warehouse)
+            displaced = materialize(displaced)
+            corrections.withdraw_matches(warehouse, displaced, displaced)
+            corrections.withdraw_discoveries(warehouse, displaced)
+        if dimensions:
+            load_everything()
+        else:
+            load_facts(warehouse)
 
     run_to_end(payloads, warehouse, "facts", apply)
+    if dimensions and warehouse.progress(DIMENSIONS_LOADED) != warehouse.progress(FACTS_LOADED):
+        load_everything()
 
 
 def _tallies(team_rows: DataFrame, weight: int, is_new: bool) -> DataFrame:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.dimensions import unseen_teams, with_name_keys
-from matchlake.operators.keys import BROADCAST_KEYS, restrict_to
 from matchlake.operators.reuse import materialize, materialize_counted
 from matchlake.schemas import columns
-from matchlake.sources.documents import first_copies, first_documents, parse_documents
+from matchlake.sources.documents import first_documents, payloads_about
 from matchlake.sources.layouts import MATCH, TEAM
 from matchlake.warehouse.staging import stage_discovered_players, stage_documents, stage_heroes
 from matchlake.warehouse.store import Warehouse
@@ -31,14 +30,13 @@ def stage_chosen(
     ``missing`` if no valid document has landed for it. Without a choice nothing is staged.
     """
     chosen, choices = materialize_counted(chosen)
-    documents, wanted = parse_documents(match_payloads, MATCH), chosen.select("match_id").distinct()
-    if choices <= BROADCAST_KEYS:
-        matches = first_copies(restrict_to(documents, F.broadcast(wanted), "match_id"), MATCH)
-    else:
-        matches = restrict_to(first_copies(documents, MATCH), wanted, "match_id")
-    matches = materialize(matches)
+    matches = materialize(first_documents(payloads_about(match_payloads, MATCH, chosen), MATCH))
     new_teams = unseen_teams(matches, warehouse.read("dim_teams"))
-    teams = restrict_to(first_documents(team_payloads, TEAM), new_teams, "team_id")
+
+    def stage_teams() -> None:
+        teams = first_documents(payloads_about(team_payloads, TEAM, new_teams), TEAM)
+        stage_documents(warehouse, teams, TEAM)
+
     status = F.when(F.isnull("fetch_id"), "missing").otherwise("staged")
     report = chosen.join(matches.select("match_id", "fetch_id"), "match_id", "left")
     with warehouse.transaction():
@@ -46,7 +44,7 @@ def stage_chosen(
             warehouse.together(
                 lambda: stage_documents(warehouse, matches, MATCH),
                 lambda: stage_discovered_players(warehouse, with_name_keys(matches), oldest_first),
-                lambda: stage_documents(warehouse, teams, TEAM),
+                stage_teams,
                 lambda: stage_heroes(warehouse, hero_payloads),
             )
         warehouse.declare({"last_extract": EXTRACT_REPORT})

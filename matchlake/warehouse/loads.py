@@ -1,35 +1,42 @@
 """Whole loads: from landed payloads through staging to the star schema.
 
 Staging and the star tables are published in separate transactions, and the second records how far
-staging has been loaded. A run that stops between the two is finished by the next.
+staging has been loaded into the facts and into the dimensions. A run that stops between the two, or
+that loads only the facts, is finished by the next.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.integrity import require_integrity
+from matchlake.operators.integrity import IntegrityError, orphans, require_integrity
+from matchlake.operators.keys import narrowed_to_batch, restrict_to, unseen
+from matchlake.operators.reuse import scratch_step
 from matchlake.sources.layouts import MATCH, PLAYER, TEAM
 from matchlake.warehouse import steps
-from matchlake.warehouse.schema import STAR
+from matchlake.warehouse.schema import FACTS, STAR
 from matchlake.warehouse.staging import (
     stage_discovered_players,
     stage_heroes,
     stage_payloads,
     staged_since,
 )
-from matchlake.warehouse.store import Warehouse
+from matchlake.warehouse.store import HAS_HISTORY, HistoryError, Warehouse
 
-FINISHED_BATCHES = "finished_match_batches"
-LOADED_VERSION = "staging_loaded_through"
+FINISHED_BATCHES = "finished_batch_fingerprints"
+FACTS_LOADED = "staging_loaded_through"
+DIMENSIONS_LOADED = "dimensions_loaded_through"
 
 Loader = Callable[[Warehouse], None]
 
+log = logging.getLogger(__name__)
 
-def awaiting_load(warehouse: Warehouse, name: str) -> DataFrame:
-    """The rows of a staging table that no finished load has seen."""
-    return staged_since(warehouse, name, warehouse.progress(LOADED_VERSION, 0) + 1)
+
+def awaiting_load(warehouse: Warehouse, name: str, marker: str = FACTS_LOADED) -> DataFrame:
+    """The rows of a staging table that the facts, or the dimensions, haven't seen."""
+    return staged_since(warehouse, name, warehouse.progress(marker, 0) + 1)
 
 
 def load_facts(warehouse: Warehouse) -> None:
@@ -41,22 +48,24 @@ def load_facts(warehouse: Warehouse) -> None:
             lambda: steps.add_team_facts(warehouse, matches),
             lambda: steps.load_player_facts(warehouse, matches),
         )
-        warehouse.record_progress(LOADED_VERSION, warehouse.next_version)
+        warehouse.record_progress(FACTS_LOADED, warehouse.next_version)
 
 
 def load_star(warehouse: Warehouse) -> None:
-    """Load the newly staged matches into the facts, and their players and teams with them."""
+    """Load the newly staged matches into the facts, and all players and teams still missing."""
     matches = awaiting_load(warehouse, "stg_matches")
-    if matches.isEmpty() and awaiting_load(warehouse, "stg_players").isEmpty():
+    # The dimensions are never ahead of the facts, so these include the matches above.
+    named = awaiting_load(warehouse, "stg_matches", DIMENSIONS_LOADED)
+    if named.isEmpty() and awaiting_load(warehouse, "stg_players", DIMENSIONS_LOADED).isEmpty():
         return
 
     def load_teams() -> None:
         steps.add_team_facts(warehouse, matches)
-        steps.add_teams(warehouse, matches)
+        steps.add_teams(warehouse, named)
 
     def load_players() -> None:
-        stage_discovered_players(warehouse, matches)
-        steps.add_players(warehouse, awaiting_load(warehouse, "stg_players"))
+        stage_discovered_players(warehouse, named)
+        steps.add_players(warehouse, awaiting_load(warehouse, "stg_players", DIMENSIONS_LOADED))
 
     with warehouse.transaction():
         warehouse.together(
@@ -65,7 +74,33 @@ def load_star(warehouse: Warehouse) -> None:
             lambda: steps.add_match_facts(warehouse, matches),
             lambda: steps.load_player_facts(warehouse, matches),
         )
-        warehouse.record_progress(LOADED_VERSION, warehouse.next_version)
+        for marker in (FACTS_LOADED, DIMENSIONS_LOADED):
+            warehouse.record_progress(marker, warehouse.next_version)
+
+
+def report_orphans(warehouse: Warehouse, since: int, strict: bool = False) -> dict[str, int]:
+    """Count the facts of the matches staged since a version that lack a parent, per reference.
+
+    Any are logged, and with ``strict`` they raise ``IntegrityError``.
+    """
+    matches, tables = staged_since(warehouse, "stg_matches", since), warehouse.tables(STAR)
+    for name in FACTS:
+        nearby = narrowed_to_batch(tables[name], matches, "match_id")
+        tables[name] = restrict_to(nearby, matches, "match_id")
+    reference = F.concat_ws(".", "child_table", "child_column")
+    if counts := dict(orphans(tables).groupBy(reference).sum("child_rows").collect()):
+        log.warning("Facts of the loaded matches without a parent: %s", counts)
+        if strict:
+            raise IntegrityError(f"Facts of the loaded matches without a parent: {counts}")
+    return counts
+
+
+def load_star_strictly(warehouse: Warehouse) -> None:
+    """``load_star``, but nothing is published if a fact of the new matches lacks a parent."""
+    since = warehouse.progress(DIMENSIONS_LOADED, 0) + 1
+    with warehouse.transaction():
+        load_star(warehouse)
+        report_orphans(warehouse, since, strict=True)
 
 
 def load_staged(warehouse: Warehouse, verify: bool = False) -> None:
@@ -103,19 +138,34 @@ def stage_everything(
             stage_payloads(warehouse, player_payloads, PLAYER, strict)
 
 
-def rebuild_from_staging(warehouse: Warehouse) -> None:
-    """Replace the star tables with what staging gives. Rows without a staged document are lost."""
+def clear_star(warehouse: Warehouse, without_history: bool = False) -> None:
+    """Empty the star tables, so that the next load builds them from all of staging.
+
+    Stored matches have no documents to come back from. So this raises ``HistoryError`` if there are
+    any, unless it is told to go on ``without_history``.
+    """
+    if warehouse.progress(HAS_HISTORY) and not without_history:
+        if not unseen(
+            *warehouse.tables(["fact_matches", "stg_matches"]).values(), "match_id"
+        ).isEmpty():
+            raise HistoryError("A rebuild loses the stored matches; allow it with without_history")
     with warehouse.transaction():
         for name in [*STAR, "rejected_rows"]:
             warehouse.clear(name)
-        warehouse.record_progress(LOADED_VERSION, 0)
-        load_staged(warehouse, verify=True)
+        for marker in (FACTS_LOADED, DIMENSIONS_LOADED):
+            warehouse.record_progress(marker, 0)
+        warehouse.record_progress(HAS_HISTORY, False)
 
 
-def pending_batches(warehouse: Warehouse, match_payloads: DataFrame) -> list[int]:
-    """The landed batches that aren't finished, oldest first. There is one id per load run."""
-    landed = {row.batch_id for row in match_payloads.select("batch_id").distinct().collect()}
-    return sorted(landed.difference(warehouse.progress(FINISHED_BATCHES, [])))
+def pending_batches(warehouse: Warehouse, match_payloads: DataFrame) -> dict[int, str]:
+    """The batches that hold rows no finished load has seen, oldest first, with a fingerprint each.
+
+    The fingerprint covers a batch's fetches, so a file that lands late makes it pending again.
+    """
+    fingerprint = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("fetch_id").cast("decimal(20)")))
+    finished = warehouse.progress(FINISHED_BATCHES, {})
+    landed = sorted(match_payloads.groupBy("batch_id").agg(fingerprint).collect())
+    return {batch_id: rows for batch_id, rows in landed if finished.get(str(batch_id)) != rows}
 
 
 def stage_batch(warehouse: Warehouse, match_payloads: DataFrame, batch_id: int) -> None:
@@ -123,16 +173,17 @@ def stage_batch(warehouse: Warehouse, match_payloads: DataFrame, batch_id: int)
     stage_payloads(warehouse, match_payloads.where(F.col("batch_id") == batch_id), MATCH)
 
 
-def finish_batch(warehouse: Warehouse, batch_id: int, load: Loader = load_star) -> None:
+def finish_batch(warehouse: Warehouse, batch_id: int, fingerprint: str, load: Loader) -> None:
     """The second half: load what is staged and record the batch as finished, atomically."""
-    finished = {*warehouse.progress(FINISHED_BATCHES, []), batch_id}
+    finished = warehouse.progress(FINISHED_BATCHES, {}) | {str(batch_id): fingerprint}
     with warehouse.transaction():
         load(warehouse)
-        warehouse.record_progress(FINISHED_BATCHES, sorted(finished))
+        warehouse.record_progress(FINISHED_BATCHES, finished)
 
 
 def load_batches(warehouse: Warehouse, match_payloads: DataFrame, load: Loader = load_star) -> None:
-    """Load every unfinished batch in order, taking up a half-loaded one where it stopped."""
-    for batch_id in pending_batches(warehouse, match_payloads):
-        stage_batch(warehouse, match_payloads, batch_id)
-        finish_batch(warehouse, batch_id, load)
+    """Load every pending batch in order, taking up a half-loaded one where it stopped."""
+    for batch_id, fingerprint in pending_batches(warehouse, match_payloads).items():
+        with scratch_step():
+            stage_batch(warehouse, match_payloads, batch_id)
+            finish_batch(warehouse, batch_id, fingerprint, load)

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from matchlake.operators.dimensions import hero_candidates, with_team_statistics
 from matchlake.operators.facts import accepted
 from matchlake.operators.integrity import PARENTS, Tables, after_deletes, deleted_ids
-from matchlake.operators.keys import unseen
+from matchlake.operators.keys import restrict_to, unseen
 from matchlake.operators.merge import union_all
-from matchlake.operators.reuse import broadcast_if_small
+from matchlake.operators.reuse import broadcast_if_small, materialize
 from matchlake.schemas import ddl
 from matchlake.sources.hero_lists import hero_documents
 from matchlake.warehouse.quarantine import REJECTED_ROW_KEY
 from matchlake.warehouse.schema import PLAYER_FACTS, STAGING, STAGING_TABLES, STAR, TEAM_FACTS
 from matchlake.warehouse.steps import put_into
-from matchlake.warehouse.store import Warehouse
+from matchlake.warehouse.store import HAS_HISTORY, Warehouse
 
 
 def import_tables(warehouse: Warehouse, tables: Tables) -> None:
@@ -25,6 +25,7 @@ def import_tables(warehouse: Warehouse, tables: Tables) -> None:
         warehouse.declare(STAGING | {name: dict(rows.dtypes) for name, rows in tables.items()})
         if blank := [name for name in tables if warehouse.is_blank(name)]:
             warehouse.together(*[partial(warehouse.append, name, tables[name]) for name in blank])
+        warehouse.record_progress(HAS_HISTORY, True)
 
 
 def row_counts(tables: Tables) -> DataFrame:
@@ -70,9 +71,13 @@ def apply_deletes(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 def recover_hero_rows(warehouse: Warehouse, hero_payloads: DataFrame) -> DataFrame:
     """Add the latest list's unknown heroes, and load the player facts that were waiting for them.
 
-    Returns every fact that was in quarantine for its hero, with ``recovered`` and ``hero_name``.
+    Their documents are kept, so that a rebuild knows them too. Returns every fact that was in
+    quarantine for its hero, with ``recovered`` and ``hero_name``.
     """
-    listed = accepted(hero_candidates(hero_documents(hero_payloads, latest=True))).drop("raw_json")
+    documents = hero_documents(hero_payloads, latest=True)
+    listed = hero_candidates(documents).where("reason IS NULL")
+    new = materialize(unseen(listed, warehouse.read("dim_heroes"), "hero_id"))
+    unstaged = unseen(new, hero_candidates(warehouse.read("added_heroes")), "hero_id")
     waiting = (
         warehouse.read("rejected_rows")
         .where(F.col("reason") == "unknown_hero")
@@ -80,7 +85,8 @@ def recover_hero_rows(warehouse: Warehouse, hero_payloads: DataFrame) -> DataFra
         .select(*REJECTED_ROW_KEY, "fact.*")
     )
     with warehouse.transaction():
-        warehouse.append("dim_heroes", unseen(listed, warehouse.read("dim_heroes"), "hero_id"))
+        warehouse.append("added_heroes", restrict_to(documents, unstaged, "list_position"))
+        warehouse.append("dim_heroes", accepted(new).drop("raw_json"))
         heroes = warehouse.read("dim_heroes").withColumn("recovered", F.lit(True))
         outcome = waiting.join(heroes, "hero_id", "left").fillna({"recovered": False})
         recovered = outcome.where("recovered")

@@ -1,14 +1,18 @@
 """What a load left behind, read back from the written tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.facts import team_appearances
 from matchlake.operators.integrity import PRIMARY_KEYS
-from matchlake.operators.keys import flag_present
+from matchlake.operators.keys import flag_present, unseen
 from matchlake.operators.lookups import with_lookups
 from matchlake.operators.merge import union_all
+from matchlake.operators.selection import classify_listed, with_load_state
 from matchlake.sources.layouts import MATCH
+from matchlake.sources.listings import all_listed_matches, current_listings
 from matchlake.warehouse.schema import PLAYER_FACTS, TEAM_FACTS
 from matchlake.warehouse.store import Warehouse
 
@@ -63,6 +67,59 @@ def team_overview(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def teams_after_restating(warehouse: Warehouse, restated: DataFrame) -> DataFrame:
+    """Each team's statistics, player facts and time played, and how many matches were restated."""
+    players = (
+        warehouse.read(PLAYER_FACTS)
+        .groupBy("team_id")
+        .agg(F.count("*").alias("player_rows"), F.sum("total_gold").alias("player_gold"))
+    )
+    matches = flag_present(warehouse.read("fact_matches"), restated, "match_id", "is_restated")
+    played = team_appearances(matches).groupBy("team_id").agg(
+        F.count_if("is_restated").alias("restated_matches"),
+        F.sum("duration").alias("seconds_played"),
+    )
+    statistics = "total_matches", "win_count", "loss_count", "avg_match_gold"
+    return (
+        warehouse.read("dim_teams")
+        .select("team_id", "team_name", *statistics)
+        .join(players, "team_id", "left")
+        .join(played, "team_id", "left")
+        .fillna(0, ["player_rows", "player_gold", "restated_matches", "seconds_played"])
+    )
+
+
+def backfill_overview(
+    listings: DataFrame, matches: DataFrame, loaded: DataFrame, published: DataFrame
+) -> DataFrame:
+    """Per listed team: what a backfill loaded, its load state and gaps, and what is published."""
+
+    def per_team(rows: DataFrame, **counts: str) -> DataFrame:
+        return rows.groupBy("team_id").agg(
+            *[F.expr(sql).alias(name) for name, sql in counts.items()]
+        )
+
+    gaps = unseen(all_listed_matches(listings).dropna(subset="start_time"), matches, "match_id")
+    teams = listings.select("team_id").distinct()
+    parts = [
+        per_team(team_appearances(loaded), loaded_matches="count(*)"),
+        with_load_state(teams, matches).drop("batch_limit"),
+        per_team(
+            classify_listed(current_listings(listings), matches),
+            listed_existing="count_if(status = 'Already exists')",
+            listed_new="count_if(status = 'New')",
+            listed_too_old="count_if(status = 'Too old')",
+        ),
+        per_team(gaps, open_gaps="count(DISTINCT match_id)"),
+        per_team(
+            published,
+            published_rows="count(*)",
+            named_rows="count(player_name, team_name, hero_name)",
+        ),
+    ]
+    return reduce(lambda left, right: left.join(right, "team_id", "left"), parts, teams).fillna(0)
+
+
 def _facts_per_match(warehouse: Warehouse) -> DataFrame:
     """Each staged match with its batch, its rows in each fact table and its players' gold."""
     counters = {"fact_matches": "match_rows", TEAM_FACTS: "team_rows", PLAYER_FACTS: "player_rows"}

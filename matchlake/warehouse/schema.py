@@ -1,22 +1,27 @@
-"""The tables of the warehouse: four for staging, the star of six, and two for quarantine."""
+"""The tables of the warehouse: four for staging, the star of six, and four beside them."""
 
+from matchlake.operators.dimensions import TEAM_TOTALS
 from matchlake.schemas import STORED, TEAM_STATISTICS, columns
 from matchlake.sources.layouts import MATCH, PLAYER, TEAM
 
 TEAM_FACTS = "fact_team_match_stats"
 PLAYER_FACTS = "fact_player_match_stats"
+FACTS = ["fact_matches", TEAM_FACTS, PLAYER_FACTS]
+
+ARRIVAL = columns("batch_id bigint, landed_as string, fetch_id bigint")
 
 # A staged document keeps its text, and next to it its typed fields, so that it is parsed only
 # once. ``staged_in`` is the version of the warehouse that added it.
-_STAGED = columns("batch_id bigint, fetch_id bigint, raw_json string, staged_in bigint")
+_STAGED = ARRIVAL | columns("raw_json string, staged_in bigint")
 
 STAGING = {
     "stg_matches": MATCH.columns
     | columns("has_personaname array<boolean>, has_name array<boolean>")
     | _STAGED,
-    "stg_players": PLAYER.columns | _STAGED,
+    # A stub, which has only the names from a match entry, tells that match and its start.
+    "stg_players": PLAYER.columns | columns("match_id bigint, start_time bigint") | _STAGED,
     "stg_teams": TEAM.columns | _STAGED,
-    "stg_heroes": columns("list_position int, batch_id bigint, fetch_id bigint, raw_json string"),
+    "stg_heroes": ARRIVAL | columns("list_position int, raw_json string"),
 }
 
 # The staging table of each document key.
@@ -43,6 +48,12 @@ QUARANTINE = {
     ),
 }
 
+# The documents of heroes released after the staged list, and the sums behind the team statistics.
+SUPPORTING = {
+    "added_heroes": STAGING["stg_heroes"],
+    "team_totals": dict.fromkeys(["team_id", *TEAM_TOTALS], "bigint"),
+}
+
 # The stored table that holds the history of each star table.
 STORED_NAMES = {
     "dim_players": "known_players",

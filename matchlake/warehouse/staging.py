@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.metrics import is_identified
 from matchlake.operators.dimensions import first_sightings, profile_json, with_name_keys
 from matchlake.operators.integrity import PARENTS
-from matchlake.operators.keys import narrowed_to_batch, unseen
+from matchlake.operators.keys import narrowed_to_batch, restrict_to, unseen
 from matchlake.operators.merge import union_all
 from matchlake.sources.documents import claimed_keys, first_per_slot, sort_out
 from matchlake.sources.hero_lists import hero_documents
@@ -15,12 +15,16 @@ from matchlake.warehouse.quarantine import admit, require_valid
 from matchlake.warehouse.schema import STAGING_TABLES
 from matchlake.warehouse.store import Warehouse
 
+# Staged players that are only known from a match entry.
+IS_STUB = "match_id IS NOT NULL"
 
-def _known_keys(warehouse: Warehouse, key: str, batch: DataFrame) -> DataFrame:
+
+def _known_keys(
+    warehouse: Warehouse, key: str, batch: DataFrame, counting: str = "true"
+) -> DataFrame:
     """At least those keys of the batch that are staged, or were loaded from documents now gone."""
-    names = STAGING_TABLES[key], PARENTS[key]
-    known = union_all(warehouse.read(name).select(key) for name in names)
-    return narrowed_to_batch(known, batch, key)
+    tables = warehouse.read(STAGING_TABLES[key]).where(counting), warehouse.read(PARENTS[key])
+    return narrowed_to_batch(union_all(rows.select(key) for rows in tables), batch, key)
 
 
 def for_staging(warehouse: Warehouse, documents: DataFrame, kind: DocumentKind) -> DataFrame:
@@ -39,15 +43,23 @@ def stage_payloads(
 ) -> None:
     """Stage the first valid document of each unknown key, and quarantine the invalid payloads.
 
-    With ``strict``, an invalid payload raises before anything is written.
+    A full profile takes the place of a stub that isn't loaded. With ``strict``, an invalid payload
+    raises before anything is written.
     """
     if strict:
         require_valid(payloads, kind)
     firsts = for_staging(warehouse, first_per_slot(sort_out(payloads, kind)), kind)
     if kind is PLAYER:
         firsts = firsts.where(f"{is_identified()} OR NOT is_valid")
-    taken = _known_keys(warehouse, kind.key, claimed_keys(payloads, kind))
-    admit(warehouse, firsts, kind, STAGING_TABLES[kind.key], taken)
+    counting = f"NOT {IS_STUB}" if kind is PLAYER else "true"
+    taken = _known_keys(warehouse, kind.key, claimed_keys(payloads, kind), counting)
+    had_players = not warehouse.is_blank("stg_players")
+    with warehouse.transaction():
+        admit(warehouse, firsts, kind, STAGING_TABLES[kind.key], taken)
+        if kind is PLAYER and had_players:
+            stubs = warehouse.read("stg_players").where(IS_STUB).select("account_id", "match_id")
+            profiles = staged_since(warehouse, "stg_players", warehouse.next_version)
+            warehouse.remove("stg_players", restrict_to(stubs, profiles, "account_id"))
 
 
 def stage_documents(warehouse: Warehouse, documents: DataFrame, kind: DocumentKind) -> DataFrame:

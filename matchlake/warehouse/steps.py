@@ -14,7 +14,8 @@ from matchlake.operators.dimensions import (
     hero_candidates,
     player_rows,
     team_rows,
-    team_statistics,
+    team_totals,
+    with_statistics_of,
 )
 from matchlake.operators.facts import (
     accepted,
@@ -23,14 +24,17 @@ from matchlake.operators.facts import (
     team_fact_candidates,
 )
 from matchlake.operators.integrity import PRIMARY_KEYS, pending_matches
-from matchlake.operators.keys import narrowed_to_batch, restrict_to, unseen
-from matchlake.operators.merge import union_all, update_from, upsert
+from matchlake.operators.keys import narrowed_to_batch, unseen
+from matchlake.operators.merge import union_all, upsert
 from matchlake.warehouse.quarantine import quarantine_rows
 from matchlake.warehouse.schema import PLAYER_FACTS, TEAM_FACTS
 from matchlake.warehouse.store import Warehouse
 
 Writer = Callable[[Warehouse, str, DataFrame], DataFrame]
 
+# The mark of the team facts that ``team_totals`` sums.
+_TOTALLED = "team_facts_totalled"
+
 
 def merge_into(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Upsert some columns by rewriting the table. Returns all of it, with each row's ``action``."""
@@ -60,8 +64,12 @@ def _load(warehouse: Warehouse, name: str, candidates: DataFrame, write: Writer)
 
 
 def merge_heroes(warehouse: Warehouse) -> DataFrame:
-    """Upsert the staged hero list into the hero dimension."""
-    return _load(warehouse, "dim_heroes", hero_candidates(warehouse.read("stg_heroes")), merge_into)
+    """Upsert the staged hero list, and the heroes added since, into the hero dimension."""
+    heroes = hero_candidates(warehouse.read("stg_heroes"))
+    if not warehouse.is_blank("added_heroes"):
+        added = hero_candidates(warehouse.read("added_heroes"))
+        heroes = union_all([heroes, unseen(added, heroes, "hero_id")])
+    return _load(warehouse, "dim_heroes", heroes, merge_into)
 
 
 def add_players(warehouse: Warehouse, profiles: DataFrame) -> None:
@@ -70,13 +78,25 @@ def add_players(warehouse: Warehouse, profiles: DataFrame) -> None:
     warehouse.append("dim_players", unseen(player_rows(profiles), known, "account_id"))
 
 
+def _current_totals(warehouse: Warehouse) -> DataFrame:
+    """Add the new team facts to the totals. All facts are only summed if old ones have changed."""
+    mark = warehouse.progress(_TOTALLED)
+    added = warehouse.appended_since(TEAM_FACTS, mark) if mark else None
+    if added is None:
+        totals = team_totals(warehouse.read(TEAM_FACTS))
+    else:
+        totals = team_totals(added, warehouse.read("team_totals"))
+    with warehouse.transaction():
+        warehouse.record_progress(_TOTALLED, warehouse.mark(TEAM_FACTS))
+        return warehouse.replace("team_totals", totals)
+
+
 def add_teams(warehouse: Warehouse, matches: DataFrame) -> None:
-    """Add the matches' unknown teams, and update the statistics of all teams that played."""
-    teams, played = warehouse.read("dim_teams"), all_team_ids(matches)
-    new = team_rows(unseen(played, teams, "team_id"), warehouse.read("stg_teams"))
-    facts = narrowed_to_batch(warehouse.read(TEAM_FACTS), played, "team_id")
-    statistics = restrict_to(team_statistics(facts), played, "team_id")
-    warehouse.replace("dim_teams", update_from(union_all([teams, new]), statistics, ["team_id"]))
+    """Add the matches' unknown teams, and bring all statistics in line with the team facts."""
+    teams = warehouse.read("dim_teams").select("team_id", "team_name", "region")
+    new = team_rows(unseen(all_team_ids(matches), teams, "team_id"), warehouse.read("stg_teams"))
+    totals = _current_totals(warehouse)
+    warehouse.replace("dim_teams", with_statistics_of(union_all([teams, new]), totals))
 
 
 def add_match_facts(warehouse: Warehouse, matches: DataFrame) -> None:

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,7 +20,7 @@ from matchlake.operators.reuse import fits_broadcast, materialize_counted, write
 from matchlake.schemas import Columns, ddl
 from matchlake.sources.storage import Location, scratch_path
 from matchlake.sources.tables import empty_table, scan_table
-from matchlake.warehouse.schema import QUARANTINE, STAGING, STAR, STORED_NAMES
+from matchlake.warehouse.schema import QUARANTINE, STAGING, STAR, STORED_NAMES, SUPPORTING
 from matchlake.warehouse.stored import with_computed_columns
 from matchlake.warehouse.versions import Versions
 
@@ -29,9 +30,19 @@ MAX_RETIRED_FILES = 10_000
 # The folder of writes that feed several tables.
 _ROUTED = "routed"
 
+# The star tables that only make sense together. Any hero dimension serves them.
+HISTORY = [name for name in STAR if name != "dim_heroes"]
+
+# Recorded once a warehouse has taken in the stored tables.
+HAS_HISTORY = "has_stored_history"
+
 log = logging.getLogger(__name__)
 
 
+class HistoryError(RuntimeError):
+    """A job would lose the stored history, or leave it out without being told to."""
+
+
 @dataclasses.dataclass(frozen=True)
 class Table:
     """Where a table's rows lie: its folders and a stored table in ``base_dir``, less some files."""
@@ -91,17 +102,27 @@ class Warehouse:
     def together(self, *steps: Callable[[], Any]) -> list[Any]:
         """Run independent steps as concurrent Spark jobs in one transaction; return the results."""
         with self.transaction(), ThreadPoolExecutor(len(steps)) as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
+            targets = map(inheritable_thread_target(self.spark), steps)
+            running = [pool.submit(copy_context().run, target) for target in targets]
             return [step.result() for step in running]
 
-    def declare(self, schemas: Mapping[str, Columns], base_dir: str | None = None) -> None:
-        """Create the missing tables: as the stored table in ``base_dir`` if any, else empty."""
-        stored = Location(self.spark, base_dir).names() if base_dir else []
-        base = Location(self.spark, base_dir).absolute() if stored else None
+    def declare(self, schemas: Mapping[str, Columns]) -> None:
+        """Create the missing tables, empty."""
         with self.transaction():
             for name, columns in schemas.items():
-                is_stored = f"{STORED_NAMES.get(name)}.parquet" in stored
-                self._tables.setdefault(name, Table(columns, base_dir=base if is_stored else None))
+                self._tables.setdefault(name, Table(columns))
+
+    def adopt(self, names: Iterable[str], base_dir: str) -> None:
+        """Let those of the star tables that are blank share their stored table in ``base_dir``."""
+        base = Location(self.spark, base_dir).absolute()
+        with self.transaction():
+            for name in filter(self.is_blank, _stored_among(self.spark, names, base_dir)):
+                self._tables[name] = Table(self._tables[name].columns, base_dir=base)
+
+    def is_started(self) -> bool:
+        """Whether the star has the stored history or anything that was loaded without it."""
+        loaded = (name in self._tables and not self.is_blank(name) for name in HISTORY)
+        return self.progress(HAS_HISTORY, False) or any(loaded)
 
     def tables(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """The named tables, or all of them."""
@@ -115,6 +136,18 @@ class Warehouse:
         """Whether a table has no files at all, which takes no job to find out."""
         return not (self._tables[name].folders or self._tables[name].base_dir)
 
+    def mark(self, name: str) -> list:
+        """A small JSON value that stands for a table's present rows."""
+        table = self._tables[name]
+        return [table.base_dir, len(table.retired_files), len(table.folders), table.folders[-1:]]
+
+    def appended_since(self, name: str, mark: list) -> DataFrame | None:
+        """The rows added since a ``mark`` was taken; None if the table changed in any other way."""
+        table, count = self._tables[name], mark[2]
+        if mark != [table.base_dir, len(table.retired_files), count, table.folders[:count][-1:]]:
+            return None
+        return self._list_files(name, Table(table.columns, table.folders[count:])).drop("_file")
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written, with any columns that the table doesn't have."""
         written, folders = self._write(name, rows)
@@ -232,22 +265,48 @@ class Warehouse:
             )
 
 
+def _stored_among(spark: SparkSession, names: Iterable[str], stored_dir: str) -> list[str]:
+    files = Location(spark, stored_dir).names()
+    return [name for name in names if f"{STORED_NAMES[name]}.parquet" in files]
+
+
+def require_history(warehouse: Warehouse, stored_dir: str) -> None:
+    """Raise ``HistoryError`` if the warehouse was started without the folder's stored rows."""
+    if warehouse.progress(HAS_HISTORY) or not warehouse.is_started():
+        return
+    for name in _stored_among(warehouse.spark, HISTORY, stored_dir):
+        if not scan_table(warehouse.spark, stored_dir, STORED_NAMES[name]).isEmpty():
+            raise HistoryError(
+                f"{warehouse.root} was loaded without the stored tables of {stored_dir}."
+                " Use a new warehouse to build on them, or without_history to go on as it is."
+            )
+
+
 def open_warehouse(
     spark: SparkSession,
     root: str | None = None,
     stored_dir: str | None = None,
-    inherit: Iterable[str] = STAR,
+    heroes_only: bool = False,
+    needs_history: bool = False,
 ) -> Warehouse:
     """Open the warehouse at ``root``, or a new one in shared storage, and create missing tables.
 
-    With ``stored_dir``, the star tables in ``inherit`` start as a copy of that folder's stored
-    tables. The copy shares their files, which are only ever read, so it costs nothing to make.
+    With ``stored_dir``, a star that no load has started becomes a copy of that folder's stored
+    tables, or of its heroes only. The copy shares their files, which are only ever read, so it
+    costs nothing to make. A started star stays as it is; a job that ``needs_history`` then raises
+    unless it has the history.
     """
     if stored_dir and not Location(spark, stored_dir).exists():
         raise FileNotFoundError(stored_dir)
     warehouse = Warehouse(spark, root or scratch_path(spark, "warehouse"))
     log.info("Using the warehouse at %s", warehouse.root)
+    if needs_history:
+        require_history(warehouse, stored_dir)
     with warehouse.transaction():
-        warehouse.declare({name: STAR[name] for name in inherit}, stored_dir)
-        warehouse.declare(STAGING | STAR | QUARANTINE)
+        warehouse.declare(STAGING | STAR | QUARANTINE | SUPPORTING)
+        if stored_dir and not warehouse.progress(HAS_HISTORY):
+            warehouse.adopt(["dim_heroes"], stored_dir)
+            if not heroes_only and not warehouse.is_started():
+                warehouse.adopt(HISTORY, stored_dir)
+                warehouse.record_progress(HAS_HISTORY, warehouse.is_started())
     return warehouse

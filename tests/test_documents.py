@@ -4,6 +4,7 @@ The corrupted bodies here are made up for the tests.
 """
 
 import json
+import os
 import re
 
 import pyarrow as pa
@@ -127,3 +128,13 @@ def test_payloads_can_land_as_json_lines(spark, tmp_path):
     assert rows_of(facts, "match_id", "duration") == [(1, 10), (2, 20)]
     rejected = quarantine_match_payloads(spark, str(tmp_path))
     assert rows_of(rejected, "batch_id", "team_id", "reason") == [(1, 5, "not_object")]
+
+
+def test_json_lines_of_one_batch_go_by_file_time_and_then_path(spark, tmp_path):
+    folder = tmp_path / "match_payloads.jsonl"
+    folder.mkdir()
+    for duration, (name, time) in enumerate([("m", 100), ("z", 100), ("a", 200)]):
+        lines = [json.dumps(match(match_id, duration=duration)) for match_id in range(20)]
+        (folder / name).write_text("\n".join(lines))
+        os.utime(folder / name, (time, time))
+    assert rows_of(load_match_facts(spark, str(tmp_path)), "duration") == [(0,)] * 20

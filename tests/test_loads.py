@@ -71,6 +71,8 @@ def landing(tmp_path):
         "recover_new_hero_rows",
         "create_warehouse_tables",
         "cascade_deletes",
+        "backfill_warehouse",
+        "restate_revised_matches",
     ],
 )
 def test_a_second_run_changes_nothing(spark, awkward_dir, root, job):
@@ -144,7 +146,7 @@ def test_a_crash_between_fact_writes_loses_and_doubles_nothing(spark, landing, r
     assert rows_of(restarted.read("stg_matches"), "match_id") == [(10,), (11,)]
     assert rows_of(restarted.read("fact_matches"), "match_id") == [(10,)]
     assert rows_of(restarted.read("dim_teams"), "team_id", "total_matches") == [(1, 1), (2, 1)]
-    assert loads.pending_batches(restarted, landed) == [2]
+    assert list(loads.pending_batches(restarted, landed)) == [2]
     loads.load_batches(restarted, landed)
     assert_matches_definition(rows_per_batch(restarted, landed), "resume_interrupted_load", landing)
     assert rows_of(restarted.read("dim_teams"), "team_id", "total_matches") == [(1, 2), (2, 1)]

@@ -2,25 +2,31 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.analytics.estimates import players_per_hero
 from matchlake.cli import jobs
+from matchlake.functions.kernels import nearest
 from matchlake.functions.times import WEEK
-from matchlake.operators import graphs, lookups, reuse, sequences
+from matchlake.models.ratings import pagerank
+from matchlake.operators import graphs, keys, lookups, reuse, sequences
+from matchlake.operators.pairs import paired
 from matchlake.operators.reuse import materialize
 from matchlake.operators.sequences import PLAY_ORDER, in_blocks, within_block
 from matchlake.plans.extraction import incremental_extract
 from matchlake.plans.questions import hero_win_rates, team_win_rate
-from matchlake.sources.documents import examine, first_documents
+from matchlake.sources.documents import examine, first_documents, payloads_about
 from matchlake.sources.layouts import MATCH
+from matchlake.sources.storage import shared_folder
 from matchlake.sources.tables import scan_table
-from matchlake.warehouse import extraction
-from tests.support.builders import write_tables
+from tests.support.builders import match, payloads, write_tables
 from tests.support.checks import assert_matches_definition, rows_of
 
 TINY_PARTITIONS = {
@@ -131,7 +137,7 @@ def test_a_huge_match_is_split_in_a_shuffle_join(spark, configure):
 
 
 def test_an_extraction_too_large_to_broadcast(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(extraction, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(reuse, "BROADCAST_BYTES", 0)
     report = incremental_extract(spark, awkward_dir)
     assert_matches_definition(report, "incremental_extract", awkward_dir)
 
@@ -151,3 +157,77 @@ def test_documents_are_parsed_once_and_thinned_before_their_only_shuffle(spark,
     assert plan.count("from_json") == executed_plan(examine(landed, MATCH)).count("from_json")
     assert plan.count("Exchange") == 1
     assert re.search("Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)
+
+
+def test_only_the_chosen_payloads_are_validated(spark, tmp_path):
+    data_dir = write_tables(tmp_path, match_payloads=payloads(*map(match, (1, "2", 3)), None))
+    wanted = spark.sql("SELECT 2L AS match_id")
+    chosen = payloads_about(scan_table(spark, data_dir, "match_payloads"), MATCH, wanted)
+    assert rows_of(chosen, "fetch_id") == [(2,)]
+    below_the_join = executed_plan(first_documents(chosen, MATCH)).partition("LeftSemi")[2]
+    assert below_the_join.count("from_json") == 1
+
+
+def test_a_batch_reads_only_the_ranges_of_history_that_it_touches(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    spark.range(0, 64_000, numPartitions=64).write.parquet(str(tmp_path / "history"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    batch = spark.range(60_000, 70_000, 7).union(spark.range(5, 6))
+    narrowed = keys.narrowed_to_batch(history, batch, "id")
+    assert rows_of(narrowed) == rows_of(batch.where("id < 64000"))
+    assert "And(GreaterThanOrEqual(id,5),LessThanOrEqual(id,5))" in executed_plan(narrowed)
+
+
+def test_the_pairs_of_a_huge_match_are_spread_over_tasks(spark):
+    sides = spark.range(1).selectExpr("sequence(1, 1500) AS one", "sequence(1501, 3000) AS other")
+    pairs = paired(materialize(sides), "one", "other")
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == pairs.distinct().count() == 1500**2 and max(sizes) < 0.3 * 1500**2
+
+
+def test_pools_of_very_many_hero_ids_are_compared_in_little_memory():
+    heroes = [list(range(100 * account, 100 * account + 104)) for account in range(1_000)]
+    weights = [[1.0] * 104] * 1_000
+    pools = pa.record_batch({"account_id": range(1_000), "heroes": heroes, "weights": weights})
+    tracemalloc.start()
+    found = nearest(pools, pools, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["similarity"].to_pylist() == pytest.approx([4 / 104] * 1_998)
+    assert peak < 64 * 2**20
+
+
+def test_a_long_chain_is_searched_in_few_rounds(spark, configure, monkeypatch):
+    rounds, search = [], graphs._local_search
+    monkeypatch.setattr(graphs, "_local_search", lambda rows: rounds.append(1) or search(rows))
+    configure(TINY_PARTITIONS)
+    links = spark.range(2_000).selectExpr("id AS link", "explode(array(id, id + 1)) AS node")
+    found = graphs.group_distances(links, ["link"], spark.range(0, 2_001, 2_000).toDF("node"))
+    assert rows_of(found) == [(n, min(n, 2_000 - n), 2_000 * (n > 1_000)) for n in range(2_001)]
+    assert len(rounds) < 8
+
+
+def test_detours_within_a_partition_are_corrected(spark, tmp_path, configure):
+    configure(TINY_PARTITIONS)
+    rng = random.Random(1)
+    facts = [
+        {"match_id": game, "team_id": 2163 if game < 2 else 1 + game % 7, "account_id": account}
+        for game in range(330)
+        for account in rng.sample(range(400), rng.choice([2, 2, 3]))
+    ]
+    data_dir = write_tables(tmp_path, player_match_history=facts)
+    distances = jobs()["teammate_distance"](spark, data_dir)
+    assert_matches_definition(distances, "teammate_distance", data_dir)
+
+
+def test_more_steps_leave_no_more_scratch_tables(spark, awkward_dir):
+    def tables_left(work) -> int:
+        scratch = Path(shared_folder(spark).removeprefix("file:"))
+        before = set(scratch.glob("*/table-*"))
+        work()
+        return len(set(scratch.glob("*/table-*")) - before)
+
+    matches = scan_table(spark, awkward_dir, "match_history")
+    assert tables_left(lambda: pagerank(matches, 1)) == tables_left(lambda: pagerank(matches, 5))
+    assert tables_left(lambda: jobs()["team_strength_fit"](spark, awkward_dir)) == 2
+    assert tables_left(lambda: jobs()["stream_warehouse_refresh"](spark, awkward_dir)) == 0

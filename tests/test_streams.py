@@ -9,22 +9,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchlake.cli import jobs
+from matchlake.plans.loads import full_warehouse_load
 from matchlake.plans.streams import (
     stream_latest_profiles,
+    stream_load_and_answer,
     stream_player_sessions,
     stream_warehouse_refresh,
 )
 from matchlake.streaming import increments
-from matchlake.warehouse.schema import PLAYER_FACTS
+from matchlake.warehouse.schema import PLAYER_FACTS, STAR
 from matchlake.warehouse.store import Warehouse
 from matchlake.warehouse.versions import Versions
 from tests.support.awkward import awkward_tables
-from tests.support.builders import entry, match, payload, write_rows, write_tables
-from tests.support.checks import assert_matches_definition, rows_of
+from tests.support.builders import entry, match, payload, payloads, write_rows, write_tables
+from tests.support.checks import assert_matches_definition, contents, rows_of
 
 # The tables that each job reads as a stream.
 STREAMED = {
     "stream_warehouse_refresh": ["match_payloads"],
+    "stream_load_and_answer": ["match_payloads"],
     "stream_team_standings": ["match_payloads"],
     "stream_latest_profiles": ["player_payloads"],
     "stream_listing_fulfilment": ["listing_payloads", "match_payloads"],
@@ -98,3 +101,28 @@ def test_a_snapshot_is_replayed_in_several_increments_and_only_once(spark, awkwa
     assert Warehouse(spark, root).progress("stream:player_sessions") == 2
     again = stream_player_sessions(spark, awkward_dir, root)
     assert_matches_definition(again, "stream_player_sessions", awkward_dir)
+
+
+def test_a_streamed_star_equals_a_loaded_one_whatever_lands_late(spark, tmp_path, root):
+    data_dir = write_tables(tmp_path, match_payloads=None, hero_payloads=payloads([{"id": 1}]))
+    first = [
+        payload(9, match(1, entry(5), entry(6, personaname="in the copy"), dire_team_id=3)),
+        payload(3, match(2, entry(7, personaname="in the older match"))),
+        payload(4, match(0, entry(6, personaname="elsewhere"))),
+    ]
+    late = [payload(1, match(1, entry(8))), payload(5, match(3, entry(7, personaname="newer")))]
+    for number, rows in enumerate([first, late]):
+        write_rows(tmp_path / f"match_payloads.parquet/{number}.parquet", "match_payloads", rows)
+        stream_load_and_answer(spark, data_dir, root)
+    full_warehouse_load(spark, data_dir, f"{root}-loaded")
+    streamed, loaded = contents(spark, root), contents(spark, f"{root}-loaded")
+    assert {name: streamed[name] for name in STAR} == {name: loaded[name] for name in STAR}
+
+
+def test_a_small_increment_of_profiles_writes_few_rows(spark, tmp_path, root):
+    data_dir = write_tables(tmp_path, player_payloads=None)
+    rows = payloads(*[{"profile": {"account_id": 1 + number % 500}} for number in range(503)])
+    for number, part in enumerate([rows[:500], rows[500:]]):
+        write_rows(tmp_path / f"player_payloads.parquet/{number}.parquet", "player_payloads", part)
+        assert stream_latest_profiles(spark, data_dir, root).count() == 500
+    assert spark.read.parquet(f"{root}/latest_profiles/*").count() == 503
