@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample data")
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -50,7 +52,7 @@ def root(tmp_path):
 
 @pytest.fixture(params=["matrix", "joins"])
 def either_roster_size(request, monkeypatch):
-    """Run a hero model both ways: as for a real roster, and as for too many hero ids."""
+    """Fit the draft model both ways: as for a real roster, and as for too many hero ids."""
     if request.param == "joins":
         monkeypatch.setattr(roster, "MAX_ROSTER", 0)
 

@@ -1,5 +1,6 @@
 """Every job with an exact result returns what its SQL definition says, and none minds no data."""
 
+import os
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,18 +25,23 @@ def check(spark, job, data_dir):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, samples, awkward_dir, empty_dir):
+def checks(request, spark, awkward_dir, empty_dir):
     """The selected cases, started a few at a time: on so little data one job leaves cores idle."""
-    folders = {"sample": f"{samples}/sf0.001", "awkward": awkward_dir, "empty": empty_dir}
+    folders = {"awkward": awkward_dir, "empty": empty_dir}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = f"{request.getfixturevalue('samples')}/sf0.001"
     selected = [test.callspec for test in request.session.items if test.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {
         (data, job): pool.submit(check, spark.newSession(), job, folders[data])
         for data, job in ((case.params["data"], case.params["job"]) for case in selected)
+        if data in folders
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("data", "job"), CASES)
-def test_job(checks, data, job):
+def test_job(request, checks, data, job):
+    if data == "sample":
+        request.getfixturevalue("samples")
     checks[data, job].result()
