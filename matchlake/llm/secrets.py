@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.automata import CLASS_OF, Automaton
@@ -33,8 +33,10 @@ RULES = {
 FORMAT = "format"
 _CANDIDATE = Rule(r"[A-Za-z0-9+/_-]{20,}={0,2}", 20)
 
-# The label of strings that are no credentials.
+# The label of strings that are no credentials, and what is taken for one without a label: words,
+# also in camel case, and numbers between separators, as in paths and identifiers.
 ORDINARY = "ordinary"
+_WORDS = re.compile(r"(?:(?:(?:[A-Z]?[a-z]{2,}+)++|[a-z]|[A-Z]++|[0-9]++)?(?:[+/_=-]|$))++")
 
 # What a character costs ordinary text, in log2 probability, where its class was never seen.
 _UNSEEN_BITS = -12.0
@@ -58,18 +60,14 @@ def _matches(texts: pa.Array) -> list[list[tuple[str, int, str]]]:
 
 
 def labelled_by_rules(docs: DataFrame) -> DataFrame:
-    """Examples from a corpus: each rule's matches under its kind, and long words as ordinary."""
+    """Examples from a corpus: each rule's matches under its kind, and runs of words as ordinary."""
+
+    def labelled(matches: list[tuple[str, int, str]]) -> list[tuple[str, str]]:
+        found = [(kind, value) for kind, _, value in matches if kind != FORMAT]
+        return found + [(ORDINARY, value) for _, _, value in matches if _WORDS.fullmatch(value)]
 
     def examples(texts: pa.Array) -> pa.Array:
-        lists = [
-            [
-                (ORDINARY if kind == FORMAT else kind, value)
-                for kind, _, value in matches
-                if kind != FORMAT or value.isalpha()
-            ]
-            for matches in _matches(texts)
-        ]
-        return pa.array(lists, _EXAMPLES)
+        return pa.array(map(labelled, _matches(texts)), _EXAMPLES)
 
     return docs.select(F.inline(map_texts(examples, "array<struct<label: string, value: string>>")))
 
@@ -91,7 +89,7 @@ class SecretScanner(NamedTuple):
         """Add or replace ``secrets``: each finding's ``kind``, ``start``, ``end`` and ``bits``.
 
         Offsets count code points, with the end exclusive. Every rule match is listed. A candidate
-        is added as ``format`` if it scores ``min_bits``, is no plain word, and reaches beyond the
+        is added as ``format`` if it scores ``min_bits``, is not just words, and reaches beyond the
         findings before it. A null text has none. Every row and all other columns are kept.
         """
 
@@ -99,19 +97,17 @@ class SecretScanner(NamedTuple):
             findings, covered = [], 0
             for kind, start, value in matches:
                 end, bits = start + len(value), self.bits(value)
-                is_word = value.isalpha() and (value[1:].islower() or value.isupper())
-                if kind != FORMAT or (
-                    end > covered and not is_word and bits is not None and bits >= min_bits
-                ):
+                fits = bits is not None and bits >= min_bits and not _WORDS.fullmatch(value)
+                if kind != FORMAT or (fits and end > covered):
                     findings.append((kind, start, end, bits))
                     covered = max(covered, end)
             return findings
 
+        def findings(texts: pa.Array) -> pa.Array:
+            return pa.array(map(judged, _matches(texts)), _FINDINGS)
+
         fields = "array<struct<kind: string, start: bigint, end: bigint, bits: double>>"
-        findings = map_texts(
-            lambda texts: pa.array(map(judged, _matches(texts)), _FINDINGS), fields
-        )
-        return docs.withColumn("secrets", findings)
+        return docs.withColumn("secrets", map_texts(findings, fields))
 
 
 def learn_formats(
@@ -140,7 +136,7 @@ def learn_formats(
 def redact(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """Replace the ``secrets`` in each ``text`` by the mask, overlapping ones by a single mask."""
 
-    def masked(done, secret):
+    def masked(done: Column, secret: Column) -> Column:
         between = F.col("text").substr(done["end"] + 1, secret["start"] - done["end"])
         added = F.when(secret["start"] >= done["end"], F.concat(between, F.lit(mask))).otherwise("")
         return F.struct(
@@ -148,7 +144,7 @@ def redact(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
             F.greatest(done["end"], secret["end"]).alias("end"),
         )
 
-    def finished(done):
+    def finished(done: Column) -> Column:
         return F.concat(done["text"], F.substr("text", done["end"] + 1))
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))

@@ -63,6 +63,15 @@ def test_a_learned_format_adds_bare_keys_and_leaves_other_strings(spark):
     assert findings(scanner, spark, [f"token={made_up_key(7)}"]) == [[("assign", 6, 40)]]
 
 
+def test_assigned_words_make_no_secret_of_other_words(spark):
+    def path(seed):
+        return prose(seed, 8, "ka lo mi ne su ra").replace(" ", "-")
+
+    rows = [(i, f"token: {path(i)}") for i in range(50)]
+    scanner = secrets.learn_formats(secrets.labelled_by_rules(documents(spark, rows)))
+    assert findings(scanner, spark, [path(99)]) == [[]]
+
+
 def test_merging_finds_a_loop_and_gives_a_distribution():
     rng = random.Random(0)
     learned = automaton(["<" + "-" * int(rng.expovariate(0.3)) + ">" for _ in range(2000)])
