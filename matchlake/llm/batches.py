@@ -1,6 +1,6 @@
 """NumPy and Arrow steps that several operators take inside their tasks."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -9,16 +9,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matchlake.functions.kernels import Batches
+
 # A task works on about this much text at a time. A longer text is a chunk of its own.
 CHUNK_BYTES = 2**21
 _ROW_BYTES = 1024
 
 
-def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+def _chunks(texts: pa.Array, size: int) -> list[slice]:
     """Consecutive runs of whole texts, of about ``size`` bytes and a bounded number of rows."""
     weights = np.maximum(pc.binary_length(texts).to_numpy(), _ROW_BYTES)
     cuts = np.flatnonzero(np.diff(np.cumsum(weights) // size)) + 1
-    return (texts[start:end] for start, end in pairwise([0, *cuts, len(texts)]))
+    return [slice(start, end) for start, end in pairwise([0, *cuts, len(texts)])]
+
+
+def text_batches(batches: Batches, size: int = CHUNK_BYTES) -> Batches:
+    """Cut batches into chunks by their ``text``, which is never null."""
+    return (batch[rows] for batch in batches for rows in _chunks(batch["text"], size))
 
 
 def map_texts(
@@ -28,7 +35,7 @@ def map_texts(
 
     @F.arrow_udf(return_type)
     def by_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in text_chunks(texts, size)])
+        return pa.concat_arrays([function(texts[rows]) for rows in _chunks(texts, size)])
 
     return by_chunks(F.coalesce(F.col("text"), F.lit("")))
 

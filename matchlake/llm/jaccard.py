@@ -158,9 +158,8 @@ def _tile_links(texts: DataFrame, members: DataFrame, width: int, percent: int)
             a, b = left[a], right[b]
         links = np.bincount(a, copies[b], len(sets)) + np.bincount(b, copies[a], len(sets))
         leaders = nodes[lowest_linked(a, b, len(sets))]
-        return pa.table(
-            {"node": nodes, "leader": leaders, "links": links.astype(np.int64)}
-        ).filter(links > 0)
+        forest = pa.table({"node": nodes, "leader": leaders, "links": links.astype(np.int64)})
+        return forest.filter(links > 0)
 
     shingles = map_texts(lambda chunk: to_lists(shingle_sets(chunk, width)), "array<bigint>")
     rows = texts.dropDuplicates(["doc"]).join(members, "doc").withColumn("shingles", shingles)

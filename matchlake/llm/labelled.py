@@ -39,14 +39,12 @@ def labelled_sample(
     agreed = [F.min("label").alias("label"), F.max("label").alias("other")]
     valid = labels.selectExpr("doc_id", "CAST(label AS int) AS label").where("label IN (0, 1)")
     by_id = valid.groupBy("doc_id").agg(*agreed).where("label = other").drop("other")
-    texts = docs.selectExpr(
-        "doc_id", "ifnull(text, '') AS text"
-    ).withColumn("hash", F.xxhash64("text"))
+    texts = docs.selectExpr("doc_id", "ifnull(text, '') AS text")
+    texts = texts.withColumn("hash", F.xxhash64("text"))
     keys = texts.selectExpr("doc_id", "hash", "octet_length(text) AS size").join(by_id, "doc_id")
+    distinct = keys.groupBy("hash", "size").agg(F.min("doc_id").alias("doc_id"), *agreed)
     by_text, totals = materialize_measured(
-        keys.groupBy("hash", "size").agg(
-            F.min("doc_id").alias("doc_id"), *agreed
-        ).where("label = other"),
+        distinct.where("label = other"),
         share="(ifnull(sum(label), 0) + 1) / (count(*) + 2)",
     )
     chosen = union_all(_draw(by_text, label, max_examples, max_bytes) for label in (0, 1))

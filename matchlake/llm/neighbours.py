@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from matchlake.functions.kernels import Batches, blocks
@@ -102,9 +102,8 @@ def _least_distances(
     through the pivots to the ``k + 1`` nearest ids in the summaries.
     """
     by_id = candidates.groupBy("cell", "id").agg(F.min("distance").alias("distance"))
-    nearest = top_per_key(
-        by_id, ["cell"], ["distance", "id"], k + 1
-    ).dropDuplicates(["id"]).toArrow()
+    summaries = top_per_key(by_id, ["cell"], ["distance", "id"], k + 1)
+    nearest = summaries.dropDuplicates(["id"]).toArrow()
     between = _distances(pivots, pivots)
     least = np.full(between.shape, np.inf)
     for group, radius in queries.groupBy("cell").agg(F.max("distance")).collect():
@@ -127,6 +126,25 @@ def _needed_by(candidates: DataFrame, least: np.ndarray) -> DataFrame:
     )
 
 
+def _in_blocks(queries: DataFrame, candidates: DataFrame) -> PandasCogroupedOps:
+    """Deal both sides of each ``group`` into lanes, and pair each lane with those opposite."""
+
+    def lanes_of(side: DataFrame, rows: int, name: str) -> DataFrame:
+        return side.groupBy("group").agg(F.ceil(F.count("*") / rows).alias(name))
+
+    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
+        own_lane = f"pmod(xxhash64(row), {own}_lanes) AS {own}_lane"
+        every_other = f"explode(sequence(0, {other}_lanes - 1)) AS {other}_lane"
+        rows = side.join(lanes, "group").selectExpr("id", "vector", "group", own_lane, every_other)
+        return rows.groupBy("group", "query_lane", "data_lane")
+
+    query_lanes = lanes_of(queries, BLOCK_QUERIES, "query_lanes")
+    data_lanes = lanes_of(candidates, BLOCK_CANDIDATES, "data_lanes")
+    # There is at most one row per pivot.
+    lanes = F.broadcast(settle(query_lanes.join(data_lanes, "group")))
+    return dealt(queries, "query", "data").cogroup(dealt(candidates, "data", "query"))
+
+
 def _best_of_block(queries: pa.Table, candidates: pa.Table, sphere: _Sphere, k: int) -> pa.Table:
     """Each query's ``k`` best candidates of one block, ties to the smaller id."""
     candidates = candidates.sort_by("id")
@@ -172,41 +190,13 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     count = min(max(asked["total"] // QUERIES_PER_PIVOT, MIN_PIVOTS), MAX_PIVOTS)
     drawn = offering.orderBy(F.xxhash64("id")).limit(count).toArrow()["vector"].combine_chunks()
     pivots = sphere.points(drawn, as_queries=False)
-    queries, candidates = _in_cells(asking, sphere, pivots, True), _in_cells(
-        offering, sphere, pivots, False
-    )
+    queries = _in_cells(asking, sphere, pivots, as_queries=True)
+    candidates = _in_cells(offering, sphere, pivots, as_queries=False)
     release(asking, offering)
 
     needed = _needed_by(candidates, _least_distances(queries, candidates, pivots, k))
     grouped = queries.selectExpr("id", "vector", "row", "cell AS group")
-    # However full a group is, both its sides are dealt into lanes; each pair of lanes is a block.
-    lanes = F.broadcast(
-        settle(
-            grouped.groupBy("group")
-            .agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("query_lanes"))
-            .join(
-                needed.groupBy("group").agg(
-                    F.ceil(F.count("*") / BLOCK_CANDIDATES).alias("data_lanes")
-                ),
-                "group",
-            )
-        )
-    )
-
-    def in_blocks(side: DataFrame, own: str, other: str):
-        dealt = side.join(lanes, "group").selectExpr(
-            "id",
-            "vector",
-            "group",
-            f"pmod(xxhash64(row), {own}s) AS {own}",
-            f"explode(sequence(0, {other}s - 1)) AS {other}",
-        )
-        return dealt.groupBy("group", "query_lane", "data_lane")
-
-    both = in_blocks(grouped, "query_lane", "data_lane").cogroup(
-        in_blocks(needed, "data_lane", "query_lane")
-    )
-    best = both.applyInArrow(
+    best = _in_blocks(grouped, needed).applyInArrow(
         lambda left, right: _best_of_block(left, right, sphere, k),
         "query_id bigint, vec_id bigint, score bigint",
     )

@@ -28,9 +28,8 @@ def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
     parts = [
         text[at : at + _PART_BYTES] for text in texts for at in range(0, len(text), _PART_BYTES)
     ]
-    return zstandard.train_dictionary(
-        size, parts, k=256, d=8, split_point=1.0, level=_LEVEL
-    ).as_bytes()
+    trained = zstandard.train_dictionary(size, parts, k=256, d=8, split_point=1.0, level=_LEVEL)
+    return trained.as_bytes()
 
 
 def _measures(texts: Sequence[bytes], dictionaries: Sequence[bytes]) -> np.ndarray:

@@ -11,15 +11,13 @@
 Bytes are compared, never hashes, so the result is exact at any size.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.kernels import Batches, blocks
-from matchlake.llm.batches import from_lists, map_texts, ranges, to_lists, true_runs
+from matchlake.functions.kernels import Batches
+from matchlake.llm.batches import from_lists, map_texts, ranges, text_batches, to_lists, true_runs
 from matchlake.llm.phrases import Parsing
 from matchlake.llm.rows import DOC_TYPE, keyed_texts, settle
 from matchlake.operators.reuse import release
@@ -54,34 +52,32 @@ def _shared_phrases(texts: DataFrame, parsing: Parsing) -> DataFrame:
     return shared
 
 
+def _contexts(parsing: Parsing, text: bytes, phrases: np.ndarray, hot: np.ndarray) -> dict:
+    """The columns for those of a text's shared phrases in which a window starts."""
+    cuts = parsing.cuts(text)
+    phrases = phrases[cuts[phrases] + parsing.window <= len(text)]
+    starts, triggers = cuts[phrases], cuts[phrases + 1]
+    bounds = zip(starts.tolist(), (triggers + parsing.window - 1).tolist())
+    return {
+        "start": starts,
+        "trigger": parsing.fingerprints(text, triggers),
+        "lead": triggers - starts,
+        "hot": np.isin(phrases, hot),
+        "context": np.array([text[start:end] for start, end in bounds], object),
+    }
+
+
 def _dictionary(texts: DataFrame, shared: DataFrame, parsing: Parsing) -> DataFrame:
     """Each distinct ``context`` of a shared phrase, with its ``first`` document and start."""
 
     def contexts(batches: Batches) -> Batches:
-        for batch in blocks(batches, 256):
-            found, cut_out = [], []
-            lists = zip(
-                batch["text"].to_pylist(), from_lists(batch["phrases"]), from_lists(batch["hot"])
-            )
-            for row, (text, phrases, hot) in enumerate(lists):
-                cuts = parsing.cuts(text)
-                phrases = phrases[cuts[phrases] + parsing.window <= len(text)]
-                starts, triggers = cuts[phrases], cuts[phrases + 1]
-                ends = triggers + parsing.window - 1
-                cut_out += [text[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-                prints = parsing.fingerprints(text, triggers)
-                found.append(
-                    (
-                        np.full(len(starts), row),
-                        starts,
-                        prints,
-                        triggers - starts,
-                        np.isin(phrases, hot),
-                    )
-                )
-            rows, *fields = map(np.concatenate, zip(*found))
-            columns = [batch["doc"].take(rows), *fields, pa.array(cut_out, pa.binary())]
-            yield pa.record_batch(columns, ["doc", "start", "trigger", "lead", "hot", "context"])
+        for batch in text_batches(batches):
+            lists = from_lists(batch["phrases"]), from_lists(batch["hot"])
+            found = [_contexts(parsing, *each) for each in zip(batch["text"].to_pylist(), *lists)]
+            rows = np.repeat(np.arange(len(found)), [len(each["start"]) for each in found])
+            columns = {name: np.concatenate([each[name] for each in found]) for name in found[0]}
+            if len(rows):
+                yield pa.record_batch({"doc": batch["doc"].take(rows), **columns})
 
     schema = f"doc {DOC_TYPE}, start long, trigger long, lead long, hot boolean, context binary"
     occurrences = settle(texts.join(shared, "doc").mapInArrow(contexts, schema))
@@ -91,7 +87,7 @@ def _dictionary(texts: DataFrame, shared: DataFrame, parsing: Parsing) -> DataFr
     return dictionary
 
 
-def _whole_triggers(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _whole_triggers(batches: Batches) -> Batches:
     """Cut batches that are sorted by trigger anew, so that no trigger is divided."""
     held = []
     for batch in batches:
@@ -116,9 +112,8 @@ def _first_windows(dictionary: DataFrame, parsing: Parsing) -> DataFrame:
             )
 
     entries = dictionary.select("trigger", "lead", "hot", "context", "first.*")
-    together = entries.where("NOT hot").repartition("trigger").sortWithinPartitions(
-        "trigger", "doc", "start"
-    )
+    by_trigger = entries.where("NOT hot").repartition("trigger")
+    together = by_trigger.sortWithinPartitions("trigger", "doc", "start")
     ordered = together.mapInArrow(in_corpus_order, f"doc {DOC_TYPE}, start bigint, end bigint")
     steps = f"explode(sequence(0, least(lead - 1, length(context) - {parsing.window}))) AS step"
     spread = (
@@ -133,7 +128,9 @@ def _first_windows(dictionary: DataFrame, parsing: Parsing) -> DataFrame:
     return settle(ordered.union(spread).groupBy("doc").agg(*bounds))
 
 
-def _cut(parsing: Parsing, text: bytes, phrases: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+def _cut(
+    parsing: Parsing, text: bytes, phrases: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[list[tuple[int, int]], bytes]:
     """A text's removed spans and remaining bytes, given its shared phrases and first windows."""
     if not len(phrases):
         return [], text
@@ -168,7 +165,7 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     release(dictionary)
 
     def cut_texts(batches: Batches) -> Batches:
-        for batch in blocks(batches, 256):
+        for batch in text_batches(batches):
             whole = batch["text"].to_pylist()
             lists = (from_lists(batch[name]) for name in ("phrases", "starts", "ends"))
             spans, kept = zip(*(_cut(parsing, *document) for document in zip(whole, *lists)))
@@ -182,6 +179,5 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
             )
 
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return texts.join(
-        shared, "doc", "left"
-    ).join(firsts, "doc", "left").mapInArrow(cut_texts, schema)
+    marked = texts.join(shared, "doc", "left").join(firsts, "doc", "left")
+    return marked.mapInArrow(cut_texts, schema)

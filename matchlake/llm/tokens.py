@@ -16,7 +16,7 @@ from matchlake.llm.batches import (
     offsets_of,
     ranges,
     split_words,
-    text_chunks,
+    text_batches,
     to_lists,
 )
 
@@ -95,25 +95,22 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     def cut(batches: Batches) -> Batches:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        for batch in batches:
-            done = 0
-            for texts in text_chunks(batch["text"], _CHUNK_BYTES):
-                ids, counts = shared.value["encoder"].encode(texts)
-                ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1
-                pieces = -(-counts // capacity)
-                rows, numbers = np.repeat(np.arange(len(texts)), pieces), ranges(0, pieces)
-                lengths = np.minimum(counts[rows] - numbers * capacity, capacity)
-                buffers = map(pa.py_buffer, (offsets_of(4 * lengths).astype(np.int32), ids))
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"].take(done + rows),
-                        "piece": numbers.astype(np.int32),
-                        "start": numbers * capacity,
-                        "length": lengths,
-                        "ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, *buffers]),
-                    }
-                )
-                done += len(texts)
+        for batch in text_batches(batches, _CHUNK_BYTES):
+            ids, counts = shared.value["encoder"].encode(batch["text"])
+            ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1
+            pieces = -(-counts // capacity)
+            rows, numbers = np.repeat(np.arange(len(batch)), pieces), ranges(0, pieces)
+            lengths = np.minimum(counts[rows] - numbers * capacity, capacity)
+            buffers = map(pa.py_buffer, (offsets_of(4 * lengths).astype(np.int32), ids))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(rows),
+                    "piece": numbers.astype(np.int32),
+                    "start": numbers * capacity,
+                    "length": lengths,
+                    "ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, *buffers]),
+                }
+            )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.expr("ifnull(text, '') AS text"))
     return texts.mapInArrow(

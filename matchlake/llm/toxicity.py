@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.kernels import Batches
-from matchlake.llm.batches import lists_by_owner, map_texts, split_words, text_chunks
+from matchlake.llm.batches import lists_by_owner, map_texts, split_words, text_batches
 from matchlake.llm.block_max import BlockMaxIndex, Vectors
 from matchlake.llm.labelled import Calibration, calibrate, labelled_sample
 from matchlake.operators.reuse import release
+from matchlake.schemas import ddl
 
 # A marker is in this many toxic examples, and in a share this many times that of the clean ones.
 MIN_MARKER_TEXTS = 3
@@ -34,6 +35,12 @@ _CALIBRATION_EVERY = 5
 # A neighbour votes with the inverse of its cosine distance plus this.
 _NEAREST_DISTANCE = 1e-3
 
+_VERDICT = {
+    "score": "double",
+    "neighbours": "array<struct<doc_id: bigint, cosine: double, toxic: double>>",
+    "markers": "array<string>",
+}
+
 _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_PUNCTUATION = "¡¿«»‹›„“”‘’…–—、。！？"
 
@@ -92,16 +99,15 @@ def _space(docs: DataFrame, markers: pa.Array) -> _Space:
     def frequencies(batches: Batches) -> Batches:
         # The place of the first pooled term counts all documents instead.
         totals = np.zeros(len(markers) + 1, np.int64)
-        for texts in (chunk for batch in batches for chunk in text_chunks(batch["text"])):
-            terms = _term_counts(texts, markers).terms
+        for batch in text_batches(batches):
+            terms = _term_counts(batch["text"], markers).terms
             totals += np.bincount(terms[terms < len(markers)], minlength=len(totals))
-            totals[-1] += len(texts)
+            totals[-1] += len(batch)
         yield pa.record_batch({"term": np.arange(len(totals)), "texts": totals}).filter(totals > 0)
 
     texts = docs.selectExpr("ifnull(text, '') AS text")
-    partial, totals = texts.mapInArrow(
-        frequencies, "term long, texts long"
-    ), [0] * (len(markers) + 1)
+    partial = texts.mapInArrow(frequencies, "term bigint, texts bigint")
+    totals = [0] * (len(markers) + 1)
     for term, count in partial.groupBy("term").sum("texts").collect():
         totals[term] = count
     idf = 1 + np.log((totals[-1] + 1) / (np.array(totals[:-1]) + 1))
@@ -118,10 +124,10 @@ class _Examples:
             return pa.StructArray.from_arrays(lists, ["terms", "weights"])
 
         vector = map_texts(entries, "terms array<bigint>, weights array<double>").alias("vector")
-        tally = F.min(
-            "doc_id"
-        ).alias("id"), F.count("*").alias("texts"), F.avg("label").alias("toxic")
-        distinct = examples.select("doc_id", "label", vector).groupBy("vector").agg(*tally)
+        by_vector = examples.select("doc_id", "label", vector).groupBy("vector")
+        distinct = by_vector.agg(
+            F.min("doc_id").alias("id"), F.count("*").alias("texts"), F.avg("label").alias("toxic")
+        )
         # The last weight falls with the density of markers; blocks in that order have tight bounds.
         ordered = distinct.selectExpr(
             "vector.*", "id", "texts", "toxic", "try_element_at(vector.weights, -1) AS plain"
@@ -129,12 +135,10 @@ class _Examples:
         table = ordered.toArrow().sort_by([("plain", "ascending"), ("id", "ascending")])
         terms, weights = table["terms"].combine_chunks(), table["weights"].combine_chunks()
         fields = pc.list_parent_indices(terms), terms.flatten(), weights.flatten()
-        self.index = BlockMaxIndex(
-            Vectors(len(table), *(each.to_numpy() for each in fields)), len(space.idf)
-        )
-        self.ids, self.texts, self.toxic = (
-            table[name].to_numpy() for name in ("id", "texts", "toxic")
-        )
+        vectors = Vectors(len(table), *(each.to_numpy() for each in fields))
+        self.index = BlockMaxIndex(vectors, len(space.idf))
+        self.ids = table["id"].to_numpy().astype(np.int64)
+        self.texts, self.toxic = table["texts"].to_numpy(), table["toxic"].to_numpy()
         self.space, self.k = space, k
 
     def consult(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
@@ -144,20 +148,18 @@ class _Examples:
         rows, places = np.nonzero(nearest >= 0)
         nearest, cosines = nearest[rows, places], np.minimum(cosines[rows, places], 1)
         weights = self.texts[nearest] / (1 - cosines + _NEAREST_DISTANCE)
-        toxic, cast = (
-            np.bincount(rows, each, len(texts)) for each in (weights * self.toxic[nearest], weights)
-        )
-        neighbours = pa.StructArray.from_arrays(
-            [self.ids[nearest].astype(np.int64), cosines, self.toxic[nearest]],
-            ["doc_id", "cosine", "toxic"]
-        )
+        shares = weights / np.bincount(rows, weights)[rows]
+        votes = np.bincount(rows, shares * self.toxic[nearest], len(texts)).astype(float)
+
+        fields = [self.ids[nearest], cosines, self.toxic[nearest]]
+        neighbours = pa.StructArray.from_arrays(fields, ["doc_id", "cosine", "toxic"])
         marked = vectors.terms < len(self.space.markers)
-        markers = lists_by_owner(
-            vectors.rows[marked], self.space.markers.take(vectors.terms[marked]), len(texts)
+        markers = self.space.markers.take(vectors.terms[marked])
+        return (
+            votes,
+            lists_by_owner(rows, neighbours, len(texts)),
+            lists_by_owner(vectors.rows[marked], markers, len(texts)),
         )
-        return toxic / np.where(cast > 0, cast, 1), lists_by_owner(
-            rows, neighbours, len(texts)
-        ), markers
 
 
 class ToxicityModel(NamedTuple):
@@ -177,15 +179,10 @@ class ToxicityModel(NamedTuple):
         def judge(texts: pa.Array) -> pa.Array:
             votes, *evidence = self.examples.consult(texts)
             scores = self.calibration.probability(votes[:, None])
-            return pa.StructArray.from_arrays([scores, *evidence], names)
+            return pa.StructArray.from_arrays([scores, *evidence], list(_VERDICT))
 
-        names, neighbour = [
-            "score", "neighbours", "markers"
-        ], "doc_id: long, cosine: double, toxic: double"
-        verdict = map_texts(
-            judge, f"score double, neighbours array<struct<{neighbour}>>, markers array<string>"
-        )
-        judged = docs.drop(*names).select(F.struct("*").alias("row"), verdict.alias("verdict"))
+        verdict = map_texts(judge, ddl(_VERDICT))
+        judged = docs.drop(*_VERDICT).select(F.struct("*").alias("row"), verdict.alias("verdict"))
         return judged.select("row.*", "verdict.*")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -213,9 +210,8 @@ def fit_toxicity(
     indexed = sample.texts.where(~is_spare)
     examples = _Examples(indexed, _space(docs, _markers(indexed, max_markers)), k)
     vote = map_texts(lambda texts: pa.array(examples.consult(texts)[0]), "double").alias("vote")
-    spare = sample.texts.where(is_spare).select(vote, "label").toArrow().sort_by(
-        [("vote", "ascending"), ("label", "ascending")]
-    )
+    spare = sample.texts.where(is_spare).select(vote, "label").toArrow()
+    spare = spare.sort_by([("vote", "ascending"), ("label", "ascending")])
     release(sample.texts)
     votes, classes = spare["vote"].to_numpy()[:, None], spare["label"].to_numpy()
     return ToxicityModel(examples, calibrate(votes, classes, sample.share_of_ones))

@@ -59,9 +59,8 @@ def _binned(examples: DataFrame, features: Sequence[str], bins: int) -> DataFram
         )
         return f"CASE {steps}ELSE double('inf') END AS {name}"
 
-    return examples.selectExpr(
-        "label", *map(rounded, features, quantiles)
-    ).groupBy("label", *features).count()
+    binned = examples.selectExpr("label", *map(rounded, features, quantiles))
+    return binned.groupBy("label", *features).count()
 
 
 def _strength(gradient: float, curvature: float) -> float:
@@ -84,13 +83,12 @@ def _grow(residuals: DataFrame, features: Sequence[str], depth: int, rate: float
     tree, cuts = Tree(), f"posexplode(array({', '.join(features)})) AS (feature, cut)"
     for level in range(depth):
         placed = residuals.selectExpr("*", f"{tree.sql(str)} AS node").where(f"node >= {2**level}")
-        sums = placed.selectExpr(
-            "node", "gradient", "curvature", cuts
-        ).groupBy("node", "feature", "cut")
+        spread = placed.selectExpr("node", "gradient", "curvature", cuts)
+        sums = spread.groupBy("node", "feature", "cut").agg(
+            F.sum("gradient").alias("gradient"), F.sum("curvature").alias("curvature")
+        )
         histograms, options = defaultdict(list), defaultdict(list)
-        for row in sorted(
-            sums.agg(*(F.sum(name).alias(name) for name in ("gradient", "curvature"))).collect()
-        ):
+        for row in sorted(sums.collect()):
             histograms[row.node, row.feature].append(row)
         for (node, feature), bins in histograms.items():
             options[node] += [split for split in _splits(feature, bins) if split[0] >= _MIN_GAIN]

@@ -80,10 +80,10 @@ def judge_urls(
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` to each row with a ``url``.
 
     ``rules`` maps ``host/path`` to allow or block. A rule fits its host and all subdomains where
-    the path starts with its own, and the longest one decides. Any other URL is blocked if the trees'
-    ``block_score`` is above one half. They learn from ``labelled`` (``url``, and ``label`` 1 for
-    block or 0), of which ``max_examples`` distinct rows are drawn by hash; the suffix statistics
-    cover all rows. Without labels, nothing is blocked but by rules.
+    the path starts with its own, and the longest one decides. Any other URL is blocked if the
+    trees' ``block_score`` is above one half. They learn from ``labelled`` (``url``, and ``label`` 1
+    for block or 0), of which ``max_examples`` distinct rows are drawn by hash; the suffix
+    statistics cover all rows. Without labels, nothing is blocked but by rules.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is left to the trees. Labels
     other than 0 and 1 are ignored. Repeated rows each get their result, other columns are carried

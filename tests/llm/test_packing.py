@@ -97,9 +97,8 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, name):
     rows += [(1, "a " * 511), (2, "a " * 512), *((i, prose(i, i)) for i in range(3, 150))]
     pieces = with_clashing_columns(tokens.token_pieces(documents(spark, rows), path, 512, 0))
     packed = pack(pieces, 512).collect()
-    assert Counter(
-        (*row[:4], bytes(row.ids)) for row in packed
-    ) == pieces_by_tokenizer(rows, path, 512)
+    returned = Counter((*row[:4], bytes(row.ids)) for row in packed)
+    assert returned == pieces_by_tokenizer(rows, path, 512)
     fills = gapless_fills((row.sequence_id, row.offset, row.length) for row in packed)
     assert fills == fills_by_best_fit([row.length for row in packed], 512)
 

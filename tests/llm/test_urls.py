@@ -42,9 +42,8 @@ def test_rules_and_odd_urls_without_labels(spark):
 
 
 def test_an_empty_table(spark):
-    assert urls.judge_urls(
-        labelled(spark, []), {}, labelled(spark, [(None, 1), ("a", 0)])
-    ).isEmpty()
+    examples = labelled(spark, [(None, 1), ("a", 0)])
+    assert urls.judge_urls(labelled(spark, []), {}, examples).isEmpty()
 
 
 def test_lexical_features_by_hand(spark):
