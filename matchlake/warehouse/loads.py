@@ -145,9 +145,8 @@ def clear_star(warehouse: Warehouse, without_history: bool = False) -> None:
     any, unless it is told to go on ``without_history``.
     """
     if warehouse.progress(HAS_HISTORY) and not without_history:
-        if not unseen(
-            *warehouse.tables(["fact_matches", "stg_matches"]).values(), "match_id"
-        ).isEmpty():
+        unstaged = unseen(warehouse.read("fact_matches"), warehouse.read("stg_matches"), "match_id")
+        if not unstaged.isEmpty():
             raise HistoryError("A rebuild loses the stored matches; allow it with without_history")
     with warehouse.transaction():
         for name in [*STAR, "rejected_rows"]:

@@ -173,9 +173,8 @@ def test_undecided_and_untimed_games_break_no_streak(run):
     results = [True, None, True, False, True, False, False]
     facts = [{"match_id": i, "team_id": 1, "win_flag": won} for i, won in enumerate(results)]
     matches = [{"match_id": i, "start_time": None if i == 3 else i // 2} for i in range(7)]
-    assert run(
-        "team_streaks", team_match_history=facts, match_history=matches
-    ) == [(1, 5, 3, 2, -2)]
+    streaks = run("team_streaks", team_match_history=facts, match_history=matches)
+    assert streaks == [(1, 5, 3, 2, -2)]
 
 
 def test_hero_pairings(run):

@@ -119,9 +119,8 @@ def test_a_rebuild_takes_in_full_profiles_and_keeps_recovered_rows(spark, landin
     for folder in (root, f"{root}-fresh"):
         rebuild_warehouse(spark, landing, folder)
     rebuilt, fresh = contents(spark, root), contents(spark, f"{root}-fresh")
-    assert all(
-        rebuilt[name] == fresh[name] for name in STAR
-    ) and "made-up" in str(rebuilt["dim_players"])
+    assert all(rebuilt[name] == fresh[name] for name in STAR)
+    assert "made-up" in str(rebuilt["dim_players"])
     tables.recover_new_hero_rows(spark, landing, root)
     rebuild_warehouse(spark, landing, root)
     star = Warehouse(spark, root).tables()
