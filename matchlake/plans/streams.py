@@ -46,8 +46,9 @@ def stream_load_and_answer(
     warehouse = open_warehouse(spark, warehouse_dir)
 
     def load_heroes() -> None:
-        stage_heroes(warehouse, read_table(spark, data_dir, "hero_payloads"))
-        merge_heroes(warehouse)
+        if warehouse.is_blank("stg_heroes") or warehouse.is_blank("dim_heroes"):
+            stage_heroes(warehouse, read_table(spark, data_dir, "hero_payloads"))
+            merge_heroes(warehouse)
 
     payloads, *_ = warehouse.together(
         lambda: read_stream(warehouse, data_dir, "match_payloads"),
