@@ -59,7 +59,8 @@ def _terms_by_rarity(postings: DataFrame, phrases: DataFrame) -> DataFrame:
         "phrase", "size(terms) AS length", "posexplode(terms) AS (offset, term)"
     )
     in_order = Window.partitionBy("phrase").orderBy("count", "offset")
-    ranked = terms.join(postings.groupBy("term").count(), "term", "left").withColumns(
+    frequencies = broadcast_if_small(postings.groupBy("term").count())
+    ranked = terms.join(frequencies, "term", "left").withColumns(
         {"rarity": F.row_number().over(in_order), "fewest": F.first("count").over(in_order)}
     )
     return settle(ranked.where("fewest IS NOT NULL").drop("count", "fewest"))
