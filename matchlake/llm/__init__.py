@@ -1,8 +1,8 @@
 """Operators that prepare text corpora for language-model training. Nothing else imports them."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry this package's functions with them, so executors don't need it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import matchlake
+
+# Tasks carry the library's functions with them, so executors don't need it installed.
+cloudpickle.register_pickle_by_value(matchlake)
