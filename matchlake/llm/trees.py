@@ -105,7 +105,7 @@ def _grow(residuals: DataFrame, features: Sequence[str], depth: int, rate: float
 def fit_trees(
     examples: DataFrame,
     features: Sequence[str],
-    rounds: int = 10,
+    trees: int = 10,
     depth: int = 3,
     rate: float = 0.5,
     bins: int = 32,
@@ -117,7 +117,7 @@ def fit_trees(
         total="ifnull(sum(count), 0)"
     )
     model = BoostedTrees(math.log((totals["ones"] + 1) / (totals["total"] - totals["ones"] + 1)))
-    for _ in range(rounds):
+    for _ in range(trees):
         residuals = patterns.withColumn("chance", model.probability()).selectExpr(
             *features,
             "count * (chance - label) AS gradient",

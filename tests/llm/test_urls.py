@@ -74,7 +74,7 @@ def test_trees_tell_held_out_spam_from_ordinary_urls(spark):
 def test_trees_learn_an_interaction(spark):
     grid = spark.range(900).selectExpr("id % 30 AS x", "id div 30 AS y")
     examples = grid.withColumn("label", F.expr("int((x > 9) != (y > 19))"))
-    scored = examples.withColumn("chance", fit_trees(examples, ["x", "y"], rounds=4).probability())
+    scored = examples.withColumn("chance", fit_trees(examples, ["x", "y"], trees=4).probability())
     assert scored.where("abs(chance - label) > 0.2").isEmpty()
 
 
