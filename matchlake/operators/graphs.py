@@ -97,9 +97,9 @@ def group_distances(members: DataFrame, group: list[str], origins: DataFrame) ->
     Returns each reachable ``node`` with its ``distance`` from the ``origins`` and the least
     ``origin`` at that distance. Steps pass through the groups, so members are never paired up.
 
-    Groups are laid out in the order of their columns. A round follows paths as far as they go
-    within a partition, and at least one link further between partitions; later rounds correct any
-    detour. Groups that have passed on their shortest path are dropped.
+    Groups are laid out in the order of their columns. A pass follows paths as far as they go
+    within a partition, and at least one link further between partitions; later passes correct any
+    detour. Groups that have handed on their shortest path are dropped.
     """
     numbers = members.select(group).distinct().orderBy(group)
     numbers = materialize(numbers.withColumn("group", F.monotonically_increasing_id()))
@@ -110,11 +110,11 @@ def group_distances(members: DataFrame, group: list[str], origins: DataFrame) ->
     paths = materialize(
         origins.selectExpr("node", "0 AS distance", "node AS origin", "true AS is_new")
     )
-    for rounds in count():
+    for passes in count():
         starts = members.select("group", "node").join(paths.where("is_new"), "node")
         starts = starts.groupBy("group").agg(F.min(F.struct("distance", "origin")).alias("path"))
-        # All paths of fewer links than rounds are final and have been passed on.
-        unused = members.where(f"nearest IS NULL OR nearest >= {rounds}").drop("distance", "origin")
+        # All paths of fewer links than passes are final and have been handed on.
+        unused = members.where(f"nearest IS NULL OR nearest >= {passes}").drop("distance", "origin")
         # Adaptive execution only splits a huge group if both sides of its join are shuffled.
         started = unused.join(starts.select("group", "path.*").hint("rebalance"), "group", "left")
         spent = members, paths

@@ -34,6 +34,18 @@ def create_warehouse_tables(
     return maintenance.row_counts(tables)
 
 
+def compact_warehouse(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rewrite each star table that has many parts as one, ordered by its key.
+
+    Staging is merged too, and no row changes. Returns the size of every star table.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir, data_dir)
+    maintenance.compact(warehouse)
+    return maintenance.row_counts(warehouse.tables(STAR))
+
+
 def adhoc_sql(
     spark: SparkSession, data_dir: str, sql: str | None = None, script_path: str | None = None
 ) -> DataFrame:

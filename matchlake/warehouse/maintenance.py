@@ -1,4 +1,4 @@
-"""Upkeep between loads: importing history, deleting on request and recovering rejected rows."""
+"""Upkeep between loads: importing history, compacting, deleting and recovering rejected rows."""
 
 from functools import partial
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.dimensions import hero_candidates, with_team_statistics
 from matchlake.operators.facts import accepted
-from matchlake.operators.integrity import PARENTS, Tables, after_deletes, deleted_ids
+from matchlake.operators.integrity import PARENTS, PRIMARY_KEYS, Tables, after_deletes, deleted_ids
 from matchlake.operators.keys import restrict_to, unseen
 from matchlake.operators.merge import union_all
 from matchlake.operators.reuse import broadcast_if_small, materialize
@@ -28,6 +28,21 @@ def import_tables(warehouse: Warehouse, tables: Tables) -> None:
         warehouse.record_progress(HAS_HISTORY, True)
 
 
+def compact(warehouse: Warehouse) -> None:
+    """Rewrite the keyed tables that loads have scattered, so that each file holds a range of keys.
+
+    That keeps the index small, and lets a batch skip the files that can't hold its keys.
+    """
+
+    def rewrite(name: str) -> None:
+        warehouse.replace(name, warehouse.read(name).orderBy(orders[name]))
+
+    # Staging stays in the order of its loads, which is how it is read.
+    orders = PRIMARY_KEYS | {name: ["staged_in", key] for key, name in STAGING_TABLES.items()}
+    if scattered := [name for name in orders if not warehouse.is_compact(name)]:
+        warehouse.together(*[partial(rewrite, name) for name in scattered])
+
+
 def row_counts(tables: Tables) -> DataFrame:
     """One row per table, with its ``row_count``."""
     return union_all(

@@ -199,6 +199,11 @@ class Warehouse:
                 self.append(name, survivors.where(F.col("_file").isin(files)).drop("_file"))
         return hits.drop("_file")
 
+    def is_compact(self, name: str) -> bool:
+        """Whether a table is at most one folder of its own, all of whose files are in use."""
+        table = self._tables[name]
+        return len(table.folders) <= 1 and not (table.base_dir or table.retired_files)
+
     def stale_folders(self) -> list[str]:
         """The folders of replaced tables and failed writes, which no current table reads."""
         used = {"/".join(path.split("/")[:2]) for t in self._tables.values() for path in t.folders}

@@ -16,7 +16,7 @@ from matchlake.plans.loads import (
 )
 from matchlake.plans.staging import discover_teams
 from matchlake.plans.streams import stream_warehouse_refresh
-from matchlake.plans.upkeep import publish_monthly_player_facts
+from matchlake.plans.upkeep import compact_warehouse, publish_monthly_player_facts
 from matchlake.warehouse import steps
 from matchlake.warehouse.schema import PLAYER_FACTS, STAR
 from matchlake.warehouse.store import HistoryError, Warehouse
@@ -48,7 +48,7 @@ WITH_HISTORY = """stage_heroes_once quarantine_match_payloads stage_new_matches
     backfill_warehouse restate_revised_matches load_hero_dimension load_player_dimension
     load_team_dimension update_team_statistics load_team_match_facts upsert_player_match_facts
     create_warehouse_tables cascade_deletes clear_deleted_references stream_team_standings
-    stream_latest_profiles""".split()
+    stream_latest_profiles compact_warehouse""".split()
 
 
 @pytest.fixture(scope="module")
@@ -201,3 +201,13 @@ def test_a_restated_match_moves_to_its_new_team_and_player(spark, tmp_path, root
     ]
     assert rows_of(Warehouse(spark, root).read("stg_matches"), "fetch_id") == [(2,)]
     assert set(rows_of(quality.resent_match_conflicts(spark, data_dir, root), "fetch_id")) == {(1,)}
+
+
+def test_compacting_changes_no_row_and_is_not_repeated(spark, landing, root):
+    incremental_warehouse_refresh(spark, landing, root)
+    before = contents(spark, root)
+    compact_warehouse(spark, landing, root)
+    compacted = Warehouse(spark, root)
+    assert all(map(compacted.is_compact, STAR)) and contents(spark, root) == before
+    compact_warehouse(spark, landing, root)
+    assert Warehouse(spark, root).next_version == compacted.next_version

@@ -24,7 +24,7 @@ from matchlake.plans.extraction import incremental_extract
 from matchlake.plans.questions import hero_win_rates, team_win_rate
 from matchlake.sources.documents import examine, first_documents, payloads_about
 from matchlake.sources.layouts import MATCH
-from matchlake.sources.storage import shared_folder
+from matchlake.sources.storage import scratch_path
 from matchlake.sources.tables import scan_table
 from tests.support.builders import match, payloads, write_tables
 from tests.support.checks import assert_matches_definition, rows_of
@@ -197,14 +197,14 @@ def test_pools_of_very_many_hero_ids_are_compared_in_little_memory():
     assert peak < 64 * 2**20
 
 
-def test_a_long_chain_is_searched_in_few_rounds(spark, configure, monkeypatch):
-    rounds, search = [], graphs._local_search
-    monkeypatch.setattr(graphs, "_local_search", lambda rows: rounds.append(1) or search(rows))
+def test_a_long_chain_is_searched_in_few_passes(spark, configure, monkeypatch):
+    passes, search = [], graphs._local_search
+    monkeypatch.setattr(graphs, "_local_search", lambda rows: passes.append(1) or search(rows))
     configure(TINY_PARTITIONS)
     links = spark.range(2_000).selectExpr("id AS link", "explode(array(id, id + 1)) AS node")
     found = graphs.group_distances(links, ["link"], spark.range(0, 2_001, 2_000).toDF("node"))
     assert rows_of(found) == [(n, min(n, 2_000 - n), 2_000 * (n > 1_000)) for n in range(2_001)]
-    assert len(rounds) < 8
+    assert len(passes) < 8
 
 
 def test_detours_within_a_partition_are_corrected(spark, tmp_path, configure):
@@ -222,10 +222,10 @@ def test_detours_within_a_partition_are_corrected(spark, tmp_path, configure):
 
 def test_more_steps_leave_no_more_scratch_tables(spark, awkward_dir):
     def tables_left(work) -> int:
-        scratch = Path(shared_folder(spark).removeprefix("file:"))
-        before = set(scratch.glob("*/table-*"))
+        scratch = Path(scratch_path(spark, "table").removeprefix("file:")).parent
+        before = set(scratch.glob("table-*"))
         work()
-        return len(set(scratch.glob("*/table-*")) - before)
+        return len(set(scratch.glob("table-*")) - before)
 
     matches = scan_table(spark, awkward_dir, "match_history")
     assert tables_left(lambda: pagerank(matches, 1)) == tables_left(lambda: pagerank(matches, 5))
