@@ -3,7 +3,7 @@
 from matchlake.cli import main
 from matchlake.llm import queries
 
-JOBS = [
+_FUNCTIONS = [
     queries.secret_report,
     queries.repeated_passages,
     queries.quality_scores,
@@ -15,6 +15,7 @@ JOBS = [
     queries.toxicity_scores,
     queries.contamination_report,
 ]
+JOBS = {job.__name__: job for job in _FUNCTIONS}
 
 if __name__ == "__main__":
-    main(offered={job.__name__: job for job in JOBS})
+    main(offered=JOBS)

@@ -50,7 +50,8 @@ def test_copies_passages_and_odd_rows(spark, monkeypatch, hot_trigger):
 
 
 @pytest.mark.parametrize("window", [16, 21, 40])
-def test_any_window_on_a_tiny_alphabet(spark, window):
+def test_any_window_on_a_tiny_alphabet(spark, configure, window):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "2000"})
     rng = random.Random(window)
     parts = ["".join(rng.choices("ab", k=rng.randint(1, window))) for _ in range(12)]
     rows = [(i, "".join(rng.choices(parts, k=rng.randint(0, 9)))) for i in range(300)]
