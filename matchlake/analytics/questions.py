@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.metrics import count_wins, kda_hundredths, mean_kda, win_percentage
 from matchlake.functions.rounding import percentage, scaled_ratio
 from matchlake.functions.times import FORM_WEEKS, cutoff_epoch
-from matchlake.operators.keys import restrict_to, top_per_key, top_rows
+from matchlake.operators.keys import narrowed_to_batch, restrict_to, top_per_key, top_rows
 from matchlake.operators.merge import union_all
 from matchlake.operators.reuse import broadcast_if_small, materialize
 
@@ -37,7 +37,7 @@ def recent_win_rate(
     """Win rate and matches played since ``weeks`` before the epoch second ``as_of``, or now."""
     recent = matches.where(F.col("start_time") >= cutoff_epoch(as_of, weeks))
     return (
-        for_team(team_facts, team_id)
+        narrowed_to_batch(for_team(team_facts, team_id), recent, "match_id")
         .join(recent, "match_id")
         .join(teams, "team_id")
         .groupBy("team_name")

@@ -283,7 +283,7 @@ def require_history(warehouse: Warehouse, stored_dir: str) -> None:
         if not scan_table(warehouse.spark, stored_dir, STORED_NAMES[name]).isEmpty():
             raise HistoryError(
                 f"{warehouse.root} was loaded without the stored tables of {stored_dir}."
-                " Use a new warehouse to build on them, or without_history to go on as it is."
+                " Use a new one to build on them, or refresh and backfill this one without_history."
             )
 
 
@@ -314,4 +314,6 @@ def open_warehouse(
             if not heroes_only and not warehouse.is_started():
                 warehouse.adopt(HISTORY, stored_dir)
                 warehouse.record_progress(HAS_HISTORY, warehouse.is_started())
+            elif not heroes_only and _stored_among(spark, HISTORY, stored_dir):
+                log.warning("The warehouse was loaded without the stored tables of %s", stored_dir)
     return warehouse

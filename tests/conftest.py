@@ -13,6 +13,8 @@ TEST_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
+    # Checksum files double the cost of the many tiny writes.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # No result may depend on the zone, so the tests run in one with an offset and clock changes.
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }

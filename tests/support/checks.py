@@ -2,11 +2,14 @@
 
 import itertools
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.plans.definitions import job_definitions
@@ -73,3 +76,19 @@ def files_under(folder: str) -> dict[str, int]:
     """Every file below a folder, with the time of its last change."""
     files = filter(Path.is_file, Path(folder).rglob("*"))
     return {str(file): file.stat().st_mtime_ns for file in files}
+
+
+def run_ahead(
+    request: pytest.FixtureRequest, check: Callable[[SparkSession, str, str], None]
+) -> dict[str, Future]:
+    """Run ``check(session, job, root)`` for the ``job`` of each selected test that uses a fixture.
+
+    A few run at a time, each with a warehouse of its own: on so little data one leaves cores idle.
+    """
+    spark, folders = map(request.getfixturevalue, ("spark", "tmp_path_factory"))
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            job: pool.submit(check, spark.newSession(), job, str(folders.mktemp(job)))
+            for job in (test.callspec.params["job"] for test in tests)
+        }

@@ -1,7 +1,6 @@
 """Jobs that meet a warehouse which another job, or an earlier run, has written."""
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,7 +20,7 @@ from matchlake.warehouse import steps
 from matchlake.warehouse.schema import PLAYER_FACTS, STAR
 from matchlake.warehouse.store import HistoryError, Warehouse
 from tests.support.builders import entry, match, payload, payloads, write_rows, write_tables
-from tests.support.checks import assert_matches_definition, contents, rows_of
+from tests.support.checks import assert_matches_definition, contents, rows_of, run_ahead
 
 LANDED = {
     "match_payloads": payloads(match(20, entry(6), entry(7, 128, hero_id=9), dire_team_id=3)),
@@ -57,27 +56,19 @@ def landing(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("landing"), **LANDED, **HISTORY)
 
 
-def refresh_after(spark, job, landing, root):
-    jobs()[job](spark, landing, root)
-    if job in WITHOUT_HISTORY:
-        with pytest.raises(HistoryError, match="without the stored tables"):
-            incremental_warehouse_refresh(spark, landing, root)
-    else:
-        teams = incremental_warehouse_refresh(spark, landing, root)
-        assert_matches_definition(teams, "incremental_warehouse_refresh", landing)
-        require_integrity(Warehouse(spark, root).tables())
-
-
 @pytest.fixture(scope="module")
-def refreshes(spark, landing, tmp_path_factory):
-    """Every case, started a few at a time: on so little data one job leaves cores idle."""
-    with ThreadPoolExecutor(4) as pool:
-        return {
-            job: pool.submit(
-                refresh_after, spark.newSession(), job, landing, str(tmp_path_factory.mktemp(job))
-            )
-            for job in WITHOUT_HISTORY + WITH_HISTORY
-        }
+def refreshes(request, landing):
+    def refresh_after(spark, job, root):
+        jobs()[job](spark, landing, root)
+        if job in WITHOUT_HISTORY:
+            with pytest.raises(HistoryError, match="without the stored tables"):
+                incremental_warehouse_refresh(spark, landing, root)
+        else:
+            teams = incremental_warehouse_refresh(spark, landing, root)
+            assert_matches_definition(teams, "incremental_warehouse_refresh", landing)
+            require_integrity(Warehouse(spark, root).tables())
+
+    return run_ahead(request, refresh_after)
 
 
 @pytest.mark.parametrize("job", WITHOUT_HISTORY + WITH_HISTORY)

@@ -26,7 +26,13 @@ from matchlake.warehouse.schema import PLAYER_FACTS, STAGING, STAR, STORED_NAMES
 from matchlake.warehouse.store import Warehouse, open_warehouse
 from matchlake.warehouse.stored import stored_star
 from tests.support.builders import entry, match, payload, payloads, write_tables
-from tests.support.checks import assert_matches_definition, contents, files_under, rows_of
+from tests.support.checks import (
+    assert_matches_definition,
+    contents,
+    files_under,
+    rows_of,
+    run_ahead,
+)
 
 HEROES = [{"id": 1, "localized_name": "One"}]
 
@@ -50,6 +56,19 @@ def landing(tmp_path):
     )
 
 
+@pytest.fixture(scope="module")
+def second_runs(request, awkward_dir):
+    def run_twice(spark, job, root):
+        inputs = files_under(awkward_dir)
+        jobs()[job](spark, awkward_dir, root)
+        first = contents(spark, root)
+        jobs()[job](spark, awkward_dir, root)
+        assert first and contents(spark, root) == first
+        assert files_under(awkward_dir) == inputs
+
+    return run_ahead(request, run_twice)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -75,13 +94,8 @@ def landing(tmp_path):
         "restate_revised_matches",
     ],
 )
-def test_a_second_run_changes_nothing(spark, awkward_dir, root, job):
-    inputs = files_under(awkward_dir)
-    jobs()[job](spark, awkward_dir, root)
-    first = contents(spark, root)
-    jobs()[job](spark, awkward_dir, root)
-    assert first and contents(spark, root) == first
-    assert files_under(awkward_dir) == inputs
+def test_a_second_run_changes_nothing(second_runs, job):
+    second_runs[job].result()
 
 
 def test_a_full_load_stages_and_quarantines_text_unchanged(spark, landing, root):
@@ -162,6 +176,8 @@ def test_a_crash_between_fact_writes_loses_and_doubles_nothing(spark, landing, r
         "stream_warehouse_refresh",
         "stream_team_standings",
         "stream_latest_profiles",
+        "restate_revised_matches",
+        "team_win_rate_all",
     ],
 )
 def test_narrowing_a_large_history_to_the_batch_changes_no_result(
