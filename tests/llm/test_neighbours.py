@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from operator import mul
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from tests.support.checks import table
 def brute_force(asking, rows, k):
     results = Counter()
     for query_id, query in asking:
-        scores = [(-math.sumprod(query, v), vec_id) for vec_id, v in rows if vec_id != query_id]
+        scores = [(-sum(map(mul, query, v)), vec_id) for vec_id, v in rows if vec_id != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
             results[query_id, rank, vec_id, -score] += 1
     return results
