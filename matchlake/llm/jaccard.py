@@ -103,7 +103,7 @@ def _diagonal_blocks(sets: DataFrame) -> DataFrame:
             "node", "explode(slice(shared.shingle, 1, size(shared) - meetings + 1)) AS shingle"
         )
     )
-    hubs = broadcast_if_small(rarest.groupBy("shingle").agg(F.min("node").alias("b")))
+    hubs = settle(rarest.groupBy("shingle").agg(F.min("node").alias("b")))
     blocks = connected_components(rarest.join(hubs, "shingle").selectExpr("node AS a", "b"))
     release(columns, rarest, hubs)
     return blocks.withColumnRenamed("label", "block")
