@@ -1,6 +1,6 @@
 """Token ids for whole documents, cut into pieces that fit a training sequence."""
 
-from collections.abc import Sequence
+import re
 from pathlib import Path
 
 import numpy as np
@@ -11,73 +11,92 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matchlake.functions.kernels import Batches
-from matchlake.llm.batches import (
-    lists_by_owner,
-    offsets_of,
-    ranges,
-    split_words,
-    text_batches,
-    to_lists,
-)
-
-# A worker remembers the ids of words up to this many bytes, and then keeps the older half.
-MEMO_BYTES = 48 * 2**20
+from matchlake.llm.batches import offsets_of, ranges, split_words, text_batches
+
+# A worker remembers the ids of word parts up to this many bytes, and then keeps the older half.
+MEMO_BYTES = 40 * 2**20
 
 _CHUNK_BYTES = 2**22
-_WORDS_PER_CALL = 1000
+_ID_LISTS = pa.list_(pa.int32())
+
+# A plain word is a run of Latin-1 letters, and after it any run of these marks.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_MARKS = "!#$%&*,.:;?"
+_ALPHABET = "".join(filter(_LETTERS.fullmatch, map(chr, range(256))))
 
-# A made-up text with the white space that tokenizers may treat as part of a token.
-_PROBE = " It's 12 o'clock ,\tisn't it ?\n\n  Über  - all\r\nthe\x0bway\x0c. "
+# A made-up text that shows whether a tokenizer minds white space, case or the marks after a word.
+_PROBE = f" It's 12 o'clock ,\tisn't It?\n\n  Über - ALL...\r\nthe\x0bway,\x0c{_ALPHABET}{_MARKS} "
 
 
-def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> pa.ListArray:
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    owners = np.array(encoding.word_ids, int)
-    return lists_by_owner(owners, pa.array(encoding.ids, pa.int32()), len(words))
+def _word_parts(words: pa.Array) -> pa.Array:
+    """Two parts per word: a plain word's letters in lower case and its marks, else all and none."""
+    is_plain = pc.match_substring_regex(words, f"^{_LETTERS.pattern}[{_MARKS}]*$")
+    heads = pc.binary_length(pc.if_else(is_plain, pc.ascii_rtrim(words, _MARKS), words)).to_numpy()
+    lengths = np.column_stack([heads, pc.binary_length(words).to_numpy() - heads]).ravel()
+    lowered = pc.if_else(is_plain, pc.ascii_lower(words), words)
+    offsets = pa.py_buffer(offsets_of(lengths).astype(np.int32))
+    return pa.StringArray.from_buffers(len(lengths), offsets, lowered.buffers()[2])
 
 
 class Encoder:
-    """Encodes texts. If the tokenizer drops white space, each distinct word is encoded once."""
+    """Encodes texts, each distinct word part only once if the tokenizer treats parts separately."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-        by_words = _encode_words(self._tokenizer, _PROBE.split()).flatten().to_pylist()
-        self._splits_at_spaces = by_words == self._whole(_PROBE).tolist()
-
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._words, self._ids = (memo[: len(memo) // 2] for memo in (self._words, self._ids))
+        self._model = self._tokenizer.model
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _ALPHABET}
+        self._parts, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        ids, _ = self._by_parts(pa.array([_PROBE]))
+        self._separates_parts = ids.tolist() == self._whole(_PROBE)
+
+    def _spelling(self, letter: str) -> str:
+        """A letter as it reaches the tokenizer's model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(letter) if normalizer is not None else letter
+        pieces = splitter.pre_tokenize_str(text) if splitter is not None else [(text, None)]
+        return "".join(piece for piece, _ in pieces)
+
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _part(self, part: str) -> list[int]:
+        """A part's ids. Letters need no splitting, and go straight to the model."""
+        if _LETTERS.fullmatch(part):
+            return [token.id for token in self._model.tokenize(part.translate(self._spellings))]
+        return self._whole(part)
+
+    def _look_up(self, parts: pa.Array) -> pa.ListArray:
+        if self._parts.nbytes + self._ids.nbytes > MEMO_BYTES:
+            kept = len(self._parts) // 2
+            self._parts, self._ids = self._parts[:kept], self._ids[:kept]
         # Probing with the memo builds the hash table over the smaller side.
-        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places, known = np.full(len(words), -1), np.flatnonzero(found >= 0)
+        found = pc.index_in(self._parts, parts).fill_null(-1).to_numpy()
+        places, known = np.full(len(parts), -1), np.flatnonzero(found >= 0)
         places[found[known]] = known
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (
-            new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL)
-        )
-        encoded = [_encode_words(self._tokenizer, call.to_pylist()) for call in calls]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(
-            [self._ids, *encoded]
-        )
+        new = parts.filter(places < 0)
+        places[places < 0] = len(self._parts) + np.arange(len(new))
+        encoded = pa.array(map(self._part, new.to_pylist()), _ID_LISTS)
+        self._parts = pa.concat_arrays([self._parts, new])
+        self._ids = pa.concat_arrays([self._ids, encoded])
         return self._ids.take(places)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each text has."""
-        if not self._splits_at_spaces:
-            lists = to_lists([self._whole(text) for text in texts.to_pylist()])
-            return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    def _by_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         owners, codes, words = split_words(texts)
-        lists = self._look_up(words).take(codes)
+        parts = _word_parts(words).dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        lists = pa.ListArray.from_arrays(ids.offsets[::2], ids.values).take(codes)
         counts = np.bincount(owners, lists.value_lengths().to_numpy(), len(texts))
         return lists.flatten().to_numpy(), counts.astype(np.int64)
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and how many each text has."""
+        if self._separates_parts:
+            return self._by_parts(texts)
+        lists = pa.array(map(self._whole, texts.to_pylist()), _ID_LISTS)
+        return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and cut it after every ``capacity`` ids.

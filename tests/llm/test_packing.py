@@ -16,6 +16,8 @@ from matchlake.llm.packing import pack, plan_slots
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashing_columns
 from tests.support.checks import table
 
+TRICKY_PARTS = [*" \n\t\x1c\x85.,!'sAÉßÿ×Σİ\u0301", "<|endoftext|>", "<|ENDOFTEXT|>", "LL"]
+
 
 def pieces_by_tokenizer(rows, path, capacity):
     tokenizer, pieces = Tokenizer.from_file(path), Counter()
@@ -72,19 +74,17 @@ def test_the_plan_equals_best_fit_piece_by_piece(lengths):
 
 
 @settings(deadline=None, max_examples=300)
-@given(
-    st.lists(
-        st.text(max_size=3) | st.sampled_from(
-            [*" \n\t\x1c\x85.,!'sAΣİ\u0301", "<|endoftext|>", "LL"]
-        )
-    )
-)
+@given(st.lists(st.text(max_size=3) | st.sampled_from(TRICKY_PARTS)))
 def test_encoding_word_by_word_changes_nothing(tokenizer, encoder, parts):
     text = "".join(parts)
     ids, _ = encoder.encode(pa.array([text]))
     assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_the_usual_tokenizer_is_spared_repeated_words(encoder):
+    assert encoder._separates_parts
+
+
 def test_a_full_memo_changes_nothing(tokenizer, encoder, monkeypatch):
     monkeypatch.setattr(tokens, "MEMO_BYTES", 500)
     for text in (prose(seed, 200) for seed in range(5)):
