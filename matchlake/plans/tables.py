@@ -22,7 +22,7 @@ from matchlake.sources.documents import first_documents
 from matchlake.sources.layouts import MATCH, PLAYER, TEAM
 from matchlake.sources.tables import read_table
 from matchlake.warehouse import steps
-from matchlake.warehouse.corrections import reload_matches
+from matchlake.warehouse.corrections import reload_matches, replace_matches
 from matchlake.warehouse.maintenance import recover_hero_rows
 from matchlake.warehouse.quarantine import quarantine_rows, screen
 from matchlake.warehouse.schema import PLAYER_FACTS, TEAM_FACTS
@@ -99,7 +99,10 @@ def load_match_facts(
     Facts that are left without their match are reported, and with ``strict`` fail the run.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
-    reload_matches(warehouse, read_table(spark, data_dir, "match_payloads"), strict)
+    payloads = read_table(spark, data_dir, "match_payloads")
+    if not warehouse.is_started():
+        return replace_matches(warehouse, payloads)
+    reload_matches(warehouse, payloads, strict)
     return warehouse.read("fact_matches")
 
 

@@ -87,23 +87,24 @@ def restate_matches(
     return latest.select("match_id")
 
 
+def replace_matches(warehouse: Warehouse, match_payloads: DataFrame) -> DataFrame:
+    """Make the landed matches the whole match table, and return it."""
+    with warehouse.transaction():
+        matches = screen(warehouse, match_payloads, MATCH, ignore=["players"])
+        return warehouse.replace("fact_matches", match_facts(matches))
+
+
 def reload_matches(
     warehouse: Warehouse, match_payloads: DataFrame, strict: bool = False
 ) -> DataFrame:
-    """Replace the match table with the landed matches, and recheck what the other facts refer to.
+    """``replace_matches``, and recheck what the other facts refer to.
 
     Returns ``match_references`` and logs the numbers of orphaned facts and pending matches. With
     ``strict``, a fact without its match raises ``IntegrityError`` and nothing is published.
     """
     before, *facts = warehouse.tables(FACTS).values()
     with warehouse.transaction():
-        matches = screen(warehouse, match_payloads, MATCH, ignore=["players"])
-        references = match_references(
-            warehouse.replace("fact_matches", match_facts(matches)), before, *facts
-        )
-        if warehouse.is_blank(TEAM_FACTS) and warehouse.is_blank(PLAYER_FACTS):
-            log.info("After the reload there are no facts to orphan, and every match is pending")
-            return references
+        references = match_references(replace_matches(warehouse, match_payloads), before, *facts)
         orphaned = "ifnull(sum(if(status LIKE '{}', team_rows + player_rows, 0)), 0)".format
         references, counts = materialize_measured(
             references,
