@@ -1,9 +1,9 @@
 """Toxicity by the votes of the nearest labelled examples under the exact TF-IDF cosine.
 
 Over all words, the nearest example is the one on the same topic, whatever its tone. So the terms
-are the *markers*, words that the examples show to be far likelier in toxic text, and two pooled
-terms: any marker, and any word. The pooled terms bring texts together that are equally dense in
-markers, even if they use different ones.
+are the *markers*, words and stems that the examples show to be far denser in toxic text, and two
+pooled terms: any marker, and any word. A stem also catches inflections that no example has. The
+pooled terms bring texts together that are equally dense in markers, even if they use other ones.
 """
 
 import string
@@ -22,8 +22,15 @@ from matchlake.llm.labelled import Calibration, calibrate, labelled_sample
 from matchlake.operators.reuse import release
 from matchlake.schemas import ddl
 
-# A marker is in this many toxic examples, and in a share this many times that of the clean ones.
-MIN_MARKER_TEXTS = 3
+# A word counts as the shortest of its stems that is a marker, or else as itself.
+_STEM_LETTERS = (5, 6, 7)
+
+# An example's evidence for a stem is its uses per passage of this many words, up to a limit.
+_PASSAGE_WORDS = 200
+_MAX_EVIDENCE = 2.5
+
+# A marker needs more toxic evidence than one example can give, and this many times the clean rate.
+MIN_MARKER_EVIDENCE = 3
 MIN_MARKER_LIFT = 20
 
 # What the terms "any marker" and "any word" weigh, in place of an inverse document frequency.
@@ -52,10 +59,16 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return owners, codes, pc.utf8_trim(pc.utf8_lower(words), _OTHER_PUNCTUATION)
 
 
+def _stems(words: pa.Array) -> list[pa.Array]:
+    """The words cut to each stem length, shortest first, and last the whole words."""
+    return [*(pc.utf8_slice_codeunits(words, 0, letters) for letters in _STEM_LETTERS), words]
+
+
 def _term_counts(texts: pa.Array, markers: pa.Array) -> Vectors:
     """How often each text has each marker, any marker and any word."""
     owners, codes, words = _words(texts)
-    terms, width = pc.index_in(words, markers).fill_null(-1).to_numpy()[codes], len(markers) + 2
+    found = pc.coalesce(*(pc.index_in(stems, markers) for stems in _stems(words)))
+    terms, width = found.fill_null(-1).to_numpy()[codes], len(markers) + 2
     marked = owners[terms >= 0] * width
     cells = [marked + terms[terms >= 0], marked + width - 2, owners * width + width - 1]
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
@@ -76,21 +89,34 @@ class _Space(NamedTuple):
         return counts._replace(weights=weights / norms[counts.rows])
 
 
-def _markers(examples: DataFrame, limit: int) -> pa.Array:
-    """The words that set the toxic examples apart, at most the ``limit`` most widespread."""
+def _stem_evidence(texts: pa.Array) -> pa.Array:
+    """Per text, each ``stem`` of its words with the ``evidence`` that the text gives for it."""
+    owners, codes, words = _words(texts)
+    stems = pa.concat_arrays(_stems(words)).dictionary_encode()
+    by_length = stems.indices.to_numpy().reshape(len(_STEM_LETTERS) + 1, -1)[:, codes]
+    # A short word is the same stem at several lengths, and counts once.
+    is_longer = np.diff(by_length, axis=0, prepend=-1) != 0
+    cells, uses = np.unique((owners << 32 | by_length)[is_longer], return_counts=True)
+    rows, terms = np.divmod(cells, 2**32)
+    passages = np.maximum(np.bincount(owners) / _PASSAGE_WORDS, 1)
+    fields = stems.dictionary.take(terms), np.minimum(uses / passages[rows], _MAX_EVIDENCE)
+    entries = pa.StructArray.from_arrays(fields, ["stem", "evidence"])
+    return lists_by_owner(rows, entries, len(texts))
 
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        owners, codes, words = _words(texts)
-        return lists_by_owner(owners, words.take(codes), len(texts))
 
+def _markers(examples: DataFrame, limit: int) -> pa.Array:
+    """The stems that set the toxic examples apart, at most the ``limit`` best attested."""
     sizes = {0: 0, 1: 0} | dict(examples.groupBy("label").count().collect())
     spread = examples.repartition(examples.sparkSession.sparkContext.defaultParallelism)
-    word = F.explode(F.array_distinct(map_texts(distinct_words, "array<string>"))).alias("word")
-    tally = F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
-    counts = spread.select("label", word).groupBy("word").agg(*tally)
-    lifted = f"toxic * {sizes[0]} >= {MIN_MARKER_LIFT} * (clean + 0.5) * {sizes[1]}"
-    chosen = counts.where(f"word != '' AND toxic >= {MIN_MARKER_TEXTS} AND {lifted}")
-    return chosen.orderBy(F.desc("toxic"), "word").limit(limit).toArrow()["word"].combine_chunks()
+    entries = F.inline(map_texts(_stem_evidence, "array<struct<stem: string, evidence: double>>"))
+    # Decimals add up to the same sum in any order.
+    evidence = F.col("evidence").cast("decimal(4, 3)")
+    toxic, clean = (F.sum(F.when(F.col("label") == label, evidence)) for label in (1, 0))
+    by_stem = spread.select("label", entries).groupBy("stem")
+    totals = by_stem.agg(toxic.alias("toxic"), clean.alias("clean"))
+    lifted = f"toxic * {sizes[0]} >= {MIN_MARKER_LIFT} * (ifnull(clean, 0) + 0.5) * {sizes[1]}"
+    chosen = totals.where(f"stem != '' AND toxic >= {MIN_MARKER_EVIDENCE} AND {lifted}")
+    return chosen.orderBy(F.desc("toxic"), "stem").limit(limit).toArrow()["stem"].combine_chunks()
 
 
 def _space(docs: DataFrame, markers: pa.Array) -> _Space:

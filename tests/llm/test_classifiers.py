@@ -82,6 +82,17 @@ def test_toxic_texts_go_and_come_with_evidence(spark):
     assert all(each.doc_id % 4 == 0 and 0 < each.cosine <= 1 for each in found.neighbours)
 
 
+def test_an_unseen_inflection_of_a_known_insult_is_toxic(spark):
+    def inflected(seed):
+        return f"{prose(seed, 100)} grobnik{seed}a grobnik{seed}o"
+
+    rows = [(i, inflected(i) if i % 4 == 0 else prose(i, 100)) for i in range(200)]
+    known = labels(spark, [(i, int(i % 4 == 0)) for i in range(200)])
+    new = [(1, f"{prose(500, 90)} Grobnikessa grobnikul"), (2, f"{prose(501, 90)} grob grobe")]
+    kept = fit_toxicity(documents(spark, rows), known).drop_toxic(documents(spark, new))
+    assert bag(kept, "doc_id") == {(2,): 1}
+
+
 def test_the_block_max_index_equals_all_products():
     rng = np.random.default_rng(0)
     # Quarters multiply and add exactly, so that there are true ties.
