@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.postings import build_index, find_phrases, words
+from matchlake.llm.postings import PositionalIndex, build_index, find_phrases, words
 from matchlake.llm.rows import doc_key, settle
 from matchlake.operators.reuse import broadcast_if_small, release
 
@@ -18,32 +18,28 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return settle(started.selectExpr("item", f"slice(all, start, {window}) AS terms").distinct())
 
 
-def benchmark_overlap(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5, slop: int = 0
-) -> DataFrame:
-    """How much of each document's ``text`` lies in windows of a benchmark item's ``text``.
+def index_corpus(docs: DataFrame, benchmark: DataFrame | None = None) -> PositionalIndex:
+    """Index the documents for any benchmark, or just for the terms of a given one."""
+    keyed = docs.select(doc_key().alias("doc_id"), "text")
+    if benchmark is None:
+        return build_index(keyed)
+    return build_index(keyed, benchmark.select(F.explode(words(F.col("text"))).alias("term")))
 
-    Returns per row its ``doc`` key, ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence
-    of a window), ``items`` (the ``item_id`` of those windows, sorted as strings) and
-    ``contaminated``: at least one word and ``percent`` of all are hit. A ``slop`` above 0 also
-    finds windows whose words have moved by up to that many places.
 
-    Null texts have no words. Rows with null or repeated ids are judged one by one. An item that is
-    repeated counts once, and one without an id hits words but isn't listed. Other columns are
-    ignored. No documents give no rows, and no items leave every document clean.
-    """
+def indexed_overlap(
+    index: PositionalIndex, benchmark: DataFrame, window: int = 13, percent: int = 5, slop: int = 0
+) -> DataFrame:
+    """``benchmark_overlap`` from an index that ``index_corpus`` made, without the texts."""
     windows = _item_windows(benchmark, window)
     phrases = settle(
         windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id())
     )
-    keyed = docs.select(doc_key().alias("doc_id"), "text")
-    index = build_index(keyed, phrases.select(F.explode("terms").alias("term")))
     matches = settle(find_phrases(index, phrases, slop))
-    release(index.postings)
+    sources = broadcast_if_small(windows.join(phrases, "terms").select("phrase", "item"))
+    release(windows, phrases)
 
     hit_words = matches.select("doc", F.explode("positions")).distinct()
     hits = hit_words.groupBy("doc").agg(F.count("*").alias("n_hit"))
-    sources = broadcast_if_small(windows.join(phrases, "terms").select("phrase", "item"))
     items = matches.join(sources, "phrase").groupBy("doc").agg(F.collect_set("item").alias("items"))
     joined = index.documents.join(hits, "doc", "left").join(items, "doc", "left")
     return joined.fillna({"n_hit": 0}).selectExpr(
@@ -56,6 +52,26 @@ def benchmark_overlap(
     )
 
 
+def benchmark_overlap(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5, slop: int = 0
+) -> DataFrame:
+    """How much of each document's ``text`` lies in windows of a benchmark item's ``text``.
+
+    Returns per row its ``doc`` key, ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence
+    of a window), ``items`` (the ``item_id`` of those windows, sorted as strings) and
+    ``contaminated``: at least one word and ``percent`` of all are hit. A ``slop`` above 0 also
+    finds windows whose words have moved by up to that many places.
+
+    Null texts have no words. Rows with null or repeated ids are judged one by one. An item that is
+    repeated counts once, and one without an id hits words but isn't listed. Other columns are
+    ignored. No documents give no rows, and no items leave every document clean.
+    """
+    index = index_corpus(docs, benchmark)
+    overlap = indexed_overlap(index, benchmark, window, percent, slop)
+    release(index.postings)
+    return overlap
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The whole rows that ``benchmark_overlap`` doesn't call contaminated."""
     flagged = benchmark_overlap(docs, benchmark, **options).where("contaminated").select("doc")

@@ -5,7 +5,7 @@ Everything here is built-in DataFrame work; no Python runs on the executors.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.rows import ascii_lower, settle
@@ -24,6 +24,17 @@ class PositionalIndex(NamedTuple):
     postings: DataFrame
     documents: DataFrame
 
+    def write(self, path: str) -> None:
+        """Store the index in a new folder, so that later searches needn't read the texts."""
+        self.postings.sortWithinPartitions("term").write.parquet(f"{path}/postings")
+        self.documents.write.parquet(f"{path}/documents")
+
+
+def read_index(spark: SparkSession, path: str) -> PositionalIndex:
+    """An index that ``PositionalIndex.write`` stored."""
+    tables = (spark.read.parquet(f"{path}/{name}") for name in PositionalIndex._fields)
+    return PositionalIndex(*tables)
+
 
 def words(text: Column) -> Column:
     """The words of a text, with A to Z in lower case. Null has none."""

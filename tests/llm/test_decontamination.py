@@ -7,8 +7,13 @@ from collections import Counter, defaultdict
 import pytest
 
 from matchlake.llm import queries
-from matchlake.llm.decontamination import benchmark_overlap, drop_contaminated
-from matchlake.llm.postings import build_index, find_phrases
+from matchlake.llm.decontamination import (
+    benchmark_overlap,
+    drop_contaminated,
+    index_corpus,
+    indexed_overlap,
+)
+from matchlake.llm.postings import build_index, find_phrases, read_index
 from matchlake.operators import reuse
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashing_columns
 from tests.support.checks import table
@@ -40,11 +45,15 @@ def benchmark(spark, items):
     return with_clashing_columns(spark.createDataFrame(items, "item_id bigint, text string"))
 
 
-def overlap(spark, rows, items):
-    found = benchmark_overlap(documents(spark, rows), benchmark(spark, items)).collect()
+def verdicts(report):
+    found = report.collect()
     return Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"]), r.contaminated) for r in found)
 
 
+def overlap(spark, rows, items):
+    return verdicts(benchmark_overlap(documents(spark, rows), benchmark(spark, items)))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [reuse.BROADCAST_BYTES, -1])
 def test_windows_short_items_and_odd_rows(spark, monkeypatch, configure, broadcast_bytes):
     monkeypatch.setattr(reuse, "BROADCAST_BYTES", broadcast_bytes)
@@ -80,6 +89,14 @@ def test_proximity_on_an_index_of_all_terms(spark, slop, found):
     assert {row.doc_id: row.positions for row in matches} == {doc: positions[doc] for doc in found}
 
 
+def test_a_stored_index_answers_benchmarks_that_come_later(spark, tmp_path):
+    rows = [(i, prose(i, 60)) for i in range(20)] + odd_rows()
+    index_corpus(documents(spark, rows)).write(str(tmp_path))
+    index = read_index(spark, str(tmp_path))
+    for items in ([(1, prose(3, 20)), (2, "ärger")], [(3, prose(9005, 15)), (4, prose(7, 4))]):
+        assert verdicts(indexed_overlap(index, benchmark(spark, items))) == brute_force(rows, items)
+
+
 def test_only_contaminated_rows_go(spark):
     docs = documents(spark, [(1, "the leaked answer"), (1, "another text"), *odd_rows()])
     kept = drop_contaminated(docs, benchmark(spark, [(1, "leaked answer")]))
