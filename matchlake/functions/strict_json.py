@@ -15,6 +15,22 @@ _STRICT_OPTIONS = """map(
     'columnNameOfCorruptRecord', 'corrupt'
 )"""
 
+# The text up to the next number outside a string, and that number if it stands as a value.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)(?=\s*+[,\]}])"
+)
+
+
+def with_sealed_numbers(text: str) -> str:
+    """Turn the numbers in JSON text into marked strings, as parsing would respell 1.50 as 1.5."""
+    return f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"<{_SEAL}>$2<{_SEAL}>"')"""
+
+
+def with_bare_numbers(text: str) -> str:
+    """Undo ``with_sealed_numbers`` in a parsed value or in a part of the JSON text."""
+    return f"""regexp_replace({text}, '"?<{_SEAL}>([^<]+)<{_SEAL}>"?', '$1')"""
+
 
 def parse_strictly(text: str, data_type: str) -> str:
     """Parse text that is exactly one well-formed JSON value of ``data_type``; else give null.

@@ -3,30 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.strict_json import array_elements, parse_strictly
+from matchlake.functions.strict_json import (
+    array_elements,
+    parse_strictly,
+    with_bare_numbers,
+    with_sealed_numbers,
+)
 from matchlake.sources.documents import ARRIVAL_ORDER
 
 
 def hero_documents(payloads: DataFrame, latest: bool = False) -> DataFrame:
     """Split the first (or latest) well-formed, non-empty list into one document per element."""
-    elements = array_elements("raw_json")
+    elements = array_elements(with_sealed_numbers("raw_json"))
+    document = with_bare_numbers("element")
     return (
         payloads.where(f"size({parse_strictly('raw_json', 'array<string>')}) > 0")
         .orderBy(ARRIVAL_ORDER, ascending=not latest)
         .limit(1)
         .selectExpr(*ARRIVAL_ORDER, f"posexplode({elements}) AS (offset, element)")
-        .selectExpr("offset + 1 AS list_position", *ARRIVAL_ORDER, "element AS raw_json")
+        .selectExpr("offset + 1 AS list_position", *ARRIVAL_ORDER, f"{document} AS raw_json")
     )
 
 
 def hero_fields(documents: DataFrame) -> DataFrame:
-    """The fields of each hero document as text; all null for an element that is no object."""
+    """Each hero document's fields as they are spelled; null for an element that is no object."""
     layout = "struct<id: string, localized_name: string, primary_attr: string>"
-    return documents.withColumn("hero", F.expr(parse_strictly("raw_json", layout))).selectExpr(
+    hero = parse_strictly(with_sealed_numbers("raw_json"), layout)
+    return documents.withColumn("hero", F.expr(hero)).selectExpr(
         "fetch_id",
         "list_position",
-        "hero.id AS id_text",
-        "hero.localized_name",
-        "hero.primary_attr",
+        f"{with_bare_numbers('hero.id')} AS id_text",
+        f"{with_bare_numbers('hero.localized_name')} AS localized_name",
+        f"{with_bare_numbers('hero.primary_attr')} AS primary_attr",
         "raw_json",
     )

@@ -236,3 +236,17 @@ def test_rosters(run):
     sound = [entry(i % 9, 128 * (i // 5), i) for i in range(10)]
     landed = payloads(match(1, *sound), match(2, *sound[:9], entry(1, None, 0)), match(3))
     assert run("roster_audit", match_payloads=landed) == [(2, 10, 5, 4, 9, 1, 8), (3, *[0] * 6)]
+
+
+def test_numbers_in_a_hero_list_keep_their_spelling(run):
+    malformed = ['[{"id": 01}]', '[{"id": 1.}]', '[{1.5: 2}]', '[{"id": 1 2}]', '[{"id": -}]']
+    heroes = r"""[
+        {"id": 1.50, "localized_name": 1e3, "primary_attr": -0},
+        {"localized_name": "a \" 2.50, b\\", "id": 7 , "primary_attr": [1.10, "2.0"]},
+        2.50
+    ]"""
+    assert run("stage_heroes_once", hero_payloads=payloads(*malformed, heroes)) == [
+        (6, 1, "1.50", "1e3", "-0"),
+        (6, 2, "7", 'a " 2.50, b\\', '[1.10,"2.0"]'),
+        (6, 3, None, None, None),
+    ]
