@@ -13,7 +13,7 @@ from matchlake.llm.jaccard import drop_near_duplicates
 from matchlake.llm.packing import pack
 from matchlake.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, default_tokenizer, read
 from matchlake.llm.rows import settle
-from matchlake.llm.secrets import labelled_by_rules, learn_formats, redact
+from matchlake.llm.secrets import labelled_by_rules, learn_formats
 from matchlake.llm.tokens import token_pieces
 from matchlake.llm.toxicity import fit_toxicity
 from matchlake.operators.reuse import release
@@ -38,10 +38,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mask, and correct ``n_chars`` where a text changed."""
     rows = docs.select(F.struct("*").alias("row"), "text")
-    masked = redact(learn_formats(labelled_by_rules(docs)).scan(rows))
+    masked = learn_formats(labelled_by_rules(docs)).redact(rows)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.expr("if(size(secrets) > 0, length(text), row.n_chars)"))
+        row = row.withField("n_chars", F.expr("if(text != row.text, length(text), row.n_chars)"))
     return masked.select(row.alias("row")).select("row.*")
 
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.automata import CLASS_OF, Automaton
@@ -20,6 +20,15 @@ class Rule(NamedTuple):
     min_length: int
 
 
+class Finding(NamedTuple):
+    """A secret's place in a text, and by how many ``bits`` it favours a credential format."""
+
+    kind: str
+    start: int
+    end: int
+    bits: float | None
+
+
 # In the order in which findings with the same start are listed.
 RULES = {
     "assign": Rule(
@@ -38,6 +47,9 @@ _CANDIDATE = Rule(r"[A-Za-z0-9+/_-]{20,}={0,2}", 20)
 ORDINARY = "ordinary"
 _WORDS = re.compile(r"(?:(?:(?:[A-Z]?[a-z]{2,}+)++|[a-z]|[A-Z]++|[0-9]++)?(?:[+/_=-]|$))++")
 
+# By how much, in log2 probability, a candidate must favour a format over ordinary text.
+MIN_BITS = 24.0
+
 # What a character costs ordinary text, in log2 probability, where its class was never seen.
 _UNSEEN_BITS = -12.0
 
@@ -59,6 +71,15 @@ def _matches(texts: pa.Array) -> list[list[tuple[str, int, str]]]:
     return [sorted(matches, key=lambda match: match[1]) for matches in found]
 
 
+def _masked(text: str, findings: list[Finding], mask: str) -> str:
+    kept, covered = [], 0
+    for finding in findings:
+        if finding.start >= covered:
+            kept.append(text[covered : finding.start])
+        covered = max(covered, finding.end)
+    return mask.join([*kept, text[covered:]])
+
+
 def labelled_by_rules(docs: DataFrame) -> DataFrame:
     """Examples from a corpus: each rule's matches under its kind, and runs of words as ordinary."""
 
@@ -85,7 +106,20 @@ class SecretScanner(NamedTuple):
             return None
         return best - self.ordinary.log_likelihood(value, _UNSEEN_BITS)
 
-    def scan(self, docs: DataFrame, min_bits: float = 24.0) -> DataFrame:
+    def _findings(self, matches: list[tuple[str, int, str]], min_bits: float) -> list[Finding]:
+        """One text's rule matches, and those of its candidates that fit a format."""
+        findings, covered = [], 0
+        for kind, start, value in matches:
+            end = start + len(value)
+            if kind == FORMAT and (end <= covered or _WORDS.fullmatch(value)):
+                continue
+            bits = self.bits(value)
+            if kind != FORMAT or (bits is not None and bits >= min_bits):
+                findings.append(Finding(kind, start, end, bits))
+                covered = max(covered, end)
+        return findings
+
+    def scan(self, docs: DataFrame, min_bits: float = MIN_BITS) -> DataFrame:
         """Add or replace ``secrets``: each finding's ``kind``, ``start``, ``end`` and ``bits``.
 
         Offsets count code points, with the end exclusive. Every rule match is listed. A candidate
@@ -93,22 +127,30 @@ class SecretScanner(NamedTuple):
         findings before it. A null text has none. Every row and all other columns are kept.
         """
 
-        def judged(matches: list[tuple[str, int, str]]) -> list[tuple]:
-            findings, covered = [], 0
-            for kind, start, value in matches:
-                end, bits = start + len(value), self.bits(value)
-                fits = bits is not None and bits >= min_bits and not _WORDS.fullmatch(value)
-                if kind != FORMAT or (fits and end > covered):
-                    findings.append((kind, start, end, bits))
-                    covered = max(covered, end)
-            return findings
-
         def findings(texts: pa.Array) -> pa.Array:
-            return pa.array(map(judged, _matches(texts)), _FINDINGS)
+            return pa.array([self._findings(each, min_bits) for each in _matches(texts)], _FINDINGS)
 
         fields = "array<struct<kind: string, start: bigint, end: bigint, bits: double>>"
         return docs.withColumn("secrets", map_texts(findings, fields))
 
+    def redact(
+        self, docs: DataFrame, mask: str = "[SECRET]", min_bits: float = MIN_BITS
+    ) -> DataFrame:
+        """Replace what ``scan`` finds in each ``text`` by the mask, overlapping finds by one mask.
+
+        A null text stays null. Every row and all other columns are kept.
+        """
+
+        def changed(texts: pa.Array) -> pa.Array:
+            found = (self._findings(each, min_bits) for each in _matches(texts))
+            masked = [
+                _masked(text.as_py(), findings, mask) if findings else None
+                for text, findings in zip(texts, found)
+            ]
+            return pa.array(masked, pa.string())
+
+        return docs.withColumn("text", F.coalesce(map_texts(changed, "string"), "text"))
+
 
 def learn_formats(
     examples: DataFrame, max_examples: int = 500, max_length: int = 128
@@ -131,21 +173,3 @@ def learn_formats(
         trees.setdefault(label, []).append(edge)
     ordinary = Automaton(trees.pop(ORDINARY))
     return SecretScanner({label: Automaton(tree) for label, tree in trees.items()}, ordinary)
-
-
-def redact(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Replace the ``secrets`` in each ``text`` by the mask, overlapping ones by a single mask."""
-
-    def masked(done: Column, secret: Column) -> Column:
-        between = F.col("text").substr(done["end"] + 1, secret["start"] - done["end"])
-        added = F.when(secret["start"] >= done["end"], F.concat(between, F.lit(mask))).otherwise("")
-        return F.struct(
-            F.concat(done["text"], added).alias("text"),
-            F.greatest(done["end"], secret["end"]).alias("end"),
-        )
-
-    def finished(done: Column) -> Column:
-        return F.concat(done["text"], F.substr("text", done["end"] + 1))
-
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))
-    return scanned.withColumn("text", F.aggregate("secrets", start, masked, finished))

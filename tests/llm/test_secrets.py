@@ -82,10 +82,15 @@ def test_merging_finds_a_loop_and_gives_a_distribution():
 
 def test_masks_and_odd_rows(spark, rules_only):
     rows = [(1, f"é token={HEX}zz, {ACCESS}!"), (2, HEX), *odd_rows()]
-    masked = secrets.redact(rules_only.scan(documents(spark, rows)), "#")
+    masked = rules_only.redact(documents(spark, rows), "#")
     assert bag(masked, "doc_id", "text") == Counter([(1, "é token=#, #!"), (2, "#"), *odd_rows()])
 
 
+def test_a_long_list_of_keys_is_masked_whole(spark, rules_only):
+    docs = documents(spark, [(1, f"é {HEX}\n" * 100_000)])
+    assert rules_only.redact(docs, "#").first().text == "é #\n" * 100_000
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert secrets.learn_formats(secrets.labelled_by_rules(docs)).scan(docs).isEmpty()
