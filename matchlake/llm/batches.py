@@ -1,31 +1,55 @@
 """NumPy and Arrow steps that several operators take inside their tasks."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.kernels import Batches
 
-# A task works on about this much text at a time. A longer text is a chunk of its own.
+# A task works on about this much text at a time. A chunk ends with the text that fills it.
 CHUNK_BYTES = 2**21
 _ROW_BYTES = 1024
 
+# Spark and the worker each buffer a batch several times over, outside the executor's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark send small batches to Python, unless the session sets a bound of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _return_freed_memory() -> None:
+    """Workers outlive their tasks, and would otherwise stay as large as their largest one."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def _chunks(texts: pa.Array, size: int) -> list[slice]:
     """Consecutive runs of whole texts, of about ``size`` bytes and a bounded number of rows."""
     weights = np.maximum(pc.binary_length(texts).to_numpy(), _ROW_BYTES)
-    cuts = np.flatnonzero(np.diff(np.cumsum(weights) // size)) + 1
+    cuts = np.flatnonzero(np.diff(offsets_of(weights)[:-1] // size)) + 1
     return [slice(start, end) for start, end in pairwise([0, *cuts, len(texts)])]
 
 
-def text_batches(batches: Batches, size: int = CHUNK_BYTES) -> Batches:
-    """Cut batches into chunks by their ``text``, which is never null."""
-    return (batch[rows] for batch in batches for rows in _chunks(batch["text"], size))
+def map_text_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: str, size: int = CHUNK_BYTES
+) -> DataFrame:
+    """``mapInArrow`` on batches that are cut into chunks by their ``text``, which is never null."""
+
+    def by_chunks(batches: Batches) -> Batches:
+        chunks = (batch[part] for batch in batches for part in _chunks(batch["text"], size))
+        yield from function(chunks)
+        _return_freed_memory()
+
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(by_chunks, schema)
 
 
 def map_texts(
@@ -34,9 +58,12 @@ def map_texts(
     """A column that ``function`` computes from chunks of ``text``, with null as the empty text."""
 
     @F.arrow_udf(return_type)
-    def by_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in _chunks(texts, size)])
+    def by_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([function(texts[part]) for part in _chunks(texts, size)])
+        _return_freed_memory()
 
+    _bound_batches(SparkSession.active())
     return by_chunks(F.coalesce(F.col("text"), F.lit("")))
 
 

@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.kernels import Batches
-from matchlake.llm.batches import from_lists, map_texts, ranges, text_batches, to_lists, true_runs
+from matchlake.llm.batches import (
+    from_lists,
+    map_text_batches,
+    map_texts,
+    ranges,
+    to_lists,
+    true_runs,
+)
 from matchlake.llm.phrases import Parsing
 from matchlake.llm.rows import DOC_TYPE, keyed_texts, settle
 from matchlake.operators.reuse import release
@@ -71,7 +78,7 @@ def _dictionary(texts: DataFrame, shared: DataFrame, parsing: Parsing) -> DataFr
     """Each distinct ``context`` of a shared phrase, with its ``first`` document and start."""
 
     def contexts(batches: Batches) -> Batches:
-        for batch in text_batches(batches):
+        for batch in batches:
             lists = from_lists(batch["phrases"]), from_lists(batch["hot"])
             found = [_contexts(parsing, *each) for each in zip(batch["text"].to_pylist(), *lists)]
             rows = np.repeat(np.arange(len(found)), [len(each["start"]) for each in found])
@@ -80,7 +87,7 @@ def _dictionary(texts: DataFrame, shared: DataFrame, parsing: Parsing) -> DataFr
                 yield pa.record_batch({"doc": batch["doc"].take(rows), **columns})
 
     schema = f"doc {DOC_TYPE}, start long, trigger long, lead long, hot boolean, context binary"
-    occurrences = settle(texts.join(shared, "doc").mapInArrow(contexts, schema))
+    occurrences = settle(map_text_batches(texts.join(shared, "doc"), contexts, schema))
     earliest = F.min(F.struct("doc", "start")).alias("first")
     dictionary = settle(occurrences.groupBy("trigger", "lead", "hot", "context").agg(earliest))
     release(occurrences)
@@ -165,7 +172,7 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     release(dictionary)
 
     def cut_texts(batches: Batches) -> Batches:
-        for batch in text_batches(batches):
+        for batch in batches:
             whole = batch["text"].to_pylist()
             lists = (from_lists(batch[name]) for name in ("phrases", "starts", "ends"))
             spans, kept = zip(*(_cut(parsing, *document) for document in zip(whole, *lists)))
@@ -180,4 +187,4 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
 
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     marked = texts.join(shared, "doc", "left").join(firsts, "doc", "left")
-    return marked.mapInArrow(cut_texts, schema)
+    return map_text_batches(marked, cut_texts, schema)

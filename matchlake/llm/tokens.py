@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matchlake.functions.kernels import Batches
-from matchlake.llm.batches import offsets_of, ranges, split_words, text_batches
+from matchlake.llm.batches import map_text_batches, offsets_of, ranges, split_words
 
 # A worker remembers the ids of word parts up to this many bytes, and then keeps the older half.
 MEMO_BYTES = 40 * 2**20
@@ -114,7 +114,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     def cut(batches: Batches) -> Batches:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        for batch in text_batches(batches, _CHUNK_BYTES):
+        for batch in batches:
             ids, counts = shared.value["encoder"].encode(batch["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1
             pieces = -(-counts // capacity)
@@ -132,6 +132,5 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.expr("ifnull(text, '') AS text"))
-    return texts.mapInArrow(
-        cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    )
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return map_text_batches(texts, cut, schema, _CHUNK_BYTES)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.kernels import Batches
-from matchlake.llm.batches import lists_by_owner, map_texts, split_words, text_batches
+from matchlake.llm.batches import lists_by_owner, map_text_batches, map_texts, split_words
 from matchlake.llm.block_max import BlockMaxIndex, Vectors
 from matchlake.llm.labelled import Calibration, calibrate, labelled_sample
 from matchlake.operators.reuse import release
@@ -125,14 +125,14 @@ def _space(docs: DataFrame, markers: pa.Array) -> _Space:
     def frequencies(batches: Batches) -> Batches:
         # The place of the first pooled term counts all documents instead.
         totals = np.zeros(len(markers) + 1, np.int64)
-        for batch in text_batches(batches):
+        for batch in batches:
             terms = _term_counts(batch["text"], markers).terms
             totals += np.bincount(terms[terms < len(markers)], minlength=len(totals))
             totals[-1] += len(batch)
         yield pa.record_batch({"term": np.arange(len(totals)), "texts": totals}).filter(totals > 0)
 
     texts = docs.selectExpr("ifnull(text, '') AS text")
-    partial = texts.mapInArrow(frequencies, "term bigint, texts bigint")
+    partial = map_text_batches(texts, frequencies, "term bigint, texts bigint")
     totals = [0] * (len(markers) + 1)
     for term, count in partial.groupBy("term").sum("texts").collect():
         totals[term] = count
