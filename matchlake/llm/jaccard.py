@@ -9,6 +9,8 @@
 4. A tile returns a spanning forest and link counts, never its pairs.
 5. A block of many strips is first multiplied with a few of them. The rows which that connects need
    no tiles among themselves, so a huge family of near copies costs linear time.
+6. Where many rows stay unconnected, as around boilerplate, the block is split again by the counts
+   of all its columns. That costs more per row than step 2, and discards far more pairs.
 """
 
 import math
@@ -36,6 +38,9 @@ _ROW_WEIGHT = 384
 FIRST_LANES = 8
 _ALL_LANES = 2**62
 
+# A block is split again if more than this many strips lie outside its largest component.
+CROWDED_STRIPS = 16
+
 
 @dataclass(frozen=True)
 class _Bounds:
@@ -84,36 +89,82 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     return settle(grouped.select("digest", "one.*", "copies", "first_doc"))
 
 
-def _diagonal_blocks(sets: DataFrame) -> DataFrame:
-    """The ``block`` of each ``node`` that may have a link. No link leaves its block.
+def _with_shingles(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    shingles = map_texts(lambda chunk: to_lists(shingle_sets(chunk, width)), "array<bigint>")
+    return texts.dropDuplicates(["doc"]).join(members, "doc").withColumn("shingles", shingles)
 
-    Partners share ``meetings`` prefix columns, so one of those is left when each drops its
-    ``meetings - 1`` fullest columns. That is where boilerplate and common phrases go.
+
+def _rarest_columns(sets: DataFrame, *measures: str) -> DataFrame:
+    """Each ``node`` with every ``shingle`` that may be the rarest one it shares with a partner.
+
+    Partners share ``meetings`` of their ``shingles``, so one of those is left when each drops its
+    ``meetings - 1`` fullest columns. That is where boilerplate and common phrases go. The SQL
+    ``measures`` see the shingle's ``place`` by rarity among the node's ``n_shared`` columns that
+    hold other rows too, and the sum of those columns' counts as ``overlaps``.
     """
-    entries = sets.select("node", "meetings", F.explode("prefix").alias("shingle"))
+    entries = sets.select("node", "meetings", F.explode("shingles").alias("shingle"))
     # As a written table, this side is shuffled too, which lets Spark split a hot shingle's join.
     columns = settle(entries.groupBy("shingle").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared")
+    leading = "slice(shared.shingle, 1, n_shared - meetings + 1)"
     rarest = settle(
         entries.join(columns, "shingle")
         .groupBy("node", "meetings")
-        .agg(by_rarity)
-        .where("size(shared) >= meetings")
-        .selectExpr(
-            "node", "explode(slice(shared.shingle, 1, size(shared) - meetings + 1)) AS shingle"
-        )
+        .agg(by_rarity, F.sum("count").alias("overlaps"))
+        .withColumn("n_shared", F.size("shared"))
+        .where("n_shared >= meetings")
+        .selectExpr("*", f"posexplode({leading}) AS (place, shingle)")
+        .selectExpr("node", "shingle", *measures)
     )
-    hubs = settle(rarest.groupBy("shingle").agg(F.min("node").alias("b")))
-    blocks = connected_components(rarest.join(hubs, "shingle").selectExpr("node AS a", "b"))
-    release(columns, rarest, hubs)
-    return blocks.withColumnRenamed("label", "block")
+    release(columns)
+    return rarest
+
+
+def _blocks(spokes: DataFrame) -> DataFrame:
+    """The ``block`` of each ``node`` that its ``hub`` rows connect with another."""
+    return connected_components(spokes.selectExpr("node AS a", "hub AS b")).toDF("node", "block")
+
+
+def _diagonal_blocks(sets: DataFrame) -> DataFrame:
+    """The ``block`` of each ``node`` whose prefix allows a link. No link leaves its block."""
+    rarest = _rarest_columns(sets.withColumnRenamed("prefix", "shingles"))
+    hubs = settle(rarest.groupBy("shingle").agg(F.min("node").alias("hub")))
+    blocks = _blocks(rarest.join(hubs, "shingle"))
+    release(rarest, hubs)
+    return blocks
+
+
+def _finer_blocks(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ``members`` that may link with each other, in the blocks that their whole sets allow.
+
+    Two rows overlap in no more than either has ``ahead`` from their rarest common column on. So a
+    column only connects rows if one of them has enough ahead for a partner of its own size, and it
+    only connects those that have enough for the smallest such row (Xiao and others, 2008).
+
+    A block is named after its most typical row, which is often the original of all the others.
+    """
+    rows, least_overlap = members.drop("block"), f"(size * {percent} + 99) div 100 AS meetings"
+    sets = settle(_with_shingles(texts, rows, width).selectExpr("node", least_overlap, "shingles"))
+    rarest = _rarest_columns(sets, "overlaps", "n_shared - place AS ahead")
+    sized = rarest.join(rows.select("node", "size"), "node")
+    enough_for = f"ahead * {100 + percent}L >= {percent} * (size + {{}})".format
+    by_column = sized.where(enough_for("size")).groupBy("shingle")
+    hubs = settle(by_column.agg(F.min("node").alias("hub"), F.min("size").alias("smallest")))
+    blocks = _blocks(sized.join(hubs, "shingle").where(enough_for("smallest")))
+    overlaps = rarest.select("node", "overlaps").distinct()
+    found = settle(rows.join(blocks, "node").join(overlaps, "node"))
+    release(sets, rarest, hubs)
+    typical = F.expr("max_by(node, overlaps / sqrt(size)) AS centre")
+    named = with_lookups(found, ["node"], {"block": settle(found.groupBy("block").agg(typical))})
+    return named.selectExpr(*rows.columns, "centre AS block")
 
 
 def _with_partners(members: DataFrame, percent: int, first_lanes: int) -> DataFrame:
     """Each row of a block with its own ``strip`` and the ``partners`` that may hold its links.
 
-    Rows of a band of sizes are dealt into lanes. Two strips are only partners if one is among the
-    ``first_lanes``, and if they aren't both of rows that are ``joined`` already.
+    Rows of a band of sizes are dealt into lanes, and the row that names the block into the first.
+    Two strips are only partners if one is among the ``first_lanes``, and if they aren't both of
+    rows that are ``joined`` already.
     """
     # Bands are a little wider than the ratio of linked sizes, so links span two bands at most.
     members = members.withColumn("band", F.floor(F.log("size") / math.log(100 / percent + 0.01)))
@@ -125,7 +176,8 @@ def _with_partners(members: DataFrame, percent: int, first_lanes: int) -> DataFr
         )
     )
     row = ["doc", "node", "size", "copies", "block"]
-    strip = "struct(band, joined, pmod(xxhash64(node), lanes) AS lane) AS strip"
+    lane = "if(node = block, 0, pmod(xxhash64(node), lanes))"
+    strip = f"struct(band, joined, {lane} AS lane) AS strip"
     lanes = f"sequence(0, if(strip.lane < {first_lanes}, lanes, least(lanes, {first_lanes})) - 1)"
     strips = f"transform({lanes}, lane -> struct(band, joined, lane AS lane))"
     return settle(
@@ -161,9 +213,7 @@ def _tile_links(texts: DataFrame, members: DataFrame, width: int, percent: int)
         forest = pa.table({"node": nodes, "leader": leaders, "links": links.astype(np.int64)})
         return forest.filter(links > 0)
 
-    shingles = map_texts(lambda chunk: to_lists(shingle_sets(chunk, width)), "array<bigint>")
-    rows = texts.dropDuplicates(["doc"]).join(members, "doc").withColumn("shingles", shingles)
-    tiled = rows.selectExpr(
+    tiled = _with_shingles(texts, members, width).selectExpr(
         "node", "copies", "block", "strip", "shingles", "explode(partners) AS other"
     )
     sides = tiled.selectExpr(
@@ -183,8 +233,26 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.selectExpr("node AS a", "leader AS b"))
 
 
+def _with_progress(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Mark the rows that are ``joined`` in a block's largest component, and ``crowded`` blocks."""
+    labelled = settle(members.join(_components(links), "node", "left"))
+    weights = labelled.groupBy("block", "label").agg(F.expr(f"sum(size + {_ROW_WEIGHT}) AS weight"))
+    linked = "if(label IS NULL, 0, weight)"
+    blocks = weights.groupBy("block").agg(
+        F.expr(f"max_by(label, {linked}) AS main"),
+        F.expr(f"sum(weight) - max({linked}) > {CROWDED_STRIPS * STRIP_WEIGHT} AS crowded"),
+    )
+    marked = labelled.join(broadcast_if_small(blocks), "block")
+    return marked.withColumn("joined", F.expr("(label = main) IS TRUE"))
+
+
 def _block_links(
-    texts: DataFrame, members: DataFrame, width: int, percent: int, first_lanes: int
+    texts: DataFrame,
+    members: DataFrame,
+    width: int,
+    percent: int,
+    first_lanes: int,
+    may_split: bool = True,
 ) -> DataFrame:
     """``_tile_links`` of enough tiles to connect all linked rows of every block."""
     tiled = _with_partners(members.withColumn("joined", F.lit(False)), percent, first_lanes)
@@ -192,13 +260,13 @@ def _block_links(
     rest = tiled.where(F.col("strip.lane") >= first_lanes).select(members.columns)
     if rest.isEmpty():
         return links
-    rest = settle(rest.join(_components(links), "node", "left"))
-    sizes = rest.groupBy("block", "label").agg(F.count("label").alias("rows"))
-    largest = broadcast_if_small(
-        sizes.groupBy("block").agg(F.max_by("label", "rows").alias("main"))
-    )
-    marked = rest.join(largest, "block").withColumn("joined", F.expr("(label = main) IS TRUE"))
-    tiled = _with_partners(marked, percent, _ALL_LANES)
+    rest = _with_progress(rest, links)
+    crowded = rest.where("crowded").select(members.columns)
+    if may_split and not crowded.isEmpty():
+        finer = _finer_blocks(texts, crowded, width, percent)
+        links = links.union(_block_links(texts, finer, width, percent, first_lanes, False))
+        rest = rest.where("NOT crowded")
+    tiled = _with_partners(rest, percent, _ALL_LANES)
     return links if tiled.isEmpty() else links.union(_tile_links(texts, tiled, width, percent))
 
 

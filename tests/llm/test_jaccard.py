@@ -57,16 +57,28 @@ def test_other_parameters_on_few_words(spark, width, percent):
     assert bag(classes, *COLUMNS) == brute_force(rows, width, percent)
 
 
-def test_a_huge_family_takes_few_tiles_and_loses_no_link(spark, monkeypatch):
-    shipped, tile_links = [], jaccard._tile_links
+@pytest.fixture
+def shipped(monkeypatch):
+    """Make strips tiny, and list how many rows each multiplication sends to its tiles."""
+    counts, tile_links = [], jaccard._tile_links
 
     def counted(texts, tiled, *parameters):
-        shipped.append(tiled.selectExpr("explode(partners)").count())
+        counts.append(tiled.selectExpr("explode(partners)").count())
         return tile_links(texts, tiled, *parameters)
 
     monkeypatch.setattr(jaccard, "_tile_links", counted)
     monkeypatch.setattr(jaccard, "STRIP_WEIGHT", 4000)
     monkeypatch.setattr(jaccard, "FIRST_LANES", 1)
+    return counts
+
+
+def assert_exact_classes(spark, rows, width, percent):
+    classes = jaccard.jaccard_classes(documents(spark, rows), width, percent)
+    expected = Counter(row[:3] for row in brute_force(rows, width, percent).elements())
+    assert bag(classes, *COLUMNS[:3]) == expected
+
+
+def test_a_huge_family_takes_few_tiles_and_loses_no_link(spark, shipped):
     # Each of the last texts only links with the one or two before it.
     texts = [edited(prose(1, 200), seed, 1) for seed in range(1000)]
     for seed in range(8):
@@ -77,6 +89,27 @@ def test_a_huge_family_takes_few_tiles_and_loses_no_link(spark, monkeypatch):
     assert len(shipped) == 2 and sum(shipped) < 10 * len(rows)
 
 
+def test_boilerplate_and_copies_that_only_match_their_original_take_few_tiles(spark, shipped):
+    passage, original = prose(1, 150), prose(2, 60)
+    texts = [f"{passage} {prose(100 + seed, 60)}" for seed in range(600)]
+    texts += [f"{passage} {edited(prose(3, 60), seed, 1)}" for seed in range(300)]
+    texts += [edited(f"{passage} {original}", seed, 4) for seed in range(400)]
+    texts += [f"{passage} {original}", edited(texts[0], 0, 1), edited(texts[1], 1, 3)]
+    assert_exact_classes(spark, list(enumerate(texts)), 4, 85)
+    assert sum(shipped) < 10 * len(texts)
+
+
+def test_splitting_a_block_again_loses_no_link_between_sets_of_any_size(
+    spark, shipped, monkeypatch
+):
+    monkeypatch.setattr(jaccard, "CROWDED_STRIPS", 0)
+    rng, words = random.Random(0), [f"w{number}" for number in range(60)]
+    often = [1 / (rank + 1) for rank in range(len(words))]
+    rows = [(i, " ".join(rng.choices(words, often, k=rng.randint(3, 30)))) for i in range(900)]
+    assert_exact_classes(spark, rows + odd_rows(), 1, 60)
+    assert len(shipped) == 3
+
+
 def test_the_product_adds_up_sparse_and_dense_columns():
     rng = np.random.default_rng(0)
     left, right = ([np.unique(rng.zipf(1.2, 80)) for _ in range(size)] for size in (90, 70))
