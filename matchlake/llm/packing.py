@@ -29,7 +29,9 @@ class Slots(NamedTuple):
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     """Best fit, longest first, that moves whole runs of equally full sequences at a time.
 
-    It fills the sequences exactly as placing the pieces one by one would.
+    It fills the sequences exactly as placing the pieces one by one would. A length splits two runs
+    at most, and every other step halves a run's free space, so the plan has no more than about
+    ``2 * capacity * log2(capacity)`` entries, however many pieces there are.
     """
     # Runs of sequences as (free space, first id, count); the last one has enough unused sequences.
     runs, plan = [(capacity, 0, sum(histogram.values()))], []
@@ -70,3 +72,19 @@ def pack(pieces: DataFrame, capacity: int, order: Sequence[str] = ("doc_id", "pi
         "first_sequence + (number - first_rank) div per_sequence AS sequence_id",
         "first_offset + (number - first_rank) % per_sequence * length AS offset",
     )
+
+
+def assemble(placed: DataFrame) -> DataFrame:
+    """Join the packed rows of ``token_pieces`` into one row per ``sequence_id``, for a trainer.
+
+    ``ids`` holds the pieces' ids end to end, without padding. ``pieces`` lists the ``offset``,
+    ``length``, ``doc_id`` and ``piece`` of each in order, from which attention masks follow. No
+    group is larger than a sequence. Other columns are ignored, and no pieces give no sequences.
+    """
+    fields = ["offset", "length", "doc_id", "piece"]
+    parts = F.sort_array(F.collect_list(F.struct(*fields, "ids"))).alias("parts")
+    return placed.groupBy("sequence_id").agg(parts).select(
+        "sequence_id",
+        F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
+    )

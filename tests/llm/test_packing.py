@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from matchlake.llm import queries, tokens
-from matchlake.llm.packing import pack, plan_slots
+from matchlake.llm.packing import assemble, pack, plan_slots
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashing_columns
 from tests.support.checks import table
 
@@ -120,3 +120,24 @@ def test_the_job_on_sample_data(spark, samples):
     assert bag(packed, *packed.columns[:5]) == Counter((*p[:4], zlib.crc32(p[4])) for p in pieces)
     fills = gapless_fills(bag(packed, "sequence_id", "offset", "length").elements())
     assert fills == fills_by_best_fit([piece[3] for piece in pieces], 2048)
+
+
+def test_the_plan_for_trillions_of_pieces_is_small():
+    counts = np.random.default_rng(0).integers(1, 10**10, 2048).tolist()
+    plan = plan_slots(dict(enumerate(counts, 1)), 2048)
+    assert sum(slots.count for slots in plan) == sum(counts)
+    assert len(plan) <= 2 * 2048 * 11
+
+
+def test_assembled_sequences_give_every_piece_back(spark):
+    rows, path = [(i, prose(i, i)) for i in range(60)] + odd_rows(), queries.default_tokenizer()
+    cut = tokens.token_pieces(documents(spark, rows), path, 64, 0)
+    placed = with_clashing_columns(pack(cut, 64))
+    found = Counter()
+    for _, ids, pieces in assemble(placed).collect():
+        assert len(ids) == 4 * sum(each.length for each in pieces) <= 4 * 64
+        for offset, length, doc_id, piece in pieces:
+            own = bytes(ids[4 * offset : 4 * (offset + length)])
+            found[doc_id, piece, 64 * piece, length, own] += 1
+    assert found == pieces_by_tokenizer(rows, path, 64)
+    assert assemble(placed.limit(0)).isEmpty()
