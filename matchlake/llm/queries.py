@@ -53,8 +53,9 @@ SELECT * FROM parts LEFT JOIN LATERAL (
 
 SECRET_COUNTS_SQL = """
 SELECT doc_id,
-    len(list_filter(regexp_extract_all(text,
-        '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 2),
+    len(list_filter(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)', 2),
         lambda value: length(value) >= 6)) AS n_assign,
     len(regexp_extract_all(text, 'AKIA[A-Z0-9]{16,}')) AS n_access,
     len(regexp_extract_all(text, '[0-9a-f]{24,}')) AS n_hex
@@ -83,12 +84,16 @@ def _predictions(scored: DataFrame, held_out: Column, *more: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets, with formats inferred from the credentials that the rules find."""
+    """Each document's secrets, with formats inferred from the credentials that the rules find.
+
+    A span is a whole match, so that of an assignment runs from its name to the end of its value.
+    """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     scanned = secrets.learn_formats(secrets.labelled_by_rules(docs)).scan(docs)
+    whole = "transform(secrets, (s, place) -> struct(s.match_start AS start, place, s.kind, s.end))"
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
     by_rules = f"filter(secrets, s -> s.kind != '{secrets.FORMAT}')"
-    return scanned.selectExpr(
+    return scanned.withColumn("secrets", F.sort_array(F.expr(whole))).selectExpr(
         "doc_id",
         *(
             f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}"

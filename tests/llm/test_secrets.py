@@ -3,9 +3,12 @@
 import hashlib
 import math
 import random
+import re
 import string
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from matchlake.llm import queries, secrets
@@ -96,6 +99,31 @@ def test_an_empty_table(spark):
     assert secrets.learn_formats(secrets.labelled_by_rules(docs)).scan(docs).isEmpty()
 
 
+def test_the_report_lists_whole_matches_by_their_start(spark, tmp_path):
+    # Credentials made up for the test.
+    cases = {
+        f'😀 Token" = \'{HEX}\'': "assign:2:36,hex:12:36",
+        f"APIKEY:{ACCESS}": "assign:0:27,access:7:27",
+        f"{HEX}api_key={ACCESS}": "hex:0:25,assign:24:52,access:32:52",
+        "passwd=12345 secret=123456": "assign:13:26",
+        "token:token:123456": "",
+        "to\u212aen=123456 \u017fecret=123456 token=12345\u212a": "",
+        "": "",
+        None: "",
+    }
+    docs = pa.table({"doc_id": range(len(cases)), "text": list(cases)})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    expected = [
+        (doc_id, *map(spans.count, secrets.RULES), hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, spans in enumerate(cases.values())
+    ]
+    report = queries.secret_report(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [tuple(row)[:5] for row in report] == expected
+    assert [re.sub(r",format:\d+:\d+", "", row.spans) for row in report] == list(cases.values())
+    counts = query(str(tmp_path), queries.SECRET_COUNTS_SQL).fetchall()
+    assert sorted(counts) == [row[:4] for row in expected]
+
+
 def test_the_job_on_sample_data(spark, samples):
     report = queries.secret_report(spark, f"{samples}/sf0.01").collect()
     expected = query(f"{samples}/sf0.01", queries.SECRET_COUNTS_SQL).fetchall()
