@@ -10,7 +10,7 @@ from matchlake.functions.metrics import count_wins
 from matchlake.models.lbfgs import minimize
 from matchlake.models.roster import roster_of, sum_blocks
 from matchlake.operators.merge import union_all
-from matchlake.operators.reuse import materialize, materialize_measured, release
+from matchlake.operators.reuse import materialize, materialize_measured, never_broadcast, release
 
 # The fit ends when no gradient is steeper than this; the penalty keeps weights about as close.
 TOLERANCE = 1e-3
@@ -94,10 +94,11 @@ def _weights_of_any_heroes(edges: DataFrame) -> DataFrame:
         nonlocal margins
         release(margins)
         margin = F.expr("sum(winning_edge * weight) AS margin")
-        margins = materialize(features.join(weights, "id").groupBy("match_id").agg(margin))
+        weighted = features.join(never_broadcast(weights), "id")
+        margins = materialize(weighted.groupBy("match_id").agg(margin))
         match_loss = "greatest(-margin, 0) + log1p(exp(-abs(margin)))"
         return (
-            features.join(margins, "match_id")
+            features.join(never_broadcast(margins), "match_id")
             .selectExpr("*", "(1 - tanh(margin / 2)) / 2 AS miss")
             .groupBy("id")
             .agg(

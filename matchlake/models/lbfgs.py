@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from matchlake.operators.reuse import materialize_measured, release
+from matchlake.operators.reuse import materialize, never_broadcast, release
 
 # How many past steps shape the next one.
 MEMORY = 6
@@ -49,7 +49,7 @@ def _evaluate(terms: Terms, weights: DataFrame, move: str, depth: int) -> _Point
         "gradient AS old_gradient",
     )
     gradient = "gradient + penalty * weight"
-    updated = moved.join(terms(moved.select("id", "weight")), "id").selectExpr(
+    updated = moved.join(never_broadcast(terms(moved.select("id", "weight"))), "id").selectExpr(
         "id",
         "penalty",
         "weight",
@@ -62,12 +62,13 @@ def _evaluate(terms: Terms, weights: DataFrame, move: str, depth: int) -> _Point
     left = [f"moves[{i}]" for i in range(depth)] + [f"turns[{i}] / curvature" for i in range(depth)]
     right = ["gradient"] + [f"turns[{i}]" for i in range(depth)]
     products = ", ".join(f"sum({one} * {other})" for one in left for other in right)
-    written, totals = materialize_measured(
-        updated,
-        loss="sum(loss)",
-        steepest="max(abs(gradient))",
-        products=f"cast(array({products}) AS array<double>)",
-    )
+    written = materialize(updated)
+    # Observed during the write, so many sums would come back from every task with their formulas.
+    totals = written.selectExpr(
+        "sum(loss) AS loss",
+        "max(abs(gradient)) AS steepest",
+        f"cast(array({products}) AS array<double>) AS products",
+    ).first()
     by_moves, by_turns = np.array(totals["products"]).reshape(2, depth, depth + 1)
     return _Point(
         written,

@@ -11,7 +11,7 @@ from matchlake.analytics.teams import meetings
 from matchlake.functions.times import FORM_WEEKS, WEEK, period_start
 from matchlake.models.lbfgs import minimize
 from matchlake.operators.merge import union_all
-from matchlake.operators.reuse import materialize, materialize_measured, release
+from matchlake.operators.reuse import materialize, materialize_measured, never_broadcast, release
 from matchlake.schemas import columns
 from matchlake.sources.tables import empty_table
 
@@ -41,7 +41,7 @@ def pair_results(matches: DataFrame, *split_by: Column) -> DataFrame:
 
 def with_lead(pairs: DataFrame, teams: DataFrame, value: str) -> DataFrame:
     """Add ``lead``: the team's value less its opponent's. A team without a row has the value 0."""
-    values = teams.selectExpr("team_id", value)
+    values = never_broadcast(teams.selectExpr("team_id", value))
     # Joining the opponent last leaves a busy team's rows spread out for the sum that follows.
     return (
         pairs.join(values.toDF("team_id", "own"), "team_id", "left")
@@ -84,11 +84,15 @@ def fit_strengths(matches: DataFrame, tolerance: float = 0.01) -> DataFrame:
     every one of them. So the default ``tolerance`` is accurate to about 1%.
     """
     results = materialize(pair_results(matches))
+    # Each pair goes through the joins once, and then counts for both of its teams.
+    pairs = results.where("team_id < opponent_id")
+    views = "stack(2, team_id, wins, lead, opponent_id, matches - wins, -lead) AS (id, wins, lead)"
 
     def terms(weights: DataFrame) -> DataFrame:
         return (
-            with_lead(results, weights.toDF("team_id", "weight"), "weight")
-            .selectExpr("*", "team_id AS id", "1 / (1 + exp(-lead)) AS chance")
+            with_lead(pairs, weights.toDF("team_id", "weight"), "weight")
+            .selectExpr("matches", views)
+            .selectExpr("*", "1 / (1 + exp(-lead)) AS chance")
             .groupBy("id")
             .agg(
                 F.expr("sum(wins * log1p(exp(-lead))) AS loss"),
@@ -101,7 +105,8 @@ def fit_strengths(matches: DataFrame, tolerance: float = 0.01) -> DataFrame:
         F.sum("matches").alias("matches"), F.sum("wins").alias("wins")
     )
     fitted = minimize(terms, records.selectExpr("team_id AS id", "1 AS penalty"), tolerance)
-    return records.join(fitted.selectExpr("id AS team_id", "exp(weight) AS strength"), "team_id")
+    strengths = fitted.selectExpr("id AS team_id", "exp(weight) AS strength")
+    return records.join(never_broadcast(strengths), "team_id")
 
 
 def pagerank(

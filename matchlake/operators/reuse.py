@@ -102,3 +102,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     marked = F.broadcast(written)
     _scratch_tables[marked] = _scratch_tables.pop(written)
     return marked
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a table for a sort-merge join, so that neither side of that join is broadcast.
+
+    A broadcast gathers a whole table on one machine, and in a loop it does so in every step.
+    """
+    return table.hint("merge")

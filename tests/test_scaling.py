@@ -15,6 +15,7 @@ from matchlake.analytics.estimates import players_per_hero
 from matchlake.cli import jobs
 from matchlake.functions.kernels import nearest
 from matchlake.functions.times import WEEK
+from matchlake.models import roster
 from matchlake.models.ratings import pagerank
 from matchlake.operators import graphs, keys, lookups, reuse, sequences
 from matchlake.operators.pairs import paired
@@ -220,6 +221,26 @@ def test_detours_within_a_partition_are_corrected(spark, tmp_path, configure):
     assert_matches_definition(distances, "teammate_distance", data_dir)
 
 
+@pytest.mark.parametrize("job", ["team_strength_fit", "team_elo_ratings", "draft_hero_effects"])
+def test_no_step_of_a_fit_broadcasts_a_table(spark, tmp_path, monkeypatch, job):
+    plans, write = [], reuse.write_measured
+
+    def recorded(rows, path, **measures):
+        plans.append(executed_plan(rows))
+        return write(rows, path, **measures)
+
+    monkeypatch.setattr(reuse, "write_measured", recorded)
+    monkeypatch.setattr(roster, "MAX_ROSTER", 0)
+    games = [
+        {"match_id": i, "start_time": 10 * i * WEEK, "radiant_win": i > 0, "win_flag": i > 0}
+        | {"radiant_team_id": 1, "dire_team_id": 2, "account_id": 1, "hero_id": 1}
+        for i in range(3)
+    ]
+    jobs()[job](spark, write_tables(tmp_path, match_history=games, player_match_history=games))
+    _, *steps = plans
+    assert len(steps) > 1 and not any("Broadcast" in plan for plan in steps)
+
+
 def test_more_steps_leave_no_more_scratch_tables(spark, awkward_dir):
     def tables_left(work) -> int:
         scratch = Path(scratch_path(spark, "table").removeprefix("file:")).parent
